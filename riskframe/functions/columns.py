@@ -5,6 +5,7 @@ step however many columns the step touches.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
@@ -58,3 +59,8 @@ def melt(rows: DataFrame, names: Sequence[str], *carried: str) -> DataFrame:
 def melt_finite(rows: DataFrame, names: Sequence[str], *carried: str) -> DataFrame:
     """As :func:`melt`, without missing and infinite cells."""
     return melt(rows, names, *carried).where(is_finite("value"))
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables with the same columns."""
+    return reduce(lambda above, below: above.unionByName(below), tables)

@@ -28,17 +28,21 @@ class _Stump(NamedTuple):
 
 @dataclass(frozen=True)
 class AdaBoost(Learner):
-    """Settings of AdaBoost. It ends before ``n_stumps`` only on a stump that is perfect or useless."""
+    """Settings of AdaBoost. It ends before ``n_stumps`` only on a stump that is perfect or useless.
+
+    The ``seed`` draws the rows that place the bin edges; nothing else is random.
+    """
 
     n_stumps: int = 50
     learning_rate: float = 1.0
     max_bins: int = 255
+    seed: int = 1
 
     @classmethod
     def fit_together(cls, train: DataFrame, features: list[str], fits: Sequence[Fit]) -> list[BoostedTrees]:
         stumps: list[list[_Stump]] = [[] for _ in fits]
         with TrainingSet(train, features, fits) as rows:
-            edges = rows.bin_values(min(fit.learner.max_bins for fit in fits))
+            edges = rows.bin_values(min(fit.learner.max_bins for fit in fits), fits[0].learner.seed)
             tables = {number: np.zeros((len(features), edges.shape[1] + 1)) for number in range(len(fits))}
             while tables:
                 reporter = partial(_report_weights, fits=fits, tables=tables)

@@ -2,27 +2,25 @@
 
 import io
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, fields
-from functools import reduce
-from typing import Any, ClassVar, NamedTuple, Self
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields, replace
+from typing import Any, ClassVar, NamedTuple, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import as_vector
+from riskframe.functions.columns import as_vector, stack
 from riskframe.schema import feature_columns, require_columns
 from riskframe.sources.storage import read_bytes, write_bytes
 from riskframe.tasks import batch_function, to_matrix, to_vectors
 
+T = TypeVar("T")
+
 # The most model data that is ever sent to all executors at once.
 BROADCAST_MODEL_BYTES = 128 << 20
 
-# Scores for a matrix with one row per account and one column per feature; NaN marks a missing value.
-Predictor = Callable[[np.ndarray], np.ndarray]
-
 
 @dataclass(eq=False)
 class Classifier(ABC):
@@ -33,32 +31,54 @@ class Classifier(ABC):
     # A probability predicts a default from 0.5 up; any other score is a margin and does so above 0.
     gives_probability: ClassVar[bool] = True
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Append ``score`` and the 0/1 ``prediction``."""
+        require_columns(rows, self.features, "the model")
+        return self.with_score(rows).withColumn("prediction", F.expr(_decision(str(self.gives_probability))))
+
+    @abstractmethod
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Append ``score``."""
+
+    @abstractmethod
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write everything that scoring needs into a new ``folder``."""
+
+    @classmethod
     @abstractmethod
-    def predictor(self) -> Predictor:
-        """The model as a function for use inside tasks. Only for models within :data:`BROADCAST_MODEL_BYTES`."""
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what :meth:`save` wrote."""
+
+
+@dataclass(eq=False)
+class CompactClassifier(Classifier):
+    """A model made of a few arrays, at most :data:`BROADCAST_MODEL_BYTES` in all, that is sent to the rows."""
+
+    @abstractmethod
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        """Scores for a matrix with one row per account and one column per feature; NaN marks a missing value."""
+
+    def arrays(self) -> dict[str, Any]:
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
+    @classmethod
+    def from_arrays(cls, features: np.ndarray, **arrays: Any) -> Self:
+        return cls(features.tolist(), **arrays)
 
     @property
-    def n_bytes(self) -> float:
-        """About how large :meth:`predictor` is; infinite if there is none."""
-        return sum(np.asarray(getattr(self, field.name)).nbytes for field in fields(self))
+    def n_bytes(self) -> int:
+        return sum(np.asarray(array).nbytes for array in self.arrays().values())
 
     def with_score(self, rows: DataFrame) -> DataFrame:
-        predict = self.predictor()
-        score = batch_function(rows.sparkSession, lambda vectors: pa.array(predict(to_matrix(vectors))), "double")
+        score = batch_function(rows.sparkSession, lambda vectors: pa.array(self.predict(to_matrix(vectors))), "double")
         return rows.withColumn("score", score(F.expr(as_vector(self.features))))
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Append ``score`` and the 0/1 ``prediction``."""
-        require_columns(rows, self.features, "the model")
-        return self.with_score(rows).withColumn("prediction", F.expr(_decision(str(self.gives_probability))))
-
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_arrays(spark, f"{folder}/weights.npz", {field.name: getattr(self, field.name) for field in fields(self)})
+        write_arrays(spark, f"{folder}/weights.npz", self.arrays())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        stored = read_arrays(spark, f"{folder}/weights.npz")
-        return cls(**{**stored, "features": stored["features"].tolist()})
+        return cls.from_arrays(**read_arrays(spark, f"{folder}/weights.npz"))
 
 
 def _decision(is_probability: str) -> str:
@@ -67,7 +87,7 @@ def _decision(is_probability: str) -> str:
 
 def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, Any]) -> None:
     content = io.BytesIO()
-    np.savez_compressed(content, allow_pickle=False, **arrays)
+    np.savez(content, allow_pickle=False, **arrays)
     write_bytes(spark, path, content.getvalue())
 
 
@@ -80,14 +100,27 @@ def logistic(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margin)
 
 
-def _score_in_one_pass(rows: DataFrame, models: Mapping[Any, Classifier], name: str) -> DataFrame:
+def in_batches(items: Iterable[T], size_of: Callable[[T], float], limit: float) -> Iterator[list[T]]:
+    """Consecutive ``items`` in lists whose sizes add up to at most ``limit``, or that hold a single item."""
+    batch, room = [], limit
+    for item in items:
+        if batch and size_of(item) > room:
+            yield batch
+            batch, room = [], limit
+        batch.append(item)
+        room -= size_of(item)
+    if batch:
+        yield batch
+
+
+def _score_in_one_pass(rows: DataFrame, models: Mapping[Any, CompactClassifier], name: str) -> DataFrame:
     columns = list(dict.fromkeys(feature for model in models.values() for feature in model.features))
     require_columns(rows, columns, "the models")
-    predictors = [(model.predictor(), [columns.index(f) for f in model.features]) for model in models.values()]
+    inputs = [(model, [columns.index(feature) for feature in model.features]) for model in models.values()]
 
     def predict_all(vectors: pa.Array) -> pa.Array:
-        values = to_matrix(vectors)
-        return to_vectors(np.column_stack([predict(values[:, used]) for predict, used in predictors]))
+        matrix = to_matrix(vectors)
+        return to_vectors(np.column_stack([model.predict(matrix[:, used]) for model, used in inputs]))
 
     scores = batch_function(rows.sparkSession, predict_all, "array<double>")(F.expr(as_vector(columns)))
     is_probability = f"array({', '.join(str(model.gives_probability) for model in models.values())})[_model]"
@@ -103,18 +136,15 @@ def score_with_all(rows: DataFrame, models: Mapping[Any, Classifier], name: str
 
     As many models as can be broadcast together share a pass over the rows.
     """
-    passes, groups, room = [], [], 0.0
-    for key, model in models.items():
-        if model.n_bytes > BROADCAST_MODEL_BYTES:
-            passes.append(model.transform(rows).withColumn(name, F.lit(key)))
-            continue
-        if model.n_bytes >= room:
-            groups, room = [*groups, {}], BROADCAST_MODEL_BYTES
-        groups[-1][key], room = model, room - model.n_bytes
-    passes += [_score_in_one_pass(rows, group, name) for group in groups]
-    if not passes:
+    if not models:
         return rows.where("false").selectExpr("*", "0D AS score", "0 AS prediction", f"'' AS {name}")
-    return reduce(lambda left, right: left.unionByName(right), passes)
+    compact = [key for key, model in models.items() if isinstance(model, CompactClassifier)]
+    shared = [
+        _score_in_one_pass(rows, {key: models[key] for key in keys}, name)
+        for keys in in_batches(compact, lambda key: models[key].n_bytes, BROADCAST_MODEL_BYTES)
+    ]
+    alone = [model.transform(rows).withColumn(name, F.lit(key)) for key, model in models.items() if key not in compact]
+    return stack(shared + alone)
 
 
 class Fit(NamedTuple):
@@ -135,7 +165,15 @@ class Learner(ABC):
     @classmethod
     @abstractmethod
     def fit_together(cls, train: DataFrame, features: list[str], fits: Sequence[Fit]) -> list[Classifier]:
-        """Train several models of this kind, sharing each pass over the rows among them."""
+        """Train several models of this kind at the same time."""
+
+    def with_settings(self, **changes: Any) -> Self:
+        """A copy with some settings changed."""
+        known = [field.name for field in fields(self)]
+        if unknown := [name for name in changes if name not in known]:
+            raise ValueError(f"{type(self).__name__} has no settings {unknown}; it has {known}.")
+        return replace(self, **changes)
 
     def settings(self) -> dict[str, Any]:
-        return asdict(self)
+        """The kind of learner and its settings, as they are stored with a model."""
+        return {"learner": type(self).__name__, **asdict(self)}

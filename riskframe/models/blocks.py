@@ -6,9 +6,11 @@ merged in a tree of shuffles once they are many or large, so what is collected n
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
+from itertools import chain
 from operator import add
 from typing import Any, Self
 
@@ -23,7 +25,7 @@ from riskframe.functions.draws import uniforms
 from riskframe.models.base import Fit
 from riskframe.operators.splitting import balanced_weights
 from riskframe.schema import require_columns
-from riskframe.session import task_slots
+from riskframe.session import shuffle_width, task_slots
 from riskframe.sources.storage import materialize
 from riskframe.tasks import Batches, contents, deal_groups, map_batches, parcel, sorted_groups, to_matrix
 
@@ -61,6 +63,11 @@ class Block:
     fits: range
     state: dict = field(default_factory=dict)
 
+    @property
+    def in_first_lane(self) -> bool:
+        """Each row is in the first lane once, so this lane reports whatever is not particular to a model."""
+        return 0 in self.fits
+
     def outside(self, fold: int | None) -> "Block":
         """The rows that a model with this held-out fold may learn from."""
         if fold is None:
@@ -112,6 +119,47 @@ def _unchanged(_: int, total: Any) -> Any:
     return total
 
 
+def training_rows(train: DataFrame, features: Sequence[str], fits: Sequence[Fit]) -> DataFrame:
+    """``(vector, target, fold)``: all that a learner gets to see."""
+    require_columns(train, [*features, "target"], "training")
+    fold = "fold" if any(fit.held_out is not None for fit in fits) else "0"
+    return train.selectExpr(f"{as_vector(features)} AS vector", "tinyint(target)", f"smallint({fold}) AS fold")
+
+
+def keyed_by_content(rows: DataFrame) -> DataFrame:
+    """Give :func:`training_rows` a ``key`` that owes nothing to ids or row order, and a number of ``copies``.
+
+    Equal rows are counted and then numbered, so even a third of the table made of one row spreads over all tasks.
+    """
+    # Keys hash the values in single precision, so that last-digit differences of a fitted scaler change no draw.
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("n"), F.expr(f"least(count(*), {MAX_STORED_COPIES}) AS stored"))
+        .selectExpr("*", "explode(sequence(0, stored - 1)) AS copy")
+        .selectExpr(
+            *rows.columns,
+            "double((n + copy) div stored) AS copies",
+            "xxhash64(CAST(vector AS ARRAY<FLOAT>), target, fold, copy) AS key",
+        )
+    )
+
+
+class ClassCounts:
+    """How many :func:`training_rows` each fold has of each class."""
+
+    def __init__(self, rows: DataFrame):
+        self._counts = rows.groupBy("fold", "target").count().collect()
+        if not self._counts or any(target not in (0, 1) for _, target, _ in self._counts):
+            raise ValueError("Training needs at least one row, and a target of 0 or 1 on every row.")
+        self.n_rows = int(self.outside(None).sum())
+
+    def outside(self, fold: int | None) -> np.ndarray:
+        return np.array([sum(n for f, t, n in self._counts if t == c and f != fold) for c in (0, 1)], float)
+
+    def weights(self, held_out: int | None, balanced: bool) -> np.ndarray:
+        return np.array(balanced_weights(self.outside(held_out))) if balanced else np.ones(2)
+
+
 class TrainingSet:
     """The rows of ``train`` in blocks, laid out for training the models in ``fits``.
 
@@ -120,30 +168,17 @@ class TrainingSet:
     """
 
     def __init__(self, train: DataFrame, features: Sequence[str], fits: Sequence[Fit]):
-        require_columns(train, [*features, "target"], "training")
-        self.spark, self.n_features = train.sparkSession, len(features)
-        fold = "fold" if any(fit.held_out is not None for fit in fits) else "0"
-        rows = train.selectExpr(f"{as_vector(features)} AS vector", "tinyint(target)", f"smallint({fold}) AS fold")
-        self._counts = rows.groupBy("fold", "target").count().collect()
-        if not self._counts or any(target not in (0, 1) for _, target, _ in self._counts):
-            raise ValueError("Training needs at least one row, and a target of 0 or 1 on every row.")
-        self.n_rows = int(self.class_counts(None).sum())
+        rows = training_rows(train, features, fits)
+        self.spark, self.n_features, self.classes = train.sparkSession, len(features), ClassCounts(rows)
+        self.n_rows = self.classes.n_rows
 
         slots = task_slots(self.spark)
         n_blocks = math.ceil(self.n_rows / BLOCK_ROWS)
         lanes = max(1, min(len(fits), slots // n_blocks))
         self.shards = max(min(n_blocks, SHARDS_PER_SLOT * slots), min(slots // lanes, self.n_rows // MIN_SHARD_ROWS))
-        # Keys hash the values in single precision, so that last-digit differences of a fitted scaler change no draw.
         stored = (
-            rows.groupBy(*rows.columns)
-            .agg(F.count("*").alias("n"), F.expr(f"least(count(*), {MAX_STORED_COPIES}) AS stored"))
-            .selectExpr("*", "explode(sequence(0, stored - 1)) AS copy")
-            .selectExpr(
-                *rows.columns,
-                "double((n + copy) div stored) AS copies",
-                "xxhash64(CAST(vector AS ARRAY<FLOAT>), target, fold, copy) AS key",
-                f"explode(sequence(0, {lanes - 1})) AS lane",
-            )
+            keyed_by_content(rows)
+            .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
             .withColumn("part", F.expr(f"lane * {self.shards} + pmod(key, {self.shards})"))
         )
         pack = partial(_pack, shards=self.shards, lanes=lanes, n_fits=len(fits))
@@ -156,20 +191,28 @@ class TrainingSet:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def class_counts(self, held_out: int | None) -> np.ndarray:
-        """The number of rows with target 0 and 1 outside a fold."""
-        return np.array([sum(n for f, t, n in self._counts if t == c and f != held_out) for c in (0, 1)], float)
-
-    def class_weights(self, held_out: int | None, balanced: bool) -> np.ndarray:
-        return np.array(balanced_weights(self.class_counts(held_out))) if balanced else np.ones(2)
-
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block. The result is checkpointed, so lineage stays short however often this is done."""
-        before = self._blocks
-        changed = map_batches(before, lambda batches: (parcel(change(b)) for b in contents(batches)), "content binary")
+        before, changed = self._blocks, self.map_blocks(lambda block: [parcel(change(block))], "content binary")
         self._blocks = materialize(changed).persist()
         before.unpersist()
 
+    def map_blocks(self, function: Callable[[Block], Batches], ddl: str) -> DataFrame:
+        """The table of the rows that ``function`` makes of each block."""
+        return map_batches(self._blocks, lambda batches: chain.from_iterable(map(function, contents(batches))), ddl)
+
+    def regroup(self, sender: Reporter, receiver: Callable[[int, list], pa.RecordBatch], ddl: str) -> DataFrame:
+        """Shuffle what ``sender`` yields by key, and make rows of each key's parts, which must fit in a task."""
+
+        def send(block: Block) -> Batches:
+            return (parcel(part, key=key) for key, part in sender(block))
+
+        def receive(batches: Batches) -> Batches:
+            return (receiver(key, list(contents(parts))) for key, parts in sorted_groups(batches, "key"))
+
+        sent = self.map_blocks(send, "key long, content binary").repartition(shuffle_width(self.spark), "key")
+        return map_batches(sent.sortWithinPartitions("key"), receive, ddl)
+
     def gather(
         self,
         reporter: Reporter,
@@ -198,21 +241,22 @@ class TrainingSet:
 
     @staticmethod
     def _collect(reports: DataFrame, combine: Callable, finish: Callable) -> dict[int, Any]:
-        table, totals = reports.toArrow(), {}
-        for key, report in zip(table["key"].to_pylist(), contents([table])):
+        totals = {}
+        for key, _, content in reports.collect():
+            report = pickle.loads(content)
             totals[key] = combine(totals[key], report) if key in totals else report
         return {key: finish(key, total) for key, total in sorted(totals.items())}
 
-    def bin_values(self, max_bins: int) -> np.ndarray:
+    def bin_values(self, max_bins: int, seed: int) -> np.ndarray:
         """Replace values by bin numbers and return the bin edges; see :func:`to_bins`."""
         if not 2 <= max_bins <= 255:
             raise ValueError(f"max_bins must be from 2 to 255, got {max_bins}.")
         rate = EDGE_SAMPLE_ROWS / self.n_rows
-        found = self.gather(
-            lambda block: enumerate(block.values[:, uniforms(block.key, 0, -2) < rate]),
-            lambda _, sample: _bin_edges(sample, max_bins),
-            combine=np.append,
-        )
+
+        def offer(block: Block) -> Iterable[tuple[int, np.ndarray]]:
+            return enumerate(block.values[:, uniforms(block.key, seed, -2) < rate]) if block.in_first_lane else ()
+
+        found = self.gather(offer, lambda _, sample: _bin_edges(sample, max_bins), combine=np.append)
         edges = np.array([found[feature] for feature in range(self.n_features)])
         self.update(lambda block: replace(block, values=to_bins(block.values, edges)))
         return edges

@@ -46,7 +46,7 @@ def column_moments(rows: TrainingSet, held_out: Iterable[int | None]) -> dict[in
     folds = list(held_out)
 
     def report(block: Block) -> Iterator[tuple[int, ColumnMoments]]:
-        for number, fold in enumerate(folds if 0 in block.fits else ()):
+        for number, fold in enumerate(folds if block.in_first_lane else ()):
             yield number, ColumnMoments.of(block.outside(fold))
 
     found = rows.gather(report, combine=ColumnMoments.plus)

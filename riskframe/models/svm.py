@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from riskframe.functions.draws import scramble
-from riskframe.models.base import Classifier, Fit, Learner, Predictor
+from riskframe.models.base import CompactClassifier, Fit, Learner
 from riskframe.models.blocks import Block, TrainingSet
 from riskframe.models.moments import ColumnMoments, column_moments, filled
 
@@ -30,7 +30,7 @@ _ROWS_AT_ONCE = 2_048
 
 
 @dataclass(eq=False)
-class KernelMachine(Classifier):
+class KernelMachine(CompactClassifier):
     """The signed margin ``kernel(row, landmarks) @ weights + bias``. Missing and infinite values count as ``fill``."""
 
     kernel: str
@@ -58,12 +58,9 @@ class KernelMachine(Classifier):
         inner = rows @ (self.gamma * landmarks.T) + self.coef0
         return np.tanh(inner) if self.kernel == "sigmoid" else np.prod([inner] * self.degree, axis=0)
 
-    def predictor(self) -> Predictor:
-        return self._margins
-
-    def _margins(self, rows: np.ndarray) -> np.ndarray:
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
         # A matrix product's last digits depend on a row's place in its batch; rounding keeps equal rows equal.
-        return np.round(self.similarities(rows) @ self.weights + self.bias, 7)
+        return np.round(self.similarities(matrix) @ self.weights + self.bias, 7)
 
 
 @dataclass(frozen=True)
@@ -154,7 +151,7 @@ def _draw_landmarks(rows: TrainingSet, draws: Sequence[tuple]) -> dict[tuple, np
         return tickets[chosen], values[chosen]
 
     def offer(block: Block) -> Iterator[tuple]:
-        for number, (held_out, seed, _) in enumerate(draws if 0 in block.fits else ()):
+        for number, (held_out, seed, _) in enumerate(draws if block.in_first_lane else ()):
             own = block.outside(held_out)
             yield number, lowest((scramble(own.key, seed), own.values.T))
 
@@ -182,7 +179,7 @@ def _pose_problems(rows: TrainingSet, features: list[str], fits: Sequence[Fit])
         strengths, directions = np.linalg.eigh(machine.similarities(machine.landmarks))
         kept = strengths > 1e-9 * np.abs(strengths).max()
         basis = replace(machine, weights=directions[:, kept] / np.sqrt(strengths[kept]))
-        problems.append(_Problem(fit, settings.c * rows.class_weights(fit.held_out, settings.balanced), basis))
+        problems.append(_Problem(fit, settings.c * rows.classes.weights(fit.held_out, settings.balanced), basis))
     return problems
 
 

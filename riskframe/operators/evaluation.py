@@ -19,8 +19,8 @@ IS_USABLE = "target IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)"
 DEFAULT_THRESHOLD = 0.5
 
 
-def confusion_counts(scored: DataFrame, by: Sequence[str] = MODEL_AND_SPLIT) -> DataFrame:
-    """``tn``, ``fp``, ``fn``, ``tp``, their sum ``n_rows`` and ``n_skipped``, for each group with a usable row."""
+def tally_predictions(scored: DataFrame, by: Sequence[str] = MODEL_AND_SPLIT) -> DataFrame:
+    """Per group ``tn``, ``fp``, ``fn`` and ``tp``, their sum ``n_rows``, and ``n_skipped`` rows that are not usable."""
     prediction = "prediction" if "prediction" in scored.columns else f"int(score >= {DEFAULT_THRESHOLD}D)"
     return (
         scored.withColumn("_cell", F.expr(f"if({IS_USABLE}, 2 * target + {prediction}, NULL)"))
@@ -30,13 +30,17 @@ def confusion_counts(scored: DataFrame, by: Sequence[str] = MODEL_AND_SPLIT) ->
             *(F.expr(f"count_if(_cell = {cell}) AS {name}") for cell, name in enumerate(COUNTS)),
             F.expr("count_if(_cell IS NULL) AS n_skipped"),
         )
-        .where("n_rows > 0")
     )
 
 
-def confusion_matrix(counts: DataFrame, by: Sequence[str] = MODEL_AND_SPLIT) -> DataFrame:
-    """The counts with the number of rows predicted as each class."""
-    return counts.selectExpr(*by, *COUNTS, "tp + fp AS predicted_1", "tn + fn AS predicted_0", "n_skipped")
+def confusion_counts(scored: DataFrame, by: Sequence[str] = MODEL_AND_SPLIT) -> DataFrame:
+    """:func:`tally_predictions` for the groups that have a usable row."""
+    return tally_predictions(scored, by).where("n_rows > 0")
+
+
+def confusion_matrix(counts: DataFrame) -> DataFrame:
+    """Append the number of rows predicted as each class."""
+    return counts.selectExpr("*", "tp + fp AS predicted_1", "tn + fn AS predicted_0")
 
 
 def with_metrics(counts: DataFrame, rounded: bool = False) -> DataFrame:

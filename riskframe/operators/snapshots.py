@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # A snapshot is newer if it was taken later, an unknown time being the oldest, or else if it arrived later.
 NEWEST_BY = ("event_at", "event_id")
 
+OUTCOMES = ("known", "missing", "conflicting")
+
 
 def latest_snapshots(feed: DataFrame) -> DataFrame:
     """The newest snapshot of each account. Each task drops its older snapshots before the shuffle."""
@@ -15,7 +17,7 @@ def latest_snapshots(feed: DataFrame) -> DataFrame:
 
 
 def with_outcomes(accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add ``outcome`` (known, missing or conflicting) and, where it is known, the ``target`` to each account."""
+    """Add ``outcome``, one of :data:`OUTCOMES`, and, where it is known, the ``target`` to each account."""
     recorded = outcomes.groupBy("id").agg(F.min("target").alias("_lowest"), F.max("target").alias("_highest"))
     return accounts.join(recorded, "id", "left").selectExpr(
         *accounts.columns,

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
-SPREAD_BYTES_PER_SLOT = 128 << 20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,15 +39,12 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every task slot a share of ``rows`` ahead of costly per-row work.
+    """Give every task slot a share of a stored table ahead of costly per-row work.
 
     A table large enough to be read in that many parts anyway is not shuffled.
     """
     slots = task_slots(rows.sparkSession)
-    if rows.isStreaming:
-        return rows
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows if estimated_bytes > slots * SPREAD_BYTES_PER_SLOT else rows.repartition(slots)
+    return rows if rows.select().rdd.getNumPartitions() >= slots else rows.repartition(slots)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

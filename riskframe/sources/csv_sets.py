@@ -1,12 +1,13 @@
 """Train, validation and test sets as headered CSV, written so that they read back without loss."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.functions.columns import stack
 from riskframe.schema import SPLITS, require_columns, require_splits, rows_of
 from riskframe.session import concurrently
 from riskframe.sources.storage import exists, read_json, write_json
@@ -54,4 +55,4 @@ class CsvSets:
         """All sets as one table, with ``split`` as the second column."""
         sets = [self.read_set(split).withColumn("split", F.lit(split)) for split in self.splits]
         key, *others, split = sets[0].columns
-        return reduce(lambda left, right: left.unionByName(right), sets).select(key, split, *others)
+        return stack(sets).select(key, split, *others)
