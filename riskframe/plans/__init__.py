@@ -1,13 +1,5 @@
 """The runnable jobs.
 
 A job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that write also take ``output_dir``;
-without one they write to a new folder under ``spark.checkpoint.dir``. Where SQL can state a job's result, the
-statement lies in ``sql/`` under the job's name, in DuckDB's dialect, and the tests hold the job to it.
+without one they write to a new folder under ``spark.checkpoint.dir``.
 """
-
-from importlib import resources
-
-
-def expected_sql(job: str) -> str:
-    """The SQL statement of what ``job`` returns, over views named after the input tables."""
-    return (resources.files(__name__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")

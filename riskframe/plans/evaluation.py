@@ -6,7 +6,7 @@ predicts a default.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.metrics import METRICS
+from riskframe.functions.metrics import COUNTS, METRICS
 from riskframe.operators import curves, evaluation, search_log, thresholds
 from riskframe.sources.tables import read_table
 
@@ -21,7 +21,8 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The right and wrong predictions of every model on every set."""
-    return evaluation.confusion_matrix(_counts(spark, data_dir))
+    matrix = evaluation.confusion_matrix(_counts(spark, data_dir))
+    return matrix.select("model_name", "split", *COUNTS, "predicted_1", "predicted_0", "n_skipped")
 
 
 def split_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
