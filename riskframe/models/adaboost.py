@@ -71,7 +71,9 @@ def _best_stump(_: int, weights: np.ndarray) -> _Stump:
     weights = weights / weights[0].sum()
     known_left = np.cumsum(weights[:, :-1], axis=1)
     left = np.stack([known_left, known_left + weights[:, -1:]])
-    sides = np.maximum([left, weights[0].sum(axis=0) - left], _TINY)
+    classes = weights[0].sum(axis=0)
+    # A trace of the whole set on each side keeps the odds finite, and gives an empty side the odds of the whole.
+    sides = np.maximum([left, classes - left], 0) + _TINY * (classes + _TINY)
     impurity = (sides.prod(axis=-1) / sides.sum(axis=-1)).sum(axis=0)
     missing_left, feature, cut = best = np.unravel_index(impurity.argmin(), impurity.shape)
     good, bad = sides[:, missing_left, feature, cut].T

@@ -16,11 +16,14 @@ from riskframe.session import shuffle_width
 
 MAX_BANDS = 8192
 
+_SAMPLED_PER_BAND = 200
+
 
 def band_edges(rows: DataFrame, column: str) -> list[float]:
     """Values of ``column`` that cut it into a few bands per shuffle partition. They steer work, never results."""
-    bands = min(MAX_BANDS, 2 * shuffle_width(rows.sparkSession))
-    return rows.approxQuantile(column, [band / bands for band in range(1, bands)], 0.25 / bands)
+    bands = min(MAX_BANDS, 8 * shuffle_width(rows.sparkSession))
+    sample = rows.select(column).sample(min(1.0, _SAMPLED_PER_BAND * bands / max(rows.count(), 1)), seed=0)
+    return sample.approxQuantile(column, [band / bands for band in range(1, bands)], 0.25 / bands)
 
 
 def _with_band(rows: DataFrame, column: str, edges: Sequence[float]) -> DataFrame:
@@ -32,16 +35,17 @@ def _with_band(rows: DataFrame, column: str, edges: Sequence[float]) -> DataFram
 def running_totals(
     rows: DataFrame, by: Sequence[str], column: str, amounts: Sequence[str], edges: Sequence[float]
 ) -> DataFrame:
-    """For each of ``amounts``, add ``<amount>_so_far``, from the highest ``column`` down, and ``<amount>_total``.
+    """One row per group and value of ``column``, with three sums of each of ``amounts``.
 
-    ``rows`` holds each value of ``column`` once per group, so aggregate ties first. Group keys are not null.
+    ``<amount>`` is over the rows at that value, ``<amount>_so_far`` over those at or above it, and ``<amount>_total``
+    over the group. Group keys are not null.
     """
-    banded = _with_band(rows, column, edges)
+    banded, sums = _with_band(rows, column, edges), [F.sum(name).alias(name) for name in amounts]
     group = Window.partitionBy(*by)
     down_the_bands = group.orderBy(F.desc("_band"))
     bands = (
         banded.groupBy(*by, "_band")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .agg(*sums)
         .select(
             *by,
             "_band",
@@ -49,11 +53,21 @@ def running_totals(
             *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
         )
     )
-    in_band = Window.partitionBy(*by, "_band").orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, 0)
-    return banded.join(bands, [*by, "_band"]).select(
-        *rows.columns,
-        *((F.sum(name).over(in_band) + F.col(f"_{name}_above")).alias(f"{name}_so_far") for name in amounts),
-        *(f"{name}_total" for name in amounts),
+    # With a hash as its first key, the sort tells most rows apart without comparing their strings.
+    band = Window.partitionBy(F.xxhash64(*by, "_band"), *by, "_band")
+    down_the_band = band.orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        banded.groupBy(*by, "_band", column)
+        .agg(*sums)
+        .withColumns({f"_{name}_within": F.sum(name).over(down_the_band) for name in amounts})
+        .join(bands, [*by, "_band"])
+        .selectExpr(
+            *by,
+            column,
+            *amounts,
+            *(f"_{name}_above + _{name}_within AS {name}_so_far" for name in amounts),
+            *(f"{name}_total" for name in amounts),
+        )
     )
 
 

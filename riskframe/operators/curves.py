@@ -34,9 +34,8 @@ def operating_points(scored: DataFrame, by: Sequence[str] = MODEL_AND_SPLIT) ->
 
     ``pos`` and ``neg`` count the former, ``tp`` and ``fp`` the latter, ``n_pos`` and ``n_neg`` the whole group.
     """
-    usable = scored.where(IS_USABLE)
-    ties = usable.groupBy(*by, F.col("score").alias("threshold")).agg(*map(F.expr, _CLASS_COUNTS))
-    return running_totals(ties, by, "threshold", ["pos", "neg"], band_edges(usable, "score")).withColumnsRenamed(
+    usable = scored.where(IS_USABLE).selectExpr(*by, "score AS threshold", "target AS pos", "1 - target AS neg")
+    return running_totals(usable, by, "threshold", ["pos", "neg"], band_edges(scored, "score")).withColumnsRenamed(
         {"pos_so_far": "tp", "neg_so_far": "fp", "pos_total": "n_pos", "neg_total": "n_neg"}
     )
 

@@ -1,19 +1,19 @@
 """Mutual information between a number and a class label, from nearest neighbours (Ross, 2014).
 
-For each value the estimate needs ``m``: how many values of any class are closer than its k-th nearest neighbour of
-its own class. The values are range-partitioned into sorted *runs* of bounded length. A value with k others of its
-class on both sides within its run is settled there. The few at the rim of each run get their neighbours from the
-rims of all runs, and their ``m`` from looking up two ranks. The result is the one a single sorted list would give.
-
-Equal values are told apart by noise smaller than any difference of values. A value and its noise are held as the two
-parts of a complex number, because NumPy subtracts these part by part and orders them by the real part first. The
-noise also lets range partitioning split a value that fills much of a column.
+For each row the estimate needs its *crowding*: the digamma of how many rows of any class are closer than its k-th
+nearest neighbour of its own class. Equal values are usually parted by a little noise. Here they are counted instead,
+and each gets its mean crowding over all such noise, so the result is repeatable and common values cost nothing:
+
+* A value that has more than k rows of a class finds their neighbours among its own rows, and a formula settles it.
+* The distinct values are range-partitioned into sorted *runs* of bounded length. A rarer value is settled in its run
+  if that holds k values of its class on both sides.
+* The few at the rim of a run get their neighbours from the rims of all runs, and their crowding from two ranks.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import melt_finite
-from riskframe.functions.draws import uniform
 from riskframe.operators.joins import look_up
 from riskframe.session import task_slots
 from riskframe.sources.storage import materialize
@@ -29,99 +28,140 @@ from riskframe.tasks import Batches, contents, deal_groups, map_batches, members
 
 RUN_LENGTH = 2_000_000
 
+_ANSWER = ["series", "asker", "n_rows", "own", "needed", "inside", "at_ends"]
+
 Numbers = TypeVar("Numbers", np.ndarray, Column, float)
 
 
 def digamma(x: Numbers, log: Callable[[Numbers], Numbers] = np.log) -> Numbers:
-    """The digamma function for x >= 1, to about ten decimals: its asymptotic series, reached by recurrence."""
-    far = x + 8.0
+    """The digamma function for x >= 1, to about nine decimals: its asymptotic series, reached by recurrence."""
+    far = x + 6.0
     small = 1 / (far * far)
     series = log(far) - 0.5 / far - small * (1 / 12 - small * (1 / 120 - small / 252))
-    return series - sum(1 / (x + step) for step in range(8))
-
-
-def _neighborhoods(points: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For sorted points: both ends of each one's neighbourhood, and how deep it lies within its class."""
-    low, high, depth = np.empty_like(points), np.empty_like(points), np.empty(len(points), np.int64)
-    for _, places in members(labels):
-        own, index = points[places], np.arange(len(places))
-        padded = np.concatenate([np.full(k, -np.inf), own, np.full(k, np.inf)])
-        # A point and its k nearest are k + 1 consecutive points: the window that reaches least far.
-        reaches = [np.maximum(own - padded[s : s + len(own)], padded[s + k :][: len(own)] - own) for s in range(k + 1)]
-        start = index + np.argmin(reaches, axis=0)
-        first, last = padded[start], padded[start + k]
-        below, above = own - first, last - own
-        low[places] = np.where(below >= above, first, own - above)
-        high[places] = np.where(above >= below, last, own + below)
-        depth[places] = np.minimum(index, index[::-1])
-    return low, high, depth
+    return series - sum(1 / (x + step) for step in range(6))
+
+
+def _crowding(inside: Numbers, at_ends: Numbers, own: Numbers, needed: Numbers, log: Callable = np.log) -> Numbers:
+    """The mean crowding, to second order, when the rows ``at_ends`` of a neighbourhood are reached in random order.
+
+    ``own`` of them are of the row's class, and the neighbourhood ends at the ``needed``-th of these.
+    """
+    passed = needed * (at_ends + 1) / (own + 1)
+    variance = passed * (at_ends - own) * (own + 1 - needed) / ((own + 1) * (own + 2))
+    closer = inside + passed - 1
+    return digamma(closer, log) - variance / (2 * (closer - 0.5) * (closer - 0.5))
+
+
+class _Neighborhoods(NamedTuple):
+    """For some values of one class: their number of rows, and the terms of :func:`_crowding` that need no ranks."""
+
+    low: np.ndarray
+    high: np.ndarray
+    n_rows: np.ndarray
+    own: np.ndarray
+    needed: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, counts: np.ndarray, asking: np.ndarray, k: int) -> "_Neighborhoods":
+        """``values`` are sorted, and those that are ``asking`` have at most k rows each."""
+        around = np.flatnonzero(asking) + np.delete(np.arange(2 * k + 1), k)[:, None]
+        others, sizes = np.pad(values, k, constant_values=(-np.inf, np.inf))[around], np.pad(counts, k)[around]
+        centre, missing = values[asking], k + 1 - counts[asking]
+        distances = np.abs(others - centre)
+        gathered = np.array([(sizes * (distances <= reach)).sum(axis=0) for reach in distances])
+        radius = np.where(gathered >= missing, distances, np.inf).min(axis=0)
+        is_end = distances == radius
+
+        def end(side: slice, direction: int) -> np.ndarray:
+            """The neighbour itself where it is on this side, since adding the radius may round past it."""
+            mirrored = centre + direction * np.maximum(radius, np.abs(np.spacing(centre)))
+            neighbor = np.where(is_end[side], others[side], -np.inf).max(axis=0)
+            return np.where(is_end[side].any(axis=0), neighbor, mirrored)
+
+        needed = missing - (sizes * (distances < radius)).sum(axis=0)
+        return cls(end(slice(k), -1), end(slice(k, None), 1), counts[asking], (sizes * is_end).sum(axis=0), needed)
+
+
+def _ranks(values: np.ndarray, rows_below: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many rows of a run lie below each of ``ends``, and how many on it."""
+    place = np.searchsorted(values, ends)
+    is_value = values.take(place, mode="clip") == ends
+    return rows_below[place], rows_below[place + is_value] - rows_below[place]
 
 
 def _settle_runs(batches: Batches, k: int) -> Batches:
-    """Turn a partition into one run per column: its sorted points, its rim and the sum over its settled values."""
+    """Turn a partition into one run per column: its sorted values, its rims and the crowding of its settled rows."""
     if not (found := list(batches)):
         return
     table = pa.Table.from_batches(found)
-    values = table["value"].to_numpy() + 1j * table["noise"].to_numpy()
-    targets = table["target"].to_numpy()
+    all_values, all_counts = table["value"].to_numpy(), np.array([table["neg"].to_numpy(), table["pos"].to_numpy()])
     for series, places in members(table["series"].to_numpy()):
-        places = places[np.argsort(values[places])]
-        points, labels = values[places], targets[places]
-        low, high, depth = _neighborhoods(points, labels, k)
-        closer = np.searchsorted(points, high[depth >= k]) - np.searchsorted(points, low[depth >= k], "right")
-        rim = depth < 2 * k
-        run = parcel(points, series=series, run=table["run"][0].as_py(), n_values=len(points), n_pos=labels.sum())
-        yield run.append_column(
-            "rim", parcel((len(points), points[rim], labels[rim], depth[rim] < k))["content"]
-        ).append_column("crowding", pa.array([digamma(np.maximum(closer, 1)).sum()]))
+        places = places[np.argsort(all_values[places])]
+        values, by_class = all_values[places], all_counts[:, places]
+        totals = by_class.sum(axis=0)
+        rows_below, crowding, rims = np.append(0, np.cumsum(totals)), 0.0, []
+        for counts in by_class:
+            common = counts > k
+            crowding += counts[common] @ (digamma(k) - digamma(counts[common]) + digamma(totals[common]))
+            own_values, counts = values[counts > 0], counts[counts > 0]
+            depth = np.minimum(np.arange(len(counts)), np.arange(len(counts))[::-1])
+            rare = _Neighborhoods.of(own_values, counts, (counts <= k) & (depth >= k), k)
+            (below_low, on_low), (below_high, on_high) = (_ranks(values, rows_below, ends) for ends in rare[:2])
+            crowding += rare.n_rows @ _crowding(below_high - below_low - on_low, on_low + on_high, *rare[3:])
+            rims.append([column[depth < 2 * k] for column in (own_values, counts, (counts <= k) & (depth < k))])
+        keys = {"series": series, "run": table["run"][0].as_py(), "n_values": totals.sum(), "n_pos": by_class[1].sum()}
+        yield (
+            parcel((values, rows_below), **keys)
+            .append_column("rims", parcel((values[0], totals.sum(), *rims))["content"])
+            .append_column("crowding", pa.array([crowding]))
+        )
 
 
 def _ask_for_ranks(batches: Batches, k: int) -> Batches:
     """Find the neighbourhoods of a column's unsettled values and address each end to the run that it falls in."""
     for series, group in sorted_groups(batches, "series"):
         table = pa.Table.from_batches(group)
-        sizes, *rims = zip(*contents([table], "rim"))
-        run_starts, ranks_before = np.array([points[0] for points in rims[0]]), np.cumsum([0, *sizes])
-        points, labels, unsettled = map(np.concatenate, rims)
-        low, high, _ = _neighborhoods(points, labels, k)
-        ends = np.column_stack([low[unsettled], high[unsettled]]).ravel()
+        run_starts, sizes, *rims = zip(*contents([table], "rims"))
+        by_class = [_Neighborhoods.of(*map(np.concatenate, zip(*own)), k) for own in rims]
+        low, high, *terms = map(np.concatenate, zip(*by_class))
+        ends, rows_before = np.column_stack([low, high]).ravel(), np.cumsum([0, *sizes])
         for place, asked in members(np.maximum(np.searchsorted(run_starts, ends, "right") - 1, 0)):
-            yield parcel((asked, ends[asked], ranks_before[place]), series=series, run=table["run"][place].as_py())
+            question = (asked, ends[asked], rows_before[place], [term[asked // 2] for term in terms])
+            yield parcel(question, series=series, run=table["run"][place].as_py())
 
 
 def _answer_ranks(batches: Batches) -> Batches:
-    """Give each upper end its rank and each lower end its negated rank, so that a value's two add up to ``m``."""
+    """Give each upper end its rank and each lower end its negated rank: the two add up to the rows between them."""
     for batch in batches:
         asked_of_runs = zip(batch["series"].to_pylist(), contents([batch]), contents([batch], "questions"))
-        for series, points, (asked, ends, before) in asked_of_runs:
-            upper, lower = before + np.searchsorted(points, ends), before + np.searchsorted(points, ends, "right")
-            ranks = np.where(asked % 2, upper, -lower)
-            yield pa.record_batch({"series": np.full(len(asked), series), "asker": asked // 2, "rank": ranks})
+        for series, run, (asked, ends, before, terms) in asked_of_runs:
+            below, on_end = _ranks(*run, ends)
+            inside = np.where(asked % 2, before + below, -(before + below + on_end))
+            yield pa.record_batch([np.full(len(asked), series), asked // 2, *terms, inside, on_end], _ANSWER)
 
 
-def neighbor_information(
-    train: DataFrame, names: Sequence[str], k: int = 3, seed: int = 17, run_length: int = RUN_LENGTH
-) -> DataFrame:
+def neighbor_information(train: DataFrame, names: Sequence[str], k: int = 3, run_length: int = RUN_LENGTH) -> DataFrame:
     """``(series, n_values, mi)`` for each of ``names`` that has values; null if a class has no more than ``k``."""
     slots = task_slots(train.sparkSession)
-    partitions = max(slots, math.ceil(train.count() * len(names) / run_length))
     values = (
-        melt_finite(train, names, "id", "target")
-        .selectExpr("series", "value", f"{uniform('tie_noise', seed, 'series', 'id')} AS noise", "target")
-        .repartitionByRange(partitions, "series", "value", "noise")
+        melt_finite(train, names, "target")
+        .groupBy("series", "value")
+        .agg(F.expr("count_if(target = 0) AS neg"), F.expr("count_if(target = 1) AS pos"))
+        .repartitionByRange(max(slots, math.ceil(train.count() * len(names) / run_length)), "series", "value")
         .withColumn("run", F.spark_partition_id())
     )
-    run_columns = "series long, run long, n_values long, n_pos long, content binary, rim binary, crowding double"
+    run_columns = "series long, run long, n_values long, n_pos long, content binary, rims binary, crowding double"
     runs = materialize(map_batches(values, partial(_settle_runs, k=k), run_columns))
 
-    rims = deal_groups(runs.select("series", "run", "rim"), min(slots, len(names)), "series", "run")
+    rims = deal_groups(runs.select("series", "run", "rims"), min(slots, len(names)), "series", "run")
     questions = map_batches(rims, partial(_ask_for_ranks, k=k), "series long, run long, content binary")
     asked = look_up(runs, questions.withColumnRenamed("content", "questions"), ["series", "run"], "inner")
+    terms = (F.col(name).cast("double") for name in ("inside", "at_ends", "own", "needed"))
     at_the_rims = (
-        map_batches(asked.select("series", "content", "questions"), _answer_ranks, "series long, asker long, rank long")
-        .groupBy("series", "asker")
-        .agg(F.expr("greatest(sum(rank), 1) AS closer"))
-        .select("series", digamma(F.col("closer"), F.log).alias("crowding"))
+        map_batches(asked.select("series", "content", "questions"), _answer_ranks, " long, ".join(_ANSWER) + " long")
+        .groupBy("series", "asker", "n_rows", "own", "needed")
+        .agg(F.sum("inside").alias("inside"), F.sum("at_ends").alias("at_ends"))
+        .select("series", (F.col("n_rows") * _crowding(*terms, F.log)).alias("crowding"))
     )
 
     n, n_pos = F.col("n_values"), F.col("n_pos")

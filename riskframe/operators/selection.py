@@ -52,10 +52,10 @@ def anova_f_scores(train: DataFrame) -> DataFrame:
     return _for_every_feature(scores, names, "f_score")
 
 
-def mutual_information(train: DataFrame, neighbors: int = 3, seed: int = 17) -> DataFrame:
+def mutual_information(train: DataFrame, neighbors: int = 3) -> DataFrame:
     """``mi``, the mutual information with the label in nats, estimated from nearest neighbours."""
     names = feature_columns(train)
-    return _for_every_feature(neighbor_information(train, names, neighbors, seed), names, "mi")
+    return _for_every_feature(neighbor_information(train, names, neighbors), names, "mi")
 
 
 def binned_mutual_information(train: DataFrame, n_bins: int = 10) -> DataFrame:

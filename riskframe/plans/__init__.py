@@ -1,5 +1,5 @@
 """The runnable jobs.
 
-A job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that write also take ``output_dir``;
-without one they write to a new folder under ``spark.checkpoint.dir``.
+A job is a function of ``(spark, data_dir)`` that returns a DataFrame; each module lists its jobs in ``__all__``. Jobs
+that write also take ``output_dir``. Without one they write to a new folder under ``spark.checkpoint.dir``.
 """

@@ -26,6 +26,15 @@ from riskframe.session import concurrently
 from riskframe.sources.csv_sets import CsvSets
 from riskframe.sources.storage import Outputs, materialize
 
+__all__ = [
+    "baseline_benchmark",
+    "engineered_benchmark",
+    "feature_selection_benchmark",
+    "oversampled_benchmark",
+    "oversampled_svm_experiments",
+    "train_from_exported_sets",
+]
+
 # The four best classifiers of the first benchmark, with the short names that later experiments give them.
 SHORTLIST = {
     "hgb": "hist_gradient_boosting",

@@ -10,6 +10,22 @@ from riskframe.functions.metrics import COUNTS, METRICS
 from riskframe.operators import curves, evaluation, search_log, thresholds
 from riskframe.sources.tables import read_table
 
+__all__ = [
+    "best_search_candidate",
+    "calibration_curve",
+    "classification_report",
+    "confusion_matrix",
+    "cv_results",
+    "leaderboard",
+    "precision_recall_curve",
+    "ranking_metrics",
+    "ranking_metrics_approx",
+    "roc_curve",
+    "split_metrics",
+    "threshold_labels",
+    "threshold_sweep",
+]
+
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_scores").select("model_name", "id", "split", "target", "score")

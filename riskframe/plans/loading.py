@@ -10,14 +10,34 @@ from riskframe.schema import FEATURES
 from riskframe.session import concurrently, spread
 from riskframe.sources import extracts
 from riskframe.sources.csv_sets import CsvSets
-from riskframe.sources.storage import Outputs, materialize
+from riskframe.sources.storage import Outputs, is_folder, materialize
 from riskframe.sources.tables import read_cohort, read_table
 
+__all__ = [
+    "anti_join_drop",
+    "class_distribution",
+    "column_profile",
+    "csv_validation_report",
+    "duplicate_rows",
+    "export_train_test_files",
+    "ingest_account_csv",
+    "join_features_label",
+    "normalize_schema",
+    "row_sample",
+    "split_tables_round_trip",
+]
+
 
 def judged_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the extracts with its verdict, parsed once for all the outputs of a job."""
-    judged = extracts.judge_lines(spread(read_table(spark, data_dir, "account_csv_lines")))
-    return materialize(extracts.without_accepted_text(judged))
+    """Every line of the extracts with its verdict, parsed once for all the outputs of a job.
+
+    The extracts are the CSV files in ``<data_dir>/extracts`` if there is such a folder, else ``account_csv_lines``.
+    """
+    if is_folder(spark, files := f"{data_dir}/extracts"):
+        lines = extracts.read_extract_files(spark, files)
+    else:
+        lines = spread(read_table(spark, data_dir, "account_csv_lines"))
+    return materialize(extracts.without_accepted_text(extracts.judge_lines(lines)))
 
 
 def ingest_account_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,22 @@ from riskframe.sources.csv_sets import CsvSets
 from riskframe.sources.storage import Outputs
 from riskframe.sources.tables import read_cohort
 
+__all__ = [
+    "category_flags",
+    "category_remap_flags",
+    "engineered_features",
+    "export_treated_sets",
+    "outlier_cap",
+    "outlier_fences",
+    "outlier_fences_approx",
+    "outlier_report",
+    "prepare_baseline_features",
+    "prepare_engineered_features",
+    "prepare_manual_features",
+    "scaler_fit",
+    "standardize",
+]
+
 CAPPED = ("limit_bal", *PAYMENTS)
 SCALED = ("limit_bal", *STATUSES, *BILLS, *PAYMENTS)
 TREATED_SUFFIX = "treated_v2"

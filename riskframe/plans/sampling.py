@@ -14,6 +14,19 @@ from riskframe.session import concurrently
 from riskframe.sources.storage import Outputs, materialize
 from riskframe.sources.tables import read_cohort
 
+__all__ = [
+    "balanced_class_weight",
+    "holdout_split",
+    "ordered_split",
+    "random_split",
+    "random_undersample",
+    "smote_oversample",
+    "smote_oversample_approx",
+    "stratified_kfold",
+    "three_way_split",
+    "train_val_union",
+]
+
 
 def split_cohort(accounts: DataFrame, outputs: Outputs, **how: Any) -> DataFrame:
     """The first step of a study: set unlabelled accounts aside, split the others and report the sizes."""

@@ -9,15 +9,23 @@ from riskframe.schema import rows_of
 from riskframe.sources.storage import Outputs
 from riskframe.sources.tables import read_cohort
 
+__all__ = [
+    "anova_f_score",
+    "mutual_information",
+    "mutual_information_binned",
+    "select_k_best_anova",
+    "select_k_best_mutual_information",
+]
+
 
 def anova_f_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature's class means separate defaulters from the others (one-way ANOVA F)."""
     return selection.anova_f_scores(rows_of(read_cohort(spark, data_dir), "train"))
 
 
-def mutual_information(spark: SparkSession, data_dir: str, neighbors: int = 3, seed: int = 17) -> DataFrame:
+def mutual_information(spark: SparkSession, data_dir: str, neighbors: int = 3) -> DataFrame:
     """Each feature's mutual information with the label, estimated from nearest neighbours."""
-    return selection.mutual_information(rows_of(read_cohort(spark, data_dir), "train"), neighbors, seed)
+    return selection.mutual_information(rows_of(read_cohort(spark, data_dir), "train"), neighbors)
 
 
 def mutual_information_binned(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:

@@ -12,6 +12,8 @@ from riskframe.session import concurrently, spread
 from riskframe.sources.storage import Outputs, materialize, small_table
 from riskframe.sources.tables import read_cohort, read_table
 
+__all__ = ["evaluate_stored_models", "model_registry_upsert", "predict_scores"]
+
 
 def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of default and the predicted label of every account from every stored tree model."""

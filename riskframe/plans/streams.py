@@ -14,6 +14,8 @@ from riskframe.sources.storage import Outputs, exists, read_json, write_json
 from riskframe.sources.tables import read_cohort, read_stream, read_table
 from riskframe.streaming import sinks
 
+__all__ = ["stream_ingest_csv", "stream_prepare_features", "stream_score_upsert", "stream_split_metrics"]
+
 
 def stream_ingest_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None

@@ -21,11 +21,22 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The JVM never compiles a method of more than 8,000 bytes. Fusing operators over dozens of columns generates such
+# methods, which then run about nine times slower than the same operators compiled one by one.
+_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
+def tune_for_wide_tables(spark: SparkSession) -> SparkSession:
+    """Keep generated code compilable, unless the session has a limit of its own. No result depends on it."""
+    if spark.conf.get(_METHOD_LIMIT[0], None) is None:
+        spark.conf.set(*_METHOD_LIMIT)
+    return spark
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("riskframe").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tune_for_wide_tables((builder.master(master) if master else builder).getOrCreate())
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -1 +1 @@
-"""Readers and writers: input tables, CSV files, job outputs, upsert tables and the model store."""
+"""Readers and writers: input tables, CSV files, job outputs and tables written in batches."""

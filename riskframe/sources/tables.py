@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.columns import nan_to_null
 from riskframe.schema import FEATURE_FIELDS
+from riskframe.session import tune_for_wide_tables
 from riskframe.sources.storage import is_folder
 
 _FEATURES = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in FEATURE_FIELDS)
@@ -17,7 +18,7 @@ STREAM_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as it is stored."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return tune_for_wide_tables(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream: every file that lands in it is read once."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = tune_for_wide_tables(spark).readStream.schema(STREAM_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"

@@ -101,5 +101,12 @@ def track_results(
     predictions: DataFrame, results: UpsertTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a :func:`results_table` up to date. The state is a few counts per model and set."""
+
+    def write(changed: DataFrame, batch: int) -> None:
+        # The state moves on only when a batch is computed, so that must happen even if the table already holds it.
+        with cached(changed):
+            changed.count()
+            results.upsert(changed, batch)
+
     running = with_metrics(confusion_counts(predictions)).select(*MODEL_AND_SPLIT, *COUNTS, *METRICS)
-    return _start(running, results.upsert, checkpoint, interval)
+    return _start(running, write, checkpoint, interval)
