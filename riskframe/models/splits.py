@@ -123,15 +123,15 @@ class Rules(NamedTuple):
         """Cut each tried feature after every occupied bin, or at one random bin, and keep each node's best cut."""
         run = cells.number // self.n_bins
         after = np.flatnonzero(run[:-1] == run[1:])
-        low, high = (cells.number.take(after + step) % self.n_bins for step in (0, 1))
-        run = run.take(after)
-        slot, cut = run // self.n_tried, (low + high - 1) // 2
         if self.random_cuts:
-            first, span = _starts_and_lengths(run)
-            chance = uniforms(nodes["key"].take(slot.take(first)), -1, run.take(first) % self.n_tried)
-            cut = np.repeat(low[first] + (chance * (high[first + span - 1] - low[first])).astype(np.intp), span)
-            drawn = np.flatnonzero((low <= cut) & (cut < high))
-            after, run, slot, cut = (column.take(drawn) for column in (after, run, slot, cut))
+            after, cut = self._draw_cuts(nodes, cells, after)
+        else:
+            # The best cut never lies between rows of one class (Fayyad and Irani, 1992).
+            is_mixed = [(counts[:-1] > 0) | (counts[1:] > 0) for counts in cells[1:]]
+            after = after[(is_mixed[0] & is_mixed[1]).take(after)]
+            cut = (cells.number.take(after) + cells.number.take(after + 1) - 1) // 2
+        run = run.take(after)
+        slot = run // self.n_tried
 
         left, right = [], []
         for counts, totals in zip(cells[1:], nodes["counts"].T):
@@ -148,9 +148,18 @@ class Rules(NamedTuple):
 
         splits = Splits(np.full(len(nodes), LEAF), np.zeros(len(nodes), np.intp), np.zeros((len(nodes), 2)))
         splits.feature[found] = self.features_to_try(nodes)[found, run[best] % self.n_tried]
-        splits.cut[found], splits.left[found] = cut[best], np.column_stack([side[best] for side in left])
+        splits.cut[found], splits.left[found] = cut[best] % self.n_bins, np.column_stack([side[best] for side in left])
         return splits
 
+    def _draw_cuts(self, nodes: np.ndarray, cells: Cells, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draw a cell within each tried feature's range. Gives the one of ``after`` that it follows, and the cell."""
+        low, high = cells.number.take(after), cells.number.take(after + 1)
+        first, span = _starts_and_lengths(low // self.n_bins)
+        slot, tried = np.divmod(low[first] // self.n_bins, self.n_tried)
+        offset = uniforms(nodes["key"].take(slot), -1, tried) * (high[first + span - 1] - low[first])
+        cut = low[first] + offset.astype(np.intp)
+        return after.take(np.searchsorted(low, cut, "right") - 1), cut
+
 
 def _starts_and_lengths(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(np.diff(ordered, prepend=-1) != 0)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.base import BROADCAST_MODEL_BYTES
 from riskframe.models.trees import LEAF, NODE_BYTES, Forest, ShardedForest, TreeModel, Trees, forests_that_fit
+from riskframe.schema import FEATURES
 
 MAX_MODELS = 10_000
 
@@ -43,11 +44,12 @@ def load_forests(stored: DataFrame, broadcast_bytes: int = BROADCAST_MODEL_BYTES
         raise ValueError(f"More than {MAX_MODELS} models; filter the table to those that are needed together.")
     if not models:
         return {}
-    features = sorted({feature for model in models for feature in model.used})
+    # Models of lone leaves ask about no feature, but rows still need one to travel by.
+    features = sorted({feature for model in models for feature in model.used}) or [FEATURES[0]]
     pieces = stored.withColumns(
         {
             "model": F.array_position(F.lit([model.model_name for model in models]), F.col("model_name")) - 1,
-            "features": F.lit(features).cast("array<string>"),
+            "features": F.lit(features),
         }
     ).selectExpr(
         "model",

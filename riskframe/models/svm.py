@@ -5,6 +5,7 @@ row counts in the loss. The hinge is slightly smoothed so that Newton's method a
 about ten passes, where Spark ML's ``LinearSVC`` takes hundreds, and all fits of a search share them.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -56,7 +57,7 @@ class KernelMachine(CompactClassifier):
         if self.kernel == "linear":
             return rows @ landmarks.T
         inner = rows @ (self.gamma * landmarks.T) + self.coef0
-        return np.tanh(inner) if self.kernel == "sigmoid" else np.prod([inner] * self.degree, axis=0)
+        return np.tanh(inner) if self.kernel == "sigmoid" else math.prod([inner] * self.degree)
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         # A matrix product's last digits depend on a row's place in its batch; rounding keeps equal rows equal.
@@ -174,10 +175,12 @@ def _pose_problems(rows: TrainingSet, features: list[str], fits: Sequence[Fit])
     for fit, draw in zip(fits, draws):
         settings, own = fit.learner, moments[fit.held_out]
         kernel = (settings.kernel, _gamma(settings, own), settings.coef0, settings.degree)
-        machine = KernelMachine(features, *kernel, own.mean, filled(landmarks[draw], own.mean), np.empty(0))
+        # The axes are all that the linear kernel needs to be exact.
+        marks = np.eye(len(features)) if settings.kernel == "linear" else filled(landmarks[draw], own.mean)
+        machine = KernelMachine(features, *kernel, own.mean, marks, np.empty(0))
         # Directions without positive weight are dropped, which also makes the sigmoid kernel a proper one.
         strengths, directions = np.linalg.eigh(machine.similarities(machine.landmarks))
-        kept = strengths > 1e-9 * np.abs(strengths).max()
+        kept = strengths > 1e-9 * np.abs(strengths).max(initial=0)
         basis = replace(machine, weights=directions[:, kept] / np.sqrt(strengths[kept]))
         problems.append(_Problem(fit, settings.c * rows.classes.weights(fit.held_out, settings.balanced), basis))
     return problems

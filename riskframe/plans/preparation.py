@@ -1,6 +1,7 @@
 """Making features: encodings, derived columns, outlier caps and standardising, all fitted on train rows only."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -123,15 +124,21 @@ def prepare_manual_features(spark: SparkSession, data_dir: str, names: Sequence[
 
 
 def export_treated_sets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, suffix: str = TREATED_SUFFIX, seed: int = 17
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    suffix: str = TREATED_SUFFIX,
+    seed: int = 17,
+    scale: bool = True,
 ) -> DataFrame:
     """Split the raw accounts, give them the engineered features, export three CSV sets and return their rows.
 
     Unlabelled accounts are set aside; the sizes of the sets and the outliers found before capping are reported.
+    With ``scale`` off, the features are capped but not standardised.
     """
     outputs = Outputs(spark, output_dir)
     cohort = split_cohort(normalize_schema(spark, data_dir), outputs, seed=seed)
-    preparation = ENGINEERED.fit(rows_of(cohort, "train"))
+    preparation = replace(ENGINEERED, scale=scale).fit(rows_of(cohort, "train"))
     files = CsvSets(spark, outputs.root, suffix)
     found = outliers.outlier_report(ENGINEERED.reshape(cohort), preparation.fences)
     concurrently(

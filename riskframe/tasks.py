@@ -1,5 +1,6 @@
 """Running NumPy code inside Spark tasks: shipping the library, and moving arrays in and out of Arrow batches."""
 
+import gc
 import io
 import pickle
 import threading
@@ -46,16 +47,33 @@ def _data_type(ddl: str) -> DataType:
     return DataType.fromDDL(ddl)
 
 
+@cache
+def _settle_in() -> None:
+    """Spare a Python worker two costs that it would otherwise pay in each of its many short tasks."""
+    # PySpark collects garbage after every task, which need not visit the imported modules again.
+    gc.freeze()
+    # Once it has freed a block this large, glibc reuses memory for temporary arrays instead of mapping it afresh.
+    np.empty(30 << 20, np.uint8)
+
+
+def _in_worker(function: Callable) -> Callable:
+    def run(*arguments):
+        _settle_in()
+        return function(*arguments)
+
+    return run
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], ddl: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, _data_type(f"struct<{ddl}>"))
+    return rows.mapInArrow(_in_worker(function), _data_type(f"struct<{ddl}>"))
 
 
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], ddl: str) -> Callable[..., Column]:
     """A column function that hands whole Arrow arrays to ``function``."""
     ship_library(spark)
-    return F.arrow_udf(lambda *arrays: function(*arrays), _data_type(ddl))
+    return F.arrow_udf(_in_worker(function), _data_type(ddl))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
