@@ -6,7 +6,6 @@ merged in a tree of shuffles once they are many or large, so what is collected n
 """
 
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
@@ -27,10 +26,10 @@ from riskframe.operators.splitting import balanced_weights
 from riskframe.schema import require_columns
 from riskframe.session import shuffle_width, task_slots
 from riskframe.sources.storage import materialize
-from riskframe.tasks import Batches, contents, deal_groups, map_batches, parcel, sorted_groups, to_matrix
+from riskframe.tasks import Batches, contents, deal_groups, in_tables, map_batches, parcel, sorted_groups, to_matrix
 
 BLOCK_ROWS = 131_072
-MIN_SHARD_ROWS = 4_096
+MIN_SHARD_ROWS = 8_192
 SHARDS_PER_SLOT = 3
 # Equal rows are stored at most this many times, each stored row then standing for several.
 MAX_STORED_COPIES = 4_096
@@ -84,20 +83,11 @@ class Block:
 Reporter = Callable[[Block], Iterable[tuple[int, Any]]]
 
 
-def _pack(batches: Batches, shards: int, lanes: int, n_fits: int) -> Batches:
-    def packed(rows: pa.Table) -> pa.RecordBatch:
+def _pack(batches: Batches, block_rows: float, shards: int, lanes: int, n_fits: int) -> Batches:
+    for rows in in_tables(batches, block_rows):
         per_row = (rows[name].to_numpy() for name in ("target", "copies", "fold", "key"))
         fits = range(rows["part"][0].as_py() // shards, n_fits, lanes)
-        return parcel(Block(np.ascontiguousarray(to_matrix(rows["vector"]).T), *per_row, fits))
-
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if shards > 1 and sum(map(len, waiting)) >= BLOCK_ROWS:
-            yield packed(pa.Table.from_batches(waiting))
-            waiting = []
-    if waiting:
-        yield packed(pa.Table.from_batches(waiting))
+        yield parcel(Block(np.ascontiguousarray(to_matrix(rows["vector"]).T), *per_row, fits))
 
 
 def _report(batches: Batches, reporter: Reporter, combine: Callable) -> Batches:
@@ -181,7 +171,7 @@ class TrainingSet:
             .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
             .withColumn("part", F.expr(f"lane * {self.shards} + pmod(key, {self.shards})"))
         )
-        pack = partial(_pack, shards=self.shards, lanes=lanes, n_fits=len(fits))
+        pack = partial(_pack, block_rows=BLOCK_ROWS, shards=self.shards, lanes=lanes, n_fits=len(fits))
         packed = map_batches(deal_groups(stored, lanes * self.shards, "part", "key"), pack, "content binary")
         self._blocks = materialize(packed).persist()
 
@@ -241,9 +231,8 @@ class TrainingSet:
 
     @staticmethod
     def _collect(reports: DataFrame, combine: Callable, finish: Callable) -> dict[int, Any]:
-        totals = {}
-        for key, _, content in reports.collect():
-            report = pickle.loads(content)
+        table, totals = reports.toArrow(), {}
+        for key, report in zip(table["key"].to_pylist(), contents([table])):
             totals[key] = combine(totals[key], report) if key in totals else report
         return {key: finish(key, total) for key, total in sorted(totals.items())}
 
@@ -254,7 +243,8 @@ class TrainingSet:
         rate = EDGE_SAMPLE_ROWS / self.n_rows
 
         def offer(block: Block) -> Iterable[tuple[int, np.ndarray]]:
-            return enumerate(block.values[:, uniforms(block.key, seed, -2) < rate]) if block.in_first_lane else ()
+            is_drawn = uniforms(block.key, seed, -2) < rate * block.copies
+            return enumerate(block.values[:, is_drawn]) if block.in_first_lane else ()
 
         found = self.gather(offer, lambda _, sample: _bin_edges(sample, max_bins), combine=np.append)
         edges = np.array([found[feature] for feature in range(self.n_features)])

@@ -25,7 +25,7 @@ from riskframe.functions.columns import stack
 from riskframe.functions.draws import poisson_counts, scramble
 from riskframe.models.base import BROADCAST_MODEL_BYTES, Fit, Learner, in_batches
 from riskframe.models.blocks import BLOCK_ROWS, Block, TrainingSet
-from riskframe.models.splits import CRITERIA, NODE, Cells, Rules, Sapling, Splits, below_path, root_node
+from riskframe.models.splits import CRITERIA, NODE, Cells, Rules, Sapling, Splits, Turn, below_path, root_node
 from riskframe.models.trees import TREE_COLUMNS, Forest, ShardedForest, TreeModel, Trees, forests_that_fit
 from riskframe.sources.storage import materialize
 from riskframe.tasks import members
@@ -148,7 +148,7 @@ class _Nursery(NamedTuple):
         )
         return Sapling(rules, root_node(scramble(np.array([place]), settings.seed)[0], counts))
 
-    def finish(self, piece: int, bundle: int, sapling: Sapling, sample: _Sample, path: list) -> pa.RecordBatch:
+    def finish(self, piece: int, bundle: int, sapling: Sapling, sample: _Sample, path: list[Turn]) -> pa.RecordBatch:
         sapling.finish(*sample)
         cost = sapling.prune({}) if sapling.rules.leaf_price else None
         return self.as_row(piece, bundle, cost, below_path(path, sapling.as_tree(self.edges), self.edges))
@@ -228,11 +228,12 @@ def _grow_crowns(rows: TrainingSet, nursery: _Nursery, crowns: dict[int, Sapling
         return 16 * min(len(crown.open), _NODES_PER_REPORT) * crown.rules.n_tried * crown.rules.n_bins
 
     while True:
+        keys = []
         for tree, crown in crowns.items():
             is_large = crown.nodes["counts"][crown.open].sum(axis=1) > subtree_rows
             small[tree].append(crown.open[~is_large])
             crown.open = crown.open[is_large]
-        keys = [_piece(t, first) for t, crown in crowns.items() for first in range(0, len(crown.open), _NODES_PER_REPORT)]
+            keys += [_piece(tree, first_slot) for first_slot in range(0, len(crown.open), _NODES_PER_REPORT)]
         if not keys:
             break
         found = {}

@@ -81,11 +81,12 @@ class Experiment:
     def count(self, sets: PreparedSets, models: Mapping[str, Classifier], splits: Sequence[str]) -> list[Row]:
         """The confusion counts of each model on each of the sets ``splits``."""
         counts = evaluation.confusion_counts(score_with_all(rows_of(sets.rows, *splits), models), BY_MODEL_AND_SPLIT)
-        return counts.selectExpr(*BY_MODEL_AND_SPLIT, f"{len(sets.features)} AS n_features", "n_rows", *COUNTS).collect()
+        n_features = F.lit(len(sets.features)).alias("n_features")
+        return counts.select(*BY_MODEL_AND_SPLIT, n_features, "n_rows", *COUNTS).collect()
 
     def record(self, counts: Sequence[Row], rank_by: str = "val_f1_score") -> DataFrame:
         """Merge the rounded scores and the classification reports into their tables; return the former, ranked."""
-        table = small_table(self.spark, counts, _COUNT_COLUMNS).coalesce(1)
+        table = small_table(self.spark, counts, _COUNT_COLUMNS)
         results = evaluation.with_metrics(table, rounded=True)
         board, _, _ = concurrently(
             self.spark,

@@ -40,8 +40,8 @@ class ModelRegistry:
         self._note_ids = UpsertTable(spark, f"{path}/note_ids", lambda rows: rows.drop(BATCH).distinct())
 
     def _upsert(self, changes: DataFrame) -> None:
-        cells = (f"CAST({name if name in changes.columns else 'NULL'} AS {kind}) {name}" for name, kind in _TYPES.items())
-        self._models.upsert(changes.selectExpr(*cells))
+        absent = {name: F.lit(None) for name in _TYPES if name not in changes.columns}
+        self._models.upsert(changes.withColumns(absent).select(*(F.col(n).cast(kind) for n, kind in _TYPES.items())))
 
     def merge_notes(self, notes: DataFrame) -> None:
         """Take in ``(note_id, model_name, saved_at, metadata)`` rows. A late, older note is counted but not shown."""

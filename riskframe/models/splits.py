@@ -26,6 +26,7 @@ def _entropy(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
 # The impurity of a node times its weight, from the weight of each class.
 CRITERIA = {"gini": _gini, "entropy": _entropy, "log_loss": _entropy}
 
+# A node of a growing tree. Its key hashes its path, and its right child follows its left one.
 NODE = np.dtype(
     [
         ("key", np.uint64),
@@ -62,6 +63,16 @@ class Splits(NamedTuple):
     left: np.ndarray
 
 
+class Turn(NamedTuple):
+    """One step of a path down a tree."""
+
+    feature: int
+    cut: int
+    goes_right: bool
+    cover_before: float
+    cover_after: float
+
+
 class Rules(NamedTuple):
     """How one tree is grown. ``min_gain`` and ``leaf_price`` are in units of weighted impurity."""
 
@@ -171,7 +182,7 @@ def root_node(key: int, counts: np.ndarray) -> np.ndarray:
 
 
 class Sapling:
-    """A tree being grown from one node. Siblings are neighbours, and ``open`` lists the nodes that may yet split."""
+    """A tree being grown from one node. ``open`` lists the nodes that may yet split."""
 
     def __init__(self, rules: Rules, root: np.ndarray):
         self.rules, self.nodes = rules, root.copy()
@@ -249,25 +260,27 @@ class Sapling:
         gain = np.where(is_leaf, 0, np.maximum(impurity - impurity[left] - impurity[right], 0))
         return Trees.of([len(nodes)], nodes["feature"], threshold, left, right, cover, weights[:, 1] / cover, gain)
 
-    def path_to(self, place: int) -> list[tuple[int, int, bool, float]]:
-        """From the root down: the feature and cut of each ancestor, whether the path turns right, and its cover."""
+    def path_to(self, place: int) -> list[Turn]:
+        """The way from the root to a node."""
         path = []
         while place:
-            parent = self.nodes[above := self.nodes["parent"][place]]
-            cover = parent["counts"] @ self.rules.class_weights
-            path.append((int(parent["feature"]), int(parent["cut"]), bool(place != parent["left"]), float(cover)))
-            place = above
+            node = self.nodes[place]
+            parent = self.nodes[node["parent"]]
+            covers = (counts @ self.rules.class_weights for counts in (parent["counts"], node["counts"]))
+            path.append(Turn(parent["feature"], parent["cut"], place != parent["left"], *covers))
+            place = node["parent"]
         return path[::-1]
 
 
-def below_path(path: list[tuple[int, int, bool, float]], subtree: Trees, edges: np.ndarray) -> Trees:
+def below_path(path: list[Turn], subtree: Trees, edges: np.ndarray) -> Trees:
     """``subtree`` as a tree of its own: it hangs from its ancestors, and rows that leave that path get 0."""
+    if not path:
+        return subtree
     nodes = []
-    for (feature, cut, turns_right, cover), next_cover in zip(path, [step[3] for step in path[1:]] + [subtree.cover[0]]):
+    for turn in path:
         away, onward = len(nodes) + 1, len(nodes) + 2
-        nodes.append((feature, edges[feature, cut], *((away, onward) if turns_right else (onward, away)), cover, 0, 0))
-        nodes.append((LEAF, 0, away, away, cover - next_cover, 0, 0))
-    if not nodes:
-        return subtree
+        children = (away, onward) if turn.goes_right else (onward, away)
+        nodes.append((turn.feature, edges[turn.feature, turn.cut], *children, turn.cover_before, 0, 0))
+        nodes.append((LEAF, 0, away, away, turn.cover_before - turn.cover_after, 0, 0))
     moved = subtree._replace(left=subtree.left + len(nodes), right=subtree.right + len(nodes))
     return Trees.joined([Trees.of([0], *zip(*nodes)), moved])._replace(sizes=subtree.sizes + len(nodes))

@@ -17,7 +17,8 @@ from riskframe.sources.storage import exists, folders_holding, read_json, write_
 
 _CARD = "model.json"
 _KINDS = {
-    kind.__name__: kind for kind in (BoostedTrees, Forest, ShardedForest, KernelMachine, MlClassifier, MlMarginClassifier)
+    kind.__name__: kind
+    for kind in (BoostedTrees, Forest, ShardedForest, KernelMachine, MlClassifier, MlMarginClassifier)
 }
 
 

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import melt_finite
 from riskframe.operators.joins import look_up
-from riskframe.session import task_slots
+from riskframe.session import shuffle_width, task_slots
 from riskframe.sources.storage import materialize
-from riskframe.tasks import Batches, contents, deal_groups, map_batches, members, parcel, sorted_groups
+from riskframe.tasks import Batches, contents, deal_groups, in_tables, map_batches, members, parcel, sorted_groups
 
 RUN_LENGTH = 2_000_000
 
@@ -89,32 +89,34 @@ def _ranks(values: np.ndarray, rows_below: np.ndarray, ends: np.ndarray) -> tupl
     return rows_below[place], rows_below[place + is_value] - rows_below[place]
 
 
-def _settle_runs(batches: Batches, k: int) -> Batches:
-    """Turn a partition into one run per column: its sorted values, its rims and the crowding of its settled rows."""
-    if not (found := list(batches)):
-        return
-    table = pa.Table.from_batches(found)
-    all_values, all_counts = table["value"].to_numpy(), np.array([table["neg"].to_numpy(), table["pos"].to_numpy()])
-    for series, places in members(table["series"].to_numpy()):
-        places = places[np.argsort(all_values[places])]
-        values, by_class = all_values[places], all_counts[:, places]
-        totals = by_class.sum(axis=0)
-        rows_below, crowding, rims = np.append(0, np.cumsum(totals)), 0.0, []
-        for counts in by_class:
-            common = counts > k
-            crowding += counts[common] @ (digamma(k) - digamma(counts[common]) + digamma(totals[common]))
-            own_values, counts = values[counts > 0], counts[counts > 0]
-            depth = np.minimum(np.arange(len(counts)), np.arange(len(counts))[::-1])
-            rare = _Neighborhoods.of(own_values, counts, (counts <= k) & (depth >= k), k)
-            (below_low, on_low), (below_high, on_high) = (_ranks(values, rows_below, ends) for ends in rare[:2])
-            crowding += rare.n_rows @ _crowding(below_high - below_low - on_low, on_low + on_high, *rare[3:])
-            rims.append([column[depth < 2 * k] for column in (own_values, counts, (counts <= k) & (depth < k))])
-        keys = {"series": series, "run": table["run"][0].as_py(), "n_values": totals.sum(), "n_pos": by_class[1].sum()}
-        yield (
-            parcel((values, rows_below), **keys)
-            .append_column("rims", parcel((values[0], totals.sum(), *rims))["content"])
-            .append_column("crowding", pa.array([crowding]))
-        )
+def _settle_run(series: int, run: int, values: np.ndarray, by_class: np.ndarray, k: int) -> pa.RecordBatch:
+    """One row for a run: its values with their ranks, its rims, and the crowding of the rows that it settles."""
+    totals = by_class.sum(axis=0)
+    rows_below, crowding, rims = np.append(0, np.cumsum(totals)), 0.0, []
+    for all_counts in by_class:
+        common = all_counts > k
+        crowding += all_counts[common] @ (digamma(k) - digamma(all_counts[common]) + digamma(totals[common]))
+        own_values, counts = values[all_counts > 0], all_counts[all_counts > 0]
+        depth = np.minimum(np.arange(len(counts)), np.arange(len(counts))[::-1])
+        rare = _Neighborhoods.of(own_values, counts, (counts <= k) & (depth >= k), k)
+        (below_low, on_low), (below_high, on_high) = (_ranks(values, rows_below, end) for end in (rare.low, rare.high))
+        crowding += rare.n_rows @ _crowding(below_high - below_low - on_low, on_low + on_high, rare.own, rare.needed)
+        rims.append([column[depth < 2 * k] for column in (own_values, counts, (counts <= k) & (depth < k))])
+    return (
+        parcel((values, rows_below), series=series, run=run, n_values=totals.sum(), n_pos=by_class[1].sum())
+        .append_column("rims", parcel((values[0], totals.sum(), *rims))["content"])
+        .append_column("crowding", pa.array([crowding]))
+    )
+
+
+def _settle_runs(batches: Batches, k: int, run_length: float) -> Batches:
+    """Cut a partition into runs of one column each. It must be sorted if ``run_length`` is finite."""
+    for number, table in enumerate(in_tables(batches, run_length)):
+        values, by_class = table["value"].to_numpy(), np.array([table["neg"].to_numpy(), table["pos"].to_numpy()])
+        run = table["part"][0].as_py() << 32 | number
+        for series, places in members(table["series"].to_numpy()):
+            in_order = places[np.argsort(values[places])]
+            yield _settle_run(series, run, values[in_order], by_class[:, in_order], k)
 
 
 def _ask_for_ranks(batches: Batches, k: int) -> Batches:
@@ -140,18 +142,24 @@ def _answer_ranks(batches: Batches) -> Batches:
             yield pa.record_batch([np.full(len(asked), series), asked // 2, *terms, inside, on_end], _ANSWER)
 
 
-def neighbor_information(train: DataFrame, names: Sequence[str], k: int = 3, run_length: int = RUN_LENGTH) -> DataFrame:
+def neighbor_information(
+    train: DataFrame, names: Sequence[str], k: int = 3, run_length: int = RUN_LENGTH
+) -> DataFrame:
     """``(series, n_values, mi)`` for each of ``names`` that has values; null if a class has no more than ``k``."""
-    slots = task_slots(train.sparkSession)
+    slots, most_runs = task_slots(train.sparkSession), math.ceil(train.count() * len(names) / run_length)
+    partitions = min(max(slots, most_runs), 4 * shuffle_width(train.sparkSession))
     values = (
         melt_finite(train, names, "target")
         .groupBy("series", "value")
         .agg(F.expr("count_if(target = 0) AS neg"), F.expr("count_if(target = 1) AS pos"))
-        .repartitionByRange(max(slots, math.ceil(train.count() * len(names) / run_length)), "series", "value")
-        .withColumn("run", F.spark_partition_id())
+        .repartitionByRange(partitions, "series", "value")
+        .withColumn("part", F.spark_partition_id())
     )
+    if partitions < most_runs:
+        values = values.sortWithinPartitions("series", "value")
+    settle = partial(_settle_runs, k=k, run_length=run_length if partitions < most_runs else math.inf)
     run_columns = "series long, run long, n_values long, n_pos long, content binary, rims binary, crowding double"
-    runs = materialize(map_batches(values, partial(_settle_runs, k=k), run_columns))
+    runs = materialize(map_batches(values, settle, run_columns))
 
     rims = deal_groups(runs.select("series", "run", "rims"), min(slots, len(names)), "series", "run")
     questions = map_batches(rims, partial(_ask_for_ranks, k=k), "series long, run long, content binary")

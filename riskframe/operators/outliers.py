@@ -48,10 +48,11 @@ def sketch_fences(
     """A fence table from a single scan, with quartiles that are off by at most ``rank_error`` of the rows."""
     names = resolve_columns(train, columns, exclude)
     quartiles = F.percentile_approx("value", [0.25, 0.75], round(2 / rank_error))
+    every_series = small_table(train.sparkSession, zip(range(len(names))), "series int")
     return (
         melt(train, names)
         .selectExpr("series", "nanvl(value, NULL) AS value")
-        .unionByName(small_table(train.sparkSession, [(n, None) for n in range(len(names))], "series int, value double"))
+        .unionByName(every_series, allowMissingColumns=True)
         .groupBy("series")
         .agg(F.count("value").alias("n_values"), quartiles[0].alias("q1"), quartiles[1].alias("q3"))
         .withColumn("feature", F.lit(names)[F.col("series")])

@@ -17,7 +17,8 @@ STEPS = 100
 def threshold_sweep(scored: DataFrame, by: Sequence[str] = MODEL_AND_SPLIT, steps: int = STEPS) -> DataFrame:
     """F1 at the thresholds 0, 1/steps, 2/steps, ... of each group; ``is_best`` marks the first of the highest.
 
-    Each row is counted once, at the last step it reaches, and the counts are accumulated over the steps.
+    Each row is counted once, at the last step it reaches, and the counts are accumulated over the steps. Only
+    these counts, one pair per step, are ever gathered for a group.
     """
     # Multiplying by ``steps`` can round a score across a threshold, so the nearest step is checked by division.
     nearest = f"int(least(greatest(score, -1D), 1D) * {steps} + 0.5D)"
@@ -27,7 +28,10 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str] = MODEL_AND_SPLIT, step
         .groupBy(*by, F.expr(last_step).alias("step"))
         .agg(F.expr("struct(count_if(target = 1) AS pos, count_if(target = 0) AS neg) AS tally"))
         .groupBy(*by)
-        .agg(F.expr("map_from_entries(collect_list(struct(step, tally))) AS tallies"), F.expr("sum(tally.pos) AS n_pos"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(step, tally))) AS tallies"),
+            F.sum("tally.pos").alias("n_pos"),
+        )
         .selectExpr("*", f"explode(sequence(0, {steps - 1})) AS step")
         .selectExpr(*by, "n_pos", "step", "try_element_at(tallies, step) AS tally")
     )

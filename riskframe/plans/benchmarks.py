@@ -16,7 +16,15 @@ from riskframe.models.catalog import CLASSIFIERS, RANDOM_FOREST
 from riskframe.models.experiment import Experiment, PreparedSets
 from riskframe.operators.evaluation import confusion_matrix
 from riskframe.operators.oversampling import balance_train_set
-from riskframe.operators.preparation import BASELINE, ENGINEERED, MANUAL, REMAPPED, REMAPPED_DERIVED, Preparation, Recipe
+from riskframe.operators.preparation import (
+    BASELINE,
+    ENGINEERED,
+    MANUAL,
+    REMAPPED,
+    REMAPPED_DERIVED,
+    Preparation,
+    Recipe,
+)
 from riskframe.operators.profiling import class_distribution
 from riskframe.plans.loading import normalize_schema
 from riskframe.plans.preparation import TREATED_SUFFIX, prepare_engineered_features
@@ -46,6 +54,9 @@ SHORTLIST = {
 # The oversampling experiments test on a fifth of the accounts and validate on a fifth of the others.
 _FIFTHS = {"test_size": 0.2, "val_size": 0.2, "val_of_rest": True}
 
+# Takes an experiment, a cohort and a seed, and returns the ranked results.
+Comparison = Callable[[Experiment, DataFrame, int], DataFrame]
+
 
 def _learners(kinds: Mapping[str, str], seed: int, **settings: Any) -> dict[str, Learner]:
     return {name: CLASSIFIERS[kind].with_settings(seed=seed, **settings) for name, kind in kinds.items()}
@@ -110,7 +121,7 @@ def compare_oversampled_svms(experiment: Experiment, cohort: DataFrame, seed: in
 
 
 def _from_raw_accounts(
-    spark: SparkSession, data_dir: str, output_dir: str | None, compare: Callable[..., DataFrame], seed: int, **sizes: Any
+    spark: SparkSession, data_dir: str, output_dir: str | None, compare: Comparison, seed: int, **sizes: Any
 ) -> DataFrame:
     outputs = Outputs(spark, output_dir)
     cohort = split_cohort(normalize_schema(spark, data_dir), outputs, seed=seed, **sizes)
@@ -166,5 +177,5 @@ def train_from_exported_sets(
     files = CsvSets(spark, experiment.outputs.root, suffix)
     if prepare or (prepare is None and not any(map(files.has, SPLITS))):
         files.write(prepare_engineered_features(spark, data_dir))
-    entry = PreparedSets.of(files.read(), Recipe()), _learners({"adaboost": "adaboost"}, seed)
-    return experiment.compare([entry]).selectExpr("model", "split", "n_rows", "tp + fn AS n_defaults", *COUNTS, *METRICS)
+    results = experiment.compare([(PreparedSets.of(files.read(), Recipe()), _learners({"adaboost": "adaboost"}, seed))])
+    return results.selectExpr("model", "split", "n_rows", "tp + fn AS n_defaults", *COUNTS, *METRICS)

@@ -27,13 +27,18 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str, output_dir: str |
 
     Accounts whose outcome is missing or contradicts itself are left out, and their numbers reported.
     """
-    feed, outcomes, stored = (read_table(spark, data_dir, t) for t in ("account_feed", "account_outcomes", "stored_trees"))
+    feed, outcomes = read_table(spark, data_dir, "account_feed"), read_table(spark, data_dir, "account_outcomes")
     accounts, models = concurrently(
-        spark, [lambda: materialize(with_outcomes(latest_snapshots(feed), outcomes)), lambda: load_forests(stored)]
+        spark,
+        [
+            lambda: materialize(with_outcomes(latest_snapshots(feed), outcomes)),
+            lambda: load_forests(read_table(spark, data_dir, "stored_trees")),
+        ],
     )
     found = dict(accounts.groupBy("outcome").count().collect())
     Outputs(spark, output_dir).figures("outcomes", {outcome: found.get(outcome, 0) for outcome in OUTCOMES})
-    counts = confusion_counts(score_with_all(accounts.where("target IS NOT NULL"), models, "model_name"), ["model_name"])
+    scored = score_with_all(spread(accounts).where("target IS NOT NULL"), models, "model_name")
+    counts = confusion_counts(scored, ["model_name"])
     every_model = small_table(spark, zip(models), "model_name string").join(counts, "model_name", "left")
     return with_metrics(every_model.select("model_name", "n_rows", *COUNTS).fillna(0))
 

@@ -1,7 +1,9 @@
 WITH wide AS (
     SELECT *, 'feed' AS split
     FROM {{steps/latest_snapshots}}
-    JOIN (SELECT id, min(target) AS target FROM account_outcomes GROUP BY id HAVING count(DISTINCT target) = 1) USING (id)
+    JOIN (
+        SELECT id, min(target) AS target FROM account_outcomes GROUP BY id HAVING count(DISTINCT target) = 1
+    ) USING (id)
 ), counts AS (
     SELECT
         model_name,

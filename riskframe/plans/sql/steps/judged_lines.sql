@@ -2,7 +2,9 @@
 WITH fields AS (
     SELECT *, [
         CASE WHEN field NOT IN ('', 'NA', 'NaN') THEN field END
-        FOR field IN [regexp_replace(trim(raw, ' ' || chr(13)), '(?s)^"(.*)"$', '\1') FOR raw IN string_split(line, ',')]
+        FOR field IN [
+            regexp_replace(trim(raw, ' ' || chr(13)), '(?s)^"(.*)"$', '\1') FOR raw IN string_split(line, ',')
+        ]
     ] AS texts
     FROM account_csv_lines
 ), numbers AS (

@@ -46,18 +46,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """As :func:`materialize`, for wide tables: Parquet is far smaller, and later scans read only what they need.
-
-    The files are in a new folder of their own, which goes when the application ends.
-    """
-    folder = fresh_folder(rows.sparkSession, "scratch")
-    written = write_table(rows, folder)
-    files, location = _locate(rows.sparkSession, folder)
-    files.deleteOnExit(location)
-    return written
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions of a block. What a lost executor held is computed again."""

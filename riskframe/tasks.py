@@ -76,6 +76,18 @@ def batch_function(spark: SparkSession, function: Callable[..., pa.Array], ddl:
     return F.arrow_udf(_in_worker(function), _data_type(ddl))
 
 
+def in_tables(batches: Batches, n_rows: float) -> Iterator[pa.Table]:
+    """Join consecutive batches until they have ``n_rows`` rows, or there are no more."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (n_waiting := n_waiting + len(batch)) >= n_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
     if isinstance(vectors, pa.ChunkedArray):

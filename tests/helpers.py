@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,15 @@ import pyarrow.parquet as pq
 from riskframe.plans.statements import expected_sql
 
 
+@contextmanager
+def setting(spark, name, value):
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def frame(spark, **columns):
     """A DataFrame that keeps NaN and null apart."""
     return spark.createDataFrame(pa.table(columns))
@@ -36,6 +46,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table):
     pd.testing.assert_frame_equal(ordered(actual), ordered(expected), rtol=1e-9, atol=1e-11)
 
 
+def assert_adds_up(table, *keys):
+    """The base value and the contributions of each account make its score."""
+    accounts = table.groupby(list(keys)).agg({"phi": "sum", "base_value": "first", "score": "first"})
+    np.testing.assert_allclose(accounts.base_value + accounts.phi, accounts.score, atol=1e-12)
+
+
 def stated_result(job, data_dir, **replaced_tables):
     """What the job's SQL statement returns."""
     with duckdb.connect() as database:

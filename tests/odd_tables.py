@@ -19,7 +19,7 @@ ACCOUNTS = [
     ORDINARY | {"limit_bal": 1e12, "pay_amt1": -1e9, "bill_amt6": 1e-9},
     *[dict.fromkeys(FEATURES, 0)] * 40,
 ]
-NAMES = ["twin", "Twin", "twin ", "café", "café", "it's `odd`\\", ""]
+NAMES = ["twin", "Twin", "twin ", "caf\xe9", "cafe\u0301", "it's `odd`\\", ""]
 
 
 def _day(day):
@@ -39,13 +39,14 @@ def _split(feature, threshold, left, right, good, bad):
 
 
 def _odd_rows():
-    lines = [_line(), _line(limit_bal="1e+00"), _line(age="NA", target=""), _line(id=""), _line(target="2"), None, " \r"]
+    lines = [_line(), _line(limit_bal="1e+00"), _line(age="NA", target=""), _line(id=""), _line(target="2")]
     source = [{"pay_0" if name == "pay_1" else name: value for name, value in row.items()} for row in ACCOUNTS]
     scores = [(1, 0.5), (0, 0.5), (0, 0.57), (1, 0.2), (1, 1.0), (0, 0.0), (None, 0.3), (1, None), (0, nan)]
     folds = [(0, 0, 0.9), (1, 1, 0.5), (2, 1, 0.5), (3, 1, nan), (4, 1, None)]
     return {
         "account_csv_lines": [
-            {"line_id": -n - 1, "file_name": NAMES[n % 3], "line_no": n + 2, "line": line} for n, line in enumerate(lines)
+            {"line_id": -n - 1, "file_name": NAMES[n % 3], "line_no": n + 2, "line": line}
+            for n, line in enumerate([*lines, None, " \r"])
         ],
         "card_accounts": 2 * [
             row | {"id": -n - 1, "default_payment_next_month": (0, 1, None, 7)[n % 4]} for n, row in enumerate(source)

@@ -9,14 +9,15 @@ from riskframe.plans import loading
 from riskframe.schema import ACCOUNT_SCHEMA
 from riskframe.sources import extracts
 from riskframe.sources.csv_sets import CsvSets
-from tests.helpers import assert_same_rows, frame, read, stated_result
+from tests.helpers import assert_same_rows, frame, read, setting, stated_result
 
 # Made up for the test: spellings that a lenient parser gets wrong.
 FIELDS = [
     *("", "NA", "NaN", "na", "nan", "NANA", "1NA", '""', '"NA"', '"', '" 1"', '""1""', ' "1" \r', "1 1", "\t1", "1\n"),
-    *("0", "1", "-0", "+1", "001", "1.0", "1.", ".5", "0.5", "10e-1", "1e0", "1E+05", "1e", "0e999999999999", "1d", "0x1"),
+    *("0", "1", "-0", "+1", "001", "1.0", "1.", ".5", "0.5", "10e-1", "1e0", "1E+05", "1e", "0e999999999999"),
+    *("1d", "1f", "0x1", "1_000", "--1"),
     *("2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808", "123456789012345678.0"),
-    *("1.00000000000000000001", "1e-400", "1e400", "-1e400", "Infinity", "١", "﻿1", "1" + "0" * 60 + "e-60"),
+    *("1.00000000000000000001", "1e-400", "1e400", "-1e400", "Infinity", "\u0661", "\ufeff1", "1" + "0" * 60 + "e-60"),
 ]
 WHOLE_BITS = {"int": 31, "bigint": 63}
 
@@ -68,11 +69,8 @@ def test_files_read_in_slices_keep_their_line_numbers(spark, tmp_path):
     for name, n_lines in (("a.csv", 300), ("b.csv", 3)):
         lines = ["header", *(f"{n}" + ",1" * 24 for n in range(2, n_lines)), "broken"]
         (tmp_path / "extracts" / name).write_text("\r\n".join(lines))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         accounts = loading.ingest_account_csv(spark, str(tmp_path), str(tmp_path / "out"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert accounts.count() == 299
     assert sorted(read(tmp_path / "out/quarantine").line_no) == [3, 300]
 
@@ -82,7 +80,8 @@ def test_export_splits_by_class_and_a_rerun_replaces_the_files(spark, odd_dir, t
     assert_same_rows(loading.export_train_test_files(spark, odd_dir, str(tmp_path)).toArrow(), first)
 
     accepted = stated_result("ingest_account_csv", odd_dir)
-    assert_same_rows(first.drop_columns("split"), accepted.filter(accepted["target"].is_valid()).drop_columns("line_id"))
+    labelled = accepted.filter(accepted["target"].is_valid())
+    assert_same_rows(first.drop_columns("split"), labelled.drop_columns("line_id"))
     rows = first.to_pandas()
     test = rows[rows.split == "test"]
     assert len(test) == math.ceil(len(rows) / 5)
@@ -92,8 +91,8 @@ def test_export_splits_by_class_and_a_rerun_replaces_the_files(spark, odd_dir, t
 
 
 def test_csv_sets_keep_every_digit_and_name_what_is_missing(spark, tmp_path):
-    amounts = [0.1 + 0.2, math.inf, -math.inf, None, 5e-324]
-    rows = frame(spark, id=[2**63 - 1 - n for n in range(5)], split=["train"] * 4 + ["val"], amount=amounts, target=[0] * 5)
+    ids, amounts = [2**63 - 1 - n for n in range(5)], [0.1 + 0.2, math.inf, -math.inf, None, 5e-324]
+    rows = frame(spark, id=ids, split=["train"] * 4 + ["val"], amount=amounts, target=[0] * 5)
     files = CsvSets(spark, str(tmp_path), "v1")
     files.write(rows)
     assert files.read().orderBy("id").collect() == rows.orderBy("id").collect()

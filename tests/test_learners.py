@@ -76,7 +76,13 @@ def test_a_held_out_fold_is_not_learned_from(spark, learner):
 
 @pytest.mark.parametrize(
     "learner",
-    [TreeEnsemble(3, sample_share=1.0), AdaBoost(), GradientBoosting(2, balanced=True), KernelSvm(), ShallowBoosting(1)],
+    [
+        TreeEnsemble(3, sample_share=1.0),
+        AdaBoost(),
+        GradientBoosting(2, balanced=True),
+        KernelSvm(),
+        ShallowBoosting(1),
+    ],
     ids=type,
 )
 def test_a_single_row_gives_a_model_that_predicts_its_class(spark, learner):

@@ -55,9 +55,8 @@ def test_estimated_areas_keep_their_error_when_scores_crowd(spark):
     target = (GENERATOR.random(4_000) < 0.3).astype(np.int32)
     spread = 1 / (1 + np.exp(-GENERATOR.normal(target, 1)))
     scores = {"spread": spread, "crowded": 0.5 + spread * 1e-9, "tiny": spread * 1e-30, "tied": spread.round(1)}
-    rows = frame(
-        spark, name=np.repeat(list(scores), 4_000), target=np.tile(target, 4), score=np.concatenate(list(scores.values()))
-    )
+    names, values = np.repeat(list(scores), 4_000), np.concatenate(list(scores.values()))
+    rows = frame(spark, name=names, target=np.tile(target, 4), score=values)
     exact = fetch(curves.ranking_metrics(curves.operating_points(rows, ["name"]), ["name"]), "name")
     estimated = fetch(curves.estimate_ranking_metrics(rows, ["name"]), "name")
     assert exact.roc_auc.tolist() == pytest.approx([roc_area(target, scores[name]) for name in sorted(scores)])

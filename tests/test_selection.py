@@ -7,7 +7,7 @@ import pytest
 from riskframe.operators import selection
 from riskframe.operators.mutual_information import digamma, neighbor_information
 from riskframe.plans.selection import select_k_best_mutual_information
-from tests.helpers import fetch, frame, read
+from tests.helpers import fetch, frame, read, setting
 
 EULER = 0.5772156649015329
 
@@ -38,7 +38,9 @@ def test_neighbour_information_is_the_mean_over_noise_however_the_values_are_cut
         "mostly_zero": np.maximum(smooth * 500, 0).round(),
     }
     rows = frame(spark, **columns, target=target)
-    whole, in_runs = (fetch(neighbor_information(rows, list(columns), run_length=n), "series").mi for n in (10**6, 40))
+    whole = fetch(neighbor_information(rows, list(columns)), "series").mi
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        in_runs = fetch(neighbor_information(rows, list(columns), run_length=20), "series").mi
     expected = [np.mean([information_by_all_pairs(v, target, generator) for _ in range(60)]) for v in columns.values()]
     np.testing.assert_allclose(in_runs, whole, atol=1e-12)
     np.testing.assert_allclose(whole, expected, atol=0.008)

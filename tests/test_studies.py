@@ -15,8 +15,7 @@ from riskframe.models.store import ModelStore
 from riskframe.models.svm import KernelSvm
 from riskframe.plans import benchmarks, study
 from riskframe.sources.tables import read_cohort
-from tests.helpers import fetch, read, roc_area, stated_result
-from tests.test_explain import assert_adds_up
+from tests.helpers import assert_adds_up, fetch, read, roc_area, stated_result
 
 AT_MOST = {
     AdaBoost: ("n_stumps", 4),
@@ -169,7 +168,8 @@ def test_final_models_learn_from_train_and_val(spark, medium_dir, cohort, tmp_pa
     fitted = cohort[cohort.split != "test"]
     n_sampled = len(fitted) - 33 * (fitted.target == 0).sum() // 100
     assert results.n_rows.tolist() == [len(cohort) - len(fitted)] * 4 + [len(fitted), n_sampled] * 2
-    assert results.balanced_accuracy_score[:4].min() > 0.6 and len(read(tmp_path / "reports/final_test_thresholds")) == 4
+    assert results.balanced_accuracy_score[:4].min() > 0.6
+    assert len(read(tmp_path / "reports/final_test_thresholds")) == 4
     assert_scores_follow_from_counts(results)
     assert_ranked_by(results, "test", "f1_score")
 
