@@ -53,7 +53,10 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 def melt(rows: DataFrame, names: Sequence[str], *carried: str) -> DataFrame:
     """One row per cell: ``series`` is the column's place in ``names``, ``value`` its content as a double."""
     cells = ", ".join(f"double({quoted(name)})" for name in names)
-    return rows.selectExpr(*carried, f"posexplode(CAST(array({cells}) AS ARRAY<DOUBLE>)) AS (series, value)")
+    # Packing the cells first leaves a narrow row, on which the per-cell work is fused. From an inner explode of that
+    # column Catalyst would infer a filter that computes every cell twice.
+    packed = rows.selectExpr(*carried, f"CAST(array({cells}) AS ARRAY<DOUBLE>) AS _cells")
+    return packed.selectExpr(*carried, "posexplode_outer(_cells) AS (series, value)")
 
 
 def melt_finite(rows: DataFrame, names: Sequence[str], *carried: str) -> DataFrame:

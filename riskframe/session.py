@@ -21,15 +21,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The JVM never compiles a method of more than 8,000 bytes. Fusing operators over dozens of columns generates such
-# methods, which then run about nine times slower than the same operators compiled one by one.
-_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+# Fusing operators over dozens of columns generates methods that the JVM compiles late or, above 8,000 bytes, never.
+# They run up to nine times slower than the same operators generated one by one, so only narrow rows are fused.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.maxFields": "20", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def tune_for_wide_tables(spark: SparkSession) -> SparkSession:
-    """Keep generated code compilable, unless the session has a limit of its own. No result depends on it."""
-    if spark.conf.get(_METHOD_LIMIT[0], None) is None:
-        spark.conf.set(*_METHOD_LIMIT)
+    """Apply those :data:`WIDE_TABLE_SETTINGS` that the session has not set itself. No result depends on them."""
+    for name, value in WIDE_TABLE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
