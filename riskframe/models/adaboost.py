@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.models.base import Fit, Learner
 from riskframe.models.blocks import Block, TrainingSet
-from riskframe.models.boosting import BoostedTrees
+from riskframe.models.boosted_trees import BoostedTrees
 
 _TINY = 1e-12
 

@@ -96,10 +96,6 @@ def read_arrays(spark: SparkSession, path: str) -> dict[str, Any]:
         return {name: array if array.ndim else array.item() for name, array in stored.items()}
 
 
-def logistic(margin: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margin)
-
-
 def in_batches(items: Iterable[T], size_of: Callable[[T], float], limit: float) -> Iterator[list[T]]:
     """Consecutive ``items`` in lists whose sizes add up to at most ``limit``, or that hold a single item."""
     batch, room = [], limit

@@ -8,7 +8,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.base import Classifier
-from riskframe.models.boosting import BoostedTrees
+from riskframe.models.boosted_trees import BoostedTrees
 from riskframe.models.spark_ml import MlClassifier, MlMarginClassifier
 from riskframe.models.svm import KernelMachine
 from riskframe.models.trees import Forest, ShardedForest

@@ -90,8 +90,19 @@ class KernelSvm(Learner):
         if isinstance(self.gamma, str) and self.gamma not in ("auto", "scale"):
             raise ValueError(f"gamma must be a number, 'auto' or 'scale', got {self.gamma!r}.")
 
+    def essential(self) -> "KernelSvm":
+        """The same model, with the settings that its kernel ignores at their defaults."""
+        return replace(self, **{"linear": {"gamma": "scale", "coef0": 0.0}, "rbf": {"coef0": 0.0}}.get(self.kernel, {}))
+
     @classmethod
     def fit_together(cls, train: DataFrame, features: list[str], fits: Sequence[Fit]) -> list[KernelMachine]:
+        essential = [Fit(settings.essential(), held_out) for settings, held_out in fits]
+        different = list(dict.fromkeys(essential))
+        machines = dict(zip(different, cls._solve(train, features, different)))
+        return [machines[fit] for fit in essential]
+
+    @staticmethod
+    def _solve(train: DataFrame, features: list[str], fits: Sequence[Fit]) -> list[KernelMachine]:
         with TrainingSet(train, features, fits) as rows:
             problems = _pose_problems(rows, features, fits)
             shared = train.sparkSession.sparkContext.broadcast(problems)

@@ -23,6 +23,8 @@ class CsvSets:
 
     def __init__(self, spark: SparkSession, path: str, suffix: str | None = None, splits: Sequence[str] = SPLITS):
         require_splits(*splits)
+        if suffix and "/" in suffix:
+            raise ValueError(f"A suffix is part of a folder's name and cannot hold a slash: {suffix!r}.")
         self.spark, self.path, self.suffix, self.splits = spark, path, suffix, tuple(splits)
 
     def folder(self, split: str) -> str:

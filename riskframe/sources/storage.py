@@ -98,7 +98,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     _, location = _locate(spark, path)
     if files.exists(location) or not files.rename(draft, location):
-        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(files, draft, files, location, True, files.getConf())
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, location, options)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

@@ -5,7 +5,8 @@ from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from riskframe.models import blocks
 from riskframe.models.adaboost import AdaBoost
 from riskframe.models.base import Fit, score_with_all
-from riskframe.models.boosting import GradientBoosting, leaves_reached
+from riskframe.models.boosted_trees import leaves_reached
+from riskframe.models.boosting import GradientBoosting
 from riskframe.models.ensembles import TreeEnsemble
 from riskframe.models.spark_ml import AnyEstimator, NeuralNetwork, ShallowBoosting
 from riskframe.models.store import ModelStore, TrainedModel
