@@ -4,10 +4,12 @@ A retried task therefore draws what the lost one drew, and repartitioning a tabl
 """
 
 import math
+from functools import cache
 
 import numpy as np
 
 _FRACTION_BITS = 53
+_QUANTILE_BITS = 16
 
 
 def ticket(purpose: str, seed: int, *keys: str) -> str:
@@ -39,7 +41,13 @@ def uniforms(keys: np.ndarray, *salts: int | np.ndarray) -> np.ndarray:
     return (scramble(keys, *salts) >> (64 - _FRACTION_BITS)) * 2.0**-_FRACTION_BITS
 
 
-def poisson_counts(keys: np.ndarray, mean: float, *salts: int | np.ndarray) -> np.ndarray:
-    """How often each row enters a bootstrap sample of ``mean`` (at most 1) times the table's size."""
+@cache
+def _poisson_quantiles(mean: float) -> np.ndarray:
     cumulative = np.cumsum([math.exp(-mean) * mean**count / math.factorial(count) for count in range(16)])
-    return np.searchsorted(cumulative, uniforms(keys, *salts))
+    return np.searchsorted(cumulative, (np.arange(2**_QUANTILE_BITS) + 0.5) / 2**_QUANTILE_BITS).astype(np.uint8)
+
+
+def poisson_counts(keys: np.ndarray, mean: float, *salts: int) -> np.ndarray:
+    """How often each row enters a bootstrap sample of ``mean`` (at most 1) times the table's size."""
+    drawn = scramble(keys, scramble(np.zeros(1), *salts)) >> (64 - _QUANTILE_BITS)
+    return _poisson_quantiles(mean).take(drawn.view(np.int64))

@@ -24,9 +24,20 @@ from riskframe.functions.draws import uniforms
 from riskframe.models.base import Fit
 from riskframe.operators.splitting import balanced_weights
 from riskframe.schema import require_columns
-from riskframe.session import shuffle_width, task_slots
+from riskframe.session import shuffle_partitions, shuffle_width, task_slots
 from riskframe.sources.storage import materialize
-from riskframe.tasks import Batches, contents, deal_groups, in_tables, map_batches, parcel, sorted_groups, to_matrix
+from riskframe.tasks import (
+    Batches,
+    contents,
+    deal_groups,
+    from_strips,
+    in_tables,
+    map_batches,
+    parcel,
+    sorted_groups,
+    to_matrix,
+    to_strips,
+)
 
 BLOCK_ROWS = 131_072
 MIN_SHARD_ROWS = 8_192
@@ -83,10 +94,10 @@ class Block:
 Reporter = Callable[[Block], Iterable[tuple[int, Any]]]
 
 
-def _pack(batches: Batches, block_rows: float, shards: int, lanes: int, n_fits: int) -> Batches:
+def _pack(batches: Batches, block_rows: int, lanes: int, n_fits: int) -> Batches:
     for rows in in_tables(batches, block_rows):
         per_row = (rows[name].to_numpy() for name in ("target", "copies", "fold", "key"))
-        fits = range(rows["part"][0].as_py() // shards, n_fits, lanes)
+        fits = range(rows["lane"][0].as_py(), n_fits, lanes)
         yield parcel(Block(np.ascontiguousarray(to_matrix(rows["vector"]).T), *per_row, fits))
 
 
@@ -166,14 +177,15 @@ class TrainingSet:
         n_blocks = math.ceil(self.n_rows / BLOCK_ROWS)
         lanes = max(1, min(len(fits), slots // n_blocks))
         self.shards = max(min(n_blocks, SHARDS_PER_SLOT * slots), min(slots // lanes, self.n_rows // MIN_SHARD_ROWS))
-        stored = (
-            keyed_by_content(rows)
-            .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-            .withColumn("part", F.expr(f"lane * {self.shards} + pmod(key, {self.shards})"))
-        )
-        pack = partial(_pack, block_rows=BLOCK_ROWS, shards=self.shards, lanes=lanes, n_fits=len(fits))
-        packed = map_batches(deal_groups(stored, lanes * self.shards, "part", "key"), pack, "content binary")
-        self._blocks = materialize(packed).persist()
+        stored = keyed_by_content(rows).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        if slots < n_blocks and slots <= shuffle_partitions(self.spark):
+            # Counting equal rows has spread a table of this size well enough to spare it a second shuffle.
+            dealt = stored.coalesce(self.shards)
+        else:
+            part = F.expr(f"lane * {self.shards} + pmod(key, {self.shards})")
+            dealt = deal_groups(stored.withColumn("part", part), lanes * self.shards, "part", "key")
+        pack = partial(_pack, block_rows=BLOCK_ROWS, lanes=lanes, n_fits=len(fits))
+        self._blocks = materialize(map_batches(dealt, pack, "content binary")).persist()
 
     def __enter__(self) -> Self:
         return self
@@ -191,14 +203,20 @@ class TrainingSet:
         """The table of the rows that ``function`` makes of each block."""
         return map_batches(self._blocks, lambda batches: chain.from_iterable(map(function, contents(batches))), ddl)
 
-    def regroup(self, sender: Reporter, receiver: Callable[[int, list], pa.RecordBatch], ddl: str) -> DataFrame:
-        """Shuffle what ``sender`` yields by key, and make rows of each key's parts, which must fit in a task."""
+    def regroup(
+        self,
+        sender: Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray]]],
+        record: np.dtype,
+        receiver: Callable[[int, np.ndarray], pa.RecordBatch],
+        ddl: str,
+    ) -> DataFrame:
+        """Shuffle the keyed records that ``sender`` yields, and make rows of each key's, which must fit in a task."""
 
         def send(block: Block) -> Batches:
-            return (parcel(part, key=key) for key, part in sender(block))
+            return (to_strips(keys, records) for keys, records in sender(block) if len(keys))
 
         def receive(batches: Batches) -> Batches:
-            return (receiver(key, list(contents(parts))) for key, parts in sorted_groups(batches, "key"))
+            return (receiver(key, from_strips(strips, record)) for key, strips in sorted_groups(batches, "key"))
 
         sent = self.map_blocks(send, "key long, content binary").repartition(shuffle_width(self.spark), "key")
         return map_batches(sent.sortWithinPartitions("key"), receive, ddl)

@@ -26,7 +26,7 @@ from riskframe.functions.draws import poisson_counts, scramble
 from riskframe.models.base import BROADCAST_MODEL_BYTES, Fit, Learner, in_batches
 from riskframe.models.blocks import BLOCK_ROWS, Block, TrainingSet
 from riskframe.models.splits import CRITERIA, NODE, Cells, Rules, Sapling, Splits, Turn, below_path, root_node
-from riskframe.models.trees import TREE_COLUMNS, Forest, ShardedForest, TreeModel, Trees, forests_that_fit
+from riskframe.models.trees import LEAF, TREE_COLUMNS, Forest, ShardedForest, TreeModel, Trees, forests_that_fit
 from riskframe.sources.storage import materialize
 from riskframe.tasks import members
 
@@ -91,7 +91,7 @@ class TreeEnsemble(Learner):
 
         def assemble(model: int, n_trees: int) -> TreeModel:
             if model in small:
-                return Forest(features, n_trees, small[model])
+                return Forest(features, n_trees, _grafted(small[model]))
             signposts = [grove.signposts[model] for grove in groves if model in grove.signposts]
             return ShardedForest(features, n_trees, pieces.where(f"model = {model}").drop("model", "cost"), signposts)
 
@@ -118,7 +118,8 @@ class _Seed(NamedTuple):
     fit: Fit
 
     def sample(self, block: Block) -> _Sample:
-        settings, copies = self.fit.learner, block.copies * (block.fold != self.fit.held_out)
+        settings, held_out = self.fit
+        copies = block.copies if held_out is None else block.copies * (block.fold != held_out)
         if settings.sample_share:
             copies = copies * poisson_counts(block.key, settings.sample_share, settings.seed, self.place)
         return _Sample(block.values, block.target, copies).take(np.flatnonzero(copies > 0))
@@ -216,7 +217,7 @@ def _slots_reached(crown: Sapling, sample: _Sample) -> np.ndarray:
     """For each row, the place of its node among the crown's open ones, or -1."""
     if not len(sample.target):
         return np.empty(0, np.intp)
-    return crown.as_tree()._replace(value=crown.slots()).values_reached(sample.bins.T)[0].astype(np.intp)
+    return next(crown.as_tree()._replace(value=crown.slots()).values_reached(sample.bins.T))
 
 
 def _grow_crowns(rows: TrainingSet, nursery: _Nursery, crowns: dict[int, Sapling], subtree_rows: float) -> None:
@@ -286,21 +287,22 @@ def _grow_subtrees(
     rows: TrainingSet, nursery: _Nursery, crowns: dict[int, Sapling], bundles: dict[int, np.ndarray]
 ) -> DataFrame:
     unfinished = {tree: crown for tree, crown in crowns.items() if len(crown.open)}
+    record = np.dtype([("bins", np.uint8, (len(nursery.edges),)), ("target", np.int8), ("copies", np.float64)])
 
-    def send(block: Block) -> Iterator[tuple[int, _Sample]]:
+    def send(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for tree in filter(block.fits.__contains__, unfinished):
             crown, sample = unfinished[tree], nursery.seeds[tree].sample(block)
-            for slot, own in members(_slots_reached(crown, sample)):
-                if slot >= 0:
-                    yield _piece(tree, crown.open[slot]), sample.take(own)
+            slots, records = _slots_reached(crown, sample), np.empty(len(sample.target), record)
+            records["bins"], records["target"], records["copies"] = sample.bins.T, sample.target, sample.copies
+            yield _piece(tree, 0) + crown.open[slots[slots >= 0]], records.compress(slots >= 0)
 
-    def finish(piece: int, parts: list[_Sample]) -> pa.RecordBatch:
+    def finish(piece: int, records: np.ndarray) -> pa.RecordBatch:
         crown, node = unfinished[_tree_of(piece)], _node_of(piece)
-        sample = _Sample(*(np.concatenate(columns, axis=-1) for columns in zip(*parts)))
+        sample = _Sample(*(np.ascontiguousarray(records[name].T) for name in _Sample._fields))
         sapling = Sapling(crown.rules, crown.nodes[node : node + 1])
         return nursery.finish(piece, bundles[_tree_of(piece)][node], sapling, sample, crown.path_to(node))
 
-    return materialize(rows.regroup(send, finish, _PIECE_COLUMNS))
+    return materialize(rows.regroup(send, record, finish, _PIECE_COLUMNS))
 
 
 def _prune_crowns(crowns: dict[int, Sapling], subtrees: DataFrame) -> DataFrame:
@@ -326,3 +328,23 @@ def _join_crowns(
         signposts.setdefault(nursery.seeds[tree].model, []).append(top._replace(value=bundles[tree][living] * 1.0))
     table = subtrees.sparkSession.createDataFrame(pa.Table.from_batches(tops).combine_chunks(), subtrees.schema)
     return _Grove(subtrees.union(materialize(table)), {model: Trees.joined(own) for model, own in signposts.items()})
+
+
+def _grafted(table: pa.Table) -> Trees:
+    """Whole trees from their pieces: each subtree's root takes the place of the crown leaf that it continues."""
+    # A crown has the highest number of its tree's pieces and must come first.
+    table = table.take(np.lexsort((-table["piece"].to_numpy(), _tree_of(table["piece"].to_numpy()))))
+    trees, tree_of = Trees(*map(np.array, Trees.from_table(table))), _tree_of(table["piece"].to_numpy())
+    roots, children, is_crown = trees.roots(), trees.children(), np.diff(tree_of, prepend=-1) > 0
+    for in_crown, on_path in zip(roots[np.searchsorted(tree_of, tree_of)][~is_crown], roots[~is_crown]):
+        while trees.feature[in_crown] != LEAF:
+            side = children[on_path].argmax()
+            in_crown, on_path = children[in_crown, side], children[on_path, side]
+        if trees.feature[on_path] != LEAF:
+            children[in_crown] = children[on_path]
+        # The crown's leaf, which is worth nothing, stays behind at the end of a path that no row reaches.
+        for column in (trees.feature, trees.threshold, trees.value, trees.gain):
+            column[[in_crown, on_path]] = column[[on_path, in_crown]]
+    sizes = np.diff(roots[is_crown], append=len(children))
+    left, right = (children - np.repeat(roots[is_crown], sizes)[:, None]).T
+    return Trees.of(*trees._replace(sizes=sizes, left=left, right=right))

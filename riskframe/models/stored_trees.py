@@ -66,7 +66,7 @@ def load_forests(stored: DataFrame, broadcast_bytes: int = BROADCAST_MODEL_BYTES
 
     def assemble(number: int, n_trees: int, n_nodes: int) -> TreeModel:
         if number in small:
-            return Forest(features, n_trees, small[number])
+            return Forest(features, n_trees, Trees.from_table(small[number]))
         n_bundles = math.ceil(4 * n_nodes * NODE_BYTES / max(broadcast_bytes, NODE_BYTES))
         own = pieces.where(f"model = {number}").withColumn("bundle", F.expr(f"pmod(xxhash64(piece), {n_bundles})"))
         bundles = [bundle for (bundle,) in own.select("bundle").distinct().collect()]

@@ -5,7 +5,7 @@ its table, cut into bundles, and each account is sent to just the bundles that h
 """
 
 from abc import abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple, Self
@@ -86,17 +86,14 @@ class Trees(NamedTuple):
         """The left and right child of each node as places among all nodes."""
         return np.column_stack([self.left, self.right]) + np.repeat(self.roots(), self.sizes)[:, None]
 
-    def values_reached(self, matrix: np.ndarray) -> np.ndarray:
-        """The value of the leaf that each row reaches in each tree, as ``[tree, row]``."""
-        values, n_rows = np.empty((len(self.sizes), len(matrix))), len(matrix)
-        cells, roots = np.ascontiguousarray(matrix.T).ravel(), self.roots()
+    def values_reached(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the value of the leaf that each row reaches."""
+        cells, roots, n_rows = np.ascontiguousarray(matrix.T).ravel(), self.roots(), len(matrix)
         together = max(1, _PATHS_AT_ONCE // n_rows)
         for first in range(0, len(roots), together):
-            chosen = slice(first, first + together)
-            nodes = slice(roots[first], roots[first] + self.sizes[chosen].sum())
-            some = Trees(self.sizes[chosen], *(column[nodes] for column in self[1:]))
-            values[chosen] = some.value.take(_descend(some, cells, n_rows)).reshape(-1, n_rows)
-        return values
+            sizes = self.sizes[first : first + together]
+            some = Trees(sizes, *(column[roots[first] : roots[first] + sizes.sum()] for column in self[1:]))
+            yield from some.value.take(_descend(some, cells, n_rows)).reshape(-1, n_rows)
 
 
 def _descend(trees: Trees, cells: np.ndarray, n_rows: int) -> np.ndarray:
@@ -195,8 +192,10 @@ class ShardedForest(TreeModel):
     def _visit(self, rows: DataFrame, signposts: Sequence[Trees], function: TreeSum, width: int) -> DataFrame:
         """Equal rows travel once, and a bundle with many visitors is copied to as many lanes as they need."""
         spark = rows.sparkSession
-        rows = rows.withColumn("_vector", F.expr(as_vector(self.features)))
-        vectors = materialize(rows.select("_vector").distinct().withColumn("_row", F.monotonically_increasing_id()))
+        # With a hash as their first key, sorts rarely have to compare whole vectors.
+        content = ["_hash", "_vector"]
+        rows = rows.withColumn("_vector", F.expr(as_vector(self.features))).withColumn("_hash", F.xxhash64("_vector"))
+        vectors = materialize(rows.select(*content).distinct().withColumn("_row", F.monotonically_increasing_id()))
         visits = stack(_bundles_to_visit(vectors, trees) for trees in signposts)
         lanes = materialize(visits.groupBy("bundle").agg(F.ceil(F.count("*") / ROWS_PER_VISIT).alias("lanes")))
         visitors = look_up(visits, lanes, ["bundle"]).withColumn("lane", F.expr("pmod(xxhash64(_row), lanes)"))
@@ -217,7 +216,7 @@ class ShardedForest(TreeModel):
             .groupBy("_row")
             .agg(F.expr(f"array({', '.join(f'sum(sums[{place}])' for place in range(width))}) AS sums"))
         )
-        return balanced_join(rows, vectors.join(totals, "_row").drop("_row"), ["_vector"]).drop("_vector")
+        return balanced_join(rows, vectors.join(totals, "_row").drop("_row"), content).drop(*content)
 
     def gains(self) -> np.ndarray:
         nodes = self.pieces.selectExpr("inline(arrays_zip(feature, gain))")
@@ -240,14 +239,14 @@ class ShardedForest(TreeModel):
 
 def _bundles_to_visit(vectors: DataFrame, signposts: Trees) -> DataFrame:
     def bundles(batch: pa.Array) -> pa.Array:
-        return to_vectors(signposts.values_reached(to_matrix(batch)).T.astype(np.int64))
+        return to_vectors(np.array(list(signposts.values_reached(to_matrix(batch))), np.int64).T)
 
     reached = batch_function(vectors.sparkSession, bundles, "array<long>")("_vector")
     return vectors.withColumn("bundle", F.explode(F.array_distinct(reached)))
 
 
-def forests_that_fit(pieces: DataFrame, n_nodes: Mapping[int, int], max_bytes: int) -> dict[int, Trees]:
-    """Fetch the trees of each numbered ``model`` within ``max_bytes``, smallest first and up to four times that."""
+def forests_that_fit(pieces: DataFrame, n_nodes: Mapping[int, int], max_bytes: int) -> dict[int, pa.Table]:
+    """Fetch the pieces of each numbered ``model`` within ``max_bytes``, smallest first and up to four times that."""
     by_size = sorted(n_nodes, key=n_nodes.get)
     fitting = [
         model
@@ -257,4 +256,4 @@ def forests_that_fit(pieces: DataFrame, n_nodes: Mapping[int, int], max_bytes: i
     if not fitting:
         return {}
     table = pieces.where(f"model IN ({', '.join(map(str, fitting))})").toArrow().sort_by("piece")
-    return {model: Trees.from_table(table.take(places)) for model, places in members(table["model"].to_numpy())}
+    return {model: table.take(places) for model, places in members(table["model"].to_numpy())}

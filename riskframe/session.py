@@ -45,9 +45,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions Spark gives a join or an aggregate."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a shuffle of a whole table should have."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(task_slots(spark), shuffle_partitions(spark))
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -118,6 +118,20 @@ def contents(batches: Iterable[pa.RecordBatch | pa.Table], column: str = "conten
             yield pickle.loads(cell.as_buffer())
 
 
+def to_strips(keys: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One row per bigint ``key``, with all its fixed-size records as the binary ``content``."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys.take(order), return_index=True)
+    offsets = (np.append(starts, len(keys)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
+    return pa.record_batch({"key": distinct, "content": pa.Array.from_buffers(pa.binary(), len(distinct), buffers)})
+
+
+def from_strips(batches: Batches, record: np.dtype) -> np.ndarray:
+    """The records of all the rows that :func:`to_strips` made."""
+    return np.frombuffer(b"".join(strip for batch in batches for strip in batch["content"].to_pylist()), record)
+
+
 def runs(sorted_keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each value of a sorted integer array, with the slice that it fills."""
     starts = np.flatnonzero(np.diff(sorted_keys, prepend=sorted_keys[:1] - 1))

@@ -36,6 +36,11 @@ def grow_plainly(values, target, settings, n_all, depth=0):
     return (scores, cost) if cost < as_leaf[1] else as_leaf
 
 
+def assert_explained_alike(one, other, accounts):
+    explained = (fetch(tree_contributions(model, accounts), "id", "feature") for model in (one, other))
+    np.testing.assert_allclose(*(table[["phi", "base_value", "score"]] for table in explained), atol=1e-12)
+
+
 @pytest.fixture
 def small_blocks(monkeypatch):
     """Make a few thousand rows take the path of a table that is far too large for one task."""
@@ -90,9 +95,10 @@ def test_growing_across_tasks_gives_the_trees_of_growing_in_one(spark, small_blo
     small_blocks()
     matrix = np.column_stack([np.asarray(learnable_rows(500, seed=1)[name], float) for name in names])
     for whole, pieced in zip(in_one, TreeEnsemble.fit_together(rows, names, fits)):
-        assert len(pieced.trees.sizes) > len(whole.trees.sizes)
+        assert (pieced.trees.sizes > whole.trees.sizes).all(), "subtrees bring their paths along"
         np.testing.assert_allclose(pieced.predict(matrix), whole.predict(matrix))
         np.testing.assert_allclose(pieced.gains(), whole.gains(), rtol=1e-5)
+        assert_explained_alike(pieced, whole, rows.where("code = 0"))
 
 
 def test_a_forest_left_in_its_table_scores_explains_and_reloads_alike(spark, small_blocks, tmp_path):
@@ -108,8 +114,7 @@ def test_a_forest_left_in_its_table_scores_explains_and_reloads_alike(spark, sma
     assert isinstance(sharded, trees.ShardedForest)
     np.testing.assert_allclose(*(fetch(model.transform(accounts), "id").score for model in (sharded, broadcast)))
     assert sharded.importances() == pytest.approx(broadcast.importances())
-    explained = (fetch(tree_contributions(model, accounts), "id", "feature") for model in (sharded, broadcast))
-    np.testing.assert_allclose(*(table[["phi", "base_value", "score"]] for table in explained), atol=1e-12)
+    assert_explained_alike(sharded, broadcast, accounts)
 
 
 def test_stored_forests_too_large_to_broadcast(spark, small_dir):
