@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 
-from riskframe.models import blocks
+from riskframe.models import blocks, boosting
 from riskframe.models.adaboost import AdaBoost
 from riskframe.models.base import Fit, score_with_all
 from riskframe.models.boosted_trees import leaves_reached
@@ -67,6 +67,19 @@ def test_reports_merged_across_many_blocks_give_the_same_model(train, unseen, mo
     np.testing.assert_allclose(*scores.to_numpy().reshape(2, -1), atol=1e-5)
 
 
+def test_losing_every_cached_block_in_every_pass_changes_nothing(spark, train, monkeypatch):
+    learner, gather = GradientBoosting(3, max_leaves=4), blocks.TrainingSet.gather
+    undisturbed = learner.fit(train)
+
+    def gather_after_a_loss(*arguments, **options):
+        spark.catalog.clearCache()
+        return gather(*arguments, **options)
+
+    monkeypatch.setattr(blocks.TrainingSet, "gather", gather_after_a_loss)
+    monkeypatch.setattr(boosting, "TREES_PER_UPDATE", 1)
+    np.testing.assert_allclose(learner.fit(train).values, undisturbed.values, atol=1e-6)
+
+
 @pytest.mark.parametrize("learner", [TreeEnsemble(), AdaBoost(2), GradientBoosting(2), KernelSvm()], ids=type)
 def test_a_held_out_fold_is_not_learned_from(spark, learner):
     x, fold = np.tile([0.0, 1.0], 150), np.repeat([0, 1, 1], 100)
