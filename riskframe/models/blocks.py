@@ -14,7 +14,6 @@ from operator import add
 from typing import Any, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -207,7 +206,7 @@ class TrainingSet:
         self,
         sender: Callable[[Block], Iterable[tuple[np.ndarray, np.ndarray]]],
         record: np.dtype,
-        receiver: Callable[[int, np.ndarray], pa.RecordBatch],
+        receiver: Callable[[int, np.ndarray], Batches],
         ddl: str,
     ) -> DataFrame:
         """Shuffle the keyed records that ``sender`` yields, and make rows of each key's, which must fit in a task."""
@@ -216,7 +215,8 @@ class TrainingSet:
             return (to_strips(keys, records) for keys, records in sender(block) if len(keys))
 
         def receive(batches: Batches) -> Batches:
-            return (receiver(key, from_strips(strips, record)) for key, strips in sorted_groups(batches, "key"))
+            for key, strips in sorted_groups(batches, "key"):
+                yield from receiver(key, from_strips(strips, record))
 
         sent = self.map_blocks(send, "key long, content binary").repartition(shuffle_width(self.spark), "key")
         return map_batches(sent.sortWithinPartitions("key"), receive, ddl)

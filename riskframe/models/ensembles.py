@@ -6,14 +6,16 @@ after PLANET (Panda et al., 2009), trees grow in two phases:
 1. The *crown*, the nodes with too many rows for one task, grows a level per pass from histograms of all the rows.
 2. The rows of each smaller node are shuffled to one task, which finishes that subtree.
 
-The subtrees are written to a table, and fetched from there only if the forest measures small enough to broadcast.
+Trees of a search that differ only in where they stop are a *family*: it is grown once and cut back for each. The
+subtrees are written to a table, and fetched from there only if the forest measures small enough to broadcast.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ from riskframe.functions.columns import stack
 from riskframe.functions.draws import poisson_counts, scramble
 from riskframe.models.base import BROADCAST_MODEL_BYTES, Fit, Learner, in_batches
 from riskframe.models.blocks import BLOCK_ROWS, Block, TrainingSet
-from riskframe.models.splits import CRITERIA, NODE, Cells, Rules, Sapling, Splits, Turn, below_path, root_node
+from riskframe.models.splits import CRITERIA, MAX_LIMITS, NODE, Cells, Limits, Rules, Sapling, Splits, Turn, below_path
 from riskframe.models.trees import LEAF, TREE_COLUMNS, Forest, ShardedForest, TreeModel, Trees, forests_that_fit
 from riskframe.sources.storage import materialize
 from riskframe.tasks import members
@@ -38,7 +40,6 @@ BUNDLE_ROWS = 2_000_000
 HISTOGRAM_BYTES = 192 << 20
 
 _NODES_PER_REPORT = 32
-_UNLIMITED_DEPTH = 10_000
 _PIECE_COLUMNS = f"model long, piece long, bundle long, cost double, {TREE_COLUMNS}"
 
 
@@ -78,12 +79,18 @@ class TreeEnsemble(Learner):
         if self.n_trees < 1 or not (self.sample_share is None or 0 < self.sample_share <= 1):
             raise ValueError(f"n_trees must be at least 1 and sample_share above 0 and at most 1: {self}.")
 
+    def limits(self, total_weight: float) -> Limits:
+        depth = math.inf if self.max_depth is None else self.max_depth
+        return Limits(depth, self.min_split, self.min_gain * total_weight, self.prune_alpha * total_weight)
+
     @classmethod
     def fit_together(cls, train: DataFrame, features: list[str], fits: Sequence[Fit]) -> list[TreeModel]:
         seeds = [_Seed(model, place, fit) for model, fit in enumerate(fits) for place in range(fit.learner.n_trees)]
-        with TrainingSet(train, features, [seed.fit for seed in seeds]) as rows:
+        families = _families(seeds)
+        with TrainingSet(train, features, [seeds[first].fit for first, *_ in families]) as rows:
             edges = rows.bin_values(min(fit.learner.max_bins for fit in fits), fits[0].learner.seed)
-            nursery = _Nursery(seeds, edges, [rows.classes.weights(fit.held_out, fit.learner.balanced) for fit in fits])
+            class_weights = [rows.classes.weights(fit.held_out, fit.learner.balanced) for fit in fits]
+            nursery = _Nursery(seeds, families, edges, class_weights)
             groves = list(_grow_in_place(rows, nursery) if rows.shards == 1 else _grow_in_two_phases(rows, nursery))
         pieces = stack(grove.pieces for grove in groves)
         n_nodes = dict(pieces.groupBy("model").agg(F.sum(F.size("feature"))).collect())
@@ -117,24 +124,34 @@ class _Seed(NamedTuple):
     place: int
     fit: Fit
 
-    def sample(self, block: Block) -> _Sample:
-        settings, held_out = self.fit
-        copies = block.copies if held_out is None else block.copies * (block.fold != held_out)
-        if settings.sample_share:
-            copies = copies * poisson_counts(block.key, settings.sample_share, settings.seed, self.place)
-        return _Sample(block.values, block.target, copies).take(np.flatnonzero(copies > 0))
+
+def _families(seeds: Sequence[_Seed]) -> list[tuple[int, ...]]:
+    """The numbers of the trees that would be the same but for their limits."""
+    alike = defaultdict(list)
+    for tree, (_, place, (settings, held_out)) in enumerate(seeds):
+        bare = replace(settings, n_trees=1, criterion="gini", max_depth=None, min_split=2, min_gain=0, prune_alpha=0)
+        alike[bare, CRITERIA[settings.criterion], held_out, place].append(tree)
+    return [family for trees in alike.values() for family in batched(trees, MAX_LIMITS)]
 
 
 class _Nursery(NamedTuple):
     """What every task needs to know about the trees being grown, which are numbered as in ``seeds``."""
 
     seeds: list[_Seed]
+    families: list[tuple[int, ...]]
     edges: np.ndarray
     class_weights: list[np.ndarray]
 
-    def plant(self, tree: int, counts: np.ndarray) -> Sapling:
-        model, place, (settings, _) = self.seeds[tree]
-        (n_features, n_edges), weight = self.edges.shape, counts @ self.class_weights[model]
+    def sample(self, family: int, block: Block) -> _Sample:
+        _, place, (settings, held_out) = self.seeds[self.families[family][0]]
+        copies = block.copies if held_out is None else block.copies * (block.fold != held_out)
+        if settings.sample_share:
+            copies = copies * poisson_counts(block.key, settings.sample_share, settings.seed, place)
+        return _Sample(block.values, block.target, copies).take(np.flatnonzero(copies > 0))
+
+    def plant(self, family: int, counts: np.ndarray) -> Sapling:
+        model, place, (settings, _) = self.seeds[self.families[family][0]]
+        (n_features, n_edges), weight = self.edges.shape, float(counts @ self.class_weights[model])
         rules = Rules(
             criterion=settings.criterion,
             class_weights=self.class_weights[model],
@@ -142,17 +159,16 @@ class _Nursery(NamedTuple):
             n_tried=n_features if settings.all_features else round(math.sqrt(n_features)),
             n_bins=n_edges + 1,
             random_cuts=settings.random_cuts,
-            max_depth=_UNLIMITED_DEPTH if settings.max_depth is None else settings.max_depth,
-            min_split=settings.min_split,
-            min_gain=settings.min_gain * weight,
-            leaf_price=settings.prune_alpha * weight,
+            limits=[self.seeds[tree].fit.learner.limits(weight) for tree in self.families[family]],
         )
-        return Sapling(rules, root_node(scramble(np.array([place]), settings.seed)[0], counts))
+        return Sapling.plant(rules, scramble(np.array([place]), settings.seed)[0], counts)
 
-    def finish(self, piece: int, bundle: int, sapling: Sapling, sample: _Sample, path: list[Turn]) -> pa.RecordBatch:
-        sapling.finish(*sample)
-        cost = sapling.prune({}) if sapling.rules.leaf_price else None
-        return self.as_row(piece, bundle, cost, below_path(path, sapling.as_tree(self.edges), self.edges))
+    def trees_of(self, family: int, grown: Sapling) -> dict[int, Sapling]:
+        return {tree: own for place, tree in enumerate(self.families[family]) if (own := grown.within(place))}
+
+    def harvest(self, piece: int, bundle: int, subtree: Sapling, path: list[Turn]) -> pa.RecordBatch:
+        cost = subtree.prune({}) if subtree.leaf_price else None
+        return self.as_row(piece, bundle, cost, below_path(path, subtree.as_tree(self.edges), self.edges))
 
     def as_row(self, piece: int, bundle: int, cost: float | None, tree: Trees) -> pa.RecordBatch:
         keys = {"model": [self.seeds[_tree_of(piece)].model], "piece": [piece], "bundle": [int(bundle)]}
@@ -160,7 +176,7 @@ class _Nursery(NamedTuple):
 
 
 def _piece(tree: int, node: int) -> int:
-    """One number for the subtree that starts at a node of a tree's crown."""
+    """One number for a node of the crown of a tree, or of a family."""
     return tree << 32 | int(node)
 
 
@@ -184,10 +200,12 @@ def _grow_in_place(rows: TrainingSet, nursery: _Nursery) -> Iterator[_Grove]:
     trees_per_bundle = max(1, BUNDLE_ROWS // rows.n_rows)
 
     def grow(block: Block) -> Iterator[pa.RecordBatch]:
-        for tree in block.fits:
-            sample = nursery.seeds[tree].sample(block)
-            sapling = nursery.plant(tree, sample.class_counts())
-            yield nursery.finish(_piece(tree, 0), tree // trees_per_bundle, sapling, sample, [])
+        for family in block.fits:
+            sample = nursery.sample(family, block)
+            sapling = nursery.plant(family, sample.class_counts())
+            sapling.finish(*sample)
+            for tree, own in nursery.trees_of(family, sapling).items():
+                yield nursery.harvest(_piece(tree, 0), tree // trees_per_bundle, own, [])
 
     signposts = {
         model: Trees.lone_leaves(sorted({tree // trees_per_bundle for tree, _ in own}))
@@ -200,17 +218,23 @@ def _grow_in_two_phases(rows: TrainingSet, nursery: _Nursery) -> Iterator[_Grove
     """Take as many trees at a time as have crowns that can be broadcast together."""
     subtree_rows = max(min(rows.n_rows / rows.shards, BLOCK_ROWS), rows.n_rows / MAX_SUBTREES)
     crown_bytes = 8 * NODE.itemsize * (rows.n_rows / subtree_rows + 16)
-    for trees in in_batches(range(len(nursery.seeds)), lambda _: crown_bytes, BROADCAST_MODEL_BYTES):
-        counts = rows.gather(partial(_report_class_counts, seeds={tree: nursery.seeds[tree] for tree in trees}))
-        crowns = {tree: nursery.plant(tree, counts[tree]) for tree in trees}
-        _grow_crowns(rows, nursery, crowns, subtree_rows)
+    everyone = range(len(nursery.families))
+    for families in in_batches(everyone, lambda f: crown_bytes * len(nursery.families[f]), BROADCAST_MODEL_BYTES):
+        counts = rows.gather(partial(_report_class_counts, nursery=nursery, families=families))
+        shared = {family: nursery.plant(family, counts[family]) for family in families}
+        _grow_crowns(rows, nursery, shared, subtree_rows)
+        crowns = {tree: own for family in families for tree, own in nursery.trees_of(family, shared[family]).items()}
         bundles = _assign_bundles(crowns)
-        subtrees = _grow_subtrees(rows, nursery, crowns, bundles)
+        subtrees = _grow_subtrees(rows, nursery, shared, bundles)
         yield _join_crowns(nursery, crowns, bundles, _prune_crowns(crowns, subtrees))
 
 
-def _report_class_counts(block: Block, seeds: dict[int, _Seed]) -> Iterator[tuple[int, np.ndarray]]:
-    return ((tree, seed.sample(block).class_counts()) for tree, seed in seeds.items() if tree in block.fits)
+def _samples(block: Block, nursery: _Nursery, families: Iterable[int]) -> Iterator[tuple[int, _Sample]]:
+    return ((family, nursery.sample(family, block)) for family in families if family in block.fits)
+
+
+def _report_class_counts(block: Block, nursery: _Nursery, families: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((family, sample.class_counts()) for family, sample in _samples(block, nursery, families))
 
 
 def _slots_reached(crown: Sapling, sample: _Sample) -> np.ndarray:
@@ -222,7 +246,7 @@ def _slots_reached(crown: Sapling, sample: _Sample) -> np.ndarray:
 
 def _grow_crowns(rows: TrainingSet, nursery: _Nursery, crowns: dict[int, Sapling], subtree_rows: float) -> None:
     """Split every node that has more than ``subtree_rows`` rows. The smaller ones are left open."""
-    small = {tree: [] for tree in crowns}
+    small = {family: [] for family in crowns}
 
     def report_bytes(key: int) -> int:
         crown = crowns[_tree_of(key)]
@@ -230,23 +254,23 @@ def _grow_crowns(rows: TrainingSet, nursery: _Nursery, crowns: dict[int, Sapling
 
     while True:
         keys = []
-        for tree, crown in crowns.items():
+        for family, crown in crowns.items():
             is_large = crown.nodes["counts"][crown.open].sum(axis=1) > subtree_rows
-            small[tree].append(crown.open[~is_large])
+            small[family].append(crown.open[~is_large])
             crown.open = crown.open[is_large]
-            keys += [_piece(tree, first_slot) for first_slot in range(0, len(crown.open), _NODES_PER_REPORT)]
+            keys += [_piece(family, first_slot) for first_slot in range(0, len(crown.open), _NODES_PER_REPORT)]
         if not keys:
             break
         found = {}
         for wanted in in_batches(keys, report_bytes, HISTOGRAM_BYTES):
-            sent = {tree: crowns[tree] for tree in map(_tree_of, wanted)}
-            reporter = partial(_report_histograms, seeds=nursery.seeds, crowns=sent, wanted=set(wanted))
+            sent = {family: crowns[family] for family in map(_tree_of, wanted)}
+            reporter = partial(_report_histograms, nursery=nursery, crowns=sent, wanted=set(wanted))
             choose = partial(_choose_splits, crowns=sent)
             found |= rows.gather(reporter, choose, report_bytes=sum(map(report_bytes, wanted)))
-        for tree, own in groupby(keys, key=_tree_of):
-            crowns[tree].extend(Splits(*map(np.concatenate, zip(*map(found.get, own)))))
-    for tree, crown in crowns.items():
-        crown.open = np.sort(np.concatenate(small[tree]))
+        for family, own in groupby(keys, key=_tree_of):
+            crowns[family].extend(Splits(*map(np.concatenate, zip(*map(found.get, own)))))
+    for family, crown in crowns.items():
+        crown.open = np.sort(np.concatenate(small[family]))
 
 
 def _reported_nodes(crown: Sapling, first_slot: int) -> np.ndarray:
@@ -254,17 +278,16 @@ def _reported_nodes(crown: Sapling, first_slot: int) -> np.ndarray:
 
 
 def _report_histograms(
-    block: Block, seeds: Sequence[_Seed], crowns: dict[int, Sapling], wanted: set[int]
+    block: Block, nursery: _Nursery, crowns: dict[int, Sapling], wanted: set[int]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    for tree in filter(block.fits.__contains__, crowns):
-        crown, sample = crowns[tree], seeds[tree].sample(block)
-        slots = _slots_reached(crown, sample)
-        for first, rows in members(slots - slots % _NODES_PER_REPORT):
-            if first >= 0 and _piece(tree, first) in wanted:
+    for family, sample in _samples(block, nursery, crowns):
+        crown, slots = crowns[family], _slots_reached(crowns[family], sample)
+        for first, rows in members(slots // _NODES_PER_REPORT * _NODES_PER_REPORT):
+            if first >= 0 and _piece(family, first) in wanted:
                 nodes = _reported_nodes(crown, first)
                 numbers = crown.rules.cell_numbers(nodes, sample.bins, rows, slots.take(rows) - first)
                 counts = crown.rules.histogram(len(nodes), numbers, sample.target.take(rows), sample.copies.take(rows))
-                yield _piece(tree, first), counts
+                yield _piece(family, first), counts
 
 
 def _choose_splits(key: int, histogram: np.ndarray, crowns: dict[int, Sapling]) -> Splits:
@@ -275,7 +298,7 @@ def _choose_splits(key: int, histogram: np.ndarray, crowns: dict[int, Sapling])
 def _assign_bundles(crowns: dict[int, Sapling]) -> dict[int, np.ndarray]:
     """For each node of each crown, the bundle that will hold its leaves. The crown itself joins the root's."""
     bundles, rows_before = {}, 0.0
-    for tree, crown in crowns.items():
+    for tree, crown in sorted(crowns.items()):
         n_rows = np.where(crown.slots() >= 0, crown.nodes["counts"].sum(axis=1), 0)
         start = rows_before + np.where(n_rows > 0, np.cumsum(n_rows) - n_rows, 0)
         bundles[tree] = _piece(min(crowns), 0) + (start // BUNDLE_ROWS).astype(np.int64)
@@ -286,28 +309,29 @@ def _assign_bundles(crowns: dict[int, Sapling]) -> dict[int, np.ndarray]:
 def _grow_subtrees(
     rows: TrainingSet, nursery: _Nursery, crowns: dict[int, Sapling], bundles: dict[int, np.ndarray]
 ) -> DataFrame:
-    unfinished = {tree: crown for tree, crown in crowns.items() if len(crown.open)}
+    unfinished = {family: crown for family, crown in crowns.items() if len(crown.open)}
     record = np.dtype([("bins", np.uint8, (len(nursery.edges),)), ("target", np.int8), ("copies", np.float64)])
 
     def send(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for tree in filter(block.fits.__contains__, unfinished):
-            crown, sample = unfinished[tree], nursery.seeds[tree].sample(block)
-            slots, records = _slots_reached(crown, sample), np.empty(len(sample.target), record)
+        for family, sample in _samples(block, nursery, unfinished):
+            crown, records = unfinished[family], np.empty(len(sample.target), record)
             records["bins"], records["target"], records["copies"] = sample.bins.T, sample.target, sample.copies
-            yield _piece(tree, 0) + crown.open[slots[slots >= 0]], records.compress(slots >= 0)
+            slots = _slots_reached(crown, sample)
+            yield _piece(family, 0) + crown.open[slots[slots >= 0]], records.compress(slots >= 0)
 
-    def finish(piece: int, records: np.ndarray) -> pa.RecordBatch:
-        crown, node = unfinished[_tree_of(piece)], _node_of(piece)
-        sample = _Sample(*(np.ascontiguousarray(records[name].T) for name in _Sample._fields))
-        sapling = Sapling(crown.rules, crown.nodes[node : node + 1])
-        return nursery.finish(piece, bundles[_tree_of(piece)][node], sapling, sample, crown.path_to(node))
+    def finish(key: int, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        family, node = _tree_of(key), _node_of(key)
+        sapling, path = unfinished[family].cutting(node), unfinished[family].path_to(node)
+        sapling.finish(*(np.ascontiguousarray(records[name].T) for name in _Sample._fields))
+        for tree, own in nursery.trees_of(family, sapling).items():
+            yield nursery.harvest(_piece(tree, node), bundles[tree][node], own, path)
 
     return materialize(rows.regroup(send, record, finish, _PIECE_COLUMNS))
 
 
 def _prune_crowns(crowns: dict[int, Sapling], subtrees: DataFrame) -> DataFrame:
-    """Finish pruning, and drop the subtrees that it cuts off. A tree has at most ``1 / prune_alpha`` subtrees."""
-    pruned = {tree: crown for tree, crown in crowns.items() if crown.rules.leaf_price}
+    """Finish pruning from the cost of each subtree, one number per crown leaf, and drop those that it cuts off."""
+    pruned = {tree: crown for tree, crown in crowns.items() if crown.leaf_price}
     costs = dict(subtrees.where("cost IS NOT NULL").select("piece", "cost").collect()) if pruned else {}
     cut_off = []
     for tree, crown in pruned.items():

@@ -4,6 +4,7 @@ The counts may come from the rows of one task or be added up over the cluster; t
 because every random draw is made from the node's path.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,8 @@ import numpy as np
 from riskframe.functions.draws import scramble, uniforms
 from riskframe.models.trees import LEAF, Trees
 
+MAX_LIMITS = 63
+
 _TINY = 1e-300
 
 
@@ -26,10 +29,12 @@ def _entropy(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
 # The impurity of a node times its weight, from the weight of each class.
 CRITERIA = {"gini": _gini, "entropy": _entropy, "log_loss": _entropy}
 
-# A node of a growing tree. Its key hashes its path, and its right child follows its left one.
+# A node of a growing tree. Its key hashes its path, its right child follows its left one, and ``wanted_by`` has a bit
+# for each of the :class:`Limits` under which it exists.
 NODE = np.dtype(
     [
         ("key", np.uint64),
+        ("wanted_by", np.int64),
         ("depth", np.int16),
         ("n_tried", np.int16),
         ("counts", np.float64, 2),
@@ -73,8 +78,17 @@ class Turn(NamedTuple):
     cover_after: float
 
 
+class Limits(NamedTuple):
+    """Where a tree stops. ``min_gain`` and ``leaf_price`` are in units of weighted impurity."""
+
+    max_depth: float
+    min_split: int
+    min_gain: float
+    leaf_price: float
+
+
 class Rules(NamedTuple):
-    """How one tree is grown. ``min_gain`` and ``leaf_price`` are in units of weighted impurity."""
+    """How a tree is grown. It goes on wherever one of its ``limits`` allows, and can be cut back to each of them."""
 
     criterion: str
     class_weights: np.ndarray
@@ -82,20 +96,23 @@ class Rules(NamedTuple):
     n_tried: int
     n_bins: int
     random_cuts: bool
-    max_depth: int
-    min_split: int
-    min_gain: float
-    leaf_price: float
+    limits: list[Limits]
 
     def impurity(self, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
         return CRITERIA[self.criterion](good * self.class_weights[0], bad * self.class_weights[1])
 
-    def may_split(self, nodes: np.ndarray) -> np.ndarray:
-        """No split gains more than its node's impurity, so nodes that pruning would undo are never opened."""
+    def allowing(self, nodes: np.ndarray, gain: np.ndarray | float = np.inf) -> np.ndarray:
+        """The bits of the limits under which each node may be split.
+
+        No split gains more than its node's impurity, so nodes that pruning would undo are never opened.
+        """
         good, bad = nodes["counts"].T
-        has_room = (nodes["depth"] < self.max_depth) & (nodes["n_tried"] < self.n_features)
-        could_pay = self.impurity(good, bad) >= max(self.min_gain, self.leaf_price)
-        return has_room & could_pay & (good > 0) & (bad > 0) & (good + bad >= self.min_split)
+        impurity, bits = self.impurity(good, bad), 0
+        for place, limits in enumerate(self.limits):
+            has_room = (nodes["depth"] < limits.max_depth) & (good + bad >= limits.min_split)
+            could_pay = (np.minimum(gain, impurity) >= limits.min_gain) & (impurity >= limits.leaf_price)
+            bits |= (has_room & could_pay).astype(np.int64) << place
+        return (nodes["wanted_by"] & bits) * ((good > 0) & (bad > 0) & (nodes["n_tried"] < self.n_features))
 
     def features_to_try(self, nodes: np.ndarray) -> np.ndarray:
         """The next features of each node's own random order, as ``[node, try]``."""
@@ -177,24 +194,43 @@ def _starts_and_lengths(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(ordered))
 
 
-def root_node(key: int, counts: np.ndarray) -> np.ndarray:
-    return np.array([(key, 0, 0, counts, LEAF, LEAF, 0, 0)], NODE)
-
-
+@dataclass
 class Sapling:
     """A tree being grown from one node. ``open`` lists the nodes that may yet split."""
 
-    def __init__(self, rules: Rules, root: np.ndarray):
-        self.rules, self.nodes = rules, root.copy()
-        self.open = np.flatnonzero(rules.may_split(root))
+    rules: Rules
+    nodes: np.ndarray
+    open: np.ndarray
+
+    @classmethod
+    def plant(cls, rules: Rules, key: int, counts: np.ndarray) -> "Sapling":
+        root = np.array([(key, (1 << len(rules.limits)) - 1, 0, 0, counts, LEAF, LEAF, 0, 0)], NODE)
+        return cls(rules, root, np.flatnonzero(rules.allowing(root)))
+
+    def cutting(self, place: int) -> "Sapling":
+        """The start of the subtree at an open node."""
+        return Sapling(self.rules, self.nodes[[place]], np.zeros(1, np.intp))
+
+    def within(self, limits: int) -> "Sapling | None":
+        """The tree as it would be under just the limits at this place; None if they stop above its first node."""
+        nodes = self.nodes.copy()
+        exists = nodes["wanted_by"] = nodes["wanted_by"] >> limits & 1
+        nodes["feature"][exists[nodes["left"]] == 0] = LEAF
+        rules = self.rules._replace(limits=[self.rules.limits[limits]])
+        return Sapling(rules, nodes, self.open[exists[self.open] == 1]) if exists[0] else None
+
+    @property
+    def leaf_price(self) -> float:
+        return min(limits.leaf_price for limits in self.rules.limits)
 
     def extend(self, splits: Splits) -> None:
         """Split the open nodes. One whose tried features were all constant stays open for the others."""
-        rules, nodes = self.rules, self.nodes
+        rules, nodes, splitting = self.rules, self.nodes, self.nodes.take(self.open)
         nodes["n_tried"][self.open] += rules.n_tried
-        sides = np.stack([splits.left, nodes["counts"][self.open] - splits.left], axis=1)
-        gain = rules.impurity(*nodes["counts"][self.open].T) - rules.impurity(*sides.T).sum(axis=0)
-        is_made = (splits.feature != LEAF) & (np.maximum(gain, 0) >= rules.min_gain)
+        sides = np.stack([splits.left, splitting["counts"] - splits.left], axis=1)
+        gain = rules.impurity(*splitting["counts"].T) - rules.impurity(*sides.T).sum(axis=0)
+        wanted_by = rules.allowing(splitting, np.maximum(gain, 0))
+        is_made = (splits.feature != LEAF) & (wanted_by != 0)
         parents, stuck = self.open[is_made], self.open[splits.feature == LEAF]
         nodes["feature"][parents], nodes["cut"][parents] = splits.feature[is_made], splits.cut[is_made]
         nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
@@ -202,10 +238,10 @@ class Sapling:
         children = np.zeros((len(parents), 2), NODE)
         children["key"] = scramble(nodes["key"][parents, None], np.arange(2))
         children["depth"], children["parent"] = nodes["depth"][parents, None] + 1, parents[:, None]
-        children["counts"], children["feature"] = sides[is_made], LEAF
+        children["counts"], children["feature"], children["wanted_by"] = sides[is_made], LEAF, wanted_by[is_made, None]
         self.nodes = np.concatenate([nodes.view(np.uint8), children.ravel().view(np.uint8)]).view(NODE)
         waiting = np.append(stuck, np.arange(len(nodes), len(self.nodes)))
-        self.open = waiting[rules.may_split(self.nodes.take(waiting))]
+        self.open = waiting[rules.allowing(self.nodes.take(waiting)) != 0]
 
     def slots(self) -> np.ndarray:
         """Each node's place among the open ones, or -1."""
@@ -232,7 +268,7 @@ class Sapling:
         ``grown_elsewhere`` gives the cost of the subtrees that continue this tree in other tasks.
         """
         nodes = self.nodes
-        cost = self.rules.impurity(*nodes["counts"].T) + self.rules.leaf_price
+        cost = self.rules.impurity(*nodes["counts"].T) + self.leaf_price
         cost[list(grown_elsewhere)] = list(grown_elsewhere.values())
         for depth in np.unique(nodes["depth"])[::-1]:
             inner = np.flatnonzero((nodes["depth"] == depth) & (nodes["feature"] != LEAF))

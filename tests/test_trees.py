@@ -90,8 +90,10 @@ def test_growing_across_tasks_gives_the_trees_of_growing_in_one(spark, small_blo
         ensembles.Fit(TreeEnsemble(2, max_depth=8, sample_share=0.8, all_features=False, balanced=True)),
         ensembles.Fit(TreeEnsemble(max_depth=8, all_features=False, random_cuts=True)),
         ensembles.Fit(TreeEnsemble(max_depth=8, prune_alpha=0.004)),
+        ensembles.Fit(TreeEnsemble(max_depth=3)),
+        ensembles.Fit(TreeEnsemble(max_depth=7, min_split=60, min_gain=0.001)),
     ]
-    in_one = TreeEnsemble.fit_together(rows, names, fits)
+    in_one = [fit.learner.fit(rows, names) for fit in fits]
     small_blocks()
     matrix = np.column_stack([np.asarray(learnable_rows(500, seed=1)[name], float) for name in names])
     for whole, pieced in zip(in_one, TreeEnsemble.fit_together(rows, names, fits)):
