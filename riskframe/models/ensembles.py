@@ -85,13 +85,13 @@ class TreeEnsemble(Learner):
 
     @classmethod
     def fit_together(cls, train: DataFrame, features: list[str], fits: Sequence[Fit]) -> list[TreeModel]:
-        seeds = [_Seed(model, place, fit) for model, fit in enumerate(fits) for place in range(fit.learner.n_trees)]
-        families = _families(seeds)
-        with TrainingSet(train, features, [seeds[first].fit for first, *_ in families]) as rows:
+        specs = [_TreeSpec(model, place, fit) for model, fit in enumerate(fits) for place in range(fit.learner.n_trees)]
+        families = _families(specs)
+        with TrainingSet(train, features, [specs[first].fit for first, *_ in families]) as rows:
             edges = rows.bin_values(min(fit.learner.max_bins for fit in fits), fits[0].learner.seed)
             class_weights = [rows.classes.weights(fit.held_out, fit.learner.balanced) for fit in fits]
-            nursery = _Nursery(seeds, families, edges, class_weights)
-            groves = list(_grow_in_place(rows, nursery) if rows.shards == 1 else _grow_in_two_phases(rows, nursery))
+            grower = _Grower(specs, families, edges, class_weights)
+            groves = list(_grow_in_place(rows, grower) if rows.shards == 1 else _grow_in_two_phases(rows, grower))
         pieces = stack(grove.pieces for grove in groves)
         n_nodes = dict(pieces.groupBy("model").agg(F.sum(F.size("feature"))).collect())
         small = forests_that_fit(pieces, n_nodes, min(fit.learner.broadcast_bytes for fit in fits))
@@ -117,7 +117,7 @@ class _Sample(NamedTuple):
         return np.bincount(self.target, self.copies, 2).astype(float)
 
 
-class _Seed(NamedTuple):
+class _TreeSpec(NamedTuple):
     """Tree number ``place`` of fit number ``model``."""
 
     model: int
@@ -125,32 +125,32 @@ class _Seed(NamedTuple):
     fit: Fit
 
 
-def _families(seeds: Sequence[_Seed]) -> list[tuple[int, ...]]:
+def _families(specs: Sequence[_TreeSpec]) -> list[tuple[int, ...]]:
     """The numbers of the trees that would be the same but for their limits."""
     alike = defaultdict(list)
-    for tree, (_, place, (settings, held_out)) in enumerate(seeds):
+    for tree, (_, place, (settings, held_out)) in enumerate(specs):
         bare = replace(settings, n_trees=1, criterion="gini", max_depth=None, min_split=2, min_gain=0, prune_alpha=0)
         alike[bare, CRITERIA[settings.criterion], held_out, place].append(tree)
     return [family for trees in alike.values() for family in batched(trees, MAX_LIMITS)]
 
 
-class _Nursery(NamedTuple):
-    """What every task needs to know about the trees being grown, which are numbered as in ``seeds``."""
+class _Grower(NamedTuple):
+    """What every task needs to know about the trees being grown, which are numbered as in ``specs``."""
 
-    seeds: list[_Seed]
+    specs: list[_TreeSpec]
     families: list[tuple[int, ...]]
     edges: np.ndarray
     class_weights: list[np.ndarray]
 
     def sample(self, family: int, block: Block) -> _Sample:
-        _, place, (settings, held_out) = self.seeds[self.families[family][0]]
+        _, place, (settings, held_out) = self.specs[self.families[family][0]]
         copies = block.copies if held_out is None else block.copies * (block.fold != held_out)
         if settings.sample_share:
             copies = copies * poisson_counts(block.key, settings.sample_share, settings.seed, place)
         return _Sample(block.values, block.target, copies).take(np.flatnonzero(copies > 0))
 
     def plant(self, family: int, counts: np.ndarray) -> Sapling:
-        model, place, (settings, _) = self.seeds[self.families[family][0]]
+        model, place, (settings, _) = self.specs[self.families[family][0]]
         (n_features, n_edges), weight = self.edges.shape, float(counts @ self.class_weights[model])
         rules = Rules(
             criterion=settings.criterion,
@@ -159,19 +159,19 @@ class _Nursery(NamedTuple):
             n_tried=n_features if settings.all_features else round(math.sqrt(n_features)),
             n_bins=n_edges + 1,
             random_cuts=settings.random_cuts,
-            limits=[self.seeds[tree].fit.learner.limits(weight) for tree in self.families[family]],
+            limits=[self.specs[tree].fit.learner.limits(weight) for tree in self.families[family]],
         )
         return Sapling.plant(rules, scramble(np.array([place]), settings.seed)[0], counts)
 
     def trees_of(self, family: int, grown: Sapling) -> dict[int, Sapling]:
         return {tree: own for place, tree in enumerate(self.families[family]) if (own := grown.within(place))}
 
-    def harvest(self, piece: int, bundle: int, subtree: Sapling, path: list[Turn]) -> pa.RecordBatch:
+    def finished_row(self, piece: int, bundle: int, subtree: Sapling, path: list[Turn]) -> pa.RecordBatch:
         cost = subtree.prune({}) if subtree.leaf_price else None
         return self.as_row(piece, bundle, cost, below_path(path, subtree.as_tree(self.edges), self.edges))
 
     def as_row(self, piece: int, bundle: int, cost: float | None, tree: Trees) -> pa.RecordBatch:
-        keys = {"model": [self.seeds[_tree_of(piece)].model], "piece": [piece], "bundle": [int(bundle)]}
+        keys = {"model": [self.specs[_tree_of(piece)].model], "piece": [piece], "bundle": [int(bundle)]}
         return pa.record_batch({**keys, "cost": pa.array([cost], pa.float64()), **tree.to_columns()})
 
 
@@ -195,46 +195,46 @@ class _Grove(NamedTuple):
     signposts: dict[int, Trees]
 
 
-def _grow_in_place(rows: TrainingSet, nursery: _Nursery) -> Iterator[_Grove]:
+def _grow_in_place(rows: TrainingSet, grower: _Grower) -> Iterator[_Grove]:
     """When the rows fit in one block, no node is too large for a task, and the trees are what is spread out."""
     trees_per_bundle = max(1, BUNDLE_ROWS // rows.n_rows)
 
     def grow(block: Block) -> Iterator[pa.RecordBatch]:
         for family in block.fits:
-            sample = nursery.sample(family, block)
-            sapling = nursery.plant(family, sample.class_counts())
+            sample = grower.sample(family, block)
+            sapling = grower.plant(family, sample.class_counts())
             sapling.finish(*sample)
-            for tree, own in nursery.trees_of(family, sapling).items():
-                yield nursery.harvest(_piece(tree, 0), tree // trees_per_bundle, own, [])
+            for tree, own in grower.trees_of(family, sapling).items():
+                yield grower.finished_row(_piece(tree, 0), tree // trees_per_bundle, own, [])
 
     signposts = {
         model: Trees.lone_leaves(sorted({tree // trees_per_bundle for tree, _ in own}))
-        for model, own in groupby(enumerate(nursery.seeds), key=lambda numbered: numbered[1].model)
+        for model, own in groupby(enumerate(grower.specs), key=lambda numbered: numbered[1].model)
     }
     yield _Grove(materialize(rows.map_blocks(grow, _PIECE_COLUMNS)), signposts)
 
 
-def _grow_in_two_phases(rows: TrainingSet, nursery: _Nursery) -> Iterator[_Grove]:
+def _grow_in_two_phases(rows: TrainingSet, grower: _Grower) -> Iterator[_Grove]:
     """Take as many trees at a time as have crowns that can be broadcast together."""
     subtree_rows = max(min(rows.n_rows / rows.shards, BLOCK_ROWS), rows.n_rows / MAX_SUBTREES)
     crown_bytes = 8 * NODE.itemsize * (rows.n_rows / subtree_rows + 16)
-    everyone = range(len(nursery.families))
-    for families in in_batches(everyone, lambda f: crown_bytes * len(nursery.families[f]), BROADCAST_MODEL_BYTES):
-        counts = rows.gather(partial(_report_class_counts, nursery=nursery, families=families))
-        shared = {family: nursery.plant(family, counts[family]) for family in families}
-        _grow_crowns(rows, nursery, shared, subtree_rows)
-        crowns = {tree: own for family in families for tree, own in nursery.trees_of(family, shared[family]).items()}
+    everyone = range(len(grower.families))
+    for families in in_batches(everyone, lambda f: crown_bytes * len(grower.families[f]), BROADCAST_MODEL_BYTES):
+        counts = rows.gather(partial(_report_class_counts, grower=grower, families=families))
+        shared = {family: grower.plant(family, counts[family]) for family in families}
+        _grow_crowns(rows, grower, shared, subtree_rows)
+        crowns = {tree: own for family in families for tree, own in grower.trees_of(family, shared[family]).items()}
         bundles = _assign_bundles(crowns)
-        subtrees = _grow_subtrees(rows, nursery, shared, bundles)
-        yield _join_crowns(nursery, crowns, bundles, _prune_crowns(crowns, subtrees))
+        subtrees = _grow_subtrees(rows, grower, shared, bundles)
+        yield _join_crowns(grower, crowns, bundles, _prune_crowns(crowns, subtrees))
 
 
-def _samples(block: Block, nursery: _Nursery, families: Iterable[int]) -> Iterator[tuple[int, _Sample]]:
-    return ((family, nursery.sample(family, block)) for family in families if family in block.fits)
+def _samples(block: Block, grower: _Grower, families: Iterable[int]) -> Iterator[tuple[int, _Sample]]:
+    return ((family, grower.sample(family, block)) for family in families if family in block.fits)
 
 
-def _report_class_counts(block: Block, nursery: _Nursery, families: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    return ((family, sample.class_counts()) for family, sample in _samples(block, nursery, families))
+def _report_class_counts(block: Block, grower: _Grower, families: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((family, sample.class_counts()) for family, sample in _samples(block, grower, families))
 
 
 def _slots_reached(crown: Sapling, sample: _Sample) -> np.ndarray:
@@ -244,7 +244,7 @@ def _slots_reached(crown: Sapling, sample: _Sample) -> np.ndarray:
     return next(crown.as_tree()._replace(value=crown.slots()).values_reached(sample.bins.T))
 
 
-def _grow_crowns(rows: TrainingSet, nursery: _Nursery, crowns: dict[int, Sapling], subtree_rows: float) -> None:
+def _grow_crowns(rows: TrainingSet, grower: _Grower, crowns: dict[int, Sapling], subtree_rows: float) -> None:
     """Split every node that has more than ``subtree_rows`` rows. The smaller ones are left open."""
     small = {family: [] for family in crowns}
 
@@ -264,7 +264,7 @@ def _grow_crowns(rows: TrainingSet, nursery: _Nursery, crowns: dict[int, Sapling
         found = {}
         for wanted in in_batches(keys, report_bytes, HISTOGRAM_BYTES):
             sent = {family: crowns[family] for family in map(_tree_of, wanted)}
-            reporter = partial(_report_histograms, nursery=nursery, crowns=sent, wanted=set(wanted))
+            reporter = partial(_report_histograms, grower=grower, crowns=sent, wanted=set(wanted))
             choose = partial(_choose_splits, crowns=sent)
             found |= rows.gather(reporter, choose, report_bytes=sum(map(report_bytes, wanted)))
         for family, own in groupby(keys, key=_tree_of):
@@ -278,9 +278,9 @@ def _reported_nodes(crown: Sapling, first_slot: int) -> np.ndarray:
 
 
 def _report_histograms(
-    block: Block, nursery: _Nursery, crowns: dict[int, Sapling], wanted: set[int]
+    block: Block, grower: _Grower, crowns: dict[int, Sapling], wanted: set[int]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    for family, sample in _samples(block, nursery, crowns):
+    for family, sample in _samples(block, grower, crowns):
         crown, slots = crowns[family], _slots_reached(crowns[family], sample)
         for first, rows in members(slots // _NODES_PER_REPORT * _NODES_PER_REPORT):
             if first >= 0 and _piece(family, first) in wanted:
@@ -307,13 +307,13 @@ def _assign_bundles(crowns: dict[int, Sapling]) -> dict[int, np.ndarray]:
 
 
 def _grow_subtrees(
-    rows: TrainingSet, nursery: _Nursery, crowns: dict[int, Sapling], bundles: dict[int, np.ndarray]
+    rows: TrainingSet, grower: _Grower, crowns: dict[int, Sapling], bundles: dict[int, np.ndarray]
 ) -> DataFrame:
     unfinished = {family: crown for family, crown in crowns.items() if len(crown.open)}
-    record = np.dtype([("bins", np.uint8, (len(nursery.edges),)), ("target", np.int8), ("copies", np.float64)])
+    record = np.dtype([("bins", np.uint8, (len(grower.edges),)), ("target", np.int8), ("copies", np.float64)])
 
     def send(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for family, sample in _samples(block, nursery, unfinished):
+        for family, sample in _samples(block, grower, unfinished):
             crown, records = unfinished[family], np.empty(len(sample.target), record)
             records["bins"], records["target"], records["copies"] = sample.bins.T, sample.target, sample.copies
             slots = _slots_reached(crown, sample)
@@ -323,8 +323,8 @@ def _grow_subtrees(
         family, node = _tree_of(key), _node_of(key)
         sapling, path = unfinished[family].cutting(node), unfinished[family].path_to(node)
         sapling.finish(*(np.ascontiguousarray(records[name].T) for name in _Sample._fields))
-        for tree, own in nursery.trees_of(family, sapling).items():
-            yield nursery.harvest(_piece(tree, node), bundles[tree][node], own, path)
+        for tree, own in grower.trees_of(family, sapling).items():
+            yield grower.finished_row(_piece(tree, node), bundles[tree][node], own, path)
 
     return materialize(rows.regroup(send, record, finish, _PIECE_COLUMNS))
 
@@ -341,15 +341,15 @@ def _prune_crowns(crowns: dict[int, Sapling], subtrees: DataFrame) -> DataFrame:
 
 
 def _join_crowns(
-    nursery: _Nursery, crowns: dict[int, Sapling], bundles: dict[int, np.ndarray], subtrees: DataFrame
+    grower: _Grower, crowns: dict[int, Sapling], bundles: dict[int, np.ndarray], subtrees: DataFrame
 ) -> _Grove:
     """Add each crown as a piece that gives 0 where a subtree takes over, and keep its shape as a signpost."""
     tops, signposts = [], {}
     for tree, crown in crowns.items():
-        top, living = crown.as_tree(nursery.edges), crown.living()
+        top, living = crown.as_tree(grower.edges), crown.living()
         own_leaves = top._replace(value=np.where(crown.slots()[living] < 0, top.value, 0))
-        tops.append(nursery.as_row(_piece(tree, len(crown.nodes)), bundles[tree][0], None, own_leaves))
-        signposts.setdefault(nursery.seeds[tree].model, []).append(top._replace(value=bundles[tree][living] * 1.0))
+        tops.append(grower.as_row(_piece(tree, len(crown.nodes)), bundles[tree][0], None, own_leaves))
+        signposts.setdefault(grower.specs[tree].model, []).append(top._replace(value=bundles[tree][living] * 1.0))
     table = subtrees.sparkSession.createDataFrame(pa.Table.from_batches(tops).combine_chunks(), subtrees.schema)
     return _Grove(subtrees.union(materialize(table)), {model: Trees.joined(own) for model, own in signposts.items()})
 

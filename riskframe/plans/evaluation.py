@@ -1,4 +1,4 @@
-"""Judging logged predictions and logged parameter searches.
+"""Evaluating logged predictions and logged parameter searches.
 
 Predictions without a target or a score are left out, repeated rows count each time, and a score of 0.5 or more
 predicts a default.

@@ -28,8 +28,8 @@ __all__ = [
 ]
 
 
-def judged_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the extracts with its verdict, parsed once for all the outputs of a job.
+def checked_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the extracts with its status, parsed once for all the outputs of a job.
 
     The extracts are the CSV files in ``<data_dir>/extracts`` if there is such a folder, else ``account_csv_lines``.
     """
@@ -37,7 +37,7 @@ def judged_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
         lines = extracts.read_extract_files(spark, files)
     else:
         lines = spread(read_table(spark, data_dir, "account_csv_lines"))
-    return materialize(extracts.without_accepted_text(extracts.judge_lines(lines)))
+    return materialize(extracts.without_accepted_text(extracts.check_lines(lines)))
 
 
 def ingest_account_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,12 +45,12 @@ def ingest_account_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     A rerun replaces both. Repeated lines and ids stay; the typed table is returned.
     """
-    outputs, judged = Outputs(spark, output_dir), judged_extracts(spark, data_dir)
+    outputs, checked = Outputs(spark, output_dir), checked_extracts(spark, data_dir)
     accounts, _ = concurrently(
         spark,
         [
-            lambda: outputs.table("accounts", extracts.accepted_lines(judged).drop("file_name")),
-            lambda: outputs.table("quarantine", extracts.rejected_lines(judged)),
+            lambda: outputs.table("accounts", extracts.accepted_lines(checked).drop("file_name")),
+            lambda: outputs.table("quarantine", extracts.rejected_lines(checked)),
         ],
     )
     return accounts
@@ -58,7 +58,7 @@ def ingest_account_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each extract's ignored, malformed, accepted, incomplete and repeated lines before it is used."""
-    return extracts.validation_report(judged_extracts(spark, data_dir))
+    return extracts.validation_report(checked_extracts(spark, data_dir))
 
 
 def export_train_test_files(
@@ -68,8 +68,8 @@ def export_train_test_files(
 
     Rejected and unlabelled lines are set aside. The columns are profiled and repeated rows counted, but not removed.
     """
-    outputs, judged = Outputs(spark, output_dir), judged_extracts(spark, data_dir)
-    accepted = extracts.accepted_lines(judged)
+    outputs, checked = Outputs(spark, output_dir), checked_extracts(spark, data_dir)
+    accepted = extracts.accepted_lines(checked)
     usable = features.labelled(accepted).drop("file_name")
     values = usable.drop("line_id")
     files = CsvSets(spark, outputs.root, splits=("train", "test"))
@@ -87,7 +87,7 @@ def export_train_test_files(
         spark,
         [
             export,
-            lambda: outputs.table("quarantine", extracts.rejected_lines(judged)),
+            lambda: outputs.table("quarantine", extracts.rejected_lines(checked)),
             lambda: outputs.table("unlabelled", features.unlabelled(accepted)),
             lambda: outputs.reports(reports),
         ],

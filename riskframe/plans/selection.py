@@ -1,4 +1,4 @@
-"""Which features say most about default, judged on the train set alone."""
+"""Which features say most about default, measured on the train set alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 

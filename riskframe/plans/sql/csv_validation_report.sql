@@ -1,6 +1,6 @@
 WITH lines AS (
     SELECT line_id, file_name, status, list_value(*COLUMNS(* EXCLUDE (line_id, file_name, status, id))) AS cells, id
-    FROM {{steps/judged_lines}}
+    FROM {{steps/checked_lines}}
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY status, id, cells ORDER BY line_id) AS nth FROM lines
 )

@@ -1 +1 @@
-SELECT * EXCLUDE (status, file_name) FROM {{steps/judged_lines}} WHERE status = 'accepted'
+SELECT * EXCLUDE (status, file_name) FROM {{steps/checked_lines}} WHERE status = 'accepted'

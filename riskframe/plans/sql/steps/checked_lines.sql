@@ -1,4 +1,4 @@
--- Every line of the extracts with its verdict and its parsed values.
+-- Every line of the extracts with its status and its parsed values.
 WITH fields AS (
     SELECT *, [
         CASE WHEN field NOT IN ('', 'NA', 'NaN') THEN field END

@@ -1 +1 @@
-SELECT * EXCLUDE (status) FROM {{steps/judged_lines}} WHERE status = 'accepted'
+SELECT * EXCLUDE (status) FROM {{steps/checked_lines}} WHERE status = 'accepted'

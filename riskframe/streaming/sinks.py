@@ -37,12 +37,12 @@ def ingest_lines(
     """Append the accepted lines of CSV extracts to ``accounts``, and the rejected ones to ``quarantine``."""
 
     def write(arrived: DataFrame, batch: int) -> None:
-        with cached(extracts.without_accepted_text(extracts.judge_lines(spread(arrived)))) as judged:
+        with cached(extracts.without_accepted_text(extracts.check_lines(spread(arrived)))) as checked:
             concurrently(
-                judged.sparkSession,
+                checked.sparkSession,
                 [
-                    lambda: accounts.append(extracts.accepted_lines(judged), batch),
-                    lambda: quarantine.append(extracts.rejected_lines(judged), batch),
+                    lambda: accounts.append(extracts.accepted_lines(checked), batch),
+                    lambda: quarantine.append(extracts.rejected_lines(checked), batch),
                 ],
             )
 

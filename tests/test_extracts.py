@@ -45,10 +45,10 @@ def lines_table(spark, lines):
     )
 
 
-def test_every_spelling_is_judged_as_by_a_plain_parser(spark):
+def test_every_spelling_is_checked_as_by_a_plain_parser(spark):
     cases = [(column, field) for column in ("id", "limit_bal", "age", "target") for field in FIELDS]
     lines = [",".join(field if name == column else "1" for name in extracts.VALUES) for column, field in cases]
-    for row in extracts.judge_lines(lines_table(spark, lines)).collect():
+    for row in extracts.check_lines(lines_table(spark, lines)).collect():
         column, field = cases[row.line_id]
         try:
             value = parse_plainly(field, ACCOUNT_SCHEMA[column].dataType.simpleString())
@@ -60,8 +60,8 @@ def test_every_spelling_is_judged_as_by_a_plain_parser(spark):
 
 
 def test_blank_lines_are_ignored_and_short_ones_rejected(spark):
-    judged = extracts.judge_lines(lines_table(spark, [None, "", " \r ", "\t", "1,2", "1," * 25])).orderBy("line_id")
-    assert [row.status for row in judged.collect()] == 3 * ["ignored"] + 3 * ["wrong_width"]
+    checked = extracts.check_lines(lines_table(spark, [None, "", " \r ", "\t", "1,2", "1," * 25])).orderBy("line_id")
+    assert [row.status for row in checked.collect()] == 3 * ["ignored"] + 3 * ["wrong_width"]
 
 
 def test_files_read_in_slices_keep_their_line_numbers(spark, tmp_path):

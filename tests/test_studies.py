@@ -54,8 +54,8 @@ def assert_scores_follow_from_counts(results):
 
 
 def assert_ranked_by(results, split, score):
-    judged = results[results.split == split].set_index("model")[score]
-    assert results.model_rank.tolist() == results.model.map(judged.rank(method="min", ascending=False)).tolist()
+    ranked = results[results.split == split].set_index("model")[score]
+    assert results.model_rank.tolist() == results.model.map(ranked.rank(method="min", ascending=False)).tolist()
 
 
 @pytest.mark.parametrize(
@@ -104,16 +104,16 @@ def test_stored_models_score_as_they_did_when_trained(spark, medium_dir, cohort,
 )
 def test_benchmark_ranks_and_stores_its_models(spark, medium_dir, tmp_path, job, n_features, split, score, floor):
     results = fetch(JOBS[job](spark, medium_dir, str(tmp_path)))
-    judged, train = results[results.split == split], results[results.split == "train"]
-    assert sorted(judged.n_features) == n_features and judged.balanced_accuracy_score.min() > floor
+    ranked, train = results[results.split == split], results[results.split == "train"]
+    assert sorted(ranked.n_features) == n_features and ranked.balanced_accuracy_score.min() > floor
     assert_scores_follow_from_counts(results)
     assert_ranked_by(results, split, score)
     assert (train.tp + train.fn).equals(train.tn + train.fp) == job.startswith("oversampled")
 
     store = ModelStore(spark, str(tmp_path / "models"))
-    assert store.names() == sorted(judged.model) and len(read(tmp_path / "results")) == len(results)
+    assert store.names() == sorted(ranked.model) and len(read(tmp_path / "results")) == len(results)
     assert len(read(tmp_path / "classification_reports")) == 5 * len(results)
-    best = judged.model[judged.balanced_accuracy_score.idxmax()]
+    best = ranked.model[ranked.balanced_accuracy_score.idxmax()]
     others = fetch(store.load(best).transform(read_cohort(spark, medium_dir)))
     assert roc_area(others.target, others.score) > 0.65
 
