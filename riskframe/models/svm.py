@@ -6,7 +6,7 @@ about ten passes, where Spark ML's ``LinearSVC`` takes hundreds, and all fits of
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar, NamedTuple
@@ -45,23 +45,28 @@ class KernelMachine(CompactClassifier):
 
     gives_probability: ClassVar[bool] = False
 
-    def similarities(self, rows: np.ndarray) -> np.ndarray:
+    def similarities(self, rows: np.ndarray, inner_products: Callable = np.inner) -> np.ndarray:
         """The kernel between each row and each landmark."""
         rows, landmarks = filled(rows, self.fill), self.landmarks
         if self.kernel == "rbf":
             rows, landmarks = rows - self.fill, landmarks - self.fill
-            exponent = rows @ (2 * self.gamma * landmarks.T)
+            exponent = inner_products(rows, 2 * self.gamma * landmarks)
             exponent -= self.gamma * (landmarks**2).sum(axis=1)
             exponent -= self.gamma * (rows**2).sum(axis=1, keepdims=True)
             return np.exp(np.minimum(exponent, 0, out=exponent), out=exponent)
         if self.kernel == "linear":
-            return rows @ landmarks.T
-        inner = rows @ (self.gamma * landmarks.T) + self.coef0
+            return inner_products(rows, landmarks)
+        inner = inner_products(rows, self.gamma * landmarks) + self.coef0
         return np.tanh(inner) if self.kernel == "sigmoid" else math.prod([inner] * self.degree)
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        # A matrix product's last digits depend on a row's place in its batch; rounding keeps equal rows equal.
-        return np.round(self.similarities(matrix) @ self.weights + self.bias, 7)
+        similarities = self.similarities(np.ascontiguousarray(matrix), _row_by_row)
+        return _row_by_row(similarities, self.weights[None])[:, 0] + self.bias
+
+
+def _row_by_row(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Inner products that are equal for equal rows. A matrix product's last digits depend on a row's place."""
+    return np.einsum("ik,jk->ij", np.ascontiguousarray(rows), np.ascontiguousarray(others))
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from riskframe.models.boosting import GradientBoosting
 from riskframe.models.ensembles import TreeEnsemble
 from riskframe.models.spark_ml import AnyEstimator, NeuralNetwork, ShallowBoosting
 from riskframe.models.store import ModelStore, TrainedModel
-from riskframe.models.svm import KernelSvm
+from riskframe.models.svm import KERNELS, KernelSvm
 from tests.helpers import fetch, frame, learnable_rows, roc_area
 
 # A straight line through these rows reaches a ROC area of about 0.73, and the true probabilities about 0.89.
@@ -136,6 +136,13 @@ def test_a_linear_svm_finds_the_widest_margin(spark):
     assert margins[0] < -1 and abs(margins[1]) < 0.1 and margins[2] > 1
 
 
+def test_a_margin_does_not_depend_on_the_rows_scored_with_it(train):
+    names = ["trend", "bend", "noise", "code", "constant"]
+    rows = np.random.default_rng(0).normal(size=(1_003, len(names)))
+    for machine in KernelSvm.fit_together(train, names, [Fit(KernelSvm(kernel=k, max_passes=4)) for k in KERNELS]):
+        assert machine.predict(np.asfortranarray(rows)).tolist() == [machine.predict(row[None])[0] for row in rows]
+
+
 def test_mistaken_settings_and_labels_fail_clearly(spark, train):
     with pytest.raises(ValueError, match=r"no settings \['depth'\]"):
         TreeEnsemble().with_settings(depth=3)
