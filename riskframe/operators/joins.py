@@ -1,53 +1,55 @@
 """Equi-joins that stay balanced when a single key holds a large part of a table."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.session import shuffle_width
 from riskframe.sources.storage import materialize
 
 ROWS_PER_LANE = 200_000
-MAX_HEAVY_KEYS = 256
+MAX_LANES = 1_000_000
 BROADCAST_BYTES = 32 << 20
 
 # Heavy keys are spotted in a sample large enough to hold this many rows of each.
 _SAMPLED_PER_LANE = 200
 
 
-def _lanes_per_key(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> Column | None:
-    """Over how many tasks each key of ``rows`` should be spread, or None if one is enough for all.
+def lanes_per_key(rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE) -> DataFrame | None:
+    """The hash (``_key``) of each heavy key and how many tasks it needs (``_lanes``), or None if no key is heavy.
 
-    The sample only decides where rows are sent; every row still takes part in the join.
+    The sample only decides where rows are sent; every row still takes part in the join. Lanes widen on a table so
+    large that it would need more than ``MAX_LANES`` of them, which bounds the result and so allows its broadcast.
     """
     rate = min(1.0, _SAMPLED_PER_LANE / rows_per_lane)
-    heavy = (
-        rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(rate, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") > rows_per_lane * rate)
-        .orderBy(F.desc("count"))
-        .take(MAX_HEAVY_KEYS)
-    )
-    if not heavy:
+    sampled = rows.select(F.xxhash64(*keys).alias("_key")).sample(rate, seed=0).groupBy("_key").count()
+    heavy = materialize(sampled.where(F.col("count") > rows_per_lane * rate))
+    n_sampled = heavy.agg(F.sum("count")).first()[0]
+    if n_sampled is None:
         return None
-    widest = 4 * shuffle_width(rows.sparkSession)
-    lanes = {key: min(widest, math.ceil(count / (rows_per_lane * rate))) for key, count in heavy}
-    by_key = F.expr("map(" + ", ".join(f"bigint('{key}'), {count}" for key, count in lanes.items()) + ")")
-    return F.when(F.xxhash64(*keys).isin(*lanes), by_key[F.xxhash64(*keys)]).otherwise(1)
+    needed = F.ceil(F.col("count") / max(rows_per_lane * rate, n_sampled / MAX_LANES))
+    lanes = F.least(needed, F.lit(4 * shuffle_width(rows.sparkSession))).cast("int")
+    return heavy.select("_key", lanes.alias("_lanes")).where("_lanes > 1")
+
+
+def _with_lane_count(rows: DataFrame, keys: Sequence[str], lanes: DataFrame | None, name: str) -> DataFrame:
+    if lanes is None:
+        return rows.withColumn(name, F.lit(1))
+    joined = rows.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(lanes), "_key", "left")
+    return joined.withColumn(name, F.coalesce("_lanes", F.lit(1))).drop("_key", "_lanes")
 
 
-def _in_lanes(rows: DataFrame, keys: Sequence[str], own: Column | None, other: Column | None) -> DataFrame:
+def _in_lanes(rows: DataFrame, keys: Sequence[str], own: DataFrame | None, other: DataFrame | None) -> DataFrame:
     """Deal rows over their own side's lanes (``_own``) and copy them to each lane of the other side (``_other``)."""
-    own, other = (F.lit(1) if lanes is None else lanes for lanes in (own, other))
+    counted = _with_lane_count(_with_lane_count(rows, keys, own, "_own"), keys, other, "_copies")
+    copies = F.col("_copies")
     for key in keys:
-        other = F.when(F.isnull(key), 1).otherwise(other)
+        copies = F.when(F.isnull(key), 1).otherwise(copies)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     # The partition number parts exact copies; unlike a random number, it is the same when a task is retried.
-    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), own)
-    return rows.select("*", lane.alias("_own"), other.alias("_copies")).select(
+    lane = F.lit(0) if own is None else F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_own").cast("int")
+    return counted.withColumns({"_own": lane, "_copies": copies}).select(
         "*", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_other")
     )
 
@@ -56,7 +58,7 @@ def balanced_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
     """An inner, left, semi or anti join against a ``right`` with one row per key, salted where ``left`` is heavy."""
-    lanes = _lanes_per_key(left, keys, rows_per_lane)
+    lanes = lanes_per_key(left, keys, rows_per_lane)
     if lanes is None:
         return left.join(right, list(keys), how)
     right = right.withColumns({key: F.col(key).cast(left.schema[key].dataType) for key in keys})
@@ -74,7 +76,7 @@ def side_by_side(
     included, are spread over a grid of lanes here.
     """
     right = right.withColumn(key, F.col(key).cast(left.schema[key].dataType))
-    left_lanes, right_lanes = (_lanes_per_key(side, [key], rows_per_lane) for side in (left, right))
+    left_lanes, right_lanes = (lanes_per_key(side, [key], rows_per_lane) for side in (left, right))
     grid_left = _in_lanes(left, [key], left_lanes, right_lanes).withColumnsRenamed(
         {"_own": "_row", "_other": "_column", "_copies": "_left_copies"}
     )
@@ -95,12 +97,16 @@ def drop_listed(rows: DataFrame, listed: DataFrame, key: str = "id", rows_per_la
     return balanced_join(rows, listed.select(key).distinct(), [key], "anti", rows_per_lane).select(*rows.columns)
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether ``rows``, written out as JSON, take at most ``max_bytes``."""
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= max_bytes
+
+
 def look_up(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left", max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Join ``entries``, one per key, to ``rows``: by broadcast if they measure small enough, else by shuffle."""
+    """Join ``entries``, one per key, to ``rows``: by broadcast if they measure small enough, else by salted shuffle."""
     entries = materialize(entries)
-    size = entries.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= max_bytes:
+    if fits_broadcast(entries, max_bytes):
         return rows.join(F.broadcast(entries), list(keys), how)
     return balanced_join(rows, entries, keys, how)

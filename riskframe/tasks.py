@@ -13,7 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -70,6 +70,22 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], ddl: st
     return rows.mapInArrow(_in_worker(function), _data_type(f"struct<{ddl}>"))
 
 
+def map_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], ddl: str) -> DataFrame:
+    """``applyInArrow`` for functions of this library. Each group is held in memory, so the caller bounds its size."""
+    ship_library(groups.session)
+    run = _in_worker(function)
+    return groups.applyInArrow(lambda group: run(group), _data_type(f"struct<{ddl}>"))
+
+
+def map_cogroups(
+    left: GroupedData, right: GroupedData, function: Callable[[pa.Table, pa.Table], pa.Table], ddl: str
+) -> DataFrame:
+    """Like :func:`map_groups`, for the groups of two tables that have the same key."""
+    ship_library(left.session)
+    run = _in_worker(function)
+    return left.cogroup(right).applyInArrow(lambda one, other: run(one, other), _data_type(f"struct<{ddl}>"))
+
+
 def batch_function(spark: SparkSession, function: Callable[..., pa.Array], ddl: str) -> Callable[..., Column]:
     """A column function that hands whole Arrow arrays to ``function``."""
     ship_library(spark)
