@@ -1,0 +1,32 @@
+"""Positions and running totals along one order of a whole table, with no task that sees the whole table."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskframe.sources.storage import materialize, small_table
+
+
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: Column | str) -> DataFrame:
+    """Add ``position``, a row's place in ``order`` from 0, and ``total_before``, the ``amount`` of earlier rows.
+
+    Rows are range-partitioned, and each range adds the totals of the ranges before it to its own. The ranges are
+    checkpointed, as their borders come from a sample and would move if lost work were done again. Drawing that
+    sample reads ``rows`` a second time, so they should be narrow and cheap to read.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = sorted(ranged.groupBy("_range").agg(F.count("*"), F.coalesce(F.sum(amount), F.lit(0))).collect())
+    offsets = small_table(
+        rows.sparkSession,
+        zip((size[0] for size in sizes), *(accumulate((size[at] for size in sizes), initial=0) for at in (1, 2))),
+        "_range int, _rows_before long, _amount_before long",
+    )
+    within = Window.partitionBy("_range").orderBy(*order)
+    earlier = F.coalesce(F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return ranged.join(F.broadcast(offsets), "_range").select(
+        *rows.columns,
+        (F.col("_rows_before") + F.row_number().over(within) - 1).alias("position"),
+        (F.col("_amount_before") + earlier).alias("total_before"),
+    )
