@@ -6,6 +6,7 @@ probabilities never cross, and a rare grade borrows strength from the others.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,52 +15,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.draws import scramble
-from riskframe.llm.text import Words, owners, run_sums, struct_of, text_function, with_fields
+from riskframe.llm.text import Words, owners, places, run_sums, struct_of, text_function, with_fields
 from riskframe.llm.training import bounded_sample, labelled_documents, minimize
 from riskframe.tasks import to_lists, to_vectors
 
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
-# A feature is taken to have been seen this often more, evenly over the grades.
-_SMOOTHING = 20
+# A feature gets a weight if its G statistic exceeds this, as one in 100,000 does by chance, or is among the highest.
+_LEAST_EVIDENCE = 20
+_LEAST_FEATURES = 64
 
 
 def grades_from_flags(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``grade`` from the 0/1 flags ``quality`` and ``toxic``; null where they leave it open."""
-    fluent = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    return labels.select("doc_id", F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, fluent).alias("grade"))
+    harmless = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, CLEAN)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+class SparseRows(NamedTuple):
+    """The ``features`` and ``values`` of all rows end to end, and how many each row has."""
+
+    features: np.ndarray
+    values: np.ndarray
+    sizes: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return run_sums(weights.take(self.features) * self.values, self.sizes, float)
+
+    def as_struct(self) -> pa.Array:
+        return struct_of(features=to_lists(self.features, self.sizes), values=to_lists(self.values, self.sizes))
 
 
 @dataclass(frozen=True)
 class HashedText:
-    """Words and their first and last few bytes, hashed to ``2 ** hash_bits`` features.
+    """Words, their first and last few bytes, and whether they repeat their neighbour, in ``2 ** hash_bits`` features.
 
-    Beginnings tie the forms of a stem together, and endings catch markup and punctuation that is glued to words.
+    Beginnings tie the forms of a stem together, and endings catch markup that is glued to words. A feature's value
+    is the square root of its share of the words.
     """
 
-    hash_bits: int = 18
+    hash_bits: int = 20
     prefix_bytes: tuple[int, ...] = (4, 6)
     suffix_bytes: tuple[int, ...] = (2,)
 
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sparse rows: their features, their values, and how many each row has."""
+    def rows(self, texts: pa.Array) -> SparseRows:
         words = Words(texts)
         starts, ends = words.starts, words.ends
-        spans = [
-            (starts, ends),
-            *((starts, np.minimum(starts + length, ends)) for length in self.prefix_bytes),
-            *((np.maximum(ends - length, starts), ends) for length in self.suffix_bytes),
+        kinds = [
+            words.hashes,
+            (words.hashes == np.roll(words.hashes, 1)) & (places(words.counts) > 0),
+            *(words.hash_spans(starts, np.minimum(starts + length, ends)) for length in self.prefix_bytes),
+            *(words.hash_spans(np.maximum(ends - length, starts), ends) for length in self.suffix_bytes),
         ]
-        rows = owners(words.counts) << self.hash_bits
-        hashed = (scramble(words.hash_spans(*span), kind) >> 64 - self.hash_bits for kind, span in enumerate(spans))
-        cells, counts = np.unique(np.concatenate([rows | part.view(np.int64) for part in hashed]), return_counts=True)
+        features = np.array([scramble(hashes, kind) >> 64 - self.hash_bits for kind, hashes in enumerate(kinds)])
+        cells, counts = np.unique(owners(words.counts) << self.hash_bits | features.view(np.int64), return_counts=True)
         sizes = np.bincount(cells >> self.hash_bits, minlength=len(texts))
         values = np.sqrt(counts / np.repeat(words.counts, sizes))
-        return (cells & (1 << self.hash_bits) - 1).astype(np.int32), values.astype(np.float32), sizes
-
-    def _as_struct(self, texts: pa.Array) -> pa.Array:
-        features, values, sizes = self.vectors(texts)
-        return struct_of(features=to_lists(features, sizes), values=to_lists(values, sizes))
+        return SparseRows((cells & (1 << self.hash_bits) - 1).astype(np.int32), values.astype(np.float32), sizes)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -71,7 +84,7 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(free[:1], np.exp(free[1:])))
 
 
-def cumulative_link_loss(scores: np.ndarray, free: np.ndarray, levels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def cumulative_link_loss(scores: np.ndarray, free: np.ndarray, levels: np.ndarray) -> tuple:
     """Minus the log likelihood of ``levels`` (from 0), and its gradients in the scores and the threshold parameters."""
     edges = np.concatenate([[-np.inf], _thresholds(free), [np.inf]])
     below, above, gaps = edges[levels] - scores, edges[levels + 1] - scores, np.diff(edges)[levels]
@@ -81,7 +94,44 @@ def cumulative_link_loss(scores: np.ndarray, free: np.ndarray, levels: np.ndarra
     by_below, by_above = _sigmoid(below) + crowding, -_sigmoid(-above) - crowding
     by_edge = np.bincount(levels, by_below, len(edges)) + np.bincount(levels + 1, by_above, len(edges))
     by_free = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(np.ones(len(free[:1])), np.exp(free[1:]))
-    return loss, by_below + by_above, by_free
+    return loss, -by_below - by_above, by_free
+
+
+def _feature_scales(sample: SparseRows, levels: np.ndarray, n_features: int) -> np.ndarray:
+    """Each feature's largest log ratio of frequencies on the two sides of a threshold, or 0 if that may be chance.
+
+    Weights are penalised in these units (Wang and Manning, 2012), so that a few rare words can outweigh the many
+    that say nothing.
+    """
+    total, scales = np.bincount(sample.features, minlength=n_features), np.zeros(n_features)
+    for level in range(levels.max(initial=0)):
+        lower = np.bincount(sample.features[np.repeat(levels <= level, sample.sizes)], minlength=n_features)
+        sides = np.array([lower, total - lower])
+        shares = (sides.sum(axis=1, keepdims=True) + 1) / (total.sum() + 2)
+        evidence = 2 * (sides * np.log((sides + 1e-9) / (total * shares + 1e-9))).sum(axis=0)
+        needed = min(_LEAST_EVIDENCE, np.sort(evidence)[-_LEAST_FEATURES:][0])
+        scales = np.maximum(scales, np.abs(np.subtract(*np.log1p(sides / shares))) * (evidence >= needed))
+    return scales
+
+
+def _fit_weights(sample: SparseRows, levels: np.ndarray, n_features: int, l2: float) -> tuple[np.ndarray, np.ndarray]:
+    """The thresholds and weights of the greatest penalised likelihood."""
+    scales = _feature_scales(sample, levels, n_features)
+    active, is_active = np.flatnonzero(scales), (scales > 0)[sample.features]
+    features = sample.features[is_active]
+    values = sample.values[is_active] * scales[features]
+    scaled = SparseRows(active.searchsorted(features), values, run_sums(is_active, sample.sizes))
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, free = np.split(point, [len(active)])
+        loss, by_score, by_free = cumulative_link_loss(scaled.times(weights), free, levels)
+        by_weight = np.bincount(scaled.features, np.repeat(by_score, scaled.sizes) * values, len(active))
+        return loss + l2 * (weights @ weights) / 2, np.append(by_weight + l2 * weights, by_free)
+
+    start = np.zeros(len(active) + levels.max(initial=0))
+    weights, free = np.split(minimize(objective, start, tolerance=1e-3), [len(active)])
+    scales[active] *= weights
+    return _thresholds(free), scales.astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -99,7 +149,7 @@ class OrdinalQualityModel:
         docs: DataFrame,
         ratings: DataFrame,
         hashing: HashedText = HashedText(),
-        l2: float = 0.01,
+        l2: float = 0.03,
         max_rows: int = 8_000,
         max_bytes: int = 24 << 20,
         seed: int = 17,
@@ -110,28 +160,19 @@ class OrdinalQualityModel:
         or without a text are ignored, equal pairs of text and grade count once, and raters may disagree.
         """
         rated = labelled_documents(docs, ratings.selectExpr("doc_id", "int(grade) AS grade"), max_rows, seed)
-        vector = text_function(docs.sparkSession, hashing._as_struct, "struct<features array<int>, values array<float>>")
-        sample = bounded_sample(rated.drop("doc_id"), max_rows, max_bytes, seed)
-        rows = sample.select(F.xxhash64("text", "grade").alias("order"), "grade", vector("text").alias("vector"))
-        rows = rows.select("order", "grade", "vector.*").toArrow().sort_by("order")
-
-        grades, levels = np.unique(rows["grade"].to_numpy(), return_inverse=True)
-        sizes, n_features = pc.list_value_length(rows["features"]).to_numpy(), 1 << hashing.hash_bits
-        features = pc.list_flatten(rows["features"]).to_numpy().astype(np.intp)
-        values = pc.list_flatten(rows["values"]).to_numpy()
-        del rows
-        scales = _telling(features, np.repeat(levels.astype(np.int32), sizes), len(grades), n_features)
-
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            weights, free = np.split(point, [n_features])
-            scores = run_sums((weights * scales).take(features) * values, sizes, float)
-            loss, by_score, by_free = cumulative_link_loss(scores, free, levels)
-            by_weight = np.bincount(features, np.repeat(by_score, sizes) * values, n_features) * scales
-            return loss + l2 * (weights @ weights) / 2, np.append(by_weight + l2 * weights, by_free)
-
-        start = np.zeros(n_features + max(len(grades) - 1, 0))
-        weights, free = np.split(minimize(objective, start, tolerance=1e-3), [n_features])
-        return cls(hashing, grades, _thresholds(free), (weights * scales).astype(np.float32))
+        fields = "struct<features array<int>, values array<float>>"
+        row = text_function(docs.sparkSession, lambda texts: hashing.rows(texts).as_struct(), fields)("text")
+        found = (
+            bounded_sample(rated.drop("doc_id"), max_rows, max_bytes, seed)
+            .select(F.xxhash64("text", "grade").alias("order"), "grade", row.alias("row"))
+            .select("order", "grade", "row.*")
+            .toArrow()
+            .sort_by("order")
+        )
+        grades, levels = np.unique(found["grade"].to_numpy(), return_inverse=True)
+        features, values = (pc.list_flatten(found[name]).to_numpy() for name in ("features", "values"))
+        sample = SparseRows(features, values, pc.list_value_length(found["features"]).to_numpy())
+        return cls(hashing, grades, *_fit_weights(sample, levels, 1 << hashing.hash_bits, l2))
 
     def score(self, docs: DataFrame, min_grade: int = CLEAN, min_probability: float = 0.5) -> DataFrame:
         """Add a verdict on the whole ``text`` of every row, with no shuffle.
@@ -144,31 +185,17 @@ class OrdinalQualityModel:
         """
 
         def judge(texts: pa.Array) -> pa.Array:
-            features, values, sizes = self.hashing.vectors(texts)
-            scores = np.where(sizes > 0, run_sums(self.weights[features] * values, sizes, float), -np.inf)
-            tails = _sigmoid(scores[:, None] - self.thresholds)
-            shares = -np.diff(tails, axis=1, prepend=1.0, append=0.0)[:, : len(self.grades)] + 0.0
+            rows = self.hashing.rows(texts)
+            scores = np.where(rows.sizes > 0, rows.times(self.weights), -np.inf)
+            at_most = _sigmoid(self.thresholds - scores[:, None])
+            shares = np.diff(at_most, axis=1, prepend=0.0, append=1.0)[:, : len(self.grades)]
             tail, unrated = shares[:, self.grades >= min_grade].sum(axis=1), np.full(len(texts), not len(self.grades))
             return struct_of(
                 expected_grade=pa.array((shares * self.grades).sum(axis=1), mask=unrated),
-                tail_probability=pa.array(tail, mask=unrated),
-                kept=(sizes > 0) & (unrated | (tail >= min_probability)),
+                tail_probability=pa.array(np.minimum(tail, 1), mask=unrated),
+                kept=(rows.sizes > 0) & (unrated | (tail >= min_probability)),
                 grade_probabilities=to_vectors(shares),
             )
 
         fields = "expected_grade double, tail_probability double, kept boolean, grade_probabilities array<double>"
         return with_fields(docs, text_function(docs.sparkSession, judge, f"struct<{fields}>")("text"))
-
-
-def _telling(features: np.ndarray, levels: np.ndarray, n_levels: int, n_features: int) -> np.ndarray:
-    """Each feature's largest log ratio of its frequencies on the two sides of a threshold (Wang and Manning, 2012).
-
-    Weights are penalised in these units, so that a few rare words can outweigh the many that say nothing.
-    """
-    counts = np.array([np.bincount(features[levels == level], minlength=n_features) for level in range(n_levels)])
-    total, scales = counts.sum(axis=0), np.zeros(n_features)
-    for lower in np.cumsum(counts, axis=0)[:-1]:
-        share = (lower.sum() + 1) / (total.sum() + 2)
-        ratio = (lower / share + _SMOOTHING) / ((total - lower) / (1 - share) + _SMOOTHING)
-        scales = np.maximum(scales, np.abs(np.log(ratio)))
-    return scales
