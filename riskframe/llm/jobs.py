@@ -52,9 +52,9 @@ def _in_fold(fold: int, n_folds: int) -> Column:
 def trained_line_filter(spark: SparkSession, data_dir: str, **rules: float) -> LineQualityFilter:
     """A line filter trained on the rated ``documents`` of a folder, and on its ``pages`` if it has them."""
     examples = document_examples(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    if exists(spark, f"{data_dir}/pages.parquet"):
-        examples = examples.unionByName(page_examples(read_table(spark, data_dir, "pages")))
-    return LineQualityFilter.fit(examples, **rules)
+    has_pages = exists(spark, f"{data_dir}/pages.parquet")
+    layouts = page_examples(read_table(spark, data_dir, "pages")) if has_pages else None
+    return LineQualityFilter.fit(examples, layouts, **rules)
 
 
 def line_quality(spark: SparkSession, data_dir: str, min_content_share: float = 0.5) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskframe.functions.draws import scramble
-from riskframe.llm.text import Words, owners, places, run_sums
+from riskframe.llm.text import Words, owners, run_sums
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -49,7 +49,8 @@ class Lines:
         self.word_chars, self.n_symbols = self._kinds[:, _LOWER:].sum(axis=1), self._kinds[:, _SYMBOL]
         self.n_repeat_words = run_sums(_in_repeated_window(words), self.n_words)
 
-        strings = pa.Array.from_buffers(pa.large_binary(), len(n_words), [None, *map(pa.py_buffer, (edges, words.data))])
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(words.data)]
+        strings = pa.Array.from_buffers(pa.large_binary(), len(n_words), buffers)
         within_text = strings.dictionary_encode().indices.to_numpy()[filled] + owners(self.counts) * len(n_words)
         self.is_duplicate = np.ones(len(filled), bool)
         self.is_duplicate[np.unique(within_text, return_index=True)[1]] = False
@@ -72,14 +73,12 @@ class Lines:
             ]
         )
         # A share says more about a long line than about a short one.
-        length, place = np.log1p(np.minimum(self.n_words, 64)) / np.log1p(64), places(self.counts)
+        length = np.log1p(np.minimum(self.n_words, 64)) / np.log1p(64)
         flags = [
-            np.ones(len(place)),
+            np.ones(len(length)),
             *(self.n_words <= most for most in (1, 3, 8, 16)),
             self._first == _UPPER,
             self._last == _STOP,
             self.is_duplicate,
-            place == 0,
-            place == np.repeat(self.counts - 1, self.counts),
         ]
         return np.column_stack([length, *flags, shares, np.sqrt(shares) * length[:, None]])

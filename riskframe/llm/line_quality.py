@@ -79,11 +79,27 @@ def _describe_lines(texts: pa.Array) -> pa.Array:
     )
 
 
+def _training_lines(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features and labels of the lines of a bounded table of examples, and the lengths of their sequences."""
+    fields = "struct<numbers array<int>, features array<double>>"
+    described = examples.withColumn("lines", text_function(examples.sparkSession, _describe_lines, fields)("text"))
+    flags = F.transform("lines.numbers", lambda line: F.get("is_content", line))
+    found = described.select(F.xxhash64("text", "is_content").alias("order"), "lines.features", flags.alias("flags"))
+    found = found.toArrow().sort_by("order")
+    features = pc.list_flatten(found["features"]).to_numpy().reshape(-1, Lines(pa.array([""])).features().shape[1])
+    labels = np.where(pc.list_flatten(found["flags"]).fill_null(True).to_numpy(), CONTENT, BOILERPLATE)
+    starts = np.flatnonzero(places(pc.list_value_length(found["flags"]).to_numpy()) % _TRAINING_LINES == 0)
+    return features, labels, np.diff(starts, append=len(labels))
+
+
 def content_text(text: Column | str = "text", boilerplate_lines: Column | str = "boilerplate_lines") -> Column:
     """An assessed text without its boilerplate lines."""
-    numbered = F.transform(F.split(text, "\n"), lambda line, number: F.struct(number.alias("number"), line.alias("line")))
-    lines = F.filter(numbered, lambda entry: ~F.array_contains(boilerplate_lines, entry["number"]))
-    return F.array_join(lines["line"], "\n")
+
+    def content(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), boilerplate_lines)
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    return F.transform(F.array(F.split(text, "\n")), content)[0]
 
 
 @dataclass(frozen=True)
@@ -96,20 +112,21 @@ class LineQualityFilter:
     max_repeat_percent: int = 50
 
     @classmethod
-    def fit(cls, examples: DataFrame, l2: float = 1.0, **rules: float) -> "LineQualityFilter":
-        """Train on a bounded table of examples. Without any, every line is content and the plain rules decide."""
-        describe = text_function(examples.sparkSession, _describe_lines, "struct<numbers array<int>, features array<double>>")
-        found = (
-            examples.select("is_content", describe("text").alias("lines"))
-            .select("lines.features", F.transform("lines.numbers", lambda line: F.get("is_content", line)).alias("flags"))
-            .orderBy(F.xxhash64("features", "flags"))
-            .toArrow()
-        )
-        n_features = Lines(pa.array([""])).features().shape[1]
-        features = pc.list_flatten(found["features"]).to_numpy().reshape(-1, n_features)
-        labels = np.where(pc.list_flatten(found["flags"]).fill_null(True).to_numpy(), CONTENT, BOILERPLATE)
-        starts = np.flatnonzero(places(pc.list_value_length(found["flags"]).to_numpy()) % _TRAINING_LINES == 0)
-        return cls(LinearChainCrf.fit(features, labels, np.diff(starts, append=len(labels)), 2, l2), **rules)
+    def fit(
+        cls, examples: DataFrame, layouts: DataFrame | None = None, l2: float = 1.0, **rules: float
+    ) -> "LineQualityFilter":
+        """Train on bounded tables of examples. Without any, every line is content and the plain rules decide.
+
+        ``layouts`` are examples that know where a page's main text lies, but not whether it is junk. Their content
+        lines count as boilerplate where a labeller trained on ``examples`` alone says so.
+        """
+        lines = _training_lines(examples)
+        labeller = LinearChainCrf.fit(*lines, n_labels=2, l2=l2)
+        if layouts is not None:
+            features, labels, lengths = _training_lines(layouts)
+            vetted = features, np.where(labels == CONTENT, labeller.decode(features, lengths), labels), lengths
+            labeller = LinearChainCrf.fit(*map(np.concatenate, zip(lines, vetted)), n_labels=2, l2=l2)
+        return cls(labeller, **rules)
 
     def assess(self, docs: DataFrame) -> DataFrame:
         """Add the counts of each text, its line labels and the verdict. Rows are judged one by one, with no shuffle.
