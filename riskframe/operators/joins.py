@@ -14,6 +14,7 @@ BROADCAST_BYTES = 32 << 20
 
 # Heavy keys are spotted in a sample large enough to hold this many rows of each.
 _SAMPLED_PER_LANE = 200
+_PARTITIONS_PER_TASK = 16
 
 
 def lanes_per_key(rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE) -> DataFrame | None:
@@ -107,6 +108,8 @@ def look_up(
 ) -> DataFrame:
     """Join ``entries``, one per key, to ``rows``: by broadcast if they measure small enough, else by salted shuffle."""
     entries = materialize(entries)
-    if fits_broadcast(entries, max_bytes):
-        return rows.join(F.broadcast(entries), list(keys), how)
+    # Entries are usually few, and then a task per partition would cost more than reading them.
+    packed = entries.coalesce(1 + entries.rdd.getNumPartitions() // _PARTITIONS_PER_TASK)
+    if fits_broadcast(packed, max_bytes):
+        return rows.join(F.broadcast(packed), list(keys), how)
     return balanced_join(rows, entries, keys, how)
