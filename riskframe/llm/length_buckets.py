@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.draws import ticket
-from riskframe.llm.ordering import with_running_total
 from riskframe.llm.text import document_key
 from riskframe.llm.tokenizer import Tokenizer
 from riskframe.operators.joins import balanced_join
+from riskframe.operators.numbering import numbered_copies, with_position
 from riskframe.sources.storage import materialize
 
-_COPIES_PER_ROW = 4096
-
 
 def optimal_boundaries(lengths: Sequence[int], counts: Sequence[int], n_buckets: int) -> list[int]:
     """The at most ``n_buckets`` lengths to pad to that add the least padding to a histogram of ascending ``lengths``.
@@ -42,15 +40,6 @@ def optimal_boundaries(lengths: Sequence[int], counts: Sequence[int], n_buckets:
     return sorted({int(lengths[end]) for end in ends if end})
 
 
-def _numbered_copies(documents: DataFrame) -> DataFrame:
-    """Number equal rows from 0 as ``copy``. They are counted before the shuffle and written out in bounded runs."""
-    last, first = F.col("count") - 1, F.col("first_copy")
-    runs = documents.groupBy(*documents.columns).count()
-    runs = runs.withColumn("first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ROW)))).hint("rebalance")
-    copies = F.sequence(first, F.least(first + _COPIES_PER_ROW - 1, last))
-    return runs.select(*documents.columns, F.explode(copies).alias("copy"))
-
-
 def _bucket_of_each_length(sequences: DataFrame, n_buckets: int, token_budget: int) -> DataFrame:
     """From the histogram of all sequences, which has at most one row per possible length."""
     histogram = sequences.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
@@ -94,13 +83,13 @@ def plan_batches(
     sized = docs.select(document_key().alias("key"), tokenizer.counter(docs.sparkSession)("text").alias("size"))
     starts = F.when(F.col("size") > 0, F.sequence(F.lit(0), F.col("size") - 1, F.lit(max_length)))
     sequences = materialize(
-        _numbered_copies(sized)
+        numbered_copies(materialize(sized))
         .withColumn("token_start", F.explode(starts))
         .withColumn("n_tokens", F.least(F.col("size") - F.col("token_start"), F.lit(max_length)).cast("int"))
     )
     bucketed = sequences.join(F.broadcast(_bucket_of_each_length(sequences, n_buckets, token_budget)), "n_tokens")
     identity = ["key", "copy", "token_start"]
-    ordered = with_running_total(bucketed, ["bucket", F.expr(ticket("batch", seed, *identity)), *identity], "n_tokens")
+    ordered = with_position(bucketed, ["bucket", F.expr(ticket("batch", seed, *identity)), *identity])
     return ordered.selectExpr(
         "first_batch + (position - first_position) div batch_size AS batch_id",
         "int((position - first_position) % batch_size) AS slot",

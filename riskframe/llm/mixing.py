@@ -11,13 +11,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.draws import ticket
-from riskframe.llm.ordering import with_running_total
 from riskframe.llm.text import document_key, word_count
 from riskframe.operators.joins import look_up
+from riskframe.operators.numbering import with_position
 from riskframe.sources.storage import materialize, small_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -54,13 +54,13 @@ class Mix:
         return mixed.select("row.*")
 
 
-def _key() -> F.Column:
+def _key() -> Column:
     return document_key().withField("source", F.col("source")).alias("key")
 
 
 def _weighted_sources(documents: DataFrame, weights: Weights) -> DataFrame:
     sizes = materialize(documents.groupBy("queue").agg(F.sum("size").alias("source_size")))
-    sources = with_running_total(sizes, [F.asc_nulls_last("queue.source")], "source_size")
+    sources = with_position(sizes, [F.asc_nulls_last("queue.source")], "source_size")
     if isinstance(weights, Mapping):
         named = small_table(documents.sparkSession, weights.items(), "name string, weight double")
         sources = sources.join(F.broadcast(named), F.col("queue.source").eqNullSafe(F.col("name")), "left")
@@ -105,12 +105,12 @@ def plan_mix(docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_e
     sources = sources.withColumn("target", F.least(float(max_epochs) * F.col("source_size"), level * F.col("weight")))
 
     shuffled = [F.asc_nulls_last("queue.source"), F.expr(ticket("mix", seed, "key")), "key"]
-    documents = materialize(look_up(with_running_total(documents, shuffled, "size"), sources, ["queue"]))
+    documents = materialize(look_up(with_position(documents, shuffled, "size"), sources, ["queue"]))
     sent = F.col("epoch") * F.col("source_size") + F.col("total_before") - F.col("start")
     queued = (
         documents.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1))))
         .where((F.col("size") > 0) & (sent < F.col("target")))
         .select("key", "epoch", "size", ((sent + F.col("size")) / F.col("target")).alias("finish"))
     )
-    served = with_running_total(queued, ["finish", "key"], "size")
+    served = with_position(queued, ["finish", "key"], "size")
     return Mix(documents, served.where(F.col("total_before") + F.col("size") <= budget))
