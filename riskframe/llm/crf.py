@@ -17,13 +17,22 @@ def _later_items(lengths: np.ndarray) -> list[np.ndarray]:
     return np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1])[1:]
 
 
+def _ends(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last item of every sequence that has one."""
+    stops = np.cumsum(lengths)[lengths > 0]
+    return stops - lengths[lengths > 0], stops - 1
+
+
 def _normalized(scores: np.ndarray) -> np.ndarray:
     return np.exp(scores - np.logaddexp.reduce(scores, axis=1, keepdims=True))
 
 
 @dataclass(frozen=True)
 class LinearChainCrf:
-    """``emissions[feature, label]`` and ``transitions[label, next label]`` add up to the score of a labelling."""
+    """``emissions[feature, label]`` and ``transitions[label, next label]`` add up to the score of a labelling.
+
+    Every sequence is entered from label 0 and left to it, so its ends are judged like any other item.
+    """
 
     emissions: np.ndarray
     transitions: np.ndarray
@@ -43,9 +52,15 @@ class LinearChainCrf:
 
         return model_at(minimize(objective, np.zeros((features.shape[1] + n_labels) * n_labels), tolerance=1e-4))
 
+    def _scores(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        scores, (first, last) = features @ self.emissions, _ends(lengths)
+        scores[first] += self.transitions[0]
+        scores[last] += self.transitions[:, 0]
+        return scores
+
     def log_loss(self, features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) -> tuple[float, np.ndarray]:
         """Minus the log likelihood of ``labels``, and its gradient with the transitions below the emissions."""
-        scores, steps, n_labels = features @ self.emissions, _later_items(lengths), len(self.transitions)
+        scores, steps, n_labels = self._scores(features, lengths), _later_items(lengths), len(self.transitions)
         forward, backward = scores.copy(), np.zeros_like(scores)
         for items in steps:
             forward[items] += np.logaddexp.reduce(forward[items - 1, :, None] + self.transitions, axis=1)
@@ -57,13 +72,17 @@ class LinearChainCrf:
         pairs = forward[later - 1, :, None] + self.transitions + (scores + backward)[later, None, :]
         expected_pairs = _normalized(pairs.reshape(-1, n_labels**2)).sum(axis=0).reshape(n_labels, n_labels)
         given_pairs = given[later - 1].T @ given[later]
-        log_partition = np.logaddexp.reduce(forward[np.cumsum(lengths)[lengths > 0] - 1], axis=1).sum()
+        (first, last), excess = _ends(lengths), _normalized(forward + backward) - given
+        by_transition = expected_pairs - given_pairs
+        by_transition[0] += excess[first].sum(axis=0)
+        by_transition[:, 0] += excess[last].sum(axis=0)
+        log_partition = np.logaddexp.reduce(forward[last], axis=1).sum()
         loss = log_partition - (scores * given).sum() - (self.transitions * given_pairs).sum()
-        return loss, np.vstack([features.T @ (_normalized(forward + backward) - given), expected_pairs - given_pairs])
+        return loss, np.vstack([features.T @ excess, by_transition])
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The best labelling of each sequence, by Viterbi's algorithm. Ties go to the smaller label."""
-        best, steps = features @ self.emissions, _later_items(lengths)
+        best, steps = self._scores(features, lengths), _later_items(lengths)
         came_from = np.zeros(best.shape, np.intp)
         for items in steps:
             paths = best[items - 1, :, None] + self.transitions

@@ -72,13 +72,8 @@ class Lines:
                 self.n_repeat_words / self.n_words,
             ]
         )
-        # A share says more about a long line than about a short one.
-        length = np.log1p(np.minimum(self.n_words, 64)) / np.log1p(64)
-        flags = [
-            np.ones(len(length)),
-            *(self.n_words <= most for most in (1, 3, 8, 16)),
-            self._first == _UPPER,
-            self._last == _STOP,
-            self.is_duplicate,
-        ]
-        return np.column_stack([length, *flags, shares, np.sqrt(shares) * length[:, None]])
+        # A share says more about a long line, and how it begins and ends says more about a short one.
+        length = np.log1p(np.minimum(self.n_words, 64))[:, None] / np.log1p(64)
+        oddities = np.column_stack([self._first != _UPPER, self._last != _STOP, self.is_duplicate])
+        at_most = self.n_words[:, None] <= [1, 3, 8, 16, np.inf]
+        return np.hstack([length, at_most, oddities * (1 - length), shares, np.sqrt(shares) * length])

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.draws import scramble
 from riskframe.llm.crf import LinearChainCrf
 from riskframe.llm.line_features import Lines
 from riskframe.llm.text import places, struct_of, text_function, with_fields
@@ -25,6 +26,7 @@ MAX_EXAMPLE_BYTES = 8 << 20
 
 # Longer examples are learned in stretches of this many lines, which bounds the steps of a training pass.
 _TRAINING_LINES = 64
+_SPLICED_LINES = 3
 
 _UNSEEN_MARKUP = r"(?is)<(script|style|head)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 _MAIN_ELEMENT = r"(?is)\A(.*?)<(article|main)\b[^<>]*>(.*?)(?:</\2\s*>|\z)(.*)"
@@ -92,6 +94,16 @@ def _training_lines(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.nda
     return features, labels, np.diff(starts, append=len(labels))
 
 
+def _spliced(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Short runs of lines from different texts, shuffled into new sequences.
+
+    Texts that are rated as a whole never change label, and would teach that one line decides for all its neighbours.
+    """
+    runs = np.cumsum(places(lengths) % _SPLICED_LINES == 0)
+    order = scramble(runs, 0).argsort(kind="stable")
+    return features[order], labels[order], np.diff(np.arange(0, len(labels), _TRAINING_LINES), append=len(labels))
+
+
 def content_text(text: Column | str = "text", boilerplate_lines: Column | str = "boilerplate_lines") -> Column:
     """An assessed text without its boilerplate lines."""
 
@@ -113,14 +125,14 @@ class LineQualityFilter:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, layouts: DataFrame | None = None, l2: float = 1.0, **rules: float
+        cls, rated: DataFrame, layouts: DataFrame | None = None, l2: float = 0.1, **rules: float
     ) -> "LineQualityFilter":
         """Train on bounded tables of examples. Without any, every line is content and the plain rules decide.
 
-        ``layouts`` are examples that know where a page's main text lies, but not whether it is junk. Their content
-        lines count as boilerplate where a labeller trained on ``examples`` alone says so.
+        The ``rated`` examples teach what junk looks like. ``layouts`` teach where boilerplate surrounds a main text;
+        as that text may itself be junk, its lines count as content only if a labeller of ``rated`` alone agrees.
         """
-        lines = _training_lines(examples)
+        lines = _spliced(*_training_lines(rated))
         labeller = LinearChainCrf.fit(*lines, n_labels=2, l2=l2)
         if layouts is not None:
             features, labels, lengths = _training_lines(layouts)
