@@ -30,7 +30,7 @@ class _Stump(NamedTuple):
 class AdaBoost(Learner):
     """Settings of AdaBoost. It ends before ``n_stumps`` only on a stump that is perfect or useless.
 
-    The ``seed`` draws the rows that place the bin edges; nothing else is random.
+    Nothing in it is random, so the ``seed`` that a study gives all its learners changes nothing.
     """
 
     n_stumps: int = 50
@@ -41,8 +41,8 @@ class AdaBoost(Learner):
     @classmethod
     def fit_together(cls, train: DataFrame, features: list[str], fits: Sequence[Fit]) -> list[BoostedTrees]:
         stumps: list[list[_Stump]] = [[] for _ in fits]
-        with TrainingSet(train, features, fits) as rows:
-            edges = rows.bin_values(min(fit.learner.max_bins for fit in fits), fits[0].learner.seed)
+        with TrainingSet(train, features, fits, min(fit.learner.max_bins for fit in fits)) as rows:
+            edges = rows.edges
             tables = {number: np.zeros((len(features), edges.shape[1] + 1)) for number in range(len(fits))}
             while tables:
                 reporter = partial(_report_weights, fits=fits, tables=tables)
@@ -54,14 +54,14 @@ class AdaBoost(Learner):
                     tables[number][stump.feature] += stump.log_odds.take(stump.goes_right)
                     if stump.is_last or len(stumps[number]) >= settings.n_stumps:
                         del tables[number]
-        return [_as_trees(features, edges, own) for own in stumps]
+        return [_as_trees(features, edges, own).fitted_in(rows.seconds(number)) for number, own in enumerate(stumps)]
 
 
 def _report_weights(block: Block, fits: Sequence[Fit], tables: dict[int, np.ndarray]) -> Iterator[tuple]:
     """The rows' current weights, summed as ``[feature, bin, class]``."""
     for number in sorted(tables.keys() & set(block.fits)):
         rows, table = block.outside(fits[number].held_out), tables[number]
-        weight = rows.copies * np.exp((0.5 - rows.target) * sum(map(np.take, table, rows.values)))
+        weight = np.exp((0.5 - rows.target) * sum(map(np.take, table, rows.values)))
         sums = [np.bincount(2 * bins.astype(np.intp) + rows.target, weight, 2 * table.shape[1]) for bins in rows.values]
         yield number, np.reshape(sums, (*table.shape, 2))
 

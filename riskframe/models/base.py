@@ -31,6 +31,13 @@ class Classifier(ABC):
     # A probability predicts a default from 0.5 up; any other score is a margin and does so above 0.
     gives_probability: ClassVar[bool] = True
 
+    # The time spent on this model alone, apart from the work that it shared with others. It is not stored.
+    fit_seconds = 0.0
+
+    def fitted_in(self, seconds: float) -> Self:
+        self.fit_seconds = seconds
+        return self
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Append ``score`` and the 0/1 ``prediction``."""
         require_columns(rows, self.features, "the model")

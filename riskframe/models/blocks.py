@@ -6,24 +6,29 @@ merged in a tree of shuffles once they are many or large, so what is collected n
 """
 
 import math
+import time
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import chain
 from operator import add
 from typing import Any, Self
 
 import numpy as np
-from pyspark import TaskContext
+from pyspark import Accumulator, TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import as_vector
 from riskframe.functions.draws import uniforms
 from riskframe.models.base import Fit
+from riskframe.models.binning import fit_bin_edges, to_bins
+from riskframe.operators.numbering import numbered_copies
 from riskframe.operators.splitting import balanced_weights
 from riskframe.schema import require_columns
-from riskframe.session import shuffle_partitions, shuffle_width, task_slots
+from riskframe.session import concurrently, shuffle_partitions, shuffle_width, task_slots
 from riskframe.sources.storage import materialize
 from riskframe.tasks import (
     Batches,
@@ -41,10 +46,7 @@ from riskframe.tasks import (
 BLOCK_ROWS = 131_072
 MIN_SHARD_ROWS = 8_192
 SHARDS_PER_SLOT = 3
-# Equal rows are stored at most this many times, each stored row then standing for several.
-MAX_STORED_COPIES = 4_096
-# Bin edges are placed from a sample of about this many rows, as in Spark ML's own trees.
-EDGE_SAMPLE_ROWS = 20_000
+MAX_SHARD_BLOCKS = 8
 
 MERGE_FAN_IN = 64
 COLLECTED_BYTES = 24 << 20
@@ -58,15 +60,13 @@ class Block:
 
     Attributes:
         values: one array per feature, of numbers with NaN for missing or, once binned, of bin numbers.
-        copies: how many equal rows of the table each row stands for.
-        key: a hash of the row's content, from which all its random draws are made.
+        key: a hash of the row's content and its number among equal rows, from which all its random draws are made.
         fits: which of the models being trained this block works on.
         state: whatever a learner keeps per row between passes.
     """
 
     values: np.ndarray
     target: np.ndarray
-    copies: np.ndarray
     fold: np.ndarray
     key: np.ndarray
     fits: range
@@ -82,7 +82,7 @@ class Block:
         if fold is None:
             return self
         rows = np.flatnonzero(self.fold != fold)
-        per_row = (array.take(rows, axis=-1) for array in (self.values, self.target, self.copies, self.fold, self.key))
+        per_row = (array.take(rows, axis=-1) for array in (self.values, self.target, self.fold, self.key))
         return Block(*per_row, self.fits, self.state)
 
     def held_back(self, share: float, seed: int) -> np.ndarray:
@@ -93,11 +93,25 @@ class Block:
 Reporter = Callable[[Block], Iterable[tuple[int, Any]]]
 
 
-def _pack(batches: Batches, block_rows: int, lanes: int, n_fits: int) -> Batches:
+def _pack(
+    batches: Batches, block_rows: int, lanes: int, n_fits: int, edges: np.ndarray | None, start: Callable | None
+) -> Batches:
     for rows in in_tables(batches, block_rows):
-        per_row = (rows[name].to_numpy() for name in ("target", "copies", "fold", "key"))
+        values = np.ascontiguousarray(to_matrix(rows["vector"]).T)
+        per_row = (rows[name].to_numpy() for name in ("target", "fold", "key"))
         fits = range(rows["lane"][0].as_py(), n_fits, lanes)
-        yield parcel(Block(np.ascontiguousarray(to_matrix(rows["vector"]).T), *per_row, fits))
+        block = Block(values if edges is None else to_bins(values, edges), *per_row, fits)
+        yield parcel(start(block) if start else block)
+
+
+def _timed(reporter: Callable, seconds: Accumulator, fit_of: Callable[[int], int], rows: Any) -> Iterator[tuple]:
+    """Charge the time until each report, and for what is then done with it, to the model that it is for."""
+    spent, started = Counter(), time.perf_counter()
+    for key, report in reporter(rows):
+        yield key, report
+        spent[fit_of(key)] += (now := time.perf_counter()) - started
+        started = now
+    seconds.add(spent)
 
 
 def _report(batches: Batches, reporter: Reporter, combine: Callable) -> Batches:
@@ -127,21 +141,10 @@ def training_rows(train: DataFrame, features: Sequence[str], fits: Sequence[Fit]
 
 
 def keyed_by_content(rows: DataFrame) -> DataFrame:
-    """Give :func:`training_rows` a ``key`` that owes nothing to ids or row order, and a number of ``copies``.
-
-    Equal rows are counted and then numbered, so even a third of the table made of one row spreads over all tasks.
-    """
+    """Give each of the :func:`training_rows`, equal ones too, a ``key`` that owes nothing to ids or row order."""
     # Keys hash the values in single precision, so that last-digit differences of a fitted scaler change no draw.
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("n"), F.expr(f"least(count(*), {MAX_STORED_COPIES}) AS stored"))
-        .selectExpr("*", "explode(sequence(0, stored - 1)) AS copy")
-        .selectExpr(
-            *rows.columns,
-            "double((n + copy) div stored) AS copies",
-            "xxhash64(CAST(vector AS ARRAY<FLOAT>), target, fold, copy) AS key",
-        )
-    )
+    key = "xxhash64(CAST(vector AS ARRAY<FLOAT>), target, fold, copy) AS key"
+    return numbered_copies(rows).selectExpr(*rows.columns, key)
 
 
 class ClassCounts:
@@ -165,25 +168,40 @@ class TrainingSet:
 
     Rows are dealt into *shards* by a hash of their content, so that neither ids nor row order reach a model. If the
     shards leave task slots idle, they are repeated in *lanes* that each take some of the models.
+
+    With ``max_bins``, values are replaced by the numbers of their bins between ``edges``. That and ``start``, which
+    gives a block its first state, happen before the blocks are written.
     """
 
-    def __init__(self, train: DataFrame, features: Sequence[str], fits: Sequence[Fit]):
-        rows = training_rows(train, features, fits)
-        self.spark, self.n_features, self.classes = train.sparkSession, len(features), ClassCounts(rows)
+    def __init__(
+        self,
+        train: DataFrame,
+        features: Sequence[str],
+        fits: Sequence[Fit],
+        max_bins: int | None = None,
+        start: Callable[[Block], Block] | None = None,
+    ):
+        rows, self.spark = training_rows(train, features, fits), train.sparkSession
+        self.classes, self.edges = concurrently(
+            self.spark,
+            [lambda: ClassCounts(rows), lambda: None if max_bins is None else fit_bin_edges(train, features, max_bins)],
+        )
         self.n_rows = self.classes.n_rows
+        self._seconds = self.spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
 
         slots = task_slots(self.spark)
         n_blocks = math.ceil(self.n_rows / BLOCK_ROWS)
-        lanes = max(1, min(len(fits), slots // n_blocks))
-        self.shards = max(min(n_blocks, SHARDS_PER_SLOT * slots), min(slots // lanes, self.n_rows // MIN_SHARD_ROWS))
+        self.lanes = lanes = max(1, min(len(fits), slots // n_blocks))
+        to_fill_slots = max(min(n_blocks, SHARDS_PER_SLOT * slots), min(slots // lanes, self.n_rows // MIN_SHARD_ROWS))
+        self.shards = max(math.ceil(n_blocks / MAX_SHARD_BLOCKS), to_fill_slots)
         stored = keyed_by_content(rows).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-        if slots < n_blocks and slots <= shuffle_partitions(self.spark):
+        if slots < n_blocks and self.shards <= shuffle_partitions(self.spark):
             # Counting equal rows has spread a table of this size well enough to spare it a second shuffle.
             dealt = stored.coalesce(self.shards)
         else:
             part = F.expr(f"lane * {self.shards} + pmod(key, {self.shards})")
             dealt = deal_groups(stored.withColumn("part", part), lanes * self.shards, "part", "key")
-        pack = partial(_pack, block_rows=BLOCK_ROWS, lanes=lanes, n_fits=len(fits))
+        pack = partial(_pack, block_rows=BLOCK_ROWS, lanes=lanes, n_fits=len(fits), edges=self.edges, start=start)
         self._blocks = materialize(map_batches(dealt, pack, "content binary")).persist()
 
     def __enter__(self) -> Self:
@@ -192,6 +210,10 @@ class TrainingSet:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
+    def seconds(self, fit: int) -> float:
+        """The task time spent on one of the models so far."""
+        return self._seconds.value[fit]
+
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block. The result is checkpointed, so lineage stays short however often this is done."""
         before, changed = self._blocks, self.map_blocks(lambda block: [parcel(change(block))], "content binary")
@@ -208,15 +230,20 @@ class TrainingSet:
         record: np.dtype,
         receiver: Callable[[int, np.ndarray], Batches],
         ddl: str,
+        fit_of: Callable[[int], int],
     ) -> DataFrame:
         """Shuffle the keyed records that ``sender`` yields, and make rows of each key's, which must fit in a task."""
+        seconds = self._seconds
 
         def send(block: Block) -> Batches:
             return (to_strips(keys, records) for keys, records in sender(block) if len(keys))
 
-        def receive(batches: Batches) -> Batches:
+        def made(batches: Batches) -> Iterator[tuple]:
             for key, strips in sorted_groups(batches, "key"):
-                yield from receiver(key, from_strips(strips, record))
+                yield from ((key, rows) for rows in receiver(key, from_strips(strips, record)))
+
+        def receive(batches: Batches) -> Batches:
+            return (rows for _, rows in _timed(made, seconds, fit_of, batches))
 
         sent = self.map_blocks(send, "key long, content binary").repartition(shuffle_width(self.spark), "key")
         return map_batches(sent.sortWithinPartitions("key"), receive, ddl)
@@ -227,13 +254,17 @@ class TrainingSet:
         finish: Callable[[int, Any], Any] = _unchanged,
         combine: Callable[[Any, Any], Any] = add,
         report_bytes: float = 0,
+        fit_of: Callable[[int], int] | None = int,
     ) -> dict[int, Any]:
         """One pass: ``combine`` what ``reporter`` yields for each key over all blocks, and ``finish`` each total.
 
         ``report_bytes`` is about how much one shard reports. Large reports are merged and finished on the executors.
+        ``fit_of`` tells whose :meth:`seconds` a key's reports count to; None is for work that all models share.
         """
         if self.shards == 1:
-            return self._collect(self._reports(partial(_finished, reporter, finish), combine), combine, _unchanged)
+            reporter = partial(_finished, reporter, finish)
+        if fit_of:
+            reporter = partial(_timed, reporter, self._seconds, fit_of)
         reports, origins = self._reports(reporter, combine), self.shards
         while origins > 1 and (origins > MERGE_FAN_IN or origins * report_bytes > COLLECTED_BYTES):
             origins = math.ceil(origins / MERGE_FAN_IN)
@@ -254,39 +285,6 @@ class TrainingSet:
             totals[key] = combine(totals[key], report) if key in totals else report
         return {key: finish(key, total) for key, total in sorted(totals.items())}
 
-    def bin_values(self, max_bins: int, seed: int) -> np.ndarray:
-        """Replace values by bin numbers and return the bin edges; see :func:`to_bins`."""
-        if not 2 <= max_bins <= 255:
-            raise ValueError(f"max_bins must be from 2 to 255, got {max_bins}.")
-        rate = EDGE_SAMPLE_ROWS / self.n_rows
-
-        def offer(block: Block) -> Iterable[tuple[int, np.ndarray]]:
-            is_drawn = uniforms(block.key, seed, -2) < rate * block.copies
-            return enumerate(block.values[:, is_drawn]) if block.in_first_lane else ()
-
-        found = self.gather(offer, lambda _, sample: _bin_edges(sample, max_bins), combine=np.append)
-        edges = np.array([found[feature] for feature in range(self.n_features)])
-        self.update(lambda block: replace(block, values=to_bins(block.values, edges)))
-        return edges
-
 
 def _finished(reporter: Reporter, finish: Callable, block: Block) -> Iterator[tuple[int, Any]]:
     return ((key, finish(key, report)) for key, report in reporter(block))
-
-
-def _bin_edges(sample: np.ndarray, max_bins: int) -> np.ndarray:
-    """Upper edges of ``max_bins`` bins, midway between neighbouring values; the edges not needed are infinite."""
-    values, counts = np.unique(sample[np.isfinite(sample)], return_counts=True)
-    last_of_bin = np.arange(len(values) - 1)
-    if len(values) > max_bins:
-        # A very common value needs just one bin; counting it as no more than that leaves the others to the rest.
-        reached = np.cumsum(np.minimum(counts, counts.sum() / max_bins))
-        places = np.searchsorted(reached, reached[-1] * np.arange(1, max_bins) / max_bins)
-        last_of_bin = np.unique(np.minimum(places, len(values) - 2))
-    edges = values[last_of_bin] / 2 + values[last_of_bin + 1] / 2
-    return np.append(edges, np.full(max_bins - len(edges), np.inf))
-
-
-def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """For each feature's values, the first bin whose edge they do not exceed. Missing values get a bin after all."""
-    return np.array([np.searchsorted(own, column) for own, column in zip(edges, values)], np.uint8)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from riskframe.models.base import CompactClassifier
-from riskframe.models.blocks import to_bins
+from riskframe.models.binning import to_bins
 
 MAX_LEAVES = 32
 

@@ -4,7 +4,8 @@ Spark ML keeps a whole forest in one JVM, and has no random cuts, cost-complexit
 after PLANET (Panda et al., 2009), trees grow in two phases:
 
 1. The *crown*, the nodes with too many rows for one task, grows a level per pass from histograms of all the rows.
-2. The rows of each smaller node are shuffled to one task, which finishes that subtree.
+   A tree that its settings keep small is all crown, so no row is ever shuffled for it.
+2. The rows of each smaller node are shuffled to one task, which finishes that subtree, for a few trees at a time.
 
 Trees of a search that differ only in where they stop are a *family*: it is grown once and cut back for each. The
 subtrees are written to a table, and fetched from there only if the forest measures small enough to broadcast.
@@ -29,8 +30,8 @@ from riskframe.models.base import BROADCAST_MODEL_BYTES, Fit, Learner, in_batche
 from riskframe.models.blocks import BLOCK_ROWS, Block, TrainingSet
 from riskframe.models.splits import CRITERIA, MAX_LIMITS, NODE, Cells, Limits, Rules, Sapling, Splits, Turn, below_path
 from riskframe.models.trees import LEAF, TREE_COLUMNS, Forest, ShardedForest, TreeModel, Trees, forests_that_fit
-from riskframe.sources.storage import materialize
-from riskframe.tasks import members
+from riskframe.sources.storage import materialize, small_table
+from riskframe.tasks import members, to_lists
 
 # Subtrees get more rows than a block if a tree would otherwise have more of them than this.
 MAX_SUBTREES = 1 << 18
@@ -38,8 +39,12 @@ MAX_SUBTREES = 1 << 18
 BUNDLE_ROWS = 2_000_000
 # The histograms that a task keeps during one pass.
 HISTOGRAM_BYTES = 192 << 20
+# A tree that cannot have more leaves than this is grown from histograms alone.
+MAX_CROWN_LEAVES = 4_096
+# One shuffle of rows to their subtrees holds at most this many, or one copy of the table if that is more.
+SHUFFLED_ROWS = 32_000_000
 
-_NODES_PER_REPORT = 32
+_NODES_PER_REPORT = 256
 _PIECE_COLUMNS = f"model long, piece long, bundle long, cost double, {TREE_COLUMNS}"
 
 
@@ -83,26 +88,39 @@ class TreeEnsemble(Learner):
         depth = math.inf if self.max_depth is None else self.max_depth
         return Limits(depth, self.min_split, self.min_gain * total_weight, self.prune_alpha * total_weight)
 
+    @property
+    def max_leaves(self) -> float:
+        """Every split takes its gain from an impurity of at most 1, and so does every node that is worth pruning."""
+        least_worth = max(self.min_gain, self.prune_alpha)
+        by_depth = math.inf if self.max_depth is None else 2**self.max_depth
+        return min(by_depth, 2 / least_worth if least_worth else math.inf)
+
     @classmethod
     def fit_together(cls, train: DataFrame, features: list[str], fits: Sequence[Fit]) -> list[TreeModel]:
         specs = [_TreeSpec(model, place, fit) for model, fit in enumerate(fits) for place in range(fit.learner.n_trees)]
         families = _families(specs)
-        with TrainingSet(train, features, [specs[first].fit for first, *_ in families]) as rows:
-            edges = rows.bin_values(min(fit.learner.max_bins for fit in fits), fits[0].learner.seed)
+        max_bins = min(fit.learner.max_bins for fit in fits)
+        with TrainingSet(train, features, [specs[first].fit for first, *_ in families], max_bins) as rows:
             class_weights = [rows.classes.weights(fit.held_out, fit.learner.balanced) for fit in fits]
-            grower = _Grower(specs, families, edges, class_weights)
-            groves = list(_grow_in_place(rows, grower) if rows.shards == 1 else _grow_in_two_phases(rows, grower))
+            groves = list(_grow(rows, _Grower(specs, families, rows.edges, class_weights)))
         pieces = stack(grove.pieces for grove in groves)
         n_nodes = dict(pieces.groupBy("model").agg(F.sum(F.size("feature"))).collect())
         small = forests_that_fit(pieces, n_nodes, min(fit.learner.broadcast_bytes for fit in fits))
 
+        # The trees of a family are charged its time in proportion to the sizes of their models' trees.
+        seconds = np.zeros(len(fits))
+        for family, trees in enumerate(families):
+            sizes = np.array([n_nodes[specs[tree].model] / specs[tree].fit.learner.n_trees for tree in trees])
+            seconds[[specs[tree].model for tree in trees]] += rows.seconds(family) * sizes / sizes.sum()
+
         def assemble(model: int, n_trees: int) -> TreeModel:
             if model in small:
                 return Forest(features, n_trees, _grafted(small[model]))
-            signposts = [grove.signposts[model] for grove in groves if model in grove.signposts]
-            return ShardedForest(features, n_trees, pieces.where(f"model = {model}").drop("model", "cost"), signposts)
+            is_own = F.col("model") == model
+            signposts = [grove.signposts.where(is_own) for grove in groves if model in grove.models]
+            return ShardedForest(features, n_trees, pieces.where(is_own).drop("model", "cost"), signposts)
 
-        return [assemble(model, fit.learner.n_trees) for model, fit in enumerate(fits)]
+        return [assemble(model, fit.learner.n_trees).fitted_in(seconds[model]) for model, fit in enumerate(fits)]
 
 
 class _Sample(NamedTuple):
@@ -144,7 +162,7 @@ class _Grower(NamedTuple):
 
     def sample(self, family: int, block: Block) -> _Sample:
         _, place, (settings, held_out) = self.specs[self.families[family][0]]
-        copies = block.copies if held_out is None else block.copies * (block.fold != held_out)
+        copies = (block.fold != held_out).astype(float)
         if settings.sample_share:
             copies = copies * poisson_counts(block.key, settings.sample_share, settings.seed, place)
         return _Sample(block.values, block.target, copies).take(np.flatnonzero(copies > 0))
@@ -163,16 +181,16 @@ class _Grower(NamedTuple):
         )
         return Sapling.plant(rules, scramble(np.array([place]), settings.seed)[0], counts)
 
+    def max_leaves(self, family: int) -> float:
+        return max(self.specs[tree].fit.learner.max_leaves for tree in self.families[family])
+
     def trees_of(self, family: int, grown: Sapling) -> dict[int, Sapling]:
         return {tree: own for place, tree in enumerate(self.families[family]) if (own := grown.within(place))}
 
     def finished_row(self, piece: int, bundle: int, subtree: Sapling, path: list[Turn]) -> pa.RecordBatch:
-        cost = subtree.prune({}) if subtree.leaf_price else None
-        return self.as_row(piece, bundle, cost, below_path(path, subtree.as_tree(self.edges), self.edges))
-
-    def as_row(self, piece: int, bundle: int, cost: float | None, tree: Trees) -> pa.RecordBatch:
-        keys = {"model": [self.specs[_tree_of(piece)].model], "piece": [piece], "bundle": [int(bundle)]}
-        return pa.record_batch({**keys, "cost": pa.array([cost], pa.float64()), **tree.to_columns()})
+        cost = pa.array([subtree.prune({}) if subtree.leaf_price else None], pa.float64())
+        keys = {"model": [self.specs[_tree_of(piece)].model], "piece": [piece], "bundle": [int(bundle)], "cost": cost}
+        return pa.record_batch(keys | below_path(path, subtree.as_tree(self.edges), self.edges).to_columns())
 
 
 def _piece(tree: int, node: int) -> int:
@@ -189,37 +207,28 @@ def _node_of(piece: int) -> int:
 
 
 class _Grove(NamedTuple):
-    """Trees that were grown together: their pieces, and for each model the signposts to its bundles."""
+    """Trees of some ``models`` that were grown together: their pieces, and the signposts to their bundles."""
 
+    models: set[int]
     pieces: DataFrame
-    signposts: dict[int, Trees]
-
+    signposts: DataFrame
 
-def _grow_in_place(rows: TrainingSet, grower: _Grower) -> Iterator[_Grove]:
-    """When the rows fit in one block, no node is too large for a task, and the trees are what is spread out."""
-    trees_per_bundle = max(1, BUNDLE_ROWS // rows.n_rows)
 
-    def grow(block: Block) -> Iterator[pa.RecordBatch]:
-        for family in block.fits:
-            sample = grower.sample(family, block)
-            sapling = grower.plant(family, sample.class_counts())
-            sapling.finish(*sample)
-            for tree, own in grower.trees_of(family, sapling).items():
-                yield grower.finished_row(_piece(tree, 0), tree // trees_per_bundle, own, [])
+def _grow(rows: TrainingSet, grower: _Grower) -> Iterator[_Grove]:
+    """Take as many trees at a time as fit one broadcast of their crowns and one shuffle of their rows.
 
-    signposts = {
-        model: Trees.lone_leaves(sorted({tree // trees_per_bundle for tree, _ in own}))
-        for model, own in groupby(enumerate(grower.specs), key=lambda numbered: numbered[1].model)
-    }
-    yield _Grove(materialize(rows.map_blocks(grow, _PIECE_COLUMNS)), signposts)
+    Each batch ends up in tables, so the memory that crowns take here has that one bound however many trees there are.
+    """
+    task_rows = max(min(rows.n_rows / rows.shards, BLOCK_ROWS), rows.n_rows / MAX_SUBTREES)
+    everyone = range(len(grower.families))
+    subtree_rows = [0 if grower.max_leaves(family) <= MAX_CROWN_LEAVES else task_rows for family in everyone]
 
+    def share_of_batch(family: int) -> float:
+        n_leaves = 4 * rows.n_rows / task_rows + 64 if subtree_rows[family] else grower.max_leaves(family)
+        crown_bytes = 2 * min(n_leaves, rows.n_rows) * NODE.itemsize * len(grower.families[family])
+        return max(crown_bytes / BROADCAST_MODEL_BYTES, bool(subtree_rows[family]) * rows.n_rows / SHUFFLED_ROWS)
 
-def _grow_in_two_phases(rows: TrainingSet, grower: _Grower) -> Iterator[_Grove]:
-    """Take as many trees at a time as have crowns that can be broadcast together."""
-    subtree_rows = max(min(rows.n_rows / rows.shards, BLOCK_ROWS), rows.n_rows / MAX_SUBTREES)
-    crown_bytes = 8 * NODE.itemsize * (rows.n_rows / subtree_rows + 16)
-    everyone = range(len(grower.families))
-    for families in in_batches(everyone, lambda f: crown_bytes * len(grower.families[f]), BROADCAST_MODEL_BYTES):
+    for families in in_batches(everyone, share_of_batch, 1):
         counts = rows.gather(partial(_report_class_counts, grower=grower, families=families))
         shared = {family: grower.plant(family, counts[family]) for family in families}
         _grow_crowns(rows, grower, shared, subtree_rows)
@@ -244,29 +253,31 @@ def _slots_reached(crown: Sapling, sample: _Sample) -> np.ndarray:
     return next(crown.as_tree()._replace(value=crown.slots()).values_reached(sample.bins.T))
 
 
-def _grow_crowns(rows: TrainingSet, grower: _Grower, crowns: dict[int, Sapling], subtree_rows: float) -> None:
-    """Split every node that has more than ``subtree_rows`` rows. The smaller ones are left open."""
+def _grow_crowns(rows: TrainingSet, grower: _Grower, crowns: dict[int, Sapling], subtree_rows: list[float]) -> None:
+    """Split every node that has more than its family's ``subtree_rows`` rows. The smaller ones are left open."""
     small = {family: [] for family in crowns}
 
-    def report_bytes(key: int) -> int:
+    def report_bytes(key: int) -> float:
+        """What one task holds of it: a number and two counts for each cell that has a row."""
         crown = crowns[_tree_of(key)]
-        return 16 * min(len(crown.open), _NODES_PER_REPORT) * crown.rules.n_tried * crown.rules.n_bins
+        n_cells = np.minimum(_reported_nodes(crown, _node_of(key))["counts"].sum(axis=1), crown.rules.n_bins).sum()
+        return 24 * n_cells * crown.rules.n_tried / rows.lanes
 
     while True:
         keys = []
         for family, crown in crowns.items():
-            is_large = crown.nodes["counts"][crown.open].sum(axis=1) > subtree_rows
+            is_large = crown.nodes["counts"][crown.open].sum(axis=1) > subtree_rows[family]
             small[family].append(crown.open[~is_large])
             crown.open = crown.open[is_large]
             keys += [_piece(family, first_slot) for first_slot in range(0, len(crown.open), _NODES_PER_REPORT)]
         if not keys:
             break
-        found = {}
-        for wanted in in_batches(keys, report_bytes, HISTOGRAM_BYTES):
+        found, sizes = {}, {key: report_bytes(key) for key in keys}
+        for wanted in in_batches(keys, sizes.get, HISTOGRAM_BYTES):
             sent = {family: crowns[family] for family in map(_tree_of, wanted)}
             reporter = partial(_report_histograms, grower=grower, crowns=sent, wanted=set(wanted))
             choose = partial(_choose_splits, crowns=sent)
-            found |= rows.gather(reporter, choose, report_bytes=sum(map(report_bytes, wanted)))
+            found |= rows.gather(reporter, choose, Cells.plus, sum(map(sizes.get, wanted)), _tree_of)
         for family, own in groupby(keys, key=_tree_of):
             crowns[family].extend(Splits(*map(np.concatenate, zip(*map(found.get, own)))))
     for family, crown in crowns.items():
@@ -279,20 +290,20 @@ def _reported_nodes(crown: Sapling, first_slot: int) -> np.ndarray:
 
 def _report_histograms(
     block: Block, grower: _Grower, crowns: dict[int, Sapling], wanted: set[int]
-) -> Iterator[tuple[int, np.ndarray]]:
+) -> Iterator[tuple[int, Cells]]:
     for family, sample in _samples(block, grower, crowns):
         crown, slots = crowns[family], _slots_reached(crowns[family], sample)
         for first, rows in members(slots // _NODES_PER_REPORT * _NODES_PER_REPORT):
             if first >= 0 and _piece(family, first) in wanted:
                 nodes = _reported_nodes(crown, first)
                 numbers = crown.rules.cell_numbers(nodes, sample.bins, rows, slots.take(rows) - first)
-                counts = crown.rules.histogram(len(nodes), numbers, sample.target.take(rows), sample.copies.take(rows))
-                yield _piece(family, first), counts
+                target, copies = sample.target.take(rows), sample.copies.take(rows)
+                yield _piece(family, first), crown.rules.occupied_cells(len(nodes), numbers, target, copies)
 
 
-def _choose_splits(key: int, histogram: np.ndarray, crowns: dict[int, Sapling]) -> Splits:
+def _choose_splits(key: int, cells: Cells, crowns: dict[int, Sapling]) -> Splits:
     crown = crowns[_tree_of(key)]
-    return crown.rules.best_splits(_reported_nodes(crown, _node_of(key)), Cells.of(histogram))
+    return crown.rules.best_splits(_reported_nodes(crown, _node_of(key)), cells)
 
 
 def _assign_bundles(crowns: dict[int, Sapling]) -> dict[int, np.ndarray]:
@@ -310,6 +321,8 @@ def _grow_subtrees(
     rows: TrainingSet, grower: _Grower, crowns: dict[int, Sapling], bundles: dict[int, np.ndarray]
 ) -> DataFrame:
     unfinished = {family: crown for family, crown in crowns.items() if len(crown.open)}
+    if not unfinished:
+        return small_table(rows.spark, [], _PIECE_COLUMNS)
     record = np.dtype([("bins", np.uint8, (len(grower.edges),)), ("target", np.int8), ("copies", np.float64)])
 
     def send(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -326,7 +339,7 @@ def _grow_subtrees(
         for tree, own in grower.trees_of(family, sapling).items():
             yield grower.finished_row(_piece(tree, node), bundles[tree][node], own, path)
 
-    return materialize(rows.regroup(send, record, finish, _PIECE_COLUMNS))
+    return materialize(rows.regroup(send, record, finish, _PIECE_COLUMNS, _tree_of))
 
 
 def _prune_crowns(crowns: dict[int, Sapling], subtrees: DataFrame) -> DataFrame:
@@ -337,21 +350,28 @@ def _prune_crowns(crowns: dict[int, Sapling], subtrees: DataFrame) -> DataFrame:
     for tree, crown in pruned.items():
         crown.prune({node: costs[_piece(tree, node)] for node in crown.open})
         cut_off += [_piece(tree, node) for node in np.setdiff1d(crown.open, crown.living())]
-    return subtrees.where(f"piece NOT IN ({', '.join(map(str, cut_off))})") if cut_off else subtrees
+    return subtrees.join(small_table(subtrees.sparkSession, zip(cut_off), "piece long"), "piece", "anti")
 
 
 def _join_crowns(
     grower: _Grower, crowns: dict[int, Sapling], bundles: dict[int, np.ndarray], subtrees: DataFrame
 ) -> _Grove:
     """Add each crown as a piece that gives 0 where a subtree takes over, and keep its shape as a signpost."""
-    tops, signposts = [], {}
+    tops, leads_to = [], []
     for tree, crown in crowns.items():
         top, living = crown.as_tree(grower.edges), crown.living()
-        own_leaves = top._replace(value=np.where(crown.slots()[living] < 0, top.value, 0))
-        tops.append(grower.as_row(_piece(tree, len(crown.nodes)), bundles[tree][0], None, own_leaves))
-        signposts.setdefault(grower.specs[tree].model, []).append(top._replace(value=bundles[tree][living] * 1.0))
-    table = subtrees.sparkSession.createDataFrame(pa.Table.from_batches(tops).combine_chunks(), subtrees.schema)
-    return _Grove(subtrees.union(materialize(table)), {model: Trees.joined(own) for model, own in signposts.items()})
+        tops.append(top._replace(value=np.where(crown.slots()[living] < 0, top.value, 0)))
+        leads_to.append(bundles[tree][living])
+    tops, models = Trees.joined(tops), [grower.specs[tree].model for tree in crowns]
+    columns = {
+        "model": models,
+        "piece": [_piece(tree, len(crown.nodes)) for tree, crown in crowns.items()],
+        "bundle": [int(bundles[tree][0]) for tree in crowns],
+        "leads_to": to_lists(np.concatenate(leads_to).astype(float), tops.sizes),
+    }
+    table = materialize(subtrees.sparkSession.createDataFrame(pa.table(columns | tops.to_columns())))
+    pieces = subtrees.unionByName(table.drop("leads_to"), allowMissingColumns=True)
+    return _Grove(set(models), pieces, table.drop("value").withColumnRenamed("leads_to", "value"))
 
 
 def _grafted(table: pa.Table) -> Trees:

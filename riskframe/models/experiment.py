@@ -18,7 +18,7 @@ from riskframe.operators.thresholds import best_thresholds
 from riskframe.schema import feature_columns, rows_of
 from riskframe.session import concurrently, spread
 from riskframe.sources.batch_tables import UpsertTable, latest_by
-from riskframe.sources.storage import Outputs, materialize, small_table
+from riskframe.sources.storage import Outputs, fresh_folder, materialize, small_table, write_table
 
 BY_MODEL_AND_SPLIT = ("model", "split")
 _COUNT_COLUMNS = "model string, split string, n_features int, n_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint"
@@ -33,9 +33,9 @@ class PreparedSets(NamedTuple):
 
     @classmethod
     def of(cls, cohort: DataFrame, recipe: Recipe) -> "PreparedSets":
-        """Fit ``recipe`` on the train rows and treat all rows, once for all the passes that follow."""
+        """Fit ``recipe`` on the train rows and treat all rows once, into a table with a folder per set."""
         preparation = recipe.fit(rows_of(cohort, "train"))
-        rows = materialize(preparation.transform(spread(cohort)))
+        rows = write_table(preparation.transform(spread(cohort)), fresh_folder(cohort.sparkSession, "sets"), ["split"])
         return cls(rows, preparation, feature_columns(rows))
 
     @property
@@ -84,20 +84,41 @@ class Experiment:
         n_features = F.lit(len(sets.features)).alias("n_features")
         return counts.select(*BY_MODEL_AND_SPLIT, n_features, "n_rows", *COUNTS).collect()
 
-    def record(self, counts: Sequence[Row], rank_by: str = "val_f1_score") -> DataFrame:
+    def record(
+        self,
+        counts: Sequence[Row],
+        rank_by: str = "val_f1_score",
+        store_results: bool = True,
+        write_reports: bool = True,
+    ) -> DataFrame:
         """Merge the rounded scores and the classification reports into their tables; return the former, ranked."""
         table = small_table(self.spark, counts, _COUNT_COLUMNS)
         results = evaluation.with_metrics(table, rounded=True)
-        board, _, _ = concurrently(
-            self.spark,
-            [
-                lambda: evaluation.leaderboard(table, rank_by, "model"),
-                lambda: self.results.upsert(results),
-                lambda: self.class_reports.upsert(evaluation.classification_report(table, BY_MODEL_AND_SPLIT)),
-            ],
-        )
+        work = [lambda: evaluation.leaderboard(table, rank_by, "model")]
+        if store_results:
+            work.append(lambda: self.results.upsert(results))
+        if write_reports:
+            work.append(lambda: self.class_reports.upsert(evaluation.classification_report(table, BY_MODEL_AND_SPLIT)))
+        board, *_ = concurrently(self.spark, work)
         return results.join(board.select("model", "model_rank"), "model")
 
+    def evaluate(
+        self,
+        cohort: DataFrame,
+        splits_by_model: Mapping[str, Sequence[str]],
+        store_results: bool = True,
+        write_reports: bool = True,
+    ) -> DataFrame:
+        """Load models by name and :meth:`record` them on sets of the untreated ``cohort``. Nothing is fitted."""
+
+        def count(name: str, model: TrainedModel) -> list[Row]:
+            sets = PreparedSets(model.preparation.transform(cohort), model.preparation, model.classifier.features)
+            return self.count(sets, {name: model.classifier}, splits_by_model[name])
+
+        counted = concurrently(self.spark, [partial(count, name, self.store.load(name)) for name in splits_by_model])
+        counts = [row for rows in counted for row in rows]
+        return self.record(counts, store_results=store_results, write_reports=write_reports)
+
     def compare(
         self,
         entries: Sequence[tuple[PreparedSets, Mapping[str, Learner]]],

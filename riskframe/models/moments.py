@@ -17,7 +17,7 @@ class ColumnMoments(NamedTuple):
 
     @classmethod
     def of(cls, block: Block) -> "ColumnMoments":
-        weight = np.isfinite(block.values) * block.copies
+        weight = np.isfinite(block.values)
         values, count = filled(block.values, 0), weight.sum(axis=1)
         mean = (weight * values).sum(axis=1) / np.maximum(count, 1)
         return cls(count, mean, (weight * (values - mean[:, None]) ** 2).sum(axis=1))
@@ -49,5 +49,5 @@ def column_moments(rows: TrainingSet, held_out: Iterable[int | None]) -> dict[in
         for number, fold in enumerate(folds if block.in_first_lane else ()):
             yield number, ColumnMoments.of(block.outside(fold))
 
-    found = rows.gather(report, combine=ColumnMoments.plus)
+    found = rows.gather(report, combine=ColumnMoments.plus, fit_of=None)
     return {fold: found[number] for number, fold in enumerate(folds)}

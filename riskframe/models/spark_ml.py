@@ -5,31 +5,41 @@ turns account features into its input, and training rows are put in an order tha
 """
 
 import math
+import time
 from abc import abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import Any, ClassVar, Self
+from typing import Any, ClassVar, NamedTuple, Self
 
+import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    MultilayerPerceptronClassifier,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import double, is_finite, quoted
 from riskframe.functions.draws import uniform
 from riskframe.models.base import Classifier, Fit, Learner
-from riskframe.models.blocks import BLOCK_ROWS, ClassCounts, keyed_by_content, training_rows
+from riskframe.models.binning import fit_bin_edges
+from riskframe.models.blocks import ClassCounts, keyed_by_content, training_rows
 from riskframe.operators.scaling import fit_scaler
 from riskframe.session import concurrently, task_slots
 from riskframe.sources.storage import cached, materialize, read_json, write_json
 
+PARTITION_ROWS = 1 << 20
+MAX_CODES = 16
+
 _OUTPUTS = {"rawPredictionCol": "_margins", "probabilityCol": "_probabilities", "predictionCol": "_class"}
 # For trees, infinities become the largest numbers and missing values lie beyond them.
 _LARGEST = 1e300
-# Standardised inputs are held within this many deviations, so that one absurd amount cannot throw a step.
-_INPUT_LIMIT = 8
 
 
 @dataclass(eq=False)
@@ -61,69 +71,133 @@ class MlMarginClassifier(MlClassifier):
     gives_probability = False
 
 
-def _ordered_inputs(features: Sequence[str]) -> list[str]:
-    values = [f"nanvl(double({quoted(name)}), NULL)" for name in features]
-    return [f"if({v} IS NULL, {2 * _LARGEST}D, least(greatest({v}, -{_LARGEST}D), {_LARGEST}D))" for v in values]
+class _Input(NamedTuple):
+    """The SQL that makes one input of a model, and its number of values if it is a category."""
+
+    sql: str
+    n_categories: int = 0
 
 
-def _standardised_inputs(train: DataFrame, features: Sequence[str]) -> list[str]:
-    """Missing and infinite values count as the mean."""
-    inputs = []
-    for name, moments in fit_scaler(train, features).items():
-        value = f"(double({quoted(name)}) - {double(moments.mean)}) / {double(moments.scale)}"
-        inputs.append(f"if({is_finite(value)}, least(greatest({value}, -{_INPUT_LIMIT}D), {_INPUT_LIMIT}D), 0D)")
+def _ordered(_: DataFrame, features: Sequence[str]) -> list[_Input]:
+    values = [f"nanvl(double({quoted(name)}), NULL)" for name in features]
+    top = f"{_LARGEST}D"
+    return [_Input(f"if({value} IS NULL, 2 * {top}, least(greatest({value}, -{top}), {top}))") for value in values]
+
+
+def _ordered_or_coded(train: DataFrame, features: Sequence[str]) -> list[_Input]:
+    """Spark ML places thresholds from a sample, which can miss a rare value. As a category, each has its own bin."""
+    inputs = _ordered(train, features)
+    for place, edges in enumerate(fit_bin_edges(train, features, 255)):
+        if len(cuts := edges[np.isfinite(edges)]) < MAX_CODES:
+            value = f"nanvl(double({quoted(features[place])}), NULL)"
+            code = " + ".join(f"int({value} > {double(cut)})" for cut in [*cuts, math.inf])
+            inputs[place] = _Input(f"double(coalesce({code}, {len(cuts) + 1}))", len(cuts) + 2)
     return inputs
 
 
+def _zero_filled(_: DataFrame, features: Sequence[str]) -> list[_Input]:
+    return [_Input(f"if({is_finite(value)}, {value}, 0D)") for value in (f"double({quoted(n)})" for n in features)]
+
+
+def _standardised(train: DataFrame, features: Sequence[str]) -> list[_Input]:
+    scaler = fit_scaler(train, features)
+    values = [f"(double({quoted(name)}) - {double(own.mean)}) / {double(own.scale)}" for name, own in scaler.items()]
+    return [_Input(f"if({is_finite(value)}, {value}, 0D)") for value in values]
+
+
+INPUTS = {"ordered": _ordered, "coded": _ordered_or_coded, "zero_filled": _zero_filled, "standardised": _standardised}
+
+
 @dataclass(frozen=True, kw_only=True)
 class MlLearner(Learner):
-    """What the Spark ML learners share. With ``standardize`` off, inputs keep only their order, which suits trees."""
+    """What the Spark ML learners share.
+
+    Attributes:
+        inputs: ``ordered`` keeps only the order of values, missing ones last, which suits trees. ``coded`` also makes
+            categories of features with at most :data:`MAX_CODES` values. With ``zero_filled`` missing and infinite
+            values count as 0, and with ``standardised`` as the mean.
+    """
 
     balanced: bool = False
-    standardize: bool = False
+    inputs: str = "coded"
     seed: int = 1
 
     # Every iteration of a fit starts a task per partition, so partitions should be worth one.
-    min_partition_rows: ClassVar[int] = 2_048
+    min_partition_rows: ClassVar[int] = 8_192
 
     @abstractmethod
-    def fit_model(self, rows: DataFrame, n_features: int) -> Model:
-        """Train on ``(_inputs, label, weight, key)`` rows."""
+    def fit_model(self, rows: DataFrame, n_features: int, n_rows: int) -> Model:
+        """Train on ``(_inputs, label, weight, key)`` rows. The weights balance the classes."""
 
     def estimator_of(self, kind: type[Estimator], **params: Any) -> Estimator:
         """An estimator that reads the columns of :meth:`fit_model`."""
         estimator = kind()
         if self.balanced and not estimator.hasParam("weightCol"):
             raise ValueError(f"{kind.__name__} cannot weight classes.")
-        wiring = {"featuresCol": "_inputs", "weightCol": "weight", "seed": self.seed, **_OUTPUTS}
+        wiring = {"featuresCol": "_inputs", "seed": self.seed, **_OUTPUTS}
+        wiring |= {"weightCol": "weight"} if self.balanced else {}
         wanted = {name: value for name, value in wiring.items() if estimator.hasParam(name)} | params
         for name, value in wanted.items():
             estimator.set(estimator.getParam(name), value)
         return estimator
 
+    def is_held_back(self, share: float) -> Column:
+        return F.expr(f"{uniform('holdback', self.seed, 'key')} < {double(share)}")
+
     @classmethod
     def fit_together(cls, train: DataFrame, features: list[str], fits: Sequence[Fit]) -> list[MlClassifier]:
-        return concurrently(train.sparkSession, [partial(_fit, train, features, *fit) for fit in fits])
-
-
-def _fit(train: DataFrame, features: list[str], learner: MlLearner, held_out: int | None) -> MlClassifier:
-    train = train if held_out is None else train.where(F.col("fold") != held_out)
-    classes = ClassCounts(training_rows(train, features, []))
-    inputs = _standardised_inputs(train, features) if learner.standardize else _ordered_inputs(features)
-    slots, n_rows = task_slots(train.sparkSession), classes.n_rows
-    partitions = max(math.ceil(n_rows / (8 * BLOCK_ROWS)), min(slots, n_rows // learner.min_partition_rows))
-    weight = F.lit(classes.weights(None, learner.balanced).tolist())[F.col("target")]
-    rows = materialize(
-        keyed_by_content(train.selectExpr(f"array({', '.join(inputs)}) AS vector", "int(target)", "0 AS fold"))
-        .repartition(partitions, "key")
-        .sortWithinPartitions("key")
-        .withColumn("copy", F.expr("explode(array_repeat(true, int(copies)))"))
-        .withColumns({"_inputs": array_to_vector("vector"), "label": F.expr("double(target)"), "weight": weight})
-        .select("_inputs", "label", "weight", "key")
-    )
-    with cached(rows):
-        model = learner.fit_model(rows, len(features))
-    return (MlClassifier if model.hasParam("probabilityCol") else MlMarginClassifier)(features, inputs, model)
+        """Fits run side by side, and those with the same rows and inputs share one prepared table."""
+        spark, needs = train.sparkSession, list(dict.fromkeys((fit.learner.inputs, fit.held_out) for fit in fits))
+        if unknown := {inputs for inputs, _ in needs} - set(INPUTS):
+            raise ValueError(f"Unknown inputs {sorted(unknown)}; expected one of {list(INPUTS)}.")
+        prepare = partial(_Table.of, train, features, max(1, task_slots(spark) // len(fits)), cls.min_partition_rows)
+        tables = dict(zip(needs, concurrently(spark, [partial(prepare, *need) for need in needs])))
+        with ExitStack() as held:
+            for table in tables.values():
+                held.enter_context(cached(table.rows))
+            return concurrently(spark, [partial(tables[own.inputs, fold].fit, own) for own, fold in fits])
+
+
+class _Table(NamedTuple):
+    """Training rows as :meth:`MlLearner.fit_model` takes them."""
+
+    rows: DataFrame
+    n_rows: int
+    features: list[str]
+    inputs: list[str]
+
+    @classmethod
+    def of(
+        cls, train: DataFrame, features: list[str], slots: int, min_rows: int, kind: str, held_out: int | None
+    ) -> "_Table":
+        train = train if held_out is None else train.where(F.col("fold") != held_out)
+        classes, inputs = concurrently(
+            train.sparkSession,
+            [lambda: ClassCounts(training_rows(train, features, [])), lambda: INPUTS[kind](train, features)],
+        )
+        sql = [own.sql for own in inputs]
+        # Spark ML refuses more categories than rows. So few rows are not sampled, and their codes serve as numbers.
+        categories = [{"idx": at, "num_vals": n} for at, (_, n) in enumerate(inputs) if 0 < n <= classes.n_rows]
+        attributes = {"ml_attr": {"num_attrs": len(inputs), "attrs": {"nominal": categories}}} if categories else {}
+        partitions = max(math.ceil(classes.n_rows / PARTITION_ROWS), min(slots, classes.n_rows // min_rows))
+        rows = (
+            keyed_by_content(train.selectExpr(f"array({', '.join(sql)}) AS vector", "int(target)", "0 AS fold"))
+            .repartition(partitions, "key")
+            .sortWithinPartitions("key")
+            .select(
+                array_to_vector("vector").alias("_inputs", metadata=attributes),
+                F.col("target").cast("double").alias("label"),
+                F.lit(classes.weights(None, balanced=True).tolist())[F.col("target")].alias("weight"),
+                "key",
+            )
+        )
+        return cls(materialize(rows), classes.n_rows, features, sql)
+
+    def fit(self, learner: MlLearner) -> MlClassifier:
+        started = time.perf_counter()
+        model = learner.fit_model(self.rows, len(self.features), self.n_rows)
+        kind = MlClassifier if model.hasParam("probabilityCol") else MlMarginClassifier
+        return kind(self.features, self.inputs, model).fitted_in(time.perf_counter() - started)
 
 
 @dataclass(frozen=True)
@@ -132,9 +206,9 @@ class AnyEstimator(MlLearner):
 
     kind: type[Estimator]
     params: dict[str, Any] = field(default_factory=dict)
-    standardize: bool = field(default=True, kw_only=True)
+    inputs: str = field(default="standardised", kw_only=True)
 
-    def fit_model(self, rows: DataFrame, n_features: int) -> Model:
+    def fit_model(self, rows: DataFrame, n_features: int, n_rows: int) -> Model:
         return self.estimator_of(self.kind, **self.params).fit(rows)
 
     def with_settings(self, **changes: Any) -> Self:
@@ -146,42 +220,106 @@ class AnyEstimator(MlLearner):
 
 
 @dataclass(frozen=True)
-class ShallowBoosting(MlLearner):
-    """Settings of gradient boosting on log loss with trees of a fixed, small depth."""
+class RandomForest(MlLearner):
+    """Settings of a forest of bounded depth: bootstrap samples, and a random root of the features at each node."""
+
+    n_trees: int = 100
+    max_depth: int = 8
+    criterion: str = "gini"
+    sample_share: float = 1.0
+
+    min_partition_rows: ClassVar[int] = 2_048
+
+    def fit_model(self, rows: DataFrame, n_features: int, n_rows: int) -> Model:
+        return self.estimator_of(
+            RandomForestClassifier,
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            impurity=self.criterion,
+            subsamplingRate=self.sample_share,
+            featureSubsetStrategy="sqrt",
+        ).fit(rows)
+
+
+@dataclass(frozen=True)
+class DepthwiseBoosting(MlLearner):
+    """Settings of gradient boosting on log loss with trees that are limited by their depth.
+
+    With a ``holdback``, training stops at the first tree that does not lower the loss on that share of the rows.
+    """
 
     max_rounds: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
+    max_bins: int = 32
+    min_leaf: int = 1
+    holdback: float = 0.0
+
+    def fit_model(self, rows: DataFrame, n_features: int, n_rows: int) -> Model:
+        estimator = self.estimator_of(
+            GBTClassifier,
+            maxIter=self.max_rounds,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            maxBins=self.max_bins,
+            minInstancesPerNode=self.min_leaf,
+            validationTol=0.0,
+        )
+        rows = rows.withColumn("held_back", self.is_held_back(self.holdback))
+        if self.holdback and 0 < rows.where("held_back").count() < n_rows - MAX_CODES:
+            estimator.setValidationIndicatorCol("held_back")
+        return estimator.fit(rows)
 
-    min_partition_rows: ClassVar[int] = 8_192
 
-    def fit_model(self, rows: DataFrame, n_features: int) -> Model:
-        params = {"maxIter": self.max_rounds, "maxDepth": self.max_depth, "stepSize": self.learning_rate}
-        return self.estimator_of(GBTClassifier, **params).fit(rows)
+@dataclass(frozen=True)
+class Logistic(MlLearner):
+    """Settings of logistic regression that minimises ``c`` times the summed log loss plus a penalty.
+
+    The ``penalty`` is ``l1``, the summed sizes of the coefficients, or ``l2``, half their summed squares; the
+    intercept is free. ``class_weight`` is ``none`` or ``balanced``.
+    """
+
+    c: float = 1.0
+    penalty: str = "l2"
+    class_weight: str = "none"
+    max_passes: int = 300
+    inputs: str = field(default="zero_filled", kw_only=True)
+
+    def __post_init__(self) -> None:
+        if self.c <= 0 or self.penalty not in ("l1", "l2") or self.class_weight not in ("none", "balanced"):
+            raise ValueError(f"c must be positive, penalty l1 or l2, and class_weight none or balanced: {self}.")
+
+    def fit_model(self, rows: DataFrame, n_features: int, n_rows: int) -> Model:
+        weighted = replace(self, balanced=self.balanced or self.class_weight == "balanced")
+        # Spark ML penalises the mean loss, and balanced weights add up to the number of rows as well.
+        return weighted.estimator_of(
+            LogisticRegression,
+            family="binomial",
+            regParam=1 / (self.c * n_rows),
+            elasticNetParam=float(self.penalty == "l1"),
+            standardization=False,
+            maxIter=self.max_passes,
+        ).fit(rows)
 
 
 @dataclass(frozen=True)
 class NeuralNetwork(MlLearner):
     """Settings of a fully connected network with sigmoid units, trained on log loss by L-BFGS.
 
-    Training runs ``patience`` passes at a time. It stops when they lower the loss on a ``holdback`` share of the rows
-    by less than ``tolerance`` each.
+    Training runs ``patience`` passes at a time for as long as they lower the loss on a ``holdback`` share of the
+    rows. The network with the lowest such loss is kept.
     """
 
     hidden: tuple[int, ...] = (96, 32)
     max_passes: int = 250
     holdback: float = 0.2
     patience: int = 10
-    tolerance: float = 1e-4
-    standardize: bool = field(default=True, kw_only=True)
+    inputs: str = field(default="standardised", kw_only=True)
 
     min_partition_rows: ClassVar[int] = 1_024
 
-    def fit_model(self, rows: DataFrame, n_features: int) -> Model:
-        is_held_back = F.expr(f"{uniform('holdback', self.seed, 'key')} < {double(self.holdback)}")
-        likelihood = vector_to_array(_OUTPUTS["probabilityCol"])[F.col("label").cast("int")]
-        log_loss = F.avg(-F.log(F.greatest(likelihood, F.lit(1e-15))))
-        best, best_loss = None, math.inf
+    def fit_model(self, rows: DataFrame, n_features: int, n_rows: int) -> Model:
+        is_held_back, best, best_loss = self.is_held_back(self.holdback), None, math.inf
         for n_passes in range(0, self.max_passes, self.patience):
             model = self.estimator_of(
                 MultilayerPerceptronClassifier,
@@ -189,8 +327,13 @@ class NeuralNetwork(MlLearner):
                 maxIter=min(self.patience, self.max_passes - n_passes),
                 **({"initialWeights": best.weights} if best else {}),
             ).fit(rows.where(~is_held_back))
-            (loss,) = model.transform(rows.where(is_held_back)).agg(log_loss).first()
-            if loss is not None and loss > best_loss - self.patience * self.tolerance:
+            loss = self.log_loss(model, rows.where(is_held_back))
+            if loss is not None and loss >= best_loss:
                 break
             best, best_loss = model, loss
         return best
+
+    @staticmethod
+    def log_loss(model: Model, rows: DataFrame) -> float | None:
+        likelihood = vector_to_array(_OUTPUTS["probabilityCol"])[F.col("label").cast("int")]
+        return model.transform(rows).agg(F.avg(-F.log(F.greatest(likelihood, F.lit(1e-15))))).first()[0]

@@ -59,6 +59,12 @@ class Cells(NamedTuple):
         number = np.flatnonzero(good + bad > 0)
         return cls(number, good.take(number), bad.take(number))
 
+    def plus(self, other: "Cells") -> "Cells":
+        number, *counts = map(np.append, self, other)
+        ascending = number.argsort(kind="stable")
+        starts, _ = _starts_and_lengths(number := number.take(ascending))
+        return Cells(number.take(starts), *(np.add.reduceat(own.take(ascending), starts) for own in counts))
+
 
 class Splits(NamedTuple):
     """For each node: its best feature or :data:`LEAF`, the last bin that goes left, and the left class counts."""

@@ -1,17 +1,21 @@
-"""Tree models fitted elsewhere, given as a table of ``(tree_id, model_name, nodes)``.
+"""Tree models as they are exchanged with other systems: a table of ``(tree_id, model_name, nodes)``.
 
 ``nodes`` lists a tree from its root, as structs of ``feature``, ``threshold``, ``left_child``, ``right_child`` and
 the training weight of each class, ``weight0`` and ``weight1``. A leaf has only the weights.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.models.base import BROADCAST_MODEL_BYTES
+from riskframe.models.spark_ml import MlClassifier
 from riskframe.models.trees import LEAF, NODE_BYTES, Forest, ShardedForest, TreeModel, Trees, forests_that_fit
 from riskframe.schema import FEATURES
+from riskframe.sources.storage import exists, fresh_folder
 
 MAX_MODELS = 10_000
 
@@ -70,7 +74,8 @@ def load_forests(stored: DataFrame, broadcast_bytes: int = BROADCAST_MODEL_BYTES
         n_bundles = math.ceil(4 * n_nodes * NODE_BYTES / max(broadcast_bytes, NODE_BYTES))
         own = pieces.where(f"model = {number}").withColumn("bundle", F.expr(f"pmod(xxhash64(piece), {n_bundles})"))
         bundles = [bundle for (bundle,) in own.select("bundle").distinct().collect()]
-        return ShardedForest(features, n_trees, own.drop("model"), [Trees.lone_leaves(bundles)])
+        signposts = stored.sparkSession.createDataFrame(pa.table(Trees.lone_leaves(bundles).to_columns()))
+        return ShardedForest(features, n_trees, own.drop("model"), [signposts])
 
     return {model.model_name: assemble(number, model.n_trees, model.n_nodes) for number, model in enumerate(models)}
 
@@ -84,6 +89,47 @@ def load_forest(stored: DataFrame, name: str) -> TreeModel:
     return found[name]
 
 
+def trees_of_forest(spark: SparkSession, forest: MlClassifier, class_weights: Sequence[float]) -> DataFrame:
+    """``(tree_id, nodes)`` of a Spark ML random forest with ``ordered`` inputs, read from its saved node table.
+
+    Spark ML finds a right child's weights by subtraction. They are rounded to whole draws of ``class_weights`` here,
+    so that a class which never reached a node has exactly 0.
+    """
+    forest.model.save(saved := fresh_folder(spark, "forest"))
+    is_inner = F.col("leftChild") >= 0
+    question = {
+        "feature": F.get(F.lit(forest.features), F.col("split.featureIndex")),
+        "threshold": F.get("split.leftCategoriesOrThreshold", 0),
+        "left_child": F.col("leftChild"),
+        "right_child": F.col("rightChild"),
+    }
+    draws = [F.zeroifnull(F.round(F.try_divide(F.get("impurityStats", c), F.lit(class_weights[c])))) for c in (0, 1)]
+    node = F.struct(
+        *(F.when(is_inner, part).alias(name) for name, part in question.items()),
+        *((F.abs(draws[c]) * class_weights[c]).alias(f"weight{c}") for c in (0, 1)),
+    )
+    return (
+        spark.read.parquet(f"{saved}/data")
+        .selectExpr("bigint(treeID + 1) AS tree_id", "nodeData.*")
+        .groupBy("tree_id")
+        .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes"))
+    )
+
+
+def publish(trees: DataFrame, name: str, path: str) -> DataFrame:
+    """Make ``trees`` the model ``name`` of the table at ``path``, numbered on from those of its other models.
+
+    Each model has a folder of its own, so the others are not rewritten. Returns the published rows.
+    """
+    spark, is_own = trees.sparkSession, F.col("model_name") == name
+    last_id = spark.read.parquet(path).where(~is_own).agg(F.max("tree_id")).first()[0] if exists(spark, path) else 0
+    rows = trees.select((F.col("tree_id") + (last_id or 0)).alias("tree_id"), F.lit(name).alias("model_name"), "nodes")
+    # A folder named after the model itself would lose the difference between names such as "1", "01" and "1 ".
+    foldered = rows.withColumn("folder", F.concat(F.lit("model-"), F.md5("model_name")))
+    foldered.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="folder")
+    return spark.read.parquet(path).where(is_own).select(*rows.columns)
+
+
 def feature_importance(stored: DataFrame) -> DataFrame:
     """Each used feature's share of a tree's Gini decrease, averaged over the model's trees that decrease it at all."""
     tree, model = Window.partitionBy("model_name", "tree_id"), Window.partitionBy("model_name")

@@ -5,6 +5,7 @@ row counts in the loss. The hinge is slightly smoothed so that Newton's method a
 about ten passes, where Spark ML's ``LinearSVC`` takes hundreds, and all fits of a search share them.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -20,6 +21,8 @@ from riskframe.models.base import CompactClassifier, Fit, Learner
 from riskframe.models.blocks import Block, TrainingSet
 from riskframe.models.moments import ColumnMoments, column_moments, filled
 
+log = logging.getLogger(__name__)
+
 KERNELS = ("linear", "poly", "rbf", "sigmoid")
 
 # The hinge is rounded off over about this width: widely at first, to get near the optimum in few steps.
@@ -122,12 +125,16 @@ class KernelSvm(Learner):
                     report_bytes=sum(8 * fits[number].learner.n_landmarks ** 2 for number in steps),
                 )
                 solutions.update({number: step.origin for number, (step, _) in moved.items()})
-                steps = {number: step for number, (step, is_done) in moved.items() if not is_done}
+                steps = {number: step for number, (step, has_converged) in moved.items() if not has_converged}
+                for number in [n for n, step in steps.items() if step.n_passes >= fits[n].learner.max_passes]:
+                    log.warning("%s has not converged; raise its max_passes.", fits[number].learner)
+                    del steps[number]
             shared.destroy()
-        return [
+        machines = [
             replace(problem.basis, weights=problem.basis.weights @ solutions[n][:-1], bias=float(solutions[n][-1]))
             for n, problem in enumerate(problems)
         ]
+        return [machine.fitted_in(rows.seconds(number)) for number, machine in enumerate(machines)]
 
 
 class _Problem(NamedTuple):
@@ -172,7 +179,7 @@ def _draw_landmarks(rows: TrainingSet, draws: Sequence[tuple]) -> dict[tuple, np
             own = block.outside(held_out)
             yield number, lowest((scramble(own.key, seed), own.values.T))
 
-    found = rows.gather(offer, combine=lowest)
+    found = rows.gather(offer, combine=lowest, fit_of=None)
     return {draw: found[number][1][: draw[2]] for number, draw in enumerate(draws)}
 
 
@@ -217,7 +224,7 @@ def _report_loss(block: Block, problems: Broadcast, steps: dict[int, _Step]) ->
         loss = _Loss(np.zeros(len(_STEP_LENGTHS)), np.zeros(width), np.zeros((width, width)))
         for start in range(0, len(own.target), _ROWS_AT_ONCE):
             rows = slice(start, start + _ROWS_AT_ONCE)
-            sign, price = 2.0 * own.target[rows] - 1, own.copies[rows] * prices[own.target[rows]]
+            sign, price = 2.0 * own.target[rows] - 1, prices[own.target[rows]]
             inputs = np.column_stack([basis.similarities(own.values[:, rows].T), np.ones(len(sign))])
             shortfall = 1 - sign[:, None] * (inputs @ tried)
             size = np.sqrt(shortfall**2 + step.smoothing**2)
@@ -229,14 +236,13 @@ def _report_loss(block: Block, problems: Broadcast, steps: dict[int, _Step]) ->
 
 
 def _next_step(number: int, loss: _Loss, problems: Broadcast, steps: dict[int, _Step]) -> tuple[_Step, bool]:
-    """Take the step that was tried and work out the next, or shorten it. Also says whether the fit is finished."""
-    (fit, _, basis), step = problems.value[number], steps[number]
+    """Take the step that was tried and work out the next, or shorten it. Also says whether the fit has converged."""
+    basis, step = problems.value[number].basis, steps[number]
     step = step._replace(n_passes=step.n_passes + 1)
-    out_of_passes = step.n_passes >= fit.learner.max_passes
     tried = step.origin[:, None] + step.move[:, None] * _STEP_LENGTHS
     objective = loss.along + (tried[:-1] ** 2).sum(axis=0) / 2
     if objective[0] > objective[-1] * (1 + _TOLERANCE):
-        return step._replace(move=step.move * _STEP_LENGTHS[1 + objective[1:-1].argmin()]), out_of_passes
+        return step._replace(move=step.move * _STEP_LENGTHS[1 + objective[1:-1].argmin()]), False
 
     to_weights, point = _with_bias(basis), tried[:, 0]
     penalty = np.append(np.ones(len(point) - 1), 1e-9)
@@ -244,4 +250,4 @@ def _next_step(number: int, loss: _Loss, problems: Broadcast, steps: dict[int, _
     move = -np.linalg.solve(to_weights.T @ loss.hessian @ to_weights + np.diag(penalty), gradient)
     has_converged = step.smoothing == _LAST_SMOOTHING and -(gradient @ move) <= _TOLERANCE * objective[0]
     smoothing = max(step.smoothing / 2.5, _LAST_SMOOTHING) if step.move.any() or not move.any() else step.smoothing
-    return _Step(point, move, smoothing, step.n_passes), bool(has_converged or out_of_passes)
+    return _Step(point, move, smoothing, step.n_passes), bool(has_converged)

@@ -4,8 +4,9 @@ A forest that is small enough is broadcast. Unpruned trees grow with their train
 its table, cut into bundles, and each account is sent to just the bundles that hold its leaves.
 """
 
+import threading
 from abc import abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple, Self
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import as_vector, stack
-from riskframe.models.base import BROADCAST_MODEL_BYTES, Classifier, CompactClassifier, read_arrays, write_arrays
+from riskframe.models.base import BROADCAST_MODEL_BYTES, Classifier, CompactClassifier
 from riskframe.operators.joins import balanced_join, look_up
 from riskframe.session import shuffle_width
 from riskframe.sources.storage import materialize, read_json, write_json
@@ -32,7 +33,11 @@ LEAF = -1
 # How many accounts one task takes through one bundle.
 ROWS_PER_VISIT = 100_000
 
+# The most model data that one call fetches from a table.
+FETCHED_BYTES = 2 * BROADCAST_MODEL_BYTES
+
 _PATHS_AT_ONCE = 16_384
+_fetching = threading.Lock()
 
 
 class Trees(NamedTuple):
@@ -86,13 +91,16 @@ class Trees(NamedTuple):
         """The left and right child of each node as places among all nodes."""
         return np.column_stack([self.left, self.right]) + np.repeat(self.roots(), self.sizes)[:, None]
 
+    def in_groups(self, n_trees: int) -> Iterator["Trees"]:
+        roots = self.roots()
+        for first in range(0, len(roots), n_trees):
+            sizes = self.sizes[first : first + n_trees]
+            yield Trees(sizes, *(column[roots[first] : roots[first] + sizes.sum()] for column in self[1:]))
+
     def values_reached(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """Tree by tree, the value of the leaf that each row reaches."""
-        cells, roots, n_rows = np.ascontiguousarray(matrix.T).ravel(), self.roots(), len(matrix)
-        together = max(1, _PATHS_AT_ONCE // n_rows)
-        for first in range(0, len(roots), together):
-            sizes = self.sizes[first : first + together]
-            some = Trees(sizes, *(column[roots[first] : roots[first] + sizes.sum()] for column in self[1:]))
+        cells, n_rows = np.ascontiguousarray(matrix.T).ravel(), len(matrix)
+        for some in self.in_groups(max(1, _PATHS_AT_ONCE // n_rows)):
             yield from some.value.take(_descend(some, cells, n_rows)).reshape(-1, n_rows)
 
 
@@ -175,21 +183,23 @@ class ShardedForest(TreeModel):
 
     Attributes:
         pieces: trees, each in a ``bundle`` of bounded size, whose leaf values add up to those of the model's trees.
-        signposts: groups of small trees whose leaf values name the bundles that have something to add for a row.
+        signposts: tables of small trees whose leaf values name the bundles that have something to add for a row.
+            Each is small enough to broadcast, and they are fetched one at a time.
     """
 
     pieces: DataFrame
-    signposts: list[Trees]
+    signposts: list[DataFrame]
 
     def with_score(self, rows: DataFrame) -> DataFrame:
-        totals = self._visit(rows, self.signposts, _leaf_total, 1)
+        totals = self._visit(rows, (Trees.from_table(table.toArrow()) for table in self.signposts), _leaf_total, 1)
         return totals.withColumn("score", F.expr(f"sums[0] / {self.n_trees}")).drop("sums")
 
     def with_sums(self, rows: DataFrame, function: TreeSum, width: int) -> DataFrame:
-        bundles = np.unique(np.concatenate([trees.value[trees.feature == LEAF] for trees in self.signposts]))
+        """Every leaf counts for every row, so each block of distinct rows meets each bundle."""
+        bundles = self.pieces.select("bundle").distinct().toArrow()["bundle"].to_numpy()
         return self._visit(rows, [Trees.lone_leaves(bundles)], function, width)
 
-    def _visit(self, rows: DataFrame, signposts: Sequence[Trees], function: TreeSum, width: int) -> DataFrame:
+    def _visit(self, rows: DataFrame, signposts: Iterable[Trees], function: TreeSum, width: int) -> DataFrame:
         """Equal rows travel once, and a bundle with many visitors is copied to as many lanes as they need."""
         spark = rows.sparkSession
         # With a hash as their first key, sorts rarely have to compare whole vectors.
@@ -225,15 +235,15 @@ class ShardedForest(TreeModel):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.pieces.write.parquet(f"{folder}/pieces")
-        for number, trees in enumerate(self.signposts):
-            write_arrays(spark, f"{folder}/signposts-{number}.npz", trees._asdict())
+        for number, table in enumerate(self.signposts):
+            table.write.parquet(f"{folder}/signposts-{number}")
         layout = {"features": self.features, "n_trees": self.n_trees, "n_signposts": len(self.signposts)}
         write_json(spark, f"{folder}/layout.json", layout)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         layout = read_json(spark, f"{folder}/layout.json")
-        signposts = [Trees(**read_arrays(spark, f"{folder}/signposts-{n}.npz")) for n in range(layout["n_signposts"])]
+        signposts = [spark.read.parquet(f"{folder}/signposts-{number}") for number in range(layout["n_signposts"])]
         return cls(layout["features"], layout["n_trees"], spark.read.parquet(f"{folder}/pieces"), signposts)
 
 
@@ -246,14 +256,15 @@ def _bundles_to_visit(vectors: DataFrame, signposts: Trees) -> DataFrame:
 
 
 def forests_that_fit(pieces: DataFrame, n_nodes: Mapping[int, int], max_bytes: int) -> dict[int, pa.Table]:
-    """Fetch the pieces of each numbered ``model`` within ``max_bytes``, smallest first and up to four times that."""
+    """Fetch the pieces of each numbered ``model`` within ``max_bytes``, smallest first and one caller at a time."""
     by_size = sorted(n_nodes, key=n_nodes.get)
     fitting = [
         model
         for model, so_far in zip(by_size, accumulate(map(n_nodes.get, by_size)))
-        if n_nodes[model] * NODE_BYTES <= max_bytes and so_far * NODE_BYTES <= 4 * BROADCAST_MODEL_BYTES
+        if n_nodes[model] * NODE_BYTES <= max_bytes and so_far * NODE_BYTES <= FETCHED_BYTES
     ]
     if not fitting:
         return {}
-    table = pieces.where(f"model IN ({', '.join(map(str, fitting))})").toArrow().sort_by("piece")
-    return {model: table.take(places) for model, places in members(table["model"].to_numpy())}
+    with _fetching:
+        table = pieces.where(F.col("model").isin(fitting)).toArrow().sort_by("piece")
+        return {model: table.take(places) for model, places in members(table["model"].to_numpy())}

@@ -20,11 +20,15 @@ from riskframe.sources.storage import small_table
 MAX_CELLS = 4_000_000
 
 _SUBDIVISIONS = 4096
-# The first cells lie on a logarithmic grid, 16 per doubling, which needs no knowledge of a column's range.
-_FIRST_CELL = "if(value = 0, 0, int(signum(value)) * floor(16 * (least(log2(abs(double(value))), 1025) + 1080)))"
 _SUB_CELL = f"floor(double(value - low) / double(high - low) * {_SUBDIVISIONS})"
 
 
+def logarithmic_cell(value: str, per_doubling: int) -> str:
+    """SQL for a cell number that rises with ``value``, on a grid that needs no knowledge of the values' range."""
+    doublings = f"least(log2(abs(double({value}))), 1025) + 1080"
+    return f"if({value} = 0, 0, int(signum({value})) * floor({per_doubling} * ({doublings})))"
+
+
 class _Cell(NamedTuple):
     low: float
     high: float
@@ -64,9 +68,14 @@ class SortedValues:
 
     def __init__(self, values: DataFrame):
         self._values = values
-        self._cells = {key: _ranked(cells, 0) for key, cells in _count_cells(values, "series", _FIRST_CELL).items()}
+        counted = _count_cells(values, "series", logarithmic_cell("value", 16))
+        self._cells = {key: _ranked(cells, 0) for key, cells in counted.items()}
         self.sizes = {key: cells[-1].first_rank + cells[-1].size for key, cells in self._cells.items()}
 
+    def rough_medians(self) -> dict[Hashable, float]:
+        """For each series, one of its values that is within 5% of its median. This takes no further pass."""
+        return {key: _holding(self._cells[key], size // 2).low for key, size in self.sizes.items()}
+
     def at(self, ranks: Mapping[Hashable, Sequence[int]]) -> dict[Hashable, list[float]]:
         """For each series, the values at the given ranks, counted from 0."""
         cell_of = {(key, rank): _holding(self._cells[key], rank) for key, wanted in ranks.items() for rank in wanted}

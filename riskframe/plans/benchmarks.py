@@ -1,21 +1,23 @@
 """From raw accounts to a leaderboard: comparing classifiers, feature sets and ways of balancing the classes.
 
 Every job stores its models by name with their feature lists, writes a classification report per model and set, and
-merges its results into the ``results`` table of its folder. It returns them, one row per model and set.
+merges its results into the ``results`` table of its folder. It returns them, one row per model and set. Where a job
+oversamples, ``recall`` is that of its neighbour search.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.metrics import COUNTS, METRICS
 from riskframe.models.base import Learner
-from riskframe.models.catalog import CLASSIFIERS, RANDOM_FOREST
+from riskframe.models.catalog import CLASSIFIERS, TUNABLE_FOREST
 from riskframe.models.experiment import Experiment, PreparedSets
 from riskframe.operators.evaluation import confusion_matrix
-from riskframe.operators.oversampling import balance_train_set
+from riskframe.operators.oversampling import PARENTAGE, balance_train_set
 from riskframe.operators.preparation import (
     BASELINE,
     ENGINEERED,
@@ -90,25 +92,26 @@ def compare_selections(experiment: Experiment, cohort: DataFrame, seed: int) ->
     )
 
 
-def _oversampled(cohort: DataFrame, recipe: Recipe, scale: bool, seed: int) -> PreparedSets:
+def _oversampled(cohort: DataFrame, recipe: Recipe, scale: bool, seed: int, recall: float) -> PreparedSets:
     """Reshape, balance the train set, and only then fit the scaler, so that it sees the synthetic rows too."""
     scaling = {"scale": scale, "unscaled": ()}
-    sets = PreparedSets.of(materialize(balance_train_set(recipe.reshape(cohort), seed, recall=0.9)), Recipe(**scaling))
+    balanced = balance_train_set(recipe.reshape(cohort), seed=seed, recall=recall).drop(*PARENTAGE)
+    sets = PreparedSets.of(materialize(balanced), Recipe(**scaling))
     return sets._replace(preparation=Preparation(replace(recipe, **scaling), scaler=sets.preparation.scaler))
 
 
-def compare_oversampled(experiment: Experiment, cohort: DataFrame, seed: int) -> DataFrame:
+def compare_oversampled(experiment: Experiment, cohort: DataFrame, seed: int, recall: float) -> DataFrame:
     """Five classifiers without class weights on a train set balanced by synthetic rows."""
     kinds = {kind: kind for kind in ("decision_tree", "extra_trees", "gradient_boosting", "svm_kernel")}
-    deep_forest = RANDOM_FOREST.with_settings(max_depth=30, balanced=False, seed=seed)
+    deep_forest = TUNABLE_FOREST.with_settings(max_depth=30, balanced=False, seed=seed)
     learners = _learners(kinds, seed, balanced=False) | {"random_forest": deep_forest}
-    sets = _oversampled(cohort, REMAPPED, False, seed)
+    sets = _oversampled(cohort, REMAPPED, False, seed, recall)
     return experiment.compare([(sets, learners)], SPLITS, "test_recall_score").drop("features")
 
 
-def compare_oversampled_svms(experiment: Experiment, cohort: DataFrame, seed: int) -> DataFrame:
+def compare_oversampled_svms(experiment: Experiment, cohort: DataFrame, seed: int, recall: float) -> DataFrame:
     """The SVM on all engineered features of a balanced train set, and on the 15 best by two measures."""
-    sets = _oversampled(cohort, REMAPPED_DERIVED, True, seed)
+    sets = _oversampled(cohort, REMAPPED_DERIVED, True, seed, recall)
     by_anova, by_information = concurrently(
         experiment.spark, [lambda: sets.with_best(15, "anova"), lambda: sets.with_best(15, "mutual_information")]
     )
@@ -147,17 +150,19 @@ def feature_selection_benchmark(
 
 
 def oversampled_benchmark(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 17
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 17, recall: float = 0.9
 ) -> DataFrame:
     """Oversample the defaulters, train five classifiers and rank them by test recall."""
-    return _from_raw_accounts(spark, data_dir, output_dir, compare_oversampled, seed, **_FIFTHS)
+    compare = partial(compare_oversampled, recall=recall)
+    return _from_raw_accounts(spark, data_dir, output_dir, compare, seed, **_FIFTHS)
 
 
 def oversampled_svm_experiments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 17
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 17, recall: float = 0.9
 ) -> DataFrame:
     """Train the SVM on engineered, oversampled, standardised features, with and without selecting the 15 best."""
-    return _from_raw_accounts(spark, data_dir, output_dir, compare_oversampled_svms, seed, **_FIFTHS)
+    compare = partial(compare_oversampled_svms, recall=recall)
+    return _from_raw_accounts(spark, data_dir, output_dir, compare, seed, **_FIFTHS)
 
 
 def train_from_exported_sets(

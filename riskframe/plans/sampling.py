@@ -81,10 +81,16 @@ def random_split(
 
 
 def ordered_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_size: float = 0.15
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_size: float = 0.15,
+    val_size: float | None = None,
+    seed: int = 17,
 ) -> DataFrame:
-    """Make the labelled accounts with the highest ids the test set and all others train."""
-    return _assign_sets(spark, data_dir, output_dir, test_size=test_size, val_size=None, shuffle=False, stratify=False)
+    """Make the labelled accounts with the highest ids the test set. A ``val_size`` is drawn from the others."""
+    sizes = {"test_size": test_size, "val_size": val_size}
+    return _assign_sets(spark, data_dir, output_dir, **sizes, seed=seed, shuffle=False, stratify=False)
 
 
 def _train_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +129,18 @@ def random_undersample(
     return marked.select("id", "split", "target", "kept")
 
 
-def smote_oversample(spark: SparkSession, data_dir: str, neighbors: int = 5, seed: int = 17) -> DataFrame:
-    """The train set balanced with synthetic rows, each between a rare row and one of its exact nearest neighbours."""
-    return smote(REMAPPED.reshape(rows_of(read_cohort(spark, data_dir), "train")), neighbors, seed)
+def smote_oversample(
+    spark: SparkSession, data_dir: str, neighbors: int = 5, seed: int = 17, ratio: float = 1.0
+) -> DataFrame:
+    """The train set balanced with synthetic rows, each between a rare row and one of its exact nearest neighbours.
+
+    The rarer class is brought to ``ratio`` times the size of the other.
+    """
+    return smote_oversample_approx(spark, data_dir, neighbors, seed, 1.0, ratio)
 
 
 def smote_oversample_approx(
-    spark: SparkSession, data_dir: str, neighbors: int = 5, seed: int = 17, recall: float = 0.9
+    spark: SparkSession, data_dir: str, neighbors: int = 5, seed: int = 17, recall: float = 0.9, ratio: float = 1.0
 ) -> DataFrame:
     """The same balancing for very large train sets: only a share ``recall`` of the neighbours must be true ones."""
-    return smote(REMAPPED.reshape(rows_of(read_cohort(spark, data_dir), "train")), neighbors, seed, recall)
+    return smote(REMAPPED.reshape(rows_of(read_cohort(spark, data_dir), "train")), neighbors, seed, recall, ratio)

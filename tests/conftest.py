@@ -8,7 +8,7 @@ from tests.odd_tables import write_odd_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--full-size-models", action="store_true", help="run the modelling jobs without shrinking models")
+    parser.addoption("--full-size-models", action="store_true", help="do not shrink the models of searches and studies")
 
 
 @pytest.fixture(scope="session")
@@ -28,14 +28,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -5,12 +5,14 @@ from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from riskframe.models import blocks, boosting
 from riskframe.models.adaboost import AdaBoost
 from riskframe.models.base import Fit, score_with_all
+from riskframe.models.binning import fit_bin_edges, to_bins
 from riskframe.models.boosted_trees import leaves_reached
 from riskframe.models.boosting import GradientBoosting
 from riskframe.models.ensembles import TreeEnsemble
-from riskframe.models.spark_ml import AnyEstimator, NeuralNetwork, ShallowBoosting
+from riskframe.models.spark_ml import AnyEstimator, DepthwiseBoosting, Logistic, NeuralNetwork, RandomForest
 from riskframe.models.store import ModelStore, TrainedModel
 from riskframe.models.svm import KERNELS, KernelSvm
+from riskframe.operators import numbering
 from tests.helpers import fetch, frame, learnable_rows, roc_area
 
 # A straight line through these rows reaches a ROC area of about 0.73, and the true probabilities about 0.89.
@@ -20,7 +22,7 @@ LEARNERS = {
     "adaboost": (AdaBoost(12), 0.82),
     "histogram boosting": (GradientBoosting(30, max_leaves=6, holdback=0.2, categorical=("code",)), 0.82),
     "svm": (KernelSvm(balanced=True), 0.82),
-    "shallow boosting": (ShallowBoosting(4, max_depth=4), 0.8),
+    "shallow boosting": (DepthwiseBoosting(4, max_depth=4), 0.8),
     "network": (NeuralNetwork((8,), max_passes=30), 0.82),
     "spark ml forest": (AnyEstimator(RandomForestClassifier, {"numTrees": 8}, balanced=True), 0.8),
     "spark ml margin": (AnyEstimator(LinearSVC, {"maxIter": 5}, balanced=True), 0.65),
@@ -95,7 +97,8 @@ def test_a_held_out_fold_is_not_learned_from(spark, learner):
         AdaBoost(),
         GradientBoosting(2, balanced=True),
         KernelSvm(),
-        ShallowBoosting(1),
+        DepthwiseBoosting(1, holdback=0.5),
+        Logistic(),
     ],
     ids=type,
 )
@@ -105,11 +108,59 @@ def test_a_single_row_gives_a_model_that_predicts_its_class(spark, learner):
 
 
 def test_a_much_repeated_row_keeps_its_full_weight(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_STORED_COPIES", 7)
+    monkeypatch.setattr(numbering, "COPIES_PER_RUN", 7)
     rows = frame(spark, x=np.zeros(1_000), target=(np.arange(1_000) < 123).astype(np.int32))
     assert TreeEnsemble().fit(rows).predict(np.zeros((1, 1))) == pytest.approx(0.123)
 
 
+def test_every_copy_of_a_row_draws_for_itself(spark):
+    rows = blocks.training_rows(spark.range(20_000).selectExpr("0D AS x", "0 AS target"), ["x"], [])
+    assert blocks.keyed_by_content(rows).select("key").distinct().count() == 20_000
+
+
+@pytest.mark.parametrize("learner", [TreeEnsemble(), RandomForest(3)], ids=type)
+def test_ten_flagged_rows_among_400_000_are_split_off(spark, learner):
+    rows = spark.range(400_000).selectExpr("int(id % 40000 = 7) AS flag", "int(id % 40000 = 7) AS target")
+    assert fetch(learner.fit(rows).transform(frame(spark, flag=[0, 1])), "flag").score.tolist() == [0, 1]
+
+
+def test_bin_edges_count_every_row_however_rows_are_stored(spark):
+    generator = np.random.default_rng(0)
+    columns = {
+        "year": 2_000.0 + np.minimum(np.arange(30_000), 19),
+        "amount": generator.lognormal(8, 2, 30_000) * (np.arange(30_000) % 3 == 0),
+        "empty": np.full(30_000, np.nan),
+    }
+    edges, again = (fit_bin_edges(frame(spark, **columns).repartition(n), list(columns), 50) for n in (1, 7))
+    assert np.array_equal(edges, again) and np.isinf(edges[2]).all()
+    assert edges[0, :20].tolist() == [*np.arange(2_000.5, 2_019), np.inf]
+    zeros, *sizes = np.bincount(to_bins(columns["amount"][None], edges[1:2])[0])
+    assert zeros == 20_000 and len(sizes) == 49 and max(sizes) < 1.3 * min(sizes)
+
+
+def test_the_network_goes_on_while_the_held_back_loss_falls(train, monkeypatch):
+    losses, networks = iter([0.5, 0.4, 0.39999, 0.39998, 0.39998, 0.1]), []
+    monkeypatch.setattr(NeuralNetwork, "log_loss", lambda _, model, rows: networks.append(model) or next(losses))
+    assert NeuralNetwork((2,), patience=1).fit(train).model is networks[3] and len(networks) == 5
+
+
+@pytest.mark.parametrize(("penalty", "class_weight"), [("l2", "none"), ("l1", "balanced")])
+def test_logistic_regression_reaches_the_optimum_of_its_objective(train, penalty, class_weight):
+    names, columns = ["trend", "bend", "noise", "code"], learnable_rows(2_000)
+    model = Logistic(0.01, penalty, class_weight).fit(train, names).model
+    values = np.nan_to_num([np.asarray(columns[name], float) for name in names], posinf=0, neginf=0)
+    target, coefficients = columns["target"], model.coefficients.toArray()
+    weight = 1_000 / np.bincount(target)[target] if class_weight == "balanced" else 1
+    pull = 0.01 * values @ (weight * (target - 1 / (1 + np.exp(-coefficients @ values - model.intercept))))
+    expected = coefficients if penalty == "l2" else np.where(coefficients, np.sign(coefficients), pull.clip(-1, 1))
+    np.testing.assert_allclose(pull, expected, atol=0.01)
+
+
+def test_an_svm_that_runs_out_of_passes_says_so(train, caplog):
+    KernelSvm(max_passes=2).fit(train)
+    assert "has not converged" in caplog.text
+
+
 def test_boosted_leaves_keep_their_limits_and_take_newton_steps(spark):
     columns = learnable_rows(1_000)
     settings = GradientBoosting(5, learning_rate=0.3, max_leaves=7, min_leaf=40, l2=2.0)
@@ -117,7 +168,7 @@ def test_boosted_leaves_keep_their_limits_and_take_newton_steps(spark):
     values = np.array([np.asarray(columns[name], float) for name in model.features])
     margin = np.full(1_000, model.bias)
     assert len(model.values) == 5
-    for leaf_values, leaf in zip(model.values, leaves_reached(model.masks, blocks.to_bins(values, model.edges))):
+    for leaf_values, leaf in zip(model.values, leaves_reached(model.masks, to_bins(values, model.edges))):
         chance, sizes = 1 / (1 + np.exp(-margin)), np.bincount(leaf)
         assert len(sizes) == 7 and sizes.min() >= 40
         step = np.bincount(leaf, columns["target"] - chance) / (np.bincount(leaf, chance * (1 - chance)) + 2)

@@ -62,3 +62,13 @@ def test_oversampling_is_repeatable_and_needs_two_parents(spark):
     assert first.equals(fetch(smote(rows.repartition(3)), "synthetic", "id"))
     assert first[first.synthetic].x.between(1, 3).tolist() == [True] * 3
     assert smote(rows.where("id > 0")).count() == 8
+
+
+def test_oversampling_stops_at_the_chosen_ratio_and_keeps_its_recall(spark, medium_dir):
+    rows = fetch(sampling.smote_oversample_approx(spark, medium_dir, ratio=0.6))
+    assert rows.target.sum() == int(0.6 * (rows.target == 0).sum())
+    names, made = [name for name in rows if name not in BOOKKEEPING], rows[rows.synthetic]
+    parents = rows[~rows.synthetic & (rows.target == 1)].set_index("id")[names].dropna()
+    base, other = (parents.index.get_indexer(made[column].astype(int)) for column in ("base_id", "neighbor_id"))
+    distances = distances_among(parents.to_numpy(float))
+    assert np.mean(distances[base, other] <= np.sort(distances)[base, 4]) >= 0.9

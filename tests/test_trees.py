@@ -45,12 +45,14 @@ def assert_explained_alike(one, other, accounts):
 def small_blocks(monkeypatch):
     """Make a few thousand rows take the path of a table that is far too large for one task."""
 
-    def shrink():
+    def shrink(max_crown_leaves=0):
         for module in (blocks, ensembles):
             monkeypatch.setattr(module, "BLOCK_ROWS", 250)
         monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
         monkeypatch.setattr(ensembles, "BUNDLE_ROWS", 700)
         monkeypatch.setattr(ensembles, "HISTOGRAM_BYTES", 200_000)
+        monkeypatch.setattr(ensembles, "MAX_CROWN_LEAVES", max_crown_leaves)
+        monkeypatch.setattr(ensembles, "SHUFFLED_ROWS", 3_000)
         monkeypatch.setattr(trees, "ROWS_PER_VISIT", 100)
 
     return shrink
@@ -103,6 +105,14 @@ def test_growing_across_tasks_gives_the_trees_of_growing_in_one(spark, small_blo
         assert_explained_alike(pieced, whole, rows.where("code = 0"))
 
 
+def test_trees_of_limited_depth_need_no_shuffle_of_rows(spark, small_blocks, monkeypatch):
+    rows, learner = frame(spark, **learnable_rows(1_500)), TreeEnsemble(2, max_depth=5, sample_share=1.0)
+    in_one = learner.fit(rows)
+    small_blocks(ensembles.MAX_CROWN_LEAVES)
+    monkeypatch.delattr(blocks.TrainingSet, "regroup")
+    np.testing.assert_equal(learner.fit(rows).trees, in_one.trees)
+
+
 def test_a_forest_left_in_its_table_scores_explains_and_reloads_alike(spark, small_blocks, tmp_path):
     train, learner = frame(spark, **learnable_rows(1_000)), TreeEnsemble(2, max_depth=6, sample_share=1.0)
     accounts = frame(spark, **learnable_rows(150, seed=1))
