@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.metrics import metric
-from riskframe.operators.evaluation import tally_predictions
+from riskframe.operators.evaluation import confusion_counts
+from riskframe.operators.joins import look_up
 from riskframe.sources.batch_tables import BATCH, UpsertTable
 
 _NOTE = ("saved_at", "note_id", "metadata")
@@ -16,19 +17,21 @@ _TYPES = {
     "n_notes": "bigint",
     "val_rows": "bigint",
     "val_f1_score": "double",
+    "result_batches": "array<string>",
 }
 
 
 def _merge(rows: DataFrame) -> DataFrame:
-    """Notes are ordered by when they were saved, results by when they were merged."""
+    """Notes are ordered by when they were saved, results by when they were first merged."""
     return (
         rows.groupBy("model_name")
         .agg(
             F.max(F.struct(*_NOTE)).alias("note"),
             F.max("n_notes").alias("n_notes"),
             F.expr(f"max_by(struct(val_rows, val_f1_score), if(val_rows IS NULL, NULL, {BATCH})) AS results"),
+            F.array_distinct(F.flatten(F.collect_list("result_batches"))).alias("result_batches"),
         )
-        .select("model_name", "note.*", "n_notes", "results.*")
+        .select("model_name", "note.*", "n_notes", "results.*", "result_batches")
     )
 
 
@@ -46,18 +49,29 @@ class ModelRegistry:
     def merge_notes(self, notes: DataFrame) -> None:
         """Take in ``(note_id, model_name, saved_at, metadata)`` rows. A late, older note is counted but not shown."""
         self._note_ids.upsert(notes.select("model_name", "note_id"))
-        counts = self._note_ids.read().groupBy("model_name").agg(F.count("*").alias("n_notes"))
         latest = notes.groupBy("model_name").agg(F.max(F.struct(*_NOTE)).alias("note"))
+        touched = self._note_ids.read(lambda ids: look_up(ids, latest.select("model_name"), ["model_name"], "semi"))
+        counts = touched.groupBy("model_name").agg(F.count("*").alias("n_notes"))
         self._upsert(latest.join(counts, "model_name").select("model_name", "note.*", "n_notes"))
 
-    def merge_results(self, scored: DataFrame) -> None:
-        """Replace the results of every model in ``scored`` by those of its validation rows there."""
-        only_val = scored.withColumn("target", F.expr("if(split = 'val', target, NULL)"))
-        self._upsert(
-            tally_predictions(only_val, ["model_name"]).selectExpr(
-                "model_name", "n_rows AS val_rows", f"if(n_rows > 0, {metric('f1_score')}, NULL) AS val_f1_score"
-            )
+    def merge_results(self, scored: DataFrame, batch_id: str | None = None) -> None:
+        """Replace the results of every model that has usable validation rows in ``scored``.
+
+        A batch that was merged before is ignored, whatever came since. It is known by its ``batch_id``, by default a
+        digest of its validation rows in any order.
+        """
+        val = scored.where("split = 'val'")
+        if batch_id is None:
+            row_hash = F.xxhash64(F.to_json(F.struct(*sorted(val.columns)))).cast("decimal(20)")
+            batch_id = "{}:{}".format(*val.agg(F.count("*"), F.sum(row_hash)).first())
+        results = confusion_counts(val, ["model_name"]).selectExpr(
+            "model_name", "n_rows AS val_rows", f"{metric('f1_score')} AS val_f1_score"
         )
+        if self._models.exists():
+            merged_before = self._models.read().where(F.array_contains("result_batches", batch_id))
+            results = results.join(merged_before, "model_name", "anti")
+        names = scored.select("model_name").distinct()
+        self._upsert(names.join(results.withColumn("result_batches", F.lit([batch_id])), "model_name", "left"))
 
     def read(self) -> DataFrame:
-        return self._models.read().drop("saved_at").fillna({"n_notes": 0, "val_rows": 0})
+        return self._models.read().drop("saved_at", "result_batches").fillna({"n_notes": 0, "val_rows": 0})

@@ -33,13 +33,13 @@ def stream_prepare_features(
 ) -> DataFrame:
     """Give arriving snapshots the 44 engineered features. The first run fits the preparation; later ones reuse it."""
     outputs = Outputs(spark, output_dir)
-    fitted, features = outputs.path("preparation.json"), AppendTable(spark, outputs.path("features"))
+    fitted, features = outputs.path("preparation.json"), sinks.feature_table(spark, outputs.path("features"))
     if not exists(spark, fitted):
         write_json(spark, fitted, ENGINEERED.fit(rows_of(read_cohort(spark, data_dir), "train")).to_document())
     preparation = Preparation.from_document(read_json(spark, fitted))
     feed = read_stream(spark, data_dir, "account_feed", files_per_batch)
     sinks.prepare_snapshots(feed, preparation, features, outputs.path("checkpoints/features")).awaitTermination()
-    return features.read()
+    return features.read().drop(sinks.EVENT_PART)
 
 
 def stream_score_upsert(

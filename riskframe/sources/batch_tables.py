@@ -1,7 +1,11 @@
 """Parquet tables that are written a batch at a time, so that writing a batch again changes nothing.
 
-A batch is a folder ``batch=<number>`` and counts once its marker is there. Nothing is renamed or deleted, so these
-tables are safe on object stores. Each has one writing application.
+A batch is a folder ``batch=<number>`` and counts once its marker is there. Every ``fan_in``-th batch also takes in
+those since the last such one, every ``fan_in ** 2``-th all since the last of these, and so on. A reader therefore
+opens a logarithmic number of folders, and a row is rewritten a logarithmic number of times.
+
+Nothing is renamed or deleted, so these tables are safe on object stores; folders that were taken in are no longer
+read and may be removed. Each table has one writing application.
 """
 
 import threading
@@ -9,75 +13,87 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskframe.sources.storage import folders_holding, write_bytes
+from riskframe.sources.storage import folders_holding, read_json, write_json
 
 BATCH = "batch"
 
-_FINISHED, _WHOLE_TABLE = "_FINISHED", "_WHOLE_TABLE"
+_FINISHED = "_FINISHED"
 
 # Reduces rows of the table and its changes, each with the number of its batch, to the current ones.
 Merge = Callable[[DataFrame], DataFrame]
 
 
-class AppendTable:
-    """The rows of all finished batches."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def batches(self, marker: str = _FINISHED) -> list[int]:
-        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in folders_holding(self.spark, self.path, marker))
-
-    def append(self, rows: DataFrame, batch: int, markers: Sequence[str] = ()) -> None:
-        if batch in self.batches():
-            return
-        rows.write.parquet(f"{self.path}/{BATCH}={batch}", mode="overwrite")
-        for marker in (*markers, _FINISHED):
-            write_bytes(self.spark, f"{self.path}/{BATCH}={batch}/{marker}", b"")
-
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of some batches, with the column :data:`BATCH`."""
-        if not batches:
-            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        return self.spark.read.load([f"{self.path}/{BATCH}={n}" for n in batches], "parquet", basePath=self.path)
-
-    def read(self) -> DataFrame:
-        return self.read_batches(self.batches()).drop(BATCH)
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class UpsertTable:
     """A table in which later rows update earlier ones, by the rule ``merge``.
 
-    An upsert writes only its own rows and readers merge them, so its cost follows the batch and not the table. After
-    ``max_changes`` such batches the whole table is written once; earlier folders are no longer read and may be removed.
+    An upsert writes its own rows and readers merge them, so its cost follows the batch and not the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge, max_changes: int = 16):
-        self._log, self._merge, self._max_changes = AppendTable(spark, path), merge, max_changes
-        self._writing = threading.Lock()
-
-    def _current_batches(self) -> list[int]:
-        finished = self._log.batches()
-        since = max(set(self._log.batches(_WHOLE_TABLE)) & set(finished), default=0)
-        return [batch for batch in finished if batch >= since]
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Merge, fan_in: int = 16, partition_by: Sequence[str] = ()
+    ):
+        self.spark, self.path, self.partition_by = spark, path.rstrip("/"), list(partition_by)
+        self._merge, self._fan_in, self._writing = merge, fan_in, threading.Lock()
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/{BATCH}={batch}"
+
+    def _current_batches(self) -> dict[int, dict]:
+        """The marker of each batch that no later one has taken in, the latest first."""
+        finished = (int(name.removeprefix(f"{BATCH}=")) for name in folders_holding(self.spark, self.path, _FINISHED))
+        markers, since = {}, None
+        for batch in sorted(finished, reverse=True):
+            if since is None or batch < since:
+                markers[batch] = read_json(self.spark, f"{self._folder(batch)}/{_FINISHED}")
+                since = markers[batch]["since"]
+        return markers
+
+    def _read(self, markers: dict[int, dict]) -> DataFrame:
+        if not markers:
+            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
+        schema = StructType.fromJson(markers[max(markers)]["schema"]).add(BATCH, "long")
+        return self.spark.read.load(list(map(self._folder, markers)), "parquet", schema, basePath=self.path)
 
     def exists(self) -> bool:
-        return bool(self._log.batches())
+        return bool(folders_holding(self.spark, self.path, _FINISHED))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Merge ``rows`` into the table as the given batch, by default the next."""
+        """Merge ``rows`` into the table as the given batch, by default the next. An earlier batch is ignored."""
         with self._writing:
             current = self._current_batches()
-            batch = max(current, default=-1) + 1 if batch is None else batch
-            if len(current) <= self._max_changes:
-                self._log.append(rows, batch)
-            else:
-                everything = self._log.read_batches(current).unionByName(rows.withColumn(BATCH, F.lit(batch)))
-                self._log.append(self._merge(everything).drop(BATCH), batch, [_WHOLE_TABLE])
-
-    def read(self) -> DataFrame:
-        return self._merge(self._log.read_batches(self._current_batches())).drop(BATCH)
+            following = max(current, default=-1) + 1
+            if (batch := following if batch is None else batch) < following:
+                return
+            span = 1
+            while (batch + 1) % (span * self._fan_in) == 0:
+                span *= self._fan_in
+            taken_in = {number: marker for number, marker in current.items() if number > batch - span}
+            if taken_in:
+                rows = self._merge(rows.withColumn(BATCH, F.lit(batch)).unionByName(self._read(taken_in))).drop(BATCH)
+            rows.write.parquet(self._folder(batch), mode="overwrite", partitionBy=self.partition_by)
+            since = min((marker["since"] for marker in taken_in.values()), default=batch)
+            marker = {"since": since, "schema": rows.schema.jsonValue()}
+            write_json(self.spark, f"{self._folder(batch)}/{_FINISHED}", marker)
+
+    def read(self, restrict: Callable[[DataFrame], DataFrame] = _as_they_are) -> DataFrame:
+        """The current rows. ``restrict`` may drop whole keys before they are merged."""
+        return self._merge(restrict(self._read(self._current_batches()))).drop(BATCH)
+
+
+class AppendTable(UpsertTable):
+    """The rows of all finished batches."""
+
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 16, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path, _as_they_are, fan_in, partition_by)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        self.upsert(rows, batch)
 
 
 def latest_by(*keys: str, newest: Sequence[Column] = ()) -> Merge:

@@ -23,6 +23,8 @@ from riskframe.sources import extracts
 from riskframe.sources.batch_tables import AppendTable, UpsertTable, latest_by
 from riskframe.sources.storage import cached
 
+EVENT_PART, EVENTS_PER_PART = "event_part", 1 << 26
+
 
 def _start(
     stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
@@ -49,21 +51,34 @@ def ingest_lines(
     return _start(lines, write, checkpoint, interval)
 
 
+def feature_table(spark: SparkSession, path: str) -> AppendTable:
+    """Prepared snapshots, in a folder per range of event ids."""
+    return AppendTable(spark, path, partition_by=[EVENT_PART])
+
+
+def _with_part(events: DataFrame) -> DataFrame:
+    return events.withColumn(EVENT_PART, F.expr(f"event_id div {EVENTS_PER_PART}"))
+
+
+def known_near(features: AppendTable, events: DataFrame) -> DataFrame:
+    """The event ids in those folders of a :func:`feature_table` that ``events`` belong to. No other is read."""
+    parts = [part for (part,) in _with_part(events).select(EVENT_PART).distinct().collect()]
+    return features.read().where(F.col(EVENT_PART).isin(parts)).select("event_id")
+
+
 def prepare_snapshots(
     feed: DataFrame, preparation: Preparation, features: AppendTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the prepared features of each event to ``features``, once however often it is delivered.
+    """Append the prepared features of each event to a :func:`feature_table`, once however often it is delivered.
 
-    The table itself tells which events are known. Event ids rise with arrival, so Parquet's statistics let the check
-    skip all files but those that overlap the batch.
+    The table itself tells which events are known. Event ids rise with arrival, so a batch touches few of its folders.
     """
 
     def write(arrived: DataFrame, batch: int) -> None:
         new = arrived.drop("event_at", "arrived_at").dropDuplicates(["event_id"])
-        if features.batches():
-            in_range = F.col("event_id").between(*arrived.selectExpr("min(event_id)", "max(event_id)").first())
-            new = new.join(features.read().select("event_id").where(in_range), "event_id", "anti")
-        features.append(preparation.transform(new), batch)
+        if features.exists():
+            new = new.join(known_near(features, arrived), "event_id", "anti")
+        features.append(_with_part(preparation.transform(new)), batch)
 
     return _start(feed, write, checkpoint, interval)
 

@@ -11,6 +11,7 @@ from riskframe.cli import JOBS
 from riskframe.models.registry import ModelRegistry
 from riskframe.sources.batch_tables import AppendTable, UpsertTable, latest_by
 from riskframe.sources.tables import read_table
+from riskframe.streaming import sinks
 from tests.helpers import assert_same_rows, frame, stated_result
 
 STREAMED = {
@@ -55,7 +56,7 @@ def test_a_half_written_batch_is_not_read_and_is_written_again(spark, tmp_path):
 
 
 def test_upserts_are_folded_into_the_table_once_they_are_many(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), latest_by("key"), max_changes=2)
+    table = UpsertTable(spark, str(tmp_path), latest_by("key"), fan_in=2)
     for batch in range(5):
         table.upsert(frame(spark, key=["shared", f"own {batch}"], n=[batch, batch]))
     assert dict(table.read().collect()) == {"shared": 4, **{f"own {batch}": batch for batch in range(5)}}
@@ -70,3 +71,23 @@ def test_the_registry_does_not_depend_on_order_or_repetition(spark, odd_dir, tmp
         registry.merge_notes(notes.where(arriving))
     registry.merge_results(scores)
     assert_same_rows(registry.read().toArrow(), stated_result("model_registry_upsert", odd_dir))
+
+
+def test_results_merged_again_do_not_replace_later_ones(spark, tmp_path):
+    def batch(score, split="val"):
+        return frame(spark, model_name=["m"], id=[1], split=[split], target=[1], score=[score])
+
+    registry, f1_scores = ModelRegistry(spark, str(tmp_path)), []
+    for arriving in (batch(0.1), batch(0.9), batch(0.1), batch(0.2, "test"), batch(0.2)):
+        registry.merge_results(arriving)
+        f1_scores.append(registry.read().first().val_f1_score)
+    assert f1_scores == [0, 1, 1, 1, 0]
+
+
+def test_an_old_event_delivered_again_reads_only_its_own_part(spark, tmp_path):
+    features, ids = sinks.feature_table(spark, str(tmp_path)), [part * sinks.EVENTS_PER_PART for part in range(3)]
+    features.append(frame(spark, event_id=ids, **{sinks.EVENT_PART: range(3)}), 0)
+    # The part in between is corrupted on purpose, so that reading it would fail.
+    for file in tmp_path.glob(f"*/{sinks.EVENT_PART}=1/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert sorted(sinks.known_near(features, frame(spark, event_id=ids[::2])).collect()) == list(zip(ids[::2]))
