@@ -10,7 +10,7 @@ from riskframe.schema import FEATURES
 from riskframe.session import concurrently, spread
 from riskframe.sources import extracts
 from riskframe.sources.csv_sets import CsvSets
-from riskframe.sources.storage import Outputs, is_folder, materialize
+from riskframe.sources.storage import Outputs, materialize
 from riskframe.sources.tables import read_cohort, read_table
 
 __all__ = [
@@ -28,24 +28,26 @@ __all__ = [
 ]
 
 
-def checked_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_extracts(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """Every line of the extracts with its status, parsed once for all the outputs of a job.
 
-    The extracts are the CSV files in ``<data_dir>/extracts`` if there is such a folder, else ``account_csv_lines``.
+    The extracts are the table ``account_csv_lines``, unless ``csv_path`` names CSV files or a folder of them.
     """
-    if is_folder(spark, files := f"{data_dir}/extracts"):
-        lines = extracts.read_extract_files(spark, files)
+    if csv_path:
+        lines = extracts.read_extract_files(spark, csv_path)
     else:
         lines = spread(read_table(spark, data_dir, "account_csv_lines"))
     return materialize(extracts.without_accepted_text(extracts.check_lines(lines)))
 
 
-def ingest_account_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_account_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Load the CSV extracts into the typed table ``accounts`` and put bad lines in ``quarantine``.
 
     A rerun replaces both. Repeated lines and ids stay; the typed table is returned.
     """
-    outputs, checked = Outputs(spark, output_dir), checked_extracts(spark, data_dir)
+    outputs, checked = Outputs(spark, output_dir), checked_extracts(spark, data_dir, csv_path)
     accounts, _ = concurrently(
         spark,
         [
@@ -56,19 +58,24 @@ def ingest_account_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     return accounts
 
 
-def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_validation_report(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """Count each extract's ignored, malformed, accepted, incomplete and repeated lines before it is used."""
-    return extracts.validation_report(checked_extracts(spark, data_dir))
+    return extracts.validation_report(checked_extracts(spark, data_dir, csv_path))
 
 
 def export_train_test_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_size: float = 0.2, seed: int = 17
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_size: float = 0.2,
+    seed: int = 17,
+    csv_path: str | None = None,
 ) -> DataFrame:
     """Turn the CSV extracts into the files ``train_data`` and ``test_data``, split by class, and return their rows.
 
     Rejected and unlabelled lines are set aside. The columns are profiled and repeated rows counted, but not removed.
     """
-    outputs, checked = Outputs(spark, output_dir), checked_extracts(spark, data_dir)
+    outputs, checked = Outputs(spark, output_dir), checked_extracts(spark, data_dir, csv_path)
     accepted = extracts.accepted_lines(checked)
     usable = features.labelled(accepted).drop("file_name")
     values = usable.drop("line_id")

@@ -70,7 +70,7 @@ def test_files_read_in_slices_keep_their_line_numbers(spark, tmp_path):
         lines = ["header", *(f"{n}" + ",1" * 24 for n in range(2, n_lines)), "broken"]
         (tmp_path / "extracts" / name).write_text("\r\n".join(lines))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        accounts = loading.ingest_account_csv(spark, str(tmp_path), str(tmp_path / "out"))
+        accounts = loading.ingest_account_csv(spark, "nowhere", str(tmp_path / "out"), str(tmp_path / "extracts"))
     assert accounts.count() == 299
     assert sorted(read(tmp_path / "out/quarantine").line_no) == [3, 300]
 
