@@ -40,11 +40,13 @@ def running_totals(
     ``<amount>`` is over the rows at that value, ``<amount>_so_far`` over those at or above it, and ``<amount>_total``
     over the group. Group keys are not null.
     """
-    banded, sums = _with_band(rows, column, edges), [F.sum(name).alias(name) for name in amounts]
+    sums = [F.sum(name).alias(name) for name in amounts]
+    # Both branches below start from this one shuffle, so the rows are scanned once.
+    per_value = _with_band(rows, column, edges).groupBy(*by, "_band", column).agg(*sums)
     group = Window.partitionBy(*by)
     down_the_bands = group.orderBy(F.desc("_band"))
     bands = (
-        banded.groupBy(*by, "_band")
+        per_value.groupBy(*by, "_band")
         .agg(*sums)
         .select(
             *by,
@@ -57,9 +59,7 @@ def running_totals(
     band = Window.partitionBy(F.xxhash64(*by, "_band"), *by, "_band")
     down_the_band = band.orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        banded.groupBy(*by, "_band", column)
-        .agg(*sums)
-        .withColumns({f"_{name}_within": F.sum(name).over(down_the_band) for name in amounts})
+        per_value.withColumns({f"_{name}_within": F.sum(name).over(down_the_band) for name in amounts})
         .join(bands, [*by, "_band"])
         .selectExpr(
             *by,

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same plans many times, and the default cache forgets their compiled code in between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression costs more than planning these wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,18 +28,10 @@ SETTINGS = {
 WIDE_TABLE_SETTINGS = {"spark.sql.codegen.maxFields": "20", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
-def tune_for_wide_tables(spark: SparkSession) -> SparkSession:
-    """Apply those :data:`WIDE_TABLE_SETTINGS` that the session has not set itself. No result depends on them."""
-    for name, value in WIDE_TABLE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
-
-
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the library's settings. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("riskframe").config(map={**SETTINGS, **(settings or {})})
-    return tune_for_wide_tables((builder.master(master) if master else builder).getOrCreate())
+    """A session with the library's settings. No result depends on them. Leave ``master`` out under ``spark-submit``."""
+    builder = SparkSession.builder.appName("riskframe").config(map=SETTINGS | WIDE_TABLE_SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def task_slots(spark: SparkSession) -> int:

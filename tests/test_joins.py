@@ -41,3 +41,8 @@ def test_lookups_with_and_without_broadcast(left, right, how):
     assert rows_in(joins.balanced_join(left, entries, ["id"], how, rows_per_lane=5)) == plain
     assert rows_in(joins.look_up(left, entries, ["id"], how)) == plain
     assert rows_in(joins.look_up(left, entries, ["id"], how, max_bytes=0)) == plain
+
+
+def test_every_heavy_key_gets_lanes(spark):
+    lanes = joins.lanes_per_key(spark.range(300 * 20).selectExpr("id % 300 AS id"), ["id"], rows_per_lane=5)
+    assert rows_in(lanes.drop("_key")) == {(4,): 300}

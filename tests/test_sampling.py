@@ -59,6 +59,28 @@ def test_split_jobs_cover_each_labelled_account_once_and_report_sizes(spark, odd
     assert json.loads((tmp_path / "reports/split_sizes.json").read_text()) == Counter(rows.split)
 
 
+def test_the_holdout_is_a_fifth_with_the_same_default_rate(spark, odd_dir):
+    rows = fetch(sampling.holdout_split(spark, odd_dir))
+    n_test = math.ceil(len(rows) / 5)
+    assert Counter(rows.split) == {"train": len(rows) - n_test, "test": n_test}
+    assert abs(rows.target[rows.split == "test"].sum() - n_test * rows.target.mean()) < 1
+
+
+def test_an_ordered_test_set_can_have_a_drawn_validation_set(spark, odd_dir):
+    split = fetch(sampling.ordered_split(spark, odd_dir, val_size=0.2), "id").split
+    n_test = math.ceil(15 * len(split) / 100)
+    assert set(split[-n_test:]) == {"test"} and Counter(split[:-n_test])["val"] == round(len(split) / 5)
+
+
+def test_the_fold_job_divides_the_train_set_evenly(spark, odd_dir):
+    rows = fetch(sampling.stratified_kfold(spark, odd_dir), "id")
+    assert rows.id.tolist() == sorted(read(f"{odd_dir}/split_accounts.parquet").query("split == 'train'").id)
+    for n_folds in (3, 5):
+        sizes = rows.groupby([f"fold_of_{n_folds}", "target"]).size().unstack()
+        assert sizes.index.tolist() == list(range(n_folds))
+        assert np.ptp(sizes.to_numpy(), axis=0).max() <= 1 and np.ptp(sizes.sum(axis=1)) <= 1
+
+
 @pytest.mark.parametrize("n_rows", [3, 1_003])
 def test_folds_differ_by_at_most_one_row_also_per_class(spark, n_rows):
     rows = fetch(splitting.with_folds(labels(spark, n_rows), {"of_3": 3, "of_5": 5}))
@@ -82,6 +104,12 @@ def test_a_sample_gives_each_stored_copy_the_same_chance(spark):
     assert sorted(fetch(profiling.row_sample(frame(spark, id=[1, 1, 2]))).id) == [1, 1, 2]
 
 
+def test_a_sample_of_a_large_table_weighs_its_much_repeated_rows(spark):
+    rows = spark.range(9_000_000).selectExpr("if(id % 3 = 0, -(id % 300), id) AS id")
+    drawn = [row.id for seed in range(6) for row in profiling.row_sample(rows, 10, seed).collect()]
+    assert len(drawn) == 60 and 9 < sum(own <= 0 for own in drawn) < 32
+
+
 def test_a_sample_is_repeatable(spark, odd_dir):
     first, again, other = (set(fetch(loading.row_sample(spark, odd_dir, seed=seed)).id) for seed in (17, 17, 18))
     assert first == again != other

@@ -6,7 +6,7 @@ import pytest
 
 from riskframe.operators import selection
 from riskframe.operators.mutual_information import digamma, neighbor_information
-from riskframe.plans.selection import select_k_best_mutual_information
+from riskframe.plans.selection import mutual_information, select_k_best_mutual_information
 from tests.helpers import fetch, frame, read, setting
 
 EULER = 0.5772156649015329
@@ -71,3 +71,12 @@ def test_the_selection_is_written_for_all_sets(spark, odd_dir, tmp_path):
     written = read(tmp_path / "selected")
     assert list(written) == ["id", *ranking[:20].sort_values("position").feature, "target", "split"]
     assert len(written) == len(read(f"{odd_dir}/split_accounts.parquet"))
+
+
+def test_the_information_job_agrees_with_comparing_all_pairs(spark, small_dir):
+    found, generator = fetch(mutual_information(spark, small_dir)).set_index("feature"), np.random.default_rng(0)
+    train = read(f"{small_dir}/split_accounts.parquet").query("split == 'train'")
+    for name in ("pay_1", "limit_bal", "age"):
+        values, target = train[[name, "target"]].dropna().to_numpy().T
+        expected = np.mean([information_by_all_pairs(values, target.astype(int), generator) for _ in range(100)])
+        assert found.n_values[name] == len(values) and found.mi[name] == pytest.approx(max(expected, 0), abs=0.01)

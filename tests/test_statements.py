@@ -4,6 +4,7 @@ import pytest
 
 from riskframe.cli import JOBS
 from riskframe.plans.statements import jobs_with_sql
+from riskframe.session import WIDE_TABLE_SETTINGS
 from tests.helpers import assert_same_rows, stated_result
 
 SCORING_JOBS = {"predict_scores", "evaluate_stored_models"}
@@ -25,3 +26,12 @@ def test_scans_read_only_the_needed_rows_and_columns(spark, small_dir, capsys):
     plan = capsys.readouterr().out
     assert "EqualTo(split,train)" in plan
     assert "ReadSchema: struct<id:bigint,split:string,target:int>" in plan
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, small_dir):
+    session = spark.newSession()
+    for name in WIDE_TABLE_SETTINGS:
+        session.conf.unset(name)
+    before = session.conf.getAll
+    JOBS["engineered_features"](session, small_dir).count()
+    assert session.conf.getAll == before
