@@ -4,12 +4,15 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from riskframe.plans import (
     benchmarks,
     classifiers,
+    custom,
+    deployment,
     evaluation,
     explanation,
     loading,
@@ -26,10 +29,16 @@ from riskframe.session import build_session
 # In the order of the work.
 _MODULES = (
     *(loading, preparation, sampling, selection),
-    *(classifiers, benchmarks, tuning, evaluation, explanation, study),
-    *(serving, streams),
+    *(classifiers, benchmarks, tuning, custom, evaluation, explanation, study),
+    *(deployment, serving, streams),
 )
-JOBS = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
+
+
+def _jobs_of(modules: Sequence[ModuleType]) -> dict[str, Callable]:
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
+
+
+JOBS = _jobs_of(_MODULES)
 
 
 def _option(text: str) -> tuple[str, Any]:
@@ -42,9 +51,9 @@ def _option(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("riskframe", description="Run a job, or without arguments list all jobs.")
-    parser.add_argument("job", nargs="?", choices=JOBS, metavar="JOB", help="given alone, it is described")
+    parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB", help="given alone, it is described")
     parser.add_argument("data_dir", nargs="?", metavar="DATA_DIR", help="the folder of the input tables")
     parser.add_argument("options", nargs="*", type=_option, metavar="name=value", help="a parameter, as JSON or text")
     parser.add_argument("--result", metavar="PATH", help="write the result to this new Parquet table, not the screen")
@@ -52,19 +61,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_jobs() -> None:
-    for module in _MODULES:
+def _list_jobs(modules: Sequence[ModuleType]) -> None:
+    for module in modules:
         print(f"\n{module.__doc__.splitlines()[0]}")
         for name in module.__all__:
-            print(f"  {name:34}{JOBS[name].__doc__.splitlines()[0]}")
+            print(f"  {name:34}{getattr(module, name).__doc__.splitlines()[0]}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run the command line over the jobs that ``modules`` list in their ``__all__``."""
+    parser = _parser(list(jobs := _jobs_of(modules)))
     arguments = parser.parse_intermixed_args(argv)
     if arguments.job is None:
-        return _list_jobs()
-    job, options = JOBS[arguments.job], dict(arguments.options)
+        return _list_jobs(modules)
+    job, options = jobs[arguments.job], dict(arguments.options)
     signature = inspect.signature(job)
     if arguments.data_dir is None:
         return print(inspect.getdoc(job), *list(signature.parameters.values())[2:], sep="\n  ")

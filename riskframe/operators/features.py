@@ -96,7 +96,7 @@ def keep_features(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*map(quoted, keys + names), *({"target"} & set(rows.columns)))
 
 
-def features_and_label(rows: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """The table as two views that share ``key``: everything but the last column, and the last column."""
+def features_and_label(rows: DataFrame, keys: Iterable[str] = ("id",)) -> tuple[DataFrame, DataFrame]:
+    """The table as two views that share ``keys``: everything but the last column, and the last column."""
     label = rows.columns[-1]
-    return rows.drop(label), rows.selectExpr(quoted(key), quoted(label))
+    return rows.drop(label), rows.selectExpr(*map(quoted, keys), quoted(label))

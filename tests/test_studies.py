@@ -1,16 +1,17 @@
-"""The modelling jobs from end to end. Their models get few trees and passes, unless ``--full-size-models`` is given."""
+"""Jobs of many models from end to end. These get few trees and passes, unless ``--full-size-models`` is given."""
 
 import json
 import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from riskframe.cli import JOBS
 from riskframe.models.adaboost import AdaBoost
 from riskframe.models.boosting import GradientBoosting
 from riskframe.models.ensembles import TreeEnsemble
-from riskframe.models.spark_ml import NeuralNetwork, ShallowBoosting
+from riskframe.models.spark_ml import AnyEstimator, DepthwiseBoosting, Logistic, NeuralNetwork, RandomForest
 from riskframe.models.store import ModelStore
 from riskframe.models.svm import KernelSvm
 from riskframe.plans import benchmarks, study
@@ -21,7 +22,9 @@ AT_MOST = {
     AdaBoost: ("n_stumps", 4),
     GradientBoosting: ("max_rounds", 3),
     TreeEnsemble: ("n_trees", 10),
-    ShallowBoosting: ("max_rounds", 3),
+    RandomForest: ("n_trees", 10),
+    DepthwiseBoosting: ("max_rounds", 3),
+    Logistic: ("max_passes", 4),
     NeuralNetwork: ("max_passes", 10),
     KernelSvm: ("max_passes", 3),
 }
@@ -58,33 +61,6 @@ def assert_ranked_by(results, split, score):
     assert results.model_rank.tolist() == results.model.map(ranked.rank(method="min", ascending=False)).tolist()
 
 
-@pytest.mark.parametrize(
-    ("job", "floor", "centre"),
-    [
-        ("decision_tree", 0.55, "rate"),
-        ("bagging", 0.65, "rate"),
-        ("random_forest", 0.7, "half"),
-        ("extra_trees", 0.65, "rate"),
-        ("adaboost", 0.68, None),
-        ("gradient_boosting", 0.7, "rate"),
-        ("hist_gradient_boosting", 0.68, "half"),
-        ("leafwise_gradient_boosting", 0.68, "half"),
-        ("mlp", 0.65, "rate"),
-        ("svm_kernel", 0.65, None),
-        ("selected_training", 0.68, None),
-    ],
-)
-def test_classifier_scores_every_account(spark, medium_dir, cohort, job, floor, centre):
-    scored = fetch(JOBS[job](spark, medium_dir), "id")
-    assert scored[["id", "split", "target"]].equals(cohort[["id", "split", "target"]])
-    train, unseen = scored[scored.split == "train"], scored[scored.split != "train"]
-    assert np.isfinite(scored.score).all() and roc_area(unseen.target, unseen.score) > floor
-    assert centre != "rate" or abs(train.score.mean() - train.target.mean()) < 0.05
-    assert centre != "half" or abs(train.groupby("target").score.mean().mean() - 0.5) < 0.05
-    features = [cohort[name] for name in cohort.columns[2:-1]]
-    assert scored.score.groupby(features, dropna=False).nunique().max() == 1
-
-
 def test_stored_models_score_as_they_did_when_trained(spark, medium_dir, cohort, tmp_path):
     scored = fetch(JOBS["model_store"](spark, medium_dir, str(tmp_path)))
     assert len(scored) == 2 * (cohort.split != "train").sum() and scored.score_before.equals(scored.score_after)
@@ -163,6 +139,56 @@ def test_search_refits_and_stores_its_winner(spark, medium_dir, tmp_path, job, n
     assert json.loads(log.params[log.candidate == winner].iloc[0]).items() <= settings.items()
 
 
+def test_a_search_over_the_callers_space_halves_its_candidates(spark, medium_dir, cohort, tmp_path):
+    table = fetch(JOBS["custom_search"](spark, medium_dir, str(tmp_path)), "candidate")
+    ninth, settings = (cohort.split == "train").sum() // 9, table[["c", "penalty", "class_weight"]]
+    assert table.n_resources.tolist() == [ninth] * 18 + [3 * ninth] * 6 + [9 * ninth] * 2
+    best_third = table[:18].sort_values("mean_score", ascending=False, kind="stable").index[:6]
+    assert not settings[:18].duplicated().any() and np.array_equal(settings[18:24], settings.loc[best_third])
+    winner = table.mean_score[24:].idxmax()
+    assert table.val_score.dropna().index.tolist() == [winner] and table.val_score[winner] > 0.6
+    stored = ModelStore(spark, str(tmp_path / "models")).load("logistic_searched")
+    assert settings.loc[winner].to_dict().items() <= stored.settings.items()
+
+
+def test_a_search_without_refit_only_reports_its_winner(spark, small_dir, tmp_path):
+    options = {"space": {"maxDepth": (1, 2)}, "scoring": "recall_score", "n_folds": 2, "seed": 3, "refit": False}
+    learner = AnyEstimator(DecisionTreeClassifier)
+    table = fetch(JOBS["custom_search"](spark, small_dir, str(tmp_path), learner, **options))
+    report = json.loads((tmp_path / "reports/logistic_searched_best.json").read_text())
+    assert report["params"] == {"maxDepth": table.maxDepth[table.mean_score.idxmax()]}
+    assert table.val_score.isna().all() and not (tmp_path / "models").exists()
+
+
+def test_models_are_evaluated_by_name_on_the_chosen_sets(spark, medium_dir, cohort, tmp_path):
+    results = fetch(JOBS["evaluate_by_name"](spark, medium_dir, str(tmp_path)), "model", "split")
+    assert results.groupby(["model", "n_features"]).split.agg(" ".join).to_dict() == {
+        ("gradient_boosting", 24): "test train",
+        ("selected_training", 15): "train val",
+        ("svm_kernel", 26): "test train val",
+    }
+    assert results.n_defaults.tolist() == cohort.groupby("split").target.sum()[results.split].tolist()
+    assert results.balanced_accuracy_score.min() > 0.55
+    assert_scores_follow_from_counts(results)
+
+    switches = {"use_val": False, "use_test": True, "store_results": False, "write_reports": False}
+    alone = JOBS["evaluate_models"](spark, medium_dir, str(tmp_path), ["gradient_boosting"], **switches)
+    assert fetch(alone, "split").equals(results[:2]) and len(read(tmp_path / "results")) == len(results)
+    with pytest.raises(KeyError, match="No model named 'other'"):
+        JOBS["evaluate_models"](spark, medium_dir, str(tmp_path), ["other"])
+
+
+def test_extracts_are_scored_from_the_stored_model_alone(spark, medium_dir, tmp_path):
+    scored = fetch(JOBS["score_extracts_with_final_model"](spark, medium_dir, str(tmp_path)), "line_id")
+    assert scored.line_id.tolist() == sorted(stated_result("ingest_account_csv", medium_dir)["line_id"].to_pylist())
+    labelled = scored.dropna()
+    assert scored.score.between(0, 1).all() and roc_area(labelled.target, labelled.score) > 0.68
+
+    (tmp_path / "account_csv_lines.parquet").symlink_to(f"{medium_dir}/account_csv_lines.parquet")
+    again = JOBS["score_extracts"](spark, str(tmp_path), str(tmp_path), output_dir=str(tmp_path))
+    assert fetch(again, "line_id").equals(scored) and read(tmp_path / "quarantine").reason.notna().all()
+
+
 def test_final_models_learn_from_train_and_val(spark, medium_dir, cohort, tmp_path):
     results = fetch(JOBS["final_refit"](spark, medium_dir, str(tmp_path)), "split", "model")
     fitted = cohort[cohort.split != "test"]
@@ -196,7 +222,10 @@ def test_the_study_resumes_after_its_last_finished_stage(spark, small_dir, tmp_p
     results = fetch(study.full_model_study(spark, "nowhere", str(tmp_path)))
     assert len(finished) == 8 and all(record.stat().st_mtime_ns == time for record, time in finished.items())
     assert results.model.nunique() == 24 and set(results.model[results.is_final]) == {study.FINAL_MODEL}
-    assert set(read(tmp_path / "accounts").id) == set(stated_result("ingest_account_csv", small_dir)["id"].to_pylist())
+    accounts, superseded = (read(tmp_path / name).id for name in ("accounts", "superseded"))
+    assert accounts.is_unique and set(superseded) <= set(accounts)
+    assert sorted([*accounts, *superseded]) == sorted(stated_result("ingest_account_csv", small_dir)["id"].to_pylist())
+    assert json.loads((tmp_path / "reports/ingest.json").read_text()) == {"n_superseded_lines": len(superseded)}
     assert_adds_up(read(tmp_path / f"{study.FINAL_MODEL}_contributions"), "id")
     with pytest.raises(ValueError, match="holds a study with seed 1"):
         study.full_model_study(spark, small_dir, str(tmp_path), seed=2)
