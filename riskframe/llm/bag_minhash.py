@@ -77,7 +77,9 @@ def _emit(levels: _Processes, horizons: np.ndarray, signatures: np.ndarray) -> N
         bag, seed, time, emitted = bag[going], seed[going], time[going], (emitted + n_points)[going]
 
 
-def bag_signatures(bags: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_bags: int, n_slots: int) -> np.ndarray:
+def bag_signatures(
+    bags: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_bags: int, n_slots: int
+) -> np.ndarray:
     """One row of ``n_slots`` per bag, from the positive whole ``weights`` of each bag's distinct 64-bit ``elements``.
 
     Points are drawn up to a horizon by which nearly every bag has filled all its slots. The few that have not go on
@@ -90,7 +92,8 @@ def bag_signatures(bags: np.ndarray, elements: np.ndarray, weights: np.ndarray,
     while len(roots.bag):
         processes = roots
         while len(processes.bag):
-            processes = processes.where((processes.time <= horizons[processes.bag]) & (processes.low < processes.weight))
+            is_early = processes.time <= horizons[processes.bag]
+            processes = processes.where(is_early & (processes.low < processes.weight))
             is_level = processes.high - processes.low == 1
             _emit(processes.where(is_level), horizons, signatures)
             processes = _split(processes.where(~is_level))

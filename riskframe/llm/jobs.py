@@ -5,6 +5,8 @@ Each job is a function of ``(spark, data_dir)`` that covers a whole table. They
 (``vec_id``, ``embedding``), and ``chosen_turns`` with ``rejected_turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,8 @@ __all__ = [
 
 MIX_WEIGHTS, MIX_BUDGET_SHARE, MIX_MAX_EPOCHS = (3, 1, 2), 1.5, 2
 
+NEAREST_VECTORS_SQL = resources.files(__package__).joinpath("sql/nearest_vectors.sql").read_text(encoding="utf-8")
+
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *columns))
@@ -64,7 +68,7 @@ def line_quality(spark: SparkSession, data_dir: str, min_content_share: float =
 
 
 def graded_quality(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
-    """Grade every document from junk over toxic to clean, and keep those that are probably clean."""
+    """Grade every document from toxic over junk to clean, and keep those that are probably clean."""
     ratings = grades_from_flags(read_table(spark, data_dir, "labels"))
     model = OrdinalQualityModel.fit(read_table(spark, data_dir, "documents"), ratings)
     return model.score(_documents(spark, data_dir), min_probability=min_probability).drop("text")
@@ -76,7 +80,9 @@ def language_labels(spark: SparkSession, data_dir: str, held_out_fold: int = 2,
     return LanguageIdentifier.fit(docs.where("NOT held_out")).predict(docs).drop("text", "lang")
 
 
-def ngram_scores(spark: SparkSession, data_dir: str, order: int = 3, held_out_fold: int = 2, n_folds: int = 7) -> DataFrame:
+def ngram_scores(
+    spark: SparkSession, data_dir: str, order: int = 3, held_out_fold: int = 2, n_folds: int = 7
+) -> DataFrame:
     """Score every document with an n-gram model of all documents outside one fold."""
     return score_with_ngrams(read_table(spark, data_dir, "documents"), _in_fold(held_out_fold, n_folds), order)
 
@@ -121,7 +127,11 @@ def source_mix(
 
 
 def length_batches(
-    spark: SparkSession, data_dir: str, vocabulary: str | None = None, max_length: int = 4096, token_budget: int = 65_536
+    spark: SparkSession,
+    data_dir: str,
+    vocabulary: str | None = None,
+    max_length: int = 4096,
+    token_budget: int = 65_536,
 ) -> DataFrame:
     """Place all tokens of all documents in batches of similar length, with the least padding."""
     return plan_batches(_documents(spark, data_dir), Tokenizer.load(vocabulary), max_length, token_budget=token_budget)
@@ -133,7 +143,9 @@ def preference_pairs(spark: SparkSession, data_dir: str, vocabulary: str | None
     return format_preferences(chosen, rejected, Tokenizer.load(vocabulary))
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, scale: int = 256) -> DataFrame:
+def nearest_vectors(
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50, scale: int = 256
+) -> DataFrame:
     """Find the ``k`` highest inner products among all quantised embeddings, for every ``query_every``-th id."""
     vectors = quantized(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale)
     return top_k(vectors.where(F.col("id") % query_every == 0), vectors, k).withColumnRenamed("id", "vec_id")

@@ -55,7 +55,9 @@ def _project(presence: np.ndarray, features: np.ndarray, weights: np.ndarray) ->
     return presence.take(features, axis=1).astype(weights.dtype) @ weights / norms[:, None]
 
 
-def _landmarks(labelled: DataFrame, kernel: PresenceKernel, n_landmarks: int, seed: int) -> tuple[list[str], np.ndarray]:
+def _landmarks(
+    labelled: DataFrame, kernel: PresenceKernel, n_landmarks: int, seed: int
+) -> tuple[list[str], np.ndarray]:
     """The languages, and the presence rows of about equally many different texts of each."""
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(n_landmarks + 1))
     if len(languages) > n_landmarks:
@@ -63,8 +65,9 @@ def _landmarks(labelled: DataFrame, kernel: PresenceKernel, n_landmarks: int, se
     if not languages:
         return [], np.zeros((0, 0), bool)
     drawn = labelled.withColumn("ticket", F.expr(ticket("landmark", seed, "text")))
-    seats = drawn.groupBy("lang", F.pmod("ticket", F.lit(n_landmarks // len(languages)))).agg(F.min("ticket").alias("won"))
-    chosen = drawn.where(F.col("ticket").isin([seat.won for seat in seats.collect()])).dropDuplicates(["ticket"])
+    seats = drawn.groupBy("lang", F.pmod("ticket", F.lit(n_landmarks // len(languages))))
+    winners = [seat.winner for seat in seats.agg(F.min("ticket").alias("winner")).collect()]
+    chosen = drawn.where(F.col("ticket").isin(winners)).dropDuplicates(["ticket"])
     pack = text_function(
         labelled.sparkSession,
         lambda texts: to_vectors(np.packbits(kernel.presence(texts), axis=1).view(np.int8)),
@@ -142,7 +145,7 @@ class LanguageIdentifier:
         return cls(kernel, languages, features, landmarks @ (whiten @ solved))
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and ``score``, that language's regression held within 0 and 1, from the whole ``text`` alone.
+        """Add ``lang_pred`` and ``score``, its regression held within 0 and 1, from the whole ``text`` alone.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned. Ties go
         to the first language by code point. Equal texts get equal answers, and an empty table stays empty.

@@ -116,7 +116,7 @@ def content_text(text: Column | str = "text", boilerplate_lines: Column | str =
 
 @dataclass(frozen=True)
 class LineQualityFilter:
-    """A trained line labeller and the rules that turn its labels into a verdict."""
+    """A trained line labeller and the rules that turn its labels into a decision."""
 
     labeller: LinearChainCrf
     min_content_share: float = 0.5
@@ -141,7 +141,7 @@ class LineQualityFilter:
         return cls(labeller, **rules)
 
     def assess(self, docs: DataFrame) -> DataFrame:
-        """Add the counts of each text, its line labels and the verdict. Rows are judged one by one, with no shuffle.
+        """Add the counts of each text, its line labels and the decision. Rows are judged one by one, with no shuffle.
 
         - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (any of ``#*$%&|<>``).
         - ``n_dup_lines``: lines with a word that equal an earlier line.
@@ -150,7 +150,7 @@ class LineQualityFilter:
         - ``boilerplate_lines``, numbered from 0, and ``content_share``, the share of words on other lines.
         - ``kept``: not ``base_failed``, and a content share of at least ``min_content_share``.
 
-        A null or blank text has all counts and its share 0. Repeated rows get the same verdict each, other columns
+        A null or blank text has all counts and its share 0. Repeated rows get the same decision each, other columns
         pass through whatever they hold, and an empty table stays empty.
         """
         return with_fields(docs, self._assessment(docs))

@@ -46,7 +46,7 @@ class Mix:
         )
 
     def take(self, docs: DataFrame, position: str | None = "position") -> DataFrame:
-        """The rows of ``docs``, each as often as the mix takes it, with their place in it as the column ``position``."""
+        """The rows of ``docs``, each as often as the mix takes it, with their place in it as ``position``."""
         rows = docs.select(_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
         mixed = rows.join(self.schedule.select("key", "position"), "key")
         if position is not None:
@@ -67,7 +67,8 @@ def _weighted_sources(documents: DataFrame, weights: Weights) -> DataFrame:
         weight = F.coalesce("weight", F.lit(0.0))
     else:
         weight = F.get(F.lit([float(weight) for weight in weights]), (F.col("position") % len(weights)).cast("int"))
-    return materialize(sources.select("queue", "source_size", F.col("total_before").alias("start"), weight.alias("weight")))
+    start = F.col("total_before").alias("start")
+    return materialize(sources.select("queue", "source_size", start, weight.alias("weight")))
 
 
 def _words_per_weight(sources: DataFrame, budget: float, max_epochs: float) -> float:
@@ -81,7 +82,9 @@ def _words_per_weight(sources: DataFrame, budget: float, max_epochs: float) -> f
         level = raised
 
 
-def plan_mix(docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_epochs: float = 1.0, seed: int = 17) -> Mix:
+def plan_mix(
+    docs: DataFrame, weights: Weights, budget_share: float = 1.0, max_epochs: float = 1.0, seed: int = 17
+) -> Mix:
     """Plan a mix of ``budget_share`` times all words of ``docs`` (``doc_id``, ``source``, ``text``).
 
     ``weights`` maps sources to weights, others weighing 0, or is a sequence that is dealt again and again to the

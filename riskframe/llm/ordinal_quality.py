@@ -175,7 +175,7 @@ class OrdinalQualityModel:
         return cls(hashing, grades, *_fit_weights(sample, levels, 1 << hashing.hash_bits, l2))
 
     def score(self, docs: DataFrame, min_grade: int = CLEAN, min_probability: float = 0.5) -> DataFrame:
-        """Add a verdict on the whole ``text`` of every row, with no shuffle.
+        """Add a decision on the whole ``text`` of every row, with no shuffle.
 
         ``grade_probabilities`` follow ``grades`` and give the ``expected_grade``. ``tail_probability`` is that of
         ``min_grade`` or more, and a row is ``kept`` from ``min_probability`` up.

@@ -84,7 +84,7 @@ def _forks(messages: DataFrame) -> DataFrame:
     """The first part in which the sides differ, for the conversations that go on after it. Only hashes are shuffled."""
     chosen, rejected = (F.sort_array(F.collect_set(F.when(F.isnotnull(side), F.xxhash64(side)))) for side in SIDES)
     parts = messages.groupBy("conv_id", "part").agg((chosen != rejected).alias("differs"))
-    forks = parts.groupBy("conv_id").agg(F.expr("min(part) FILTER (WHERE differs) AS fork"), F.max("part").alias("last"))
+    forks = parts.groupBy("conv_id").agg(F.expr("min(if(differs, part, NULL)) AS fork"), F.max("part").alias("last"))
     return forks.where("fork < last").select(F.struct("conv_id").alias("key"), "fork")
 
 
@@ -143,9 +143,8 @@ def format_preferences(
         *(template.segments(F.col(side)).alias(side) for side in SIDES),
     )
 
-    render = batch_function(
-        chosen.sparkSession, lambda lists: _render(lists, tokenizer), "struct<text string, ids array<int>, mask array<boolean>>"
-    )
+    fields = "struct<text string, ids array<int>, mask array<boolean>>"
+    render = batch_function(chosen.sparkSession, lambda lists: _render(lists, tokenizer), fields)
     rendered = segmented.withColumns(
         {
             "prompt": render(F.slice("chosen", 1, F.col("in_prompt"))),

@@ -56,7 +56,8 @@ class SecretLedger:
         if pending.isEmpty():
             return
         texts = versions.select(blob_id().alias("blob_id"), "text")
-        if fits_broadcast(pending):
+        if exists(self.spark, self.path) and fits_broadcast(pending):
+            # Little is new, and only that is shuffled.
             blobs = texts.join(F.broadcast(pending), "blob_id").dropDuplicates(["blob_id"])
         else:
             blobs = texts.dropDuplicates(["blob_id"]).join(pending, "blob_id")
@@ -82,9 +83,16 @@ class SecretLedger:
         row = F.col("row").withField("blob_id", F.lower(F.hex("blob_id"))).withField("findings", F.col("findings"))
         return self._with_findings(versions).select(row.alias("row")).select("row.*")
 
-    def redact(self, versions: DataFrame) -> DataFrame:
-        """Like :meth:`scan`, but return the rows with their own columns and every finding masked in ``text``."""
-        row = F.col("row").withField("text", redacted(F.col("row.text"), F.col("findings")))
+    def redact(self, versions: DataFrame, length_column: str | None = None) -> DataFrame:
+        """Like :meth:`scan`, but return the rows with their own columns and every finding masked in ``text``.
+
+        A ``length_column`` is set to the new length of each text that changes. Other rows are left as they are.
+        """
+        text = redacted(F.col("row.text"), F.col("findings"))
+        row = F.col("row").withField("text", text)
+        if length_column:
+            length = F.when(F.size("findings") > 0, F.length(text)).otherwise(F.col("row")[length_column])
+            row = row.withField(length_column, length)
         return self._with_findings(versions).select(row.alias("row")).select("row.*")
 
     def _with_findings(self, versions: DataFrame) -> DataFrame:
@@ -98,12 +106,11 @@ class SecretLedger:
 
         def matches(rule: Rule) -> Column:
             found = F.when(F.array_contains("rule_versions", rule.version), rule.matches(F.col("text")))
-            return F.transform(
-                found, lambda match, number: F.struct(F.lit(rule.version).alias("rule_version"), number.alias("number"), match.alias("match"))
-            )
+            version = F.lit(rule.version).alias("rule_version")
+            return F.transform(found, lambda match, at: F.struct(version, at.alias("number"), match.alias("match")))
 
         found = F.flatten(F.array_compact(F.array(*map(matches, self.rules))))
-        so_far = Window.partitionBy("blob_id", "rule_version").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy("blob_id", "rule_version").orderBy("number")
         span = F.struct("rule_version", (F.col("end") - F.col("match.length")).alias("start"), "end")
         return (
             blobs.select("blob_id", "rule_versions", F.inline_outer(found))

@@ -34,7 +34,7 @@ class Bags(NamedTuple):
         return cls(text[firsts], hashes[firsts], np.diff(firsts, append=len(hashes)), sizes)
 
     def occurrences(self) -> pa.Array:
-        """Each bag as a set with a member per occurrence of a shingle. Sets overlap by what their bags have in common."""
+        """Each bag as a set with a member per occurrence of a shingle. Such sets overlap as their bags do."""
         return to_lists(scramble(np.repeat(self.shingles, self.counts), places(self.counts)).view(np.int64), self.sizes)
 
 

@@ -31,10 +31,13 @@ def quantized(rows: DataFrame, id_column: str, vector_column: str, scale: float)
     A vector that is null or has a null, NaN or infinite component is left out.
     """
     vector = F.col(vector_column).cast("array<double>")
-    weights = F.transform(vector, lambda x, at: F.struct(at.cast("long").alias("term"), F.floor(x * scale).alias("weight")))
-    finite = rows.where(F.forall(vector, lambda x: F.abs(x) < math.inf))
-    postings = finite.select(F.col(id_column).alias("id"), F.filter(weights, lambda x: x["weight"] != 0).alias("all"))
-    return postings.selectExpr("id", "all.term AS terms", "all.weight AS weights")
+    weights = F.transform(vector, lambda x, at: F.struct(at.cast("long"), F.floor(x * scale)))
+    postings = F.filter(weights.cast("array<struct<term long, weight long>>"), lambda posting: posting["weight"] != 0)
+    return (
+        rows.where(F.forall(vector, lambda x: F.abs(x) < math.inf))
+        .select(F.col(id_column).alias("id"), postings.alias("postings"))
+        .selectExpr("id", "postings.term AS terms", "postings.weight AS weights")
+    )
 
 
 class _Vectors:
@@ -44,7 +47,7 @@ class _Vectors:
         rows = rows.sort_by("id")
         self.ids, self.sizes = rows["id"].to_numpy(), pc.list_value_length(rows["terms"]).to_numpy()
         self.terms, self.weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "weights"))
-        self.largest_norm = math.sqrt(run_sums(self.weights.astype(float) ** 2, self.sizes, float).max())
+        self.norms = np.sqrt(run_sums(self.weights.astype(float) ** 2, self.sizes, float))
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -60,28 +63,29 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool
     if not len(block) or not len(shard):
         return _HITS.empty_table()
     queries, corpus = _Vectors(block), _Vectors(shard)
-    if queries.largest_norm * corpus.largest_norm >= 2.0**63:
-        raise OverflowError("The weights are so large that a score could exceed 64 bits.")
     by_term = corpus.terms.argsort(kind="stable")
     terms, rows, weights = corpus.terms[by_term], owners(corpus.sizes)[by_term], corpus.weights[by_term]
-    lists = np.column_stack([terms.searchsorted(queries.terms), terms.searchsorted(queries.terms, "right"), queries.weights])
+    starts, stops = (terms.searchsorted(queries.terms, side) for side in ("left", "right"))
+    lists = np.split(np.column_stack([starts, stops, queries.weights]), np.cumsum(queries.sizes)[:-1])
 
     hits = []
-    for query_id, query in zip(queries.ids, np.split(lists, np.cumsum(queries.sizes)[:-1])):
-        scores, ids = np.zeros(len(corpus.ids), np.int64), corpus.ids
+    for query_id, norm, query in zip(queries.ids, queries.norms, lists):
+        candidates = corpus.ids != query_id if exclude_own_id else slice(None)
+        if norm * corpus.norms[candidates].max(initial=0) >= 2.0**63:
+            raise OverflowError(f"The weights are so large that a score of query {query_id} could exceed 64 bits.")
+        scores = np.zeros(len(corpus.ids), np.int64)
         for start, stop, weight in query.tolist():
             np.add.at(scores, rows[start:stop], weights[start:stop] * weight)
-        if exclude_own_id:
-            scores, ids = scores[ids != query_id], ids[ids != query_id]
+        scores, ids = scores[candidates], corpus.ids[candidates]
         best = _best(scores, k)
         hits.append((np.full(len(best), query_id), ids[best], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*hits)], _HITS)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(id) AS id", *(f"cast({name} AS array<long>) AS {name}" for name in ("terms", "weights")))
-    whole = [F.size(F.array_compact(name)) == F.size(other) for name, other in (("terms", "weights"), ("weights", "terms"))]
-    return typed.where(F.isnotnull("id") & whole[0] & whole[1])
+    typed = vectors.selectExpr("bigint(id) AS id", "CAST(terms AS ARRAY<LONG>)", "CAST(weights AS ARRAY<LONG>)")
+    is_whole = "size(array_compact(terms)) = size(weights) AND size(array_compact(weights)) = size(terms)"
+    return typed.where(f"id IS NOT NULL AND {is_whole}")
 
 
 def _parts_needed(vectors: DataFrame, row_cost: int, postings_per_task: int) -> int:
@@ -93,7 +97,11 @@ def _own_part(n_parts: int) -> Column:
 
 
 def top_k(
-    queries: DataFrame, corpus: DataFrame, k: int, exclude_own_id: bool = True, postings_per_task: int = POSTINGS_PER_TASK
+    queries: DataFrame,
+    corpus: DataFrame,
+    k: int,
+    exclude_own_id: bool = True,
+    postings_per_task: int = POSTINGS_PER_TASK,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id``, ``rank``, ``id``, ``score``.
 
@@ -110,8 +118,8 @@ def top_k(
     n_tasks = min(n_blocks * n_shards, _MAX_TASKS_PER_SLOT * slots)
 
     def dealt(vectors: DataFrame, first_tile: Column, n_tiles: int, step: int):
-        tiles = vectors.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + (n_tiles - 1) * step, F.lit(step))))
-        tiles = tiles.withColumn("task", (F.col("tile") % n_tasks).cast("int"))
+        tile = F.explode(F.sequence(first_tile, first_tile + (n_tiles - 1) * step, F.lit(step)))
+        tiles = vectors.withColumn("tile", tile).withColumn("task", (F.col("tile") % n_tasks).cast("int"))
         return tiles.repartitionById(n_tasks, "task").groupBy("task", "tile")
 
     hits = map_cogroups(
