@@ -33,10 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and count ``n_chars`` anew. All rows stay, repeats too, and a null text stays null."""
+    """Mask every secret and keep ``n_chars`` in step. All rows stay, repeats too, and a null text stays null."""
     ledger = SecretLedger(spark, spark.conf.get(LEDGER_SETTING, None) or fresh_folder(spark, "ledger"))
-    masked = ledger.redact(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+    return ledger.redact(docs, "n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
