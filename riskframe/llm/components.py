@@ -1,5 +1,7 @@
 """Connected components of a graph of any size, as a table that gives each node its smallest fellow member."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,12 +28,15 @@ def contract(one: np.ndarray, other: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[linked], "component": nodes[parents[linked]]})
 
 
-def _contracted(edges: DataFrame, n_edges: int) -> DataFrame:
+def _contracted(edges: DataFrame, edges_per_task: int) -> DataFrame:
     def in_runs(batches: Batches) -> Batches:
-        for run in in_tables(batches, n_edges):
+        for run in in_tables(batches, edges_per_task):
             yield from contract(*(column.to_numpy() for column in run.columns)).to_batches()
 
-    return materialize(map_batches(edges.distinct(), in_runs, LINKS).distinct())
+    edges = materialize(edges)
+    # The more edges a task sees, the more it can contract, so no more tasks are used than their number needs.
+    filled = edges.coalesce(max(1, math.ceil(edges.count() / edges_per_task)))
+    return materialize(map_batches(filled, in_runs, LINKS).distinct())
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -2,11 +2,11 @@
 
 Exact copies become one node before any search. No bucket is then expanded into its pairs, and none is cut short:
 
-1. Every node of a bucket is verified against the bucket's first node. That settles a group of near copies in linear
-   time, whatever its size.
-2. A bucket stays open if its other nodes still lie in several components. Nodes leave it if their component shares
-   too few shingles with all other open components together to reach the threshold. That empties the buckets of a
-   passage which many otherwise different documents quote.
+1. Every node is verified against its *hub*, the first node that shares a bucket with it. That settles a group of
+   near copies in linear time, whatever its size.
+2. A bucket stays open if its nodes still lie in several components. Nodes leave it if their component shares too few
+   shingles with all other open components together to reach the threshold. That empties the buckets of a passage
+   which many otherwise different documents quote.
 3. What remains is verified exactly, in tiles of bounded size, sparing the pairs within a group's largest component.
 """
 
@@ -14,20 +14,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.bag_minhash import bag_signatures, band_keys
 from riskframe.llm.components import LINKS, connected_components, contract
 from riskframe.llm.shingles import Bags, similarities
-from riskframe.llm.text import document_key, struct_of, text_function
+from riskframe.llm.text import document_key, slices, struct_of, text_function
 from riskframe.operators.joins import look_up
+from riskframe.session import task_slots
 from riskframe.sources.storage import materialize
 from riskframe.tasks import map_groups, to_vectors
 
 # A smaller bag counts as this large, which bounds the rows of a tile.
-_LEAST_TILE_WEIGHT = 256
+_LEAST_TILE_WEIGHT = 512
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class NearDuplicates:
     band_size: int = 6
     tile_shingles: int = 1 << 17
 
-    def __post_init__(self):
+    def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.n_bands, self.band_size) < 1:
             raise ValueError("threshold must lie in (0, 1], and the sizes of shingles and bands be at least 1")
 
@@ -57,95 +57,115 @@ class NearDuplicates:
 
         A class is a connected component of links, named by its smallest id. That document is the one ``kept``.
         """
-        return self._classified(docs).selectExpr("key.doc_id", "first.doc_id AS class_id", "key = first AS kept")
+        classified = _Search(self, docs).classified()
+        return classified.selectExpr("key.doc_id", "first.doc_id AS class_id", "key = first AS kept")
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One row of each class, unchanged."""
-        kept = self._classified(docs).where("key = first").select("key").distinct()
+        kept = _Search(self, docs).classified().where("key = first").select("key").distinct()
         rows = docs.select(document_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
         return rows.join(kept, "key", "semi").select("row.*")
 
-    def _classified(self, docs: DataFrame) -> DataFrame:
-        """The ``key`` of every row, and the ``first`` key of its class."""
-        keyed = docs.select(document_key().alias("key"), "text")
-        sketch = text_function(docs.sparkSession, self._sketch, "struct<size long, buckets array<long>>")
-        rows = materialize(keyed.select("key", "key.digest", sketch("text").alias("sketch")))
-        nodes = materialize(
-            rows.where("sketch.size > 0")
-            .groupBy("digest")
-            .agg(_first("key").alias("key"), F.count("*").alias("n_rows"), F.first("sketch").alias("sketch"))
-            .select(F.monotonically_increasing_id().alias("node"), "digest", "key", "n_rows", "sketch.*")
-        )
-        labelled = _labelled(nodes.drop("buckets"), self._components(nodes, keyed))
-        classes = labelled.groupBy("component").agg(_first("key").alias("first"), F.sum("n_rows").alias("n_rows"))
-        repeated = look_up(labelled.select("digest", "component"), classes.where("n_rows > 1"), ["component"], "inner")
-        classified = look_up(rows.drop("sketch"), repeated.select("digest", "first"), ["digest"])
-        return classified.select("key", F.coalesce("first", "key").alias("first"))
-
-    def _sketch(self, texts: pa.Array) -> pa.Array:
+    def sketch(self, texts: pa.Array) -> pa.Array:
+        """The ``size`` of each text's bag, and its ``buckets``, one per band."""
         bags = Bags.of(texts, self.shingle_words)
         signatures = bag_signatures(bags.texts, bags.shingles, bags.counts, len(texts), self.n_bands * self.band_size)
         return struct_of(size=bags.sizes, buckets=to_vectors(band_keys(signatures, self.n_bands)))
 
-    def _components(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-        placed = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-        members = materialize(_in_mixed_buckets(placed, "node"))
-        bags = self._bags(nodes.join(members.select("node").distinct(), "node", "semi").select("node", "key"), texts)
+    def shingle(self, texts: pa.Array) -> pa.Array:
+        return Bags.of(texts, self.shingle_words).occurrences()
 
-        is_hub = F.col("node") == F.col("hub")
-        stars = members.select("hub", "node", "size", is_hub.alias("is_probe")).distinct()
-        components = connected_components(self._verified(materialize(stars), bags))
+    def verify(self, tile: pa.Table) -> pa.Table:
+        """As few links as connect the rows of a tile that are ``is_probe`` with all other rows similar to them."""
+        bags = pa.chunked_array([self.shingle(part) for chunk in tile["text"].chunks for part in slices(chunk)])
+        nodes, is_probe = tile["node"].to_numpy(), tile["is_probe"].to_numpy()
+        probes, others = np.nonzero(similarities(bags.filter(is_probe), bags.filter(~is_probe)) >= self.threshold)
+        return contract(nodes[is_probe][probes], nodes[~is_probe][others])
 
-        others = materialize(_labelled(members.where(~is_hub).drop("hub"), components))
-        still_open = materialize(_in_mixed_buckets(others, "component").drop("hub"))
-        hopeful = materialize(still_open.join(self._within_reach(still_open, bags), "node", "semi"))
-        groups = materialize(_in_mixed_buckets(hopeful, "component").drop("bucket").distinct())
-        if groups.isEmpty():
-            return components
-        return connected_components(components.union(self._verified(_against_the_rest(groups), bags)))
 
-    def _bags(self, wanted: DataFrame, texts: DataFrame) -> DataFrame:
-        """The ``bag`` of each ``wanted`` node. Only texts that share a bucket are ever held as shingles."""
-        shingle = text_function(
-            texts.sparkSession, lambda part: Bags.of(part, self.shingle_words).occurrences(), "array<long>"
+class _Search:
+    """The tables of one run over a corpus."""
+
+    def __init__(self, settings: NearDuplicates, docs: DataFrame):
+        self.settings, self.spark = settings, docs.sparkSession
+        self.texts = docs.select(document_key().alias("key"), "text")
+        sketch = text_function(self.spark, settings.sketch, "struct<size long, buckets array<long>>")
+        self.rows = materialize(self.texts.select("key", "key.digest", sketch("text").alias("sketch")))
+        self.n_partitions = max(self.rows.rdd.getNumPartitions(), task_slots(self.spark))
+        self.nodes = self._stored(
+            self.rows.where("sketch.size > 0")
+            .groupBy("digest")
+            .agg(_first("key").alias("key"), F.count("*").alias("n_rows"), F.first("sketch").alias("sketch"))
+            .select(F.monotonically_increasing_id().alias("node"), "digest", "key", "n_rows", "sketch.*")
         )
-        found = look_up(texts, wanted, ["key"], "inner").dropDuplicates(["key"])
-        return materialize(found.select("node", shingle("text").alias("bag")))
 
-    def _within_reach(self, members: DataFrame, bags: DataFrame) -> DataFrame:
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """A checkpoint. It is smaller than the corpus, so it is never read in more tasks than that was."""
+        return materialize(rows).coalesce(self.n_partitions)
+
+    def classified(self) -> DataFrame:
+        """The ``key`` of every row, and the ``first`` key of its class."""
+        components = self._components()
+        linked = components.union(components.select("component", "component").distinct())
+        nodes = self.nodes.select("node", "digest", "key", "n_rows").join(linked, "node", "left")
+        repeated = nodes.where("n_rows > 1 OR component IS NOT NULL")
+        repeated = self._stored(repeated.select("digest", "key", F.coalesce("component", "node").alias("component")))
+        firsts = repeated.groupBy("component").agg(_first("key").alias("first"))
+        by_text = look_up(repeated, firsts, ["component"]).select("digest", "first")
+        return look_up(self.rows.drop("sketch"), by_text, ["digest"]).selectExpr("key", "coalesce(first, key) AS first")
+
+    def _components(self) -> DataFrame:
+        placed = self.nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+        members = self._stored(_in_mixed_buckets(placed, "node"))
+        hubs = members.groupBy("node").agg(F.min("hub").alias("hub"))
+        wanted = hubs.join(self.nodes.select("node", "key", "size"), "node")
+        candidates = self._stored(look_up(self.texts, wanted, ["key"], "inner").dropDuplicates(["key"]).drop("key"))
+        texts = candidates.select("node", "text")
+
+        spokes = candidates.where("node != hub").select("hub", "node", "size", F.lit(False).alias("is_probe"))
+        centres = spokes.selectExpr("hub", "hub AS node", "0 AS size", "true AS is_probe").distinct()
+        components = connected_components(self._verified(spokes.union(centres), texts))
+
+        labelled = members.drop("hub").join(components, "node", "left")
+        labelled = self._stored(labelled.withColumn("component", F.coalesce("component", "node")))
+        still_open = self._stored(_in_mixed_buckets(labelled, "component").drop("hub"))
+        hopeful = self._stored(still_open.join(self._within_reach(still_open, texts), "node", "semi"))
+        groups = self._stored(_in_mixed_buckets(hopeful, "component").drop("bucket").distinct())
+        if groups.isEmpty():
+            return components
+        return connected_components(components.union(self._verified(_against_the_rest(groups), texts)))
+
+    def _within_reach(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The nodes of ``members`` whose component shares enough shingles with the others for them to have a link."""
-        nodes = members.select("node", "size", "component").distinct()
-        held = bags.join(nodes, "node").select("component", F.explode("bag").alias("shingle")).distinct()
+        nodes = self._stored(members.select("node", "size", "component").distinct())
+        shingles = F.explode(text_function(self.spark, self.settings.shingle, "array<long>")("text"))
+        held = texts.join(nodes, "node").select("component", shingles.alias("shingle")).distinct()
         holders = held.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*").alias("n_holders"))
         private = holders.where("n_holders = 1").select("component", F.lit(-1).alias("shared"))
         shared = held.select("component", F.lit(1).alias("shared")).union(private)
         reach = look_up(nodes, shared.groupBy("component").agg(F.sum("shared").alias("shared")), ["component"])
-        return reach.where(F.col("shared") / F.col("size") >= self.threshold).select("node")
+        return reach.where(F.col("shared") / F.col("size") >= self.settings.threshold).select("node")
 
-    def _verified(self, groups: DataFrame, bags: DataFrame) -> DataFrame:
+    def _verified(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
         """Links that connect whatever a probe and a non-probe of the same ``hub`` are similar enough to connect.
 
         Both sides of a group are cut into chunks, and a tile holds one chunk of each.
         """
-        is_probe, weight = F.col("is_probe"), F.greatest("size", F.lit(_LEAST_TILE_WEIGHT))
-        chunks = F.least(weight / self.tile_shingles, F.lit(1.0))
+        groups, is_probe = self._stored(groups), F.col("is_probe")
+        chunks = F.least(F.greatest("size", F.lit(_LEAST_TILE_WEIGHT)) / self.settings.tile_shingles, F.lit(1.0))
         grids = groups.groupBy("hub").agg(
             F.ceil(F.sum(F.when(is_probe, chunks))).alias("n_rows"),
             F.ceil(F.sum(F.when(~is_probe, chunks))).alias("n_columns"),
         )
         tiles = (
             look_up(groups, grids, ["hub"])
-            .join(bags, "node")
+            .join(texts, "node")
             .withColumn("own", F.expr("pmod(xxhash64(node), if(is_probe, n_rows, n_columns))"))
             .withColumn("other", F.expr("explode(sequence(0L, if(is_probe, n_columns, n_rows) - 1))"))
-            .selectExpr("hub", "if(is_probe, own * n_columns + other, other * n_columns + own) AS tile", "is_probe", "node", "bag")
+            .withColumn("tile", F.expr("if(is_probe, own * n_columns + other, other * n_columns + own)"))
+            .select("hub", "tile", "is_probe", "node", "text")
         )
-        return map_groups(tiles.groupBy("hub", "tile"), self._verify_tile, LINKS)
-
-    def _verify_tile(self, tile: pa.Table) -> pa.Table:
-        probes, others = tile.filter(tile["is_probe"]), tile.filter(pc.invert(tile["is_probe"]))
-        rows, columns = np.nonzero(similarities(probes["bag"], others["bag"]) >= self.threshold)
-        return contract(probes["node"].to_numpy()[rows], others["node"].to_numpy()[columns])
+        return map_groups(tiles.groupBy("hub", "tile"), self.settings.verify, LINKS)
 
 
 def _first(key: str) -> Column:
@@ -153,10 +173,6 @@ def _first(key: str) -> Column:
     return F.min(F.struct(F.isnull(f"{key}.doc_id"), key))[key]
 
 
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-
 def _in_mixed_buckets(rows: DataFrame, label: str) -> DataFrame:
     """The rows of buckets that hold more than one value of ``label``, with the bucket's first node as ``hub``."""
     buckets = rows.groupBy("bucket").agg(F.min("node").alias("hub"), (F.min(label) < F.max(label)).alias("mixed"))
