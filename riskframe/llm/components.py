@@ -15,7 +15,7 @@ LINKS = "node long, component long"
 EDGES_PER_CONTRACTION = 1 << 20
 
 
-def contract(one: np.ndarray, other: np.ndarray) -> pa.Table:
+def to_stars(one: np.ndarray, other: np.ndarray) -> pa.Table:
     """Replace edges that are at hand by fewer that connect the same nodes: from each to its component's smallest."""
     nodes, ends = np.unique(np.append(one, other), return_inverse=True)
     parents, ends = np.arange(len(nodes)), ends.reshape(2, -1)
@@ -31,10 +31,10 @@ def contract(one: np.ndarray, other: np.ndarray) -> pa.Table:
 def _contracted(edges: DataFrame, edges_per_task: int) -> DataFrame:
     def in_runs(batches: Batches) -> Batches:
         for run in in_tables(batches, edges_per_task):
-            yield from contract(*(column.to_numpy() for column in run.columns)).to_batches()
+            yield from to_stars(*(column.to_numpy() for column in run.columns)).to_batches()
 
     edges = materialize(edges)
-    # The more edges a task sees, the more it can contract, so no more tasks are used than their number needs.
+    # The more edges a task sees, the more it can merge, so no more tasks are used than their number needs.
     filled = edges.coalesce(max(1, math.ceil(edges.count() / edges_per_task)))
     return materialize(map_batches(filled, in_runs, LINKS).distinct())
 

@@ -154,8 +154,9 @@ def score_with_ngrams(
     n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
     n_blocks = max(task_slots(docs.sparkSession), math.ceil(n_bytes / block_bytes))
 
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
-    blocks = blocks.repartitionById(n_blocks, "block").groupBy("block")
+    # The partition number parts equal rows; unlike a random number, it is the same when a task is retried.
+    number = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(n_blocks)).cast("int")
+    blocks = rows.withColumn("block", number).repartitionById(n_blocks, "block").groupBy("block")
     requests = map_groups(
         blocks, lambda block: _ask(block, order, n_blocks), "shard int, block int, key_gaps binary, counts binary"
     )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.bag_minhash import bag_signatures, band_keys
-from riskframe.llm.components import LINKS, connected_components, contract
+from riskframe.llm.components import LINKS, connected_components, to_stars
 from riskframe.llm.shingles import Bags, similarities
 from riskframe.llm.text import document_key, slices, struct_of, text_function
 from riskframe.operators.joins import look_up
@@ -80,7 +80,7 @@ class NearDuplicates:
         bags = pa.chunked_array([self.shingle(part) for chunk in tile["text"].chunks for part in slices(chunk)])
         nodes, is_probe = tile["node"].to_numpy(), tile["is_probe"].to_numpy()
         probes, others = np.nonzero(similarities(bags.filter(is_probe), bags.filter(~is_probe)) >= self.threshold)
-        return contract(nodes[is_probe][probes], nodes[~is_probe][others])
+        return to_stars(nodes[is_probe][probes], nodes[~is_probe][others])
 
 
 class _Search:

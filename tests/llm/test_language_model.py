@@ -76,6 +76,13 @@ def test_word_order_counts_in_the_model_but_not_in_the_base_score(spark):
     assert fluent["perplexity"] == pytest.approx(10 ** (-fluent["score"] / 7))
 
 
+def test_texts_and_requests_are_shuffled_once(spark, small_dir, capsys):
+    scored = score_with_ngrams(spark.read.parquet(f"{small_dir}/documents.parquet"), F.col("doc_id") % 3 == 0)
+    scored.collect()
+    scored.explain()
+    assert capsys.readouterr().out.count("ReusedExchange") >= 3
+
+
 def test_nothing_to_learn_from(spark):
     (row,) = records(score_with_ngrams(documents(spark, ["a b"]), F.lit(True)))
     assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"], row["score"]) == (3, 0, 0, 0, 0)
