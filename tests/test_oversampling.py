@@ -20,13 +20,13 @@ def search(spark, points, **how):
     return np.array([[neighbor["id"] for neighbor in near] for near in found])
 
 
-@pytest.mark.parametrize("max_depth", [14, 2], ids=["one group per cell", "cells in shards"])
+@pytest.mark.parametrize("max_depth", [14, 4], ids=["cells from one sample", "cells divided in tasks"])
 def test_neighbours_are_those_of_comparing_all_pairs(spark, monkeypatch, max_depth):
-    monkeypatch.setattr(neighbors, "MAX_CELL_DEPTH", max_depth)
+    monkeypatch.setattr(neighbors, "DEPTH_PER_SAMPLE", max_depth)
     generator = np.random.default_rng(1)
     points = (generator.normal(size=(1_500, 6)) * [1e5, 1e5, 1e3, 1, 1, 0]).round()
     points[:500], points[500:503], points[503] = points[0], points[600], 1e12
-    found, distances = search(spark, points, group_rows=100), distances_among(points)
+    found, distances = search(spark, points, group_rows=50), distances_among(points)
     assert all(len(set(ids)) == 5 for ids in found)
     np.testing.assert_allclose(np.take_along_axis(distances, found, 1), np.sort(distances)[:, :5], rtol=1e-12)
 
