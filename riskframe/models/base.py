@@ -2,6 +2,7 @@
 
 import io
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from typing import Any, ClassVar, NamedTuple, Self, TypeVar
@@ -31,6 +32,9 @@ class Classifier(ABC):
     # A probability predicts a default from 0.5 up; any other score is a margin and does so above 0.
     gives_probability: ClassVar[bool] = True
 
+    # How much of one scoring pass over the rows the model takes up when it shares that with others.
+    share_of_pass = 1 / 16
+
     # The time spent on this model alone, apart from the work that it shared with others. It is not stored.
     fit_seconds = 0.0
 
@@ -47,6 +51,13 @@ class Classifier(ABC):
     def with_score(self, rows: DataFrame) -> DataFrame:
         """Append ``score``."""
 
+    @classmethod
+    def with_scores(cls, rows: DataFrame, models: Sequence[Self]) -> DataFrame:
+        """Append ``_scores``, which has one for each of several models of this kind."""
+        for place, model in enumerate(models):
+            rows = model.with_score(rows).withColumnRenamed("score", f"_score{place}")
+        return gathered_scores(rows, len(models))
+
     @abstractmethod
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write everything that scoring needs into a new ``folder``."""
@@ -73,13 +84,25 @@ class CompactClassifier(Classifier):
         return cls(features.tolist(), **arrays)
 
     @property
-    def n_bytes(self) -> int:
-        return sum(np.asarray(array).nbytes for array in self.arrays().values())
+    def share_of_pass(self) -> float:
+        return sum(np.asarray(array).nbytes for array in self.arrays().values()) / BROADCAST_MODEL_BYTES
 
     def with_score(self, rows: DataFrame) -> DataFrame:
         score = batch_function(rows.sparkSession, lambda vectors: pa.array(self.predict(to_matrix(vectors))), "double")
         return rows.withColumn("score", score(F.expr(as_vector(self.features))))
 
+    @classmethod
+    def with_scores(cls, rows: DataFrame, models: Sequence[Self]) -> DataFrame:
+        columns = list(dict.fromkeys(feature for model in models for feature in model.features))
+        inputs = [(model, [columns.index(feature) for feature in model.features]) for model in models]
+
+        def predict_all(vectors: pa.Array) -> pa.Array:
+            matrix = to_matrix(vectors)
+            return to_vectors(np.column_stack([model.predict(matrix[:, used]) for model, used in inputs]))
+
+        scores = batch_function(rows.sparkSession, predict_all, "array<double>")
+        return rows.withColumn("_scores", scores(F.expr(as_vector(columns))))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         write_arrays(spark, f"{folder}/weights.npz", self.arrays())
 
@@ -88,6 +111,11 @@ class CompactClassifier(Classifier):
         return cls.from_arrays(**read_arrays(spark, f"{folder}/weights.npz"))
 
 
+def gathered_scores(rows: DataFrame, n_models: int) -> DataFrame:
+    names = [f"_score{place}" for place in range(n_models)]
+    return rows.withColumn("_scores", F.array(*names)).drop(*names)
+
+
 def _decision(is_probability: str) -> str:
     return f"int(if({is_probability}, score >= 0.5D, score > 0))"
 
@@ -116,21 +144,15 @@ def in_batches(items: Iterable[T], size_of: Callable[[T], float], limit: float)
         yield batch
 
 
-def _score_in_one_pass(rows: DataFrame, models: Mapping[Any, CompactClassifier], name: str) -> DataFrame:
-    columns = list(dict.fromkeys(feature for model in models.values() for feature in model.features))
-    require_columns(rows, columns, "the models")
-    inputs = [(model, [columns.index(feature) for feature in model.features]) for model in models.values()]
-
-    def predict_all(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        return to_vectors(np.column_stack([model.predict(matrix[:, used]) for model, used in inputs]))
-
-    scores = batch_function(rows.sparkSession, predict_all, "array<double>")(F.expr(as_vector(columns)))
+def _score_in_one_pass(rows: DataFrame, kind: type[Classifier], models: Mapping, name: str) -> DataFrame:
+    require_columns(rows, dict.fromkeys(own for model in models.values() for own in model.features), "the models")
     is_probability = f"array({', '.join(str(model.gives_probability) for model in models.values())})[_model]"
+    # From an inner explode Catalyst would infer a filter that runs the models a second time.
     return (
-        rows.select("*", F.posexplode(scores).alias("_model", "score"))
+        kind.with_scores(rows, list(models.values()))
+        .select("*", F.posexplode_outer("_scores").alias("_model", "score"))
         .withColumns({"prediction": F.expr(_decision(is_probability)), name: F.lit(list(models))[F.col("_model")]})
-        .drop("_model")
+        .drop("_model", "_scores")
     )
 
 
@@ -141,13 +163,14 @@ def score_with_all(rows: DataFrame, models: Mapping[Any, Classifier], name: str
     """
     if not models:
         return rows.where("false").selectExpr("*", "0D AS score", "0 AS prediction", f"'' AS {name}")
-    compact = [key for key, model in models.items() if isinstance(model, CompactClassifier)]
-    shared = [
-        _score_in_one_pass(rows, {key: models[key] for key in keys}, name)
-        for keys in in_batches(compact, lambda key: models[key].n_bytes, BROADCAST_MODEL_BYTES)
-    ]
-    alone = [model.transform(rows).withColumn(name, F.lit(key)) for key, model in models.items() if key not in compact]
-    return stack(shared + alone)
+    by_kind = defaultdict(list)
+    for key, model in models.items():
+        by_kind[CompactClassifier if isinstance(model, CompactClassifier) else type(model)].append(key)
+    return stack(
+        _score_in_one_pass(rows, kind, {key: models[key] for key in keys}, name)
+        for kind, alike in by_kind.items()
+        for keys in in_batches(alike, lambda key: models[key].share_of_pass, 1)
+    )
 
 
 class Fit(NamedTuple):

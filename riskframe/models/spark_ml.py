@@ -25,7 +25,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import double, is_finite, quoted
+from riskframe.functions.columns import double, is_finite, quoted, rewrite
 from riskframe.functions.draws import uniform
 from riskframe.models.base import Classifier, Fit, Learner
 from riskframe.models.binning import fit_bin_edges
@@ -50,10 +50,21 @@ class MlClassifier(Classifier):
     model: Model
 
     def with_score(self, rows: DataFrame) -> DataFrame:
-        vector = array_to_vector(F.expr(f"array({', '.join(self.inputs)})"))
+        return self._scored(self._with_inputs(rows), "score").drop("_inputs")
+
+    @classmethod
+    def with_scores(cls, rows: DataFrame, models: Sequence[Self]) -> DataFrame:
+        for place, model in enumerate(models):
+            has_inputs = place and model.inputs == models[place - 1].inputs
+            rows = model._scored(rows if has_inputs else model._with_inputs(rows), f"_score{place}")
+        return gathered_scores(rows.drop("_inputs"), len(models))
+
+    def _with_inputs(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_inputs", array_to_vector(F.expr(f"array({', '.join(self.inputs)})")))
+
+    def _scored(self, rows: DataFrame, name: str) -> DataFrame:
         score = vector_to_array(_OUTPUTS["probabilityCol" if self.gives_probability else "rawPredictionCol"])[1]
-        scored = self.model.transform(rows.withColumn("_inputs", vector)).withColumn("score", score)
-        return scored.drop("_inputs", *_OUTPUTS.values())
+        return self.model.transform(rows).withColumn(name, score).drop(*_OUTPUTS.values())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         PipelineModel([self.model]).save(f"{folder}/pipeline")
@@ -146,56 +157,51 @@ class MlLearner(Learner):
 
     @classmethod
     def fit_together(cls, train: DataFrame, features: list[str], fits: Sequence[Fit]) -> list[MlClassifier]:
-        """Fits run side by side, and those with the same rows and inputs share one prepared table."""
-        spark, needs = train.sparkSession, list(dict.fromkeys((fit.learner.inputs, fit.held_out) for fit in fits))
-        if unknown := {inputs for inputs, _ in needs} - set(INPUTS):
+        """Fits run side by side, and those with the same kind of inputs share one prepared table."""
+        spark, kinds = train.sparkSession, {fit.learner.inputs for fit in fits}
+        if unknown := kinds - set(INPUTS):
             raise ValueError(f"Unknown inputs {sorted(unknown)}; expected one of {list(INPUTS)}.")
-        prepare = partial(_Table.of, train, features, max(1, task_slots(spark) // len(fits)), cls.min_partition_rows)
-        tables = dict(zip(needs, concurrently(spark, [partial(prepare, *need) for need in needs])))
+        tables = {kind: _Table.of(train, features, fits, kind) for kind in kinds}
         with ExitStack() as held:
             for table in tables.values():
                 held.enter_context(cached(table.rows))
-            return concurrently(spark, [partial(tables[own.inputs, fold].fit, own) for own, fold in fits])
+            return concurrently(spark, [partial(tables[fit.learner.inputs].fit, *fit) for fit in fits])
 
 
 class _Table(NamedTuple):
-    """Training rows as :meth:`MlLearner.fit_model` takes them."""
+    """Training rows with their input vectors, in the order of their keys."""
 
     rows: DataFrame
-    n_rows: int
+    classes: ClassCounts
     features: list[str]
     inputs: list[str]
 
     @classmethod
-    def of(
-        cls, train: DataFrame, features: list[str], slots: int, min_rows: int, kind: str, held_out: int | None
-    ) -> "_Table":
-        train = train if held_out is None else train.where(F.col("fold") != held_out)
+    def of(cls, train: DataFrame, features: list[str], fits: Sequence[Fit], kind: str) -> "_Table":
         classes, inputs = concurrently(
             train.sparkSession,
-            [lambda: ClassCounts(training_rows(train, features, [])), lambda: INPUTS[kind](train, features)],
+            [lambda: ClassCounts(training_rows(train, features, fits)), lambda: INPUTS[kind](train, features)],
         )
-        sql = [own.sql for own in inputs]
         # Spark ML refuses more categories than rows. So few rows are not sampled, and their codes serve as numbers.
-        categories = [{"idx": at, "num_vals": n} for at, (_, n) in enumerate(inputs) if 0 < n <= classes.n_rows]
+        fewest = min(classes.outside(fit.held_out).sum() for fit in fits)
+        categories = [{"idx": at, "num_vals": n} for at, (_, n) in enumerate(inputs) if 0 < n <= fewest]
         attributes = {"ml_attr": {"num_attrs": len(inputs), "attrs": {"nominal": categories}}} if categories else {}
-        partitions = max(math.ceil(classes.n_rows / PARTITION_ROWS), min(slots, classes.n_rows // min_rows))
+        slots, worthwhile = task_slots(train.sparkSession), classes.n_rows // fits[0].learner.min_partition_rows
+        partitions = max(math.ceil(classes.n_rows / PARTITION_ROWS), min(slots // len(fits), worthwhile))
+        sql = [own.sql for own in inputs]
         rows = (
-            keyed_by_content(train.selectExpr(f"array({', '.join(sql)}) AS vector", "int(target)", "0 AS fold"))
+            keyed_by_content(training_rows(rewrite(train, dict(zip(features, sql))), features, fits))
             .repartition(partitions, "key")
             .sortWithinPartitions("key")
-            .select(
-                array_to_vector("vector").alias("_inputs", metadata=attributes),
-                F.col("target").cast("double").alias("label"),
-                F.lit(classes.weights(None, balanced=True).tolist())[F.col("target")].alias("weight"),
-                "key",
-            )
+            .select(array_to_vector("vector").alias("_inputs", metadata=attributes), "target", "fold", "key")
         )
-        return cls(materialize(rows), classes.n_rows, features, sql)
+        return cls(materialize(rows), classes, features, sql)
 
-    def fit(self, learner: MlLearner) -> MlClassifier:
-        started = time.perf_counter()
-        model = learner.fit_model(self.rows, len(self.features), self.n_rows)
+    def fit(self, learner: MlLearner, held_out: int | None) -> MlClassifier:
+        started, rows = time.perf_counter(), self.rows.where(~F.col("fold").eqNullSafe(held_out))
+        weight = F.lit(self.classes.weights(held_out, balanced=True).tolist())[F.col("target")]
+        rows = rows.select("_inputs", F.col("target").cast("double").alias("label"), weight.alias("weight"), "key")
+        model = learner.fit_model(rows, len(self.features), int(self.classes.outside(held_out).sum()))
         kind = MlClassifier if model.hasParam("probabilityCol") else MlMarginClassifier
         return kind(self.features, self.inputs, model).fitted_in(time.perf_counter() - started)
 

@@ -190,6 +190,9 @@ class ShardedForest(TreeModel):
     pieces: DataFrame
     signposts: list[DataFrame]
 
+    # Scoring runs jobs over the rows, which would repeat the work of any model before it in the same plan.
+    share_of_pass = 1.0
+
     def with_score(self, rows: DataFrame) -> DataFrame:
         totals = self._visit(rows, (Trees.from_table(table.toArrow()) for table in self.signposts), _leaf_total, 1)
         return totals.withColumn("score", F.expr(f"sums[0] / {self.n_trees}")).drop("sums")
