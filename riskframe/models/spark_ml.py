@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import double, is_finite, quoted, rewrite
 from riskframe.functions.draws import uniform
-from riskframe.models.base import Classifier, Fit, Learner
+from riskframe.models.base import Classifier, Fit, Learner, gathered_scores
 from riskframe.models.binning import fit_bin_edges
 from riskframe.models.blocks import ClassCounts, keyed_by_content, training_rows
 from riskframe.operators.scaling import fit_scaler
