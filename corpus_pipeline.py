@@ -6,7 +6,6 @@ nulls, and an empty table passes through empty. :func:`run` stores each stage's
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.llm.jobs import MIX_BUDGET_SHARE, MIX_MAX_EPOCHS, MIX_WEIGHTS, trained_line_filter
 from riskframe.llm.length_buckets import plan_batches
