@@ -282,13 +282,15 @@ class Logistic(MlLearner):
     """Settings of logistic regression that minimises ``c`` times the summed log loss plus a penalty.
 
     The ``penalty`` is ``l1``, the summed sizes of the coefficients, or ``l2``, half their summed squares; the
-    intercept is free. ``class_weight`` is ``none`` or ``balanced``.
+    intercept is free. ``class_weight`` is ``none`` or ``balanced``. Training ends once the gradient, or what 20 passes
+    have gained, is less than ``tolerance`` times the objective.
     """
 
     c: float = 1.0
     penalty: str = "l2"
     class_weight: str = "none"
     max_passes: int = 300
+    tolerance: float = 1e-8
     inputs: str = field(default="zero_filled", kw_only=True)
 
     def __post_init__(self) -> None:
@@ -305,6 +307,7 @@ class Logistic(MlLearner):
             elasticNetParam=float(self.penalty == "l1"),
             standardization=False,
             maxIter=self.max_passes,
+            tol=self.tolerance,
         ).fit(rows)
 
 

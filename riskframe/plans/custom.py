@@ -87,7 +87,7 @@ def custom_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    learner: Learner = Logistic(),
+    learner: Learner = Logistic(tolerance=1e-3),
     name: str = "logistic_searched",
     space: Mapping[str, Sequence[Any]] = LOGISTIC_SPACE,
     scoring: str = "balanced_accuracy_score",
