@@ -38,6 +38,8 @@ PARTITION_ROWS = 1 << 20
 MAX_CODES = 16
 
 _OUTPUTS = {"rawPredictionCol": "_margins", "probabilityCol": "_probabilities", "predictionCol": "_class"}
+# Without this, a forest that has seen no default would have no probability for one.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # For trees, infinities become the largest numbers and missing values lie beyond them.
 _LARGEST = 1e300
 
@@ -244,7 +246,7 @@ class RandomForest(MlLearner):
             impurity=self.criterion,
             subsamplingRate=self.sample_share,
             featureSubsetStrategy="sqrt",
-        ).fit(rows)
+        ).fit(rows.withMetadata("label", _TWO_CLASSES))
 
 
 @dataclass(frozen=True)

@@ -99,6 +99,7 @@ def test_a_held_out_fold_is_not_learned_from(spark, learner):
         KernelSvm(),
         DepthwiseBoosting(1, holdback=0.5),
         Logistic(),
+        RandomForest(3, balanced=True),
     ],
     ids=type,
 )
