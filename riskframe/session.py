@@ -23,9 +23,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Fusing operators over dozens of columns generates methods that the JVM compiles late or, above 8,000 bytes, never.
-# They run up to nine times slower than the same operators generated one by one, so only narrow rows are fused.
-WIDE_TABLE_SETTINGS = {"spark.sql.codegen.maxFields": "20", "spark.sql.codegen.hugeMethodLimit": "8000"}
+# Fusing operators over dozens of columns generates methods of more than 8,000 bytes, which the JVM never compiles.
+# They run several times slower than the same operators generated one by one.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
