@@ -3,22 +3,28 @@
 Documents are dealt into blocks of bounded size, and n-grams into as many shards by a fingerprint.
 
 1. Each block sends each of its distinct n-grams, with its count in the block's training text, to the n-gram's shard.
-   A frequent word or passage therefore weighs on a shard once per block, however often it occurs.
-2. Each shard adds the counts up and answers every block with the totals, in the order in which it asked.
+2. Each shard adds the counts up and answers every sender with the totals, in the order in which it asked.
 3. Each block builds from them the states and arcs that its texts can reach, and walks its texts through them.
 
+If every block wrote to every shard, the messages would grow with the square of the corpus. They travel a butterfly
+network instead (Zhao and Canny, 2014): a node hears from a bounded number of senders, merges their requests and passes
+them on to as few, and the answers return the same way. A frequent word or passage therefore weighs on a node once per
+sender, however often it occurs. By default one hop serves 8 GB of text, two serve 8 TB and three 8 PB.
+
 Nothing is pruned: every n-gram of every training text is in the model. Words are told apart by 63 bits and longer
 n-grams by 56, so that even among 10^13 n-grams only one look-up in 7,000 meets another n-gram's count.
 """
 
 import math
-from itertools import pairwise
+from collections.abc import Sequence
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskframe.functions.draws import scramble
@@ -28,7 +34,9 @@ from riskframe.session import task_slots
 from riskframe.tasks import map_cogroups, map_groups
 
 BLOCK_BYTES = 8 << 20
+FAN_OUT = 1024
 
+_NODES_PER_TASK = 32
 # What a row adds to its block besides its text.
 _ROW_BYTES = 32
 _START, _END = scramble(np.arange(2), 0)
@@ -36,6 +44,8 @@ _START, _END = scramble(np.arange(2), 0)
 # The key of a single token is odd; any other key has only these bytes.
 _HIGH_BYTES = ~np.uint64(0xFF)
 
+_REQUESTS = "receiver int, sender int, key_gaps binary, counts binary"
+_ANSWERS = "receiver int, sender int, counts binary"
 _SCORES = (
     "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, "
     "perplexity double"
@@ -77,21 +87,48 @@ class _Block:
         return run_sums(values, self.lengths, np.result_type(values, np.int64))
 
 
-def _ask(docs: pa.Table, order: int, n_shards: int) -> pa.Table:
+class _Hop(NamedTuple):
+    """One step towards the shards. Nodes are numbered in base ``radix``; it settles the digit that is worth ``stride``.
+
+    The highest digit is settled first, so the ascending keys of a node always go to ascending receivers.
+    """
+
+    n_nodes: int
+    radix: int
+    stride: int
+
+    def requests(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The messages that carry the ascending ``keys`` of ``sender`` and their ``counts``."""
+        shards = ((keys >> 32) * self.n_nodes >> 32).astype(np.int32)
+        receivers = sender + (shards // self.stride % self.radix - sender // self.stride % self.radix) * self.stride
+        starts = np.flatnonzero(np.diff(receivers, prepend=-1))
+        runs = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
+        return pa.table(
+            {
+                "receiver": receivers[starts],
+                "sender": np.full(len(runs), sender, np.int32),
+                "key_gaps": [_pack(keys[run] - np.append(np.uint64(0), keys[run][:-1] & _HIGH_BYTES)) for run in runs],
+                "counts": [_pack(counts[run]) for run in runs],
+            }
+        )
+
+    def dealt(self, rows: DataFrame, node: str) -> GroupedData:
+        """``rows`` grouped by the column ``node``. Where nodes are many, a task takes several, one after the other."""
+        n_tasks = max(self.radix, task_slots(rows.sparkSession), self.n_nodes // _NODES_PER_TASK)
+        return rows.repartitionById(n_tasks, node).groupBy(node)
+
+
+def _hops(n_blocks: int, fan_out: int) -> list[_Hop]:
+    """The fewest hops over which at least ``n_blocks`` nodes reach each other, none writing to over ``fan_out``."""
+    n_hops = next(n for n in count(1) if fan_out**n >= n_blocks)
+    radix = next(n for n in count(1) if n**n_hops >= n_blocks)
+    return [_Hop(radix**n_hops, radix, radix**digit) for digit in reversed(range(n_hops))]
+
+
+def _ask(docs: pa.Table, order: int, hop: _Hop) -> pa.Table:
     block = _Block(docs, order)
     ascending = block.keys.argsort()
-    keys, counts = block.keys[ascending], block.trie.counts[ascending]
-    shards = ((keys >> 32) * n_shards >> 32).astype(np.int32)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    runs = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
-    return pa.table(
-        {
-            "shard": shards[starts],
-            "block": pa.repeat(docs["block"][0], len(runs)),
-            "key_gaps": [_pack(keys[run] - np.append(np.uint64(0), keys[run][:-1] & _HIGH_BYTES)) for run in runs],
-            "counts": [_pack(counts[run]) for run in runs],
-        }
-    )
+    return hop.requests(docs["block"][0].as_py(), block.keys[ascending], block.trie.counts[ascending])
 
 
 def _open(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
@@ -99,11 +136,24 @@ def _open(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[int]]:
     return np.concatenate(keys), np.concatenate(_unpack(requests["counts"])), [len(part) for part in keys]
 
 
-def _answer(requests: pa.Table) -> pa.Table:
+def _pass_on(requests: pa.Table, hop: _Hop) -> pa.Table:
+    keys, counts, _ = _open(requests)
+    keys, ngrams = np.unique(keys, return_inverse=True)
+    return hop.requests(requests["receiver"][0].as_py(), keys, np.bincount(ngrams, counts))
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """What a sender was told, in the order of its ascending keys."""
+    return np.concatenate(_unpack(answers.sort_by("receiver")["counts"]))
+
+
+def _answer(requests: pa.Table, onward: pa.Table | None = None) -> pa.Table:
+    """A shard answers with its own sums, and a node on the way with the ``onward`` answers to what it passed on."""
     keys, counts, sizes = _open(requests)
     ngrams = np.unique(keys, return_inverse=True)[1]
-    totals = np.split(np.bincount(ngrams, counts)[ngrams], np.cumsum(sizes)[:-1])
-    return requests.select(["shard", "block"]).append_column("counts", pa.array(map(_pack, totals), pa.binary()))
+    totals = np.bincount(ngrams, counts) if onward is None else _totals(onward)
+    replies = map(_pack, np.split(totals[ngrams], np.cumsum(sizes)[:-1]))
+    return requests.select(["receiver", "sender"]).append_column("counts", pa.array(replies, pa.binary()))
 
 
 def _vocabulary_size(requests: pa.Table) -> pa.Table:
@@ -112,10 +162,20 @@ def _vocabulary_size(requests: pa.Table) -> pa.Table:
     return pa.table({"n_tokens": [int(counts[is_token].sum())], "n_types": [len(pc.unique(keys[is_token]))]})
 
 
+def _exchange(requests: DataFrame, hops: Sequence[_Hop]) -> tuple[DataFrame, GroupedData]:
+    """The answers to the ``requests`` of the first of ``hops``, and the requests that the shards get in the last."""
+    hop, *later = hops
+    received = hop.dealt(requests, "receiver")
+    if not later:
+        return map_groups(received, _answer, _ANSWERS), received
+    onward, shards = _exchange(map_groups(received, lambda own: _pass_on(own, later[0]), _REQUESTS), later)
+    return map_cogroups(received, hop.dealt(onward, "sender"), _answer, _ANSWERS), shards
+
+
 def _score(docs: pa.Table, answers: pa.Table, order: int, prior: float) -> pa.Table:
     block, vocabulary = _Block(docs, order), answers["vocabulary"][0].as_py()
     counts = np.empty(len(block.keys), np.int64)
-    counts[block.keys.argsort()] = np.concatenate(_unpack(answers.sort_by("shard")["counts"]))
+    counts[block.keys.argsort()] = _totals(answers)
     automaton = BackoffAutomaton.of(block.trie, counts, prior=prior, **vocabulary)
     scores, n_tokens = block.per_text(automaton.traverse(block.trie.symbols)), block.lengths - 1
     word_counts = counts[block.trie.symbols + 1]
@@ -134,7 +194,12 @@ def _score(docs: pa.Table, answers: pa.Table, order: int, prior: float) -> pa.Ta
 
 
 def score_with_ngrams(
-    docs: DataFrame, held_out: Column, order: int = 3, prior: float = 8.0, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    held_out: Column,
+    order: int = 3,
+    prior: float = 8.0,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn a model of the given ``order`` from the rows that are not ``held_out``, and score every row with it.
 
@@ -146,28 +211,25 @@ def score_with_ngrams(
     A null text is empty and has just its end mark. A row whose ``held_out`` is null is held out. Ids are only
     carried along, so they may be null, and a repeated row is learned and scored as often as it occurs. Without
     training rows all scores are 0, and an empty table gives an empty result. A task holds about ``block_bytes`` of
-    text, or one text if that is longer; no score depends on it.
+    text, or one text if that is longer, and a node writes to at most ``fan_out`` others; no score depends on either.
     """
-    if order < 1 or prior <= 0:
-        raise ValueError("order must be at least 1 and prior positive")
+    if order < 1 or prior <= 0 or fan_out < 2:
+        raise ValueError("order must be at least 1, prior positive and fan_out at least 2")
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     n_bytes = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
-    n_blocks = max(task_slots(docs.sparkSession), math.ceil(n_bytes / block_bytes))
+    hops = _hops(max(task_slots(docs.sparkSession), math.ceil(n_bytes / block_bytes)), fan_out)
+    first = hops[0]
 
     # The partition number parts equal rows; unlike a random number, it is the same when a task is retried.
-    number = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(n_blocks)).cast("int")
-    blocks = rows.withColumn("block", number).repartitionById(n_blocks, "block").groupBy("block")
-    requests = map_groups(
-        blocks, lambda block: _ask(block, order, n_blocks), "shard int, block int, key_gaps binary, counts binary"
-    )
-    shards = requests.repartitionById(n_blocks, "shard").groupBy("shard")
+    number = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(first.n_nodes)).cast("int")
+    blocks = first.dealt(rows.withColumn("block", number), "block")
+    answers, shards = _exchange(map_groups(blocks, lambda block: _ask(block, order, first), _REQUESTS), hops)
     vocabulary = map_groups(shards, _vocabulary_size, "n_tokens long, n_types long").agg(
         F.struct(F.sum("n_tokens").alias("n_tokens"), F.sum("n_types").alias("n_types"))
     )
-    answers = map_groups(shards, _answer, "shard int, block int, counts binary").repartitionById(n_blocks, "block")
     return map_cogroups(
         blocks,
-        answers.withColumn("vocabulary", vocabulary.scalar()).groupBy("block"),
+        first.dealt(answers.withColumn("vocabulary", vocabulary.scalar()), "sender"),
         lambda block, counts: _score(block, counts, order, prior),
         f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_SCORES}",
     )

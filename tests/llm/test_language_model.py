@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm.backoff_automaton import ROOT, BackoffAutomaton, NgramTrie
-from riskframe.llm.language_model import score_with_ngrams
+from riskframe.llm.language_model import _hops, _open, score_with_ngrams
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, records, with_clashes, words_of
 
@@ -47,14 +47,29 @@ def scores_by_definition(rows, is_held_out, order, prior=8.0):
         }
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (2, 1 << 20), (3, 40_000), (5, 1 << 20)])
-def test_scores_are_those_of_the_recursive_definition(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "fan_out"),
+    [(1, 1 << 20, 1024), (2, 1 << 20, 1024), (3, 40_000, 1024), (5, 1 << 20, 1024), (3, 40_000, 5), (3, 40_000, 3)],
+)
+def test_scores_are_those_of_the_recursive_definition(spark, order, block_bytes, fan_out):
     docs = with_clashes(documents(spark, ROWS))
-    scored = score_with_ngrams(docs, F.col("doc_id") % 3 == 0, order, block_bytes=block_bytes)
+    scored = score_with_ngrams(docs, F.col("doc_id") % 3 == 0, order, block_bytes=block_bytes, fan_out=fan_out)
     expected = scores_by_definition(ROWS, lambda doc_id: doc_id is None or doc_id % 3 == 0, order)
     assert_same_rows(scored.drop("perplexity").toArrow(), pa.Table.from_pylist(list(expected)))
 
 
+def test_among_millions_of_blocks_a_key_reaches_its_shard_in_few_messages():
+    hops, keys = _hops(12_500_000, 1024), np.unique(np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64))
+    assert len(hops) == 3 and 12_500_000 <= hops[0].n_nodes < 13_000_000
+    node = 7_654_321
+    for hop in hops:
+        requests = hop.requests(node, keys, np.ones(len(keys)))
+        assert len(requests) <= 1024 and np.array_equal(_open(requests)[0], keys)
+        followed = requests.slice(len(requests) // 2, 1)
+        node, keys = followed["receiver"][0].as_py(), _open(followed)[0]
+    assert {(int(key) >> 32) * hops[0].n_nodes >> 32 for key in keys} == {node}
+
+
 def test_the_probabilities_out_of_every_state_add_up_to_one():
     # Text after text: the start mark 0, words from 3 to 7 and the end mark 1. The last text, the unknown word 2, is
     # not counted.
