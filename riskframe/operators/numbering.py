@@ -14,24 +14,27 @@ COPIES_PER_RUN = 4_096
 def with_position(rows: DataFrame, order: Sequence[Column | str], amount: str | None = None) -> DataFrame:
     """Add ``position``, a row's place in ``order`` from 0, and ``total_before``, the ``amount`` of earlier rows.
 
-    Rows are range-partitioned, and each range adds the totals of the ranges before it to its own. The ranges are
-    checkpointed, as their borders come from a sample and would move if lost work were done again. Drawing that
-    sample reads ``rows`` a second time, so they should be cheap to read.
+    Rows are range-partitioned and numbered in each range, and a range adds the totals of the ranges before it to its
+    own. The ranges are checkpointed, as their borders come from a sample and would move if lost work were done again.
+    Drawing that sample reads ``rows`` a second time, so they should be cheap to read. A null amount counts as 0.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranged = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(marks))
     total = F.sum(F.coalesce(amount, F.lit(0)) if amount else F.lit(0))
-    sizes = sorted(ranged.groupBy("_range").agg(F.count("*"), total).collect())
+    sizes = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("*"), total).collect())
+    before = (accumulate([size[at] for size in sizes], initial=0) for at in (2, 3))
     offsets = small_table(
         rows.sparkSession,
-        zip((size[0] for size in sizes), *(accumulate([size[at] for size in sizes], initial=0) for at in (1, 2))),
-        "_range int, _rows_before long, _amount_before long",
+        [(number, n_rows - first, so_far) for (number, first, *_), n_rows, so_far in zip(sizes, *before)],
+        "_range int, _shift long, _amount_before long",
     )
-    within = Window.partitionBy("_range").orderBy(*order)
-    added = {"position": F.col("_rows_before") + F.row_number().over(within) - 1}
+    added = {"position": F.col("_serial") + F.col("_shift")}
     if amount:
-        earlier = total.over(within.rowsBetween(Window.unboundedPreceding, -1))
-        added["total_before"] = F.col("_amount_before") + F.coalesce(earlier, F.lit(0))
-    return ranged.join(F.broadcast(offsets), "_range").withColumns(added).drop(*offsets.columns)
+        # Dealt by hash, several ranges would meet in one task while other tasks had none.
+        ranged = ranged.repartitionById(max(1, len(sizes)), "_range")
+        earlier = Window.partitionBy("_range").orderBy("_serial").rowsBetween(Window.unboundedPreceding, -1)
+        added["total_before"] = F.col("_amount_before") + F.coalesce(total.over(earlier), F.lit(0))
+    return ranged.join(F.broadcast(offsets), "_range").withColumns(added).drop("_serial", *offsets.columns)
 
 
 def numbered_copies(rows: DataFrame) -> DataFrame:

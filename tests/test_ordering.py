@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from riskframe.operators import bands, curves
+from riskframe.operators.numbering import with_position
 from riskframe.operators.order_statistics import SortedValues
 from tests.helpers import fetch, frame, roc_area
 
@@ -33,6 +34,28 @@ def test_long_integers_keep_every_digit(spark):
     assert SortedValues(frame(spark, series=[0] * 101, value=values)).at({0: [0, 37]}) == {0: [values[0], values[37]]}
 
 
+@pytest.fixture
+def many_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_positions_and_totals_run_on_across_ranges(spark, many_ranges):
+    rows = frame(spark, key=GENERATOR.permutation(3_000)).selectExpr("key", "nullif(key % 7, 3) AS n").repartition(3)
+    numbered = fetch(with_position(rows, ["key"], "n"), "key")
+    assert list(numbered) == ["key", "n", "position", "total_before"]
+    assert numbered.position.tolist() == list(range(3_000))
+    assert numbered.total_before.tolist() == [0, *numbered.n.fillna(0).cumsum()[:-1]]
+    assert with_position(rows.where("key < 0"), ["key"], "n").isEmpty()
+
+
+@pytest.mark.parametrize(("amount", "n_shuffles"), [(None, 0), ("id", 1)])
+def test_only_totals_shuffle_the_sorted_ranges_again(spark, many_ranges, capsys, amount, n_shuffles):
+    with_position(spark.range(100), ["id"], amount).explain()
+    assert capsys.readouterr().out.count(" Exchange ") == n_shuffles
+
+
 @pytest.mark.parametrize("edges", [[], [0.3, 0.3, 0.5, 7.0]])
 def test_bands_change_no_total_and_no_rank(spark, edges):
     value = np.where(GENERATOR.random(600) < 0.4, 0.3, GENERATOR.normal(size=600).round(1))
