@@ -9,7 +9,7 @@ Documents are dealt into blocks of bounded size, and n-grams into as many shards
 If every block wrote to every shard, the messages would grow with the square of the corpus. They travel a butterfly
 network instead (Zhao and Canny, 2014): a node hears from a bounded number of senders, merges their requests and passes
 them on to as few, and the answers return the same way. A frequent word or passage therefore weighs on a node once per
-sender, however often it occurs. By default one hop serves 8 GB of text, two serve 8 TB and three 8 PB.
+sender, however often it occurs. By default one hop serves 64 GB of text, and two serve 512 TB.
 
 Nothing is pruned: every n-gram of every training text is in the model. Words are told apart by 63 bits and longer
 n-grams by 56, so that even among 10^13 n-grams only one look-up in 7,000 meets another n-gram's count.
@@ -34,7 +34,9 @@ from riskframe.session import task_slots
 from riskframe.tasks import map_cogroups, map_groups
 
 BLOCK_BYTES = 8 << 20
-FAN_OUT = 1024
+
+# Messages this small take a fifth more bytes than large ones, whereas another hop would nearly double them.
+FAN_OUT = 8192
 
 _NODES_PER_TASK = 32
 # What a row adds to its block besides its text.
