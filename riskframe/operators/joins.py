@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.session import shuffle_width
+from riskframe.session import shuffle_partitions, shuffle_width, task_slots
 from riskframe.sources.storage import materialize
 
 ROWS_PER_LANE = 200_000
@@ -107,9 +107,9 @@ def look_up(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left", max_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Join ``entries``, one per key, to ``rows``: by broadcast if they measure small enough, else by salted shuffle."""
-    entries = materialize(entries)
+    entries, spark = materialize(entries), rows.sparkSession
     # Entries are usually few, and then a task per partition would cost more than reading them.
-    packed = entries.coalesce(1 + entries.rdd.getNumPartitions() // _PARTITIONS_PER_TASK)
+    packed = entries.coalesce(max(task_slots(spark), shuffle_partitions(spark) // _PARTITIONS_PER_TASK))
     if fits_broadcast(packed, max_bytes):
         return rows.join(F.broadcast(packed), list(keys), how)
     return balanced_join(rows, entries, keys, how)
