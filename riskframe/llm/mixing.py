@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.draws import ticket
 from riskframe.llm.text import document_key, word_count
-from riskframe.operators.joins import look_up
-from riskframe.operators.numbering import with_position
+from riskframe.operators.joins import balanced_join, look_up
+from riskframe.operators.numbering import numbered_copies, with_position
 from riskframe.sources.storage import materialize, small_table
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -46,9 +46,13 @@ class Mix:
         )
 
     def take(self, docs: DataFrame, position: str | None = "position") -> DataFrame:
-        """The rows of ``docs``, each as often as the mix takes it, with their place in it as ``position``."""
+        """The rows of ``docs``, each as often as the mix takes it, with their place in it as ``position``.
+
+        Of rows equal in id, source and text, one stands in for all, so that a much repeated text is shuffled once.
+        """
         rows = docs.select(_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-        mixed = rows.join(self.schedule.select("key", "position"), "key")
+        turns = self.schedule.select(F.col("key").dropFields("copy").alias("key"), "position")
+        mixed = balanced_join(turns, rows, ["key"])
         if position is not None:
             mixed = mixed.withColumn("row", F.col("row").withField(position, F.col("position")))
         return mixed.select("row.*")
@@ -94,14 +98,15 @@ def plan_mix(
     source have been taken. The same rows and ``seed`` give the same mix, however they are partitioned.
 
     Null is a source and an id like any other. A text without words, null included, has size 0 and is never taken.
-    Rows equal in id, source and text are one document. Equal finish times are ordered by that key. An empty table
-    gives an empty mix.
+    A repeated row is a document each time it occurs, and counts as often towards its source's size. Equal finish times
+    are ordered by id, then by the text's digest and the source. An empty table gives an empty mix.
     """
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or min(given) < 0 or budget_share < 0 or max_epochs <= 0:
         raise ValueError("weights must be given; they and budget_share may not be negative, and max_epochs not 0")
-    sized = docs.select(_key(), word_count("text").alias("size")).distinct()
-    documents = materialize(sized.withColumn("queue", F.struct("key.source")))
+    sized = numbered_copies(docs.select(_key(), word_count("text").alias("size")))
+    own_key = F.col("key").withField("copy", F.col("copy")).alias("key")
+    documents = materialize(sized.select(own_key, "size", F.struct("key.source").alias("queue")))
     sources = _weighted_sources(documents, weights)
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     level = _words_per_weight(sources, budget, float(max_epochs))

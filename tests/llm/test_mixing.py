@@ -1,9 +1,12 @@
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import cycle
 
 import pytest
 
+from riskframe.llm import mixing
 from riskframe.llm.mixing import plan_mix
+from riskframe.operators.joins import balanced_join
 from tests.helpers import setting
 from tests.llm.corpus import ODD_ROWS, documents, prose, records, tally, with_clashes, words_of
 
@@ -71,8 +74,23 @@ def test_odd_rows_are_taken_twice_if_they_have_words(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     mix = plan_mix(docs, [1], budget_share=5, max_epochs=2)
     taken = mix.take(docs, position=None)
-    assert taken.dtypes == docs.dtypes and mix.usage().count() == len(set(ODD_ROWS))
-    assert tally(taken, "doc_id", "text", "lang", "source") == {row: 2 for row in ODD_ROWS if words_of(row[1])}
+    assert taken.dtypes == docs.dtypes and mix.usage().count() == len(ODD_ROWS)
+    assert tally(taken, "doc_id", "text", "lang", "source") == Counter(row for row in ODD_ROWS * 2 if words_of(row[1]))
+
+
+def test_every_copy_of_a_much_repeated_row_counts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "balanced_join", partial(balanced_join, rows_per_lane=100))
+    docs = with_clashes(documents(spark, [(1, "two words", "en", "a")] * 5_000 + [(None, "one", "en", None)] * 2_000))
+    mix = plan_mix(docs, (3, 1), budget_share=1, max_epochs=2)
+    assert tally(mix.usage(), "doc_id", "source_size", "target", "taken") == {
+        (1, 10_000, 9_000, 2): 4_500,
+        (1, 10_000, 9_000, 0): 500,
+        (None, 2_000, 3_000, 2): 1_000,
+        (None, 2_000, 3_000, 1): 1_000,
+    }
+    taken = records(mix.take(docs).select("doc_id", "position"), "position")
+    assert [row["position"] for row in taken] == list(range(7_500))
+    assert Counter(row["doc_id"] for row in taken) == {1: 4_500, None: 3_000}
 
 
 def test_nothing_to_mix(spark):
