@@ -21,13 +21,15 @@ from riskframe.llm.bag_minhash import bag_signatures, band_keys
 from riskframe.llm.components import LINKS, connected_components, to_stars
 from riskframe.llm.shingles import Bags, similarities
 from riskframe.llm.text import document_key, slices, struct_of, text_function
-from riskframe.operators.joins import look_up
+from riskframe.operators.joins import balanced_join, look_up
 from riskframe.session import task_slots
 from riskframe.sources.storage import materialize
 from riskframe.tasks import map_groups, to_vectors
 
 # A smaller bag counts as this large, which bounds the rows of a tile.
 _LEAST_TILE_WEIGHT = 512
+# A text that more tiles need, such as the hub of a huge group, is copied to them by several tasks.
+_COPIES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -157,14 +159,14 @@ class _Search:
             F.ceil(F.sum(F.when(is_probe, chunks))).alias("n_rows"),
             F.ceil(F.sum(F.when(~is_probe, chunks))).alias("n_columns"),
         )
-        tiles = (
+        seats = (
             look_up(groups, grids, ["hub"])
-            .join(texts, "node")
             .withColumn("own", F.expr("pmod(xxhash64(node), if(is_probe, n_rows, n_columns))"))
             .withColumn("other", F.expr("explode(sequence(0L, if(is_probe, n_columns, n_rows) - 1))"))
             .withColumn("tile", F.expr("if(is_probe, own * n_columns + other, other * n_columns + own)"))
-            .select("hub", "tile", "is_probe", "node", "text")
+            .select("hub", "tile", "is_probe", "node")
         )
+        tiles = balanced_join(seats, texts, ["node"], rows_per_lane=_COPIES_PER_TASK)
         return map_groups(tiles.groupBy("hub", "tile"), self.settings.verify, LINKS)
 
 

@@ -90,6 +90,7 @@ def crowded_texts():
 def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, as_if_large):
     if as_if_large:
         monkeypatch.setattr(near_duplicates, "look_up", partial(look_up, max_bytes=-1))
+        monkeypatch.setattr(near_duplicates, "_COPIES_PER_TASK", 3)
     texts, search = crowded_texts(), NearDuplicates(tile_shingles=4_000) if as_if_large else NearDuplicates()
     found = records(search.classes(documents(spark, texts)), "doc_id")
     assert [row["class_id"] for row in found] == classes_by_all_pairs(texts)
