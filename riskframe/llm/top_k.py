@@ -108,7 +108,8 @@ def top_k(
     Every corpus row is scored, with 0 if it shares no term with the query, and ties go to the smaller id. Rows with a
     null anywhere, or with unequal numbers of terms and weights, take no part. A repeated corpus row is a candidate
     each time, a repeated query is answered once, and different queries under one id share one ranking. An empty side
-    gives an empty result. Neither side is broadcast, so both may be of any size.
+    gives an empty result. Weights so large that a score could exceed 64 bits raise an error instead of wrapping
+    around. Neither side is broadcast, so both may be of any size.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
