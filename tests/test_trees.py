@@ -142,3 +142,17 @@ def test_unknown_models_and_missing_features_fail_clearly(spark, small_dir):
         load_forest(stored, "FOREST")
     with pytest.raises(ValueError, match=r"Missing columns \['pay_1'\]"):
         load_forest(stored, "tree").transform(read_cohort(spark, small_dir).drop("pay_1"))
+
+
+def test_accounts_visit_a_stored_forest_as_a_byte_per_feature(spark, small_blocks, monkeypatch, tmp_path):
+    train, learner = frame(spark, **learnable_rows(600)), TreeEnsemble(2, max_depth=9, sample_share=1.0)
+    accounts, whole = frame(spark, **learnable_rows(2_000, seed=1)), learner.fit(train)
+    small_blocks()
+    monkeypatch.setattr(trees, "BYTES_PER_VISIT", 2_000)
+    learner.with_settings(broadcast_bytes=0).fit(train).save(spark, str(tmp_path))
+    sharded, visits, stack = trees.ShardedForest.load(spark, str(tmp_path)), [], trees.stack
+    monkeypatch.setattr(trees, "stack", lambda tables: visits.append(stack(tables)) or visits[-1])
+
+    np.testing.assert_allclose(*(fetch(model.transform(accounts), "id").score for model in (sharded, whole)))
+    assert visits[0].selectExpr("sum(length(content))").first()[0] < 2 * 2_000 * (len(whole.features) + 4)
+    assert sharded.transform(accounts.where("id < 0")).count() == 0
