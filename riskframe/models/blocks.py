@@ -50,6 +50,8 @@ MAX_SHARD_BLOCKS = 8
 
 MERGE_FAN_IN = 64
 COLLECTED_BYTES = 24 << 20
+# The most that all the passes over one table collect as reports of single shards.
+COLLECTED_BYTES_IN_ALL = 2 * COLLECTED_BYTES
 
 _PARCEL = "key long, origin long, content binary"
 
@@ -170,6 +172,7 @@ class Blocks:
         self.spark, self._blocks = parcels.sparkSession, materialize(parcels).persist()
         self.shards = shards or self._blocks.rdd.getNumPartitions()
         self._seconds = self.spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+        self._collected_bytes = 0.0
 
     def __enter__(self) -> Self:
         return self
@@ -191,7 +194,8 @@ class Blocks:
     ) -> dict[int, Any]:
         """One pass: ``combine`` what ``reporter`` yields for each key over all blocks, and ``finish`` each total.
 
-        ``report_bytes`` is about how much one shard reports. Large reports are merged and finished on the executors.
+        ``report_bytes`` is about how much one shard reports. Large reports are merged and finished on the executors,
+        and so are small ones once many passes have added up to much.
         ``fit_of`` tells whose :meth:`seconds` a key's reports count to; None is for work that all models share.
         """
         if self.shards == 1:
@@ -199,13 +203,16 @@ class Blocks:
         if fit_of:
             reporter = partial(_timed, reporter, self._seconds, fit_of)
         reports, origins = self._reports(reporter, combine), self.shards
-        while origins > 1 and (origins > MERGE_FAN_IN or origins * report_bytes > COLLECTED_BYTES):
+        room = min(COLLECTED_BYTES, COLLECTED_BYTES_IN_ALL - self._collected_bytes)
+        while origins > 1 and (origins > MERGE_FAN_IN or origins * report_bytes > room):
             origins = math.ceil(origins / MERGE_FAN_IN)
             grouped = reports.withColumn("group", F.expr(f"key * {origins} + origin % {origins}"))
             merge = partial(
                 _merge, merged_origins=origins, combine=combine, finish=finish if origins == 1 else _unchanged
             )
             reports = map_batches(deal_groups(grouped, task_slots(self.spark), "group", "origin"), merge, _PARCEL)
+        if origins > 1:
+            self._collected_bytes += origins * report_bytes
         return self._collect(reports, combine, finish if origins > 1 else _unchanged)
 
     def _reports(self, reporter: Reporter, combine: Callable) -> DataFrame:
