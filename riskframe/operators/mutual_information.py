@@ -11,7 +11,7 @@ and each gets its mean crowding over all such noise, so the result is repeatable
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple, TypeVar
 
@@ -28,6 +28,7 @@ from riskframe.tasks import Batches, contents, deal_groups, in_tables, map_batch
 
 RUN_LENGTH = 2_000_000
 
+_VALUES_AT_ONCE = 16_384
 _ANSWER = ["series", "asker", "n_rows", "own", "needed", "inside", "at_ends"]
 
 Numbers = TypeVar("Numbers", np.ndarray, Column, float)
@@ -82,6 +83,13 @@ class _Neighborhoods(NamedTuple):
         return cls(end(slice(k), -1), end(slice(k, None), 1), counts[asking], (sizes * is_end).sum(axis=0), needed)
 
 
+def _inner_neighborhoods(values: np.ndarray, counts: np.ndarray, k: int) -> Iterator[_Neighborhoods]:
+    """Those of the rare values with k others on both sides. Each needs dozens of numbers, so a stretch at a time."""
+    for start in range(k, len(values) - k, _VALUES_AT_ONCE):
+        stretch = slice(start - k, start + _VALUES_AT_ONCE + k)
+        yield _Neighborhoods.of(values[stretch], counts[stretch], np.pad(counts[stretch][k:-k] <= k, k), k)
+
+
 def _ranks(values: np.ndarray, rows_below: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many rows of a run lie below each of ``ends``, and how many on it."""
     place = np.searchsorted(values, ends)
@@ -98,9 +106,10 @@ def _settle_run(series: int, run: int, values: np.ndarray, by_class: np.ndarray,
         crowding += all_counts[common] @ (digamma(k) - digamma(all_counts[common]) + digamma(totals[common]))
         own_values, counts = values[all_counts > 0], all_counts[all_counts > 0]
         depth = np.minimum(np.arange(len(counts)), np.arange(len(counts))[::-1])
-        rare = _Neighborhoods.of(own_values, counts, (counts <= k) & (depth >= k), k)
-        (below_low, on_low), (below_high, on_high) = (_ranks(values, rows_below, end) for end in (rare.low, rare.high))
-        crowding += rare.n_rows @ _crowding(below_high - below_low - on_low, on_low + on_high, rare.own, rare.needed)
+        for rare in _inner_neighborhoods(own_values, counts, k):
+            (below_low, on_low), (below_high, on_high) = (_ranks(values, rows_below, end) for end in rare[:2])
+            inside = below_high - below_low - on_low
+            crowding += rare.n_rows @ _crowding(inside, on_low + on_high, rare.own, rare.needed)
         rims.append([column[depth < 2 * k] for column in (own_values, counts, (counts <= k) & (depth < k))])
     return (
         parcel((values, rows_below), series=series, run=run, n_values=totals.sum(), n_pos=by_class[1].sum())
