@@ -14,6 +14,7 @@ from functools import partial
 from typing import Any, ClassVar, NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -30,10 +31,12 @@ from riskframe.functions.draws import uniform
 from riskframe.models.base import Classifier, Fit, Learner, gathered_scores
 from riskframe.models.binning import fit_bin_edges
 from riskframe.models.blocks import ClassCounts, keyed_by_content, training_rows
+from riskframe.models.ml_trees import MlTrees
 from riskframe.models.network import NetworkRows, minimise
 from riskframe.operators.scaling import fit_scaler
 from riskframe.session import MAX_CONCURRENT_JOBS, concurrently, task_slots
 from riskframe.sources.storage import cached, materialize, read_json, small_table, write_json
+from riskframe.tasks import batch_function, to_matrix
 
 PARTITION_ROWS = 1 << 20
 MAX_CODES = 16
@@ -86,6 +89,29 @@ class MlMarginClassifier(MlClassifier):
     gives_probability = False
 
 
+@dataclass(eq=False)
+class MlTreeClassifier(MlClassifier):
+    """A forest or boosted model of Spark ML, whose ``trees`` score a batch of rows at a time."""
+
+    trees: MlTrees
+
+    def _with_inputs(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_inputs", F.expr(f"array({', '.join(self.inputs)})"))
+
+    def _scored(self, rows: DataFrame, name: str) -> DataFrame:
+        trees = self.trees
+        score = batch_function(rows.sparkSession, lambda inputs: pa.array(trees.predict(to_matrix(inputs))), "double")
+        return rows.withColumn(name, score("_inputs"))
+
+    @classmethod
+    def of(cls, spark: SparkSession, plain: MlClassifier) -> Self:
+        return cls(plain.features, plain.inputs, plain.model, MlTrees.of(spark, plain.model))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls.of(spark, MlClassifier.load(spark, folder))
+
+
 class _Input(NamedTuple):
     """The SQL that makes one input of a model, and its number of values if it is a category."""
 
@@ -144,6 +170,10 @@ class MlLearner(Learner):
     def fit_model(self, rows: DataFrame, n_features: int, n_rows: int) -> Model:
         """Train on ``(_inputs, label, weight, key)`` rows. The weights balance the classes."""
 
+    def classifier_of(self, spark: SparkSession, fitted: MlClassifier) -> MlClassifier:
+        """The form in which a fitted model scores."""
+        return fitted
+
     def estimator_of(self, kind: type[Estimator], **params: Any) -> Estimator:
         """An estimator that reads the columns of :meth:`fit_model`."""
         estimator = kind()
@@ -210,7 +240,8 @@ class _Table(NamedTuple):
         rows = rows.select("_inputs", F.col("target").cast("double").alias("label"), weight.alias("weight"), "key")
         model = learner.fit_model(rows, len(self.features), int(self.classes.outside(held_out).sum()))
         kind = MlClassifier if model.hasParam("probabilityCol") else MlMarginClassifier
-        return kind(self.features, self.inputs, model).fitted_in(time.perf_counter() - started)
+        seconds = time.perf_counter() - started
+        return learner.classifier_of(rows.sparkSession, kind(self.features, self.inputs, model)).fitted_in(seconds)
 
 
 @dataclass(frozen=True)
@@ -232,8 +263,15 @@ class AnyEstimator(MlLearner):
         return super().settings() | {"kind": self.kind.__name__}
 
 
+class MlTreeLearner(MlLearner):
+    """What the Spark ML learners of many trees share."""
+
+    def classifier_of(self, spark: SparkSession, fitted: MlClassifier) -> MlClassifier:
+        return MlTreeClassifier.of(spark, fitted)
+
+
 @dataclass(frozen=True)
-class RandomForest(MlLearner):
+class RandomForest(MlTreeLearner):
     """Settings of a forest of bounded depth: bootstrap samples, and a random root of the features at each node."""
 
     n_trees: int = 100

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.models.base import Classifier
 from riskframe.models.boosted_trees import BoostedTrees
-from riskframe.models.spark_ml import MlClassifier, MlMarginClassifier
+from riskframe.models.spark_ml import MlClassifier, MlMarginClassifier, MlTreeClassifier
 from riskframe.models.svm import KernelMachine
 from riskframe.models.trees import Forest, ShardedForest
 from riskframe.operators.preparation import Preparation
@@ -18,7 +18,7 @@ from riskframe.sources.storage import exists, folders_holding, read_json, write_
 _CARD = "model.json"
 _KINDS = {
     kind.__name__: kind
-    for kind in (BoostedTrees, Forest, ShardedForest, KernelMachine, MlClassifier, MlMarginClassifier)
+    for kind in (BoostedTrees, Forest, ShardedForest, KernelMachine, MlClassifier, MlMarginClassifier, MlTreeClassifier)
 }
 
 
