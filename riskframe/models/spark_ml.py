@@ -293,7 +293,7 @@ class RandomForest(MlTreeLearner):
 
 
 @dataclass(frozen=True)
-class DepthwiseBoosting(MlLearner):
+class DepthwiseBoosting(MlTreeLearner):
     """Settings of gradient boosting on log loss with trees that are limited by their depth.
 
     With a ``holdback``, training stops at the first tree that does not lower the loss on that share of the rows.

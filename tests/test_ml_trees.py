@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 
-from riskframe.models.spark_ml import MlClassifier, RandomForest
+from riskframe.models.spark_ml import DepthwiseBoosting, MlClassifier, RandomForest
 from riskframe.models.store import ModelStore, TrainedModel
 from tests.helpers import fetch, frame, learnable_rows
 
 LEARNERS = [
     RandomForest(6, balanced=True),
+    DepthwiseBoosting(4, max_depth=5, max_bins=255, min_leaf=20, holdback=0.1, balanced=True),
 ]
 
 
