@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from riskframe.models import spark_ml
 from riskframe.models.spark_ml import DepthwiseBoosting, MlClassifier, RandomForest
 from riskframe.models.store import ModelStore, TrainedModel
 from tests.helpers import fetch, frame, learnable_rows
@@ -24,3 +25,10 @@ def test_batches_get_the_scores_that_spark_ml_gives_row_by_row(spark, monkeypatc
         found = fetch(scorer.transform(unseen), "id")
         np.testing.assert_allclose(found.score, expected.score, rtol=0, atol=1e-14)
         assert found.drop(columns="score").equals(expected.drop(columns="score"))
+
+
+@pytest.mark.parametrize("learner", [RandomForest(2, max_depth=1), DepthwiseBoosting(1, max_depth=1)], ids=type)
+def test_trees_are_trained_without_a_second_cached_copy_of_their_rows(spark, monkeypatch, learner):
+    monkeypatch.setattr(spark_ml, "cached", lambda _: pytest.fail("The unbinned rows were cached as well."))
+    model = learner.fit(frame(spark, x=[0.0, 1.0] * 20, target=[0, 1] * 20))
+    assert fetch(model.transform(frame(spark, x=[0.0, 1.0])), "x").prediction.tolist() == [0, 1]
