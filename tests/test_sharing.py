@@ -2,12 +2,12 @@
 
 import pytest
 
-from riskframe.models import binning
+from riskframe.models import binning, spark_ml
 from riskframe.models.adaboost import AdaBoost
 from riskframe.models.base import score_with_all
 from riskframe.models.experiment import Experiment, PreparedSets
 from riskframe.models.sharing import once, sharing
-from riskframe.models.spark_ml import RandomForest
+from riskframe.models.spark_ml import DepthwiseBoosting, RandomForest
 from riskframe.operators.preparation import Preparation
 from riskframe.sources.storage import Outputs
 from tests.helpers import fetch, frame, learnable_rows
@@ -45,3 +45,14 @@ def test_a_failure_reaches_all_who_ask_and_nothing_outlives_the_block(spark):
             with pytest.raises(ZeroDivisionError):
                 once(rows, "ratio", work)
     assert once(rows, "ratio", lambda: 2) == 2
+
+
+def test_a_forest_and_a_booster_key_their_rows_once_and_keep_their_own_partitions(spark, sets, monkeypatch, tmp_path):
+    keyings = calls_of(monkeypatch, spark_ml, "keyed_by_content")
+    learners = {"forest": RandomForest(2, max_depth=3), "booster": DepthwiseBoosting(2, max_depth=2)}
+    models = Experiment(Outputs(spark, str(tmp_path))).train(sets, learners)
+    assert len(keyings) == 1
+    with sharing(sets.train) as train:
+        booster_first = {name: learners[name].fit(train, sets.features) for name in ("booster", "forest")}
+    learners["late forest"] = learners["forest"]
+    assert_as_if_trained_alone(models | {"late forest": booster_first["forest"]}, learners, sets)
