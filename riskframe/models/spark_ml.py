@@ -31,7 +31,7 @@ from riskframe.functions.draws import uniform
 from riskframe.models.base import Classifier, Fit, Learner, gathered_scores
 from riskframe.models.binning import fit_bin_edges
 from riskframe.models.blocks import ClassCounts, keyed_by_content, training_rows
-from riskframe.models.ml_trees import MlTrees
+from riskframe.models.ml_trees import MlEnsemble, MlTrees
 from riskframe.models.network import NetworkRows, minimise
 from riskframe.models.sharing import once
 from riskframe.operators.scaling import fit_scaler
@@ -277,7 +277,7 @@ class MlTreeLearner(MlLearner):
     caches_table: ClassVar[bool] = False
 
     def classifier_of(self, spark: SparkSession, fitted: MlClassifier) -> MlClassifier:
-        return MlTreeClassifier.of(spark, fitted)
+        return MlTreeClassifier.of(spark, fitted) if isinstance(fitted.model, MlEnsemble) else fitted
 
 
 @dataclass(frozen=True)
