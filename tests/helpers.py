@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
-from contextlib import contextmanager
+import io
+import re
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,9 @@ import pyarrow.parquet as pq
 
 from riskframe.plans.statements import expected_sql
 
+# The JVM interprets any method of more bytes than this.
+LARGEST_COMPILED_METHOD = 8_000
+
 
 @contextmanager
 def setting(spark, name, value):
@@ -21,6 +26,13 @@ def setting(spark, name, value):
         spark.conf.unset(name)
 
 
+def largest_method(rows):
+    """The bytes of the largest method that Spark generates for the fused operators of ``rows``."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())))
+
+
 def frame(spark, **columns):
     """A DataFrame that keeps NaN and null apart."""
     return spark.createDataFrame(pa.table(columns))
