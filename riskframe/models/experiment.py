@@ -23,6 +23,8 @@ from riskframe.sources.storage import Outputs, fresh_folder, materialize, small_
 
 BY_MODEL_AND_SPLIT = ("model", "split")
 _COUNT_COLUMNS = "model string, split string, n_features int, n_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint"
+# Flags and codes fit such a dictionary. Amounts outgrow it at once, which spares each of them a slow look-up.
+_SMALL_DICTIONARIES = {"parquet.dictionary.page.size": 8_192}
 
 
 class PreparedSets(NamedTuple):
@@ -36,7 +38,8 @@ class PreparedSets(NamedTuple):
     def of(cls, cohort: DataFrame, recipe: Recipe) -> "PreparedSets":
         """Fit ``recipe`` on the train rows and treat all rows once, into a table with a folder per set."""
         preparation = recipe.fit(rows_of(cohort, "train"))
-        rows = write_table(preparation.transform(spread(cohort)), fresh_folder(cohort.sparkSession, "sets"), ["split"])
+        folder = fresh_folder(cohort.sparkSession, "sets")
+        rows = write_table(preparation.transform(spread(cohort)), folder, ["split"], **_SMALL_DICTIONARIES)
         return cls(rows, preparation, feature_columns(rows))
 
     @property

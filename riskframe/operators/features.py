@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from riskframe.functions.account_features import FEATURE_GROUPS
-from riskframe.functions.columns import nan_to_null, quoted, rewrite
+from riskframe.functions.columns import nan_to_null, quoted, rewrite, unfused
 from riskframe.schema import ACCOUNT_SCHEMA, BILLS, BOOKKEEPING, PAYMENTS, feature_columns, require_columns
 
 # Source column names, in lower case, that the working schema spells differently.
@@ -82,7 +82,7 @@ def derive_features(
     if unknown := [group for group in groups if group not in FEATURE_GROUPS]:
         raise ValueError(f"Unknown feature groups {unknown}; expected some of {list(FEATURE_GROUPS)}.")
     rules = {name: rule for group, named in FEATURE_GROUPS.items() if group in groups for name, rule in named.items()}
-    derived = rewrite(nan_to_null(rows), rules)
+    derived = rewrite(nan_to_null(rows), dict(zip(rules, unfused(rules.values()))))
     require_columns(derived, drop, "the list of columns to drop")
     return derived.drop(*drop)
 

@@ -121,9 +121,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and return a reader of what was written."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
